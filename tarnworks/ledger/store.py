@@ -16,6 +16,7 @@ from tarnworks.tables.table import Table
 BY_JOB_DAY = Layout(
     (identity("conn_id"), truncate("ts", 8)),
     sort_by=("ts", "k_1", "k_2", "k_3"),
+    distribution="hash",
     required=JOB_KEY,
     default_metrics="none",
     metrics={"ts": "full"},

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarnworks.functions.clock import moment
 from tarnworks.functions.records import is_complete, rejection_reason
 from tarnworks.ledger.store import Ledger
-from tarnworks.loading.quarantine import quarantine_table
+from tarnworks.loading.quarantine import append_or_quarantine
 from tarnworks.loading.selection import with_batch
 from tarnworks.operators.joins import lookup
 from tarnworks.schemas import JOB_KEY, LONG, OLDEST_JOB_FIRST, STRING, struct
@@ -23,7 +23,7 @@ from tarnworks.sources.landing import Landing
 from tarnworks.sources.outputs import is_finished, read_saved, save_once
 from tarnworks.sources.paths import load, read_path_lists, write_path_lists
 from tarnworks.steps import side_by_side, together_or_alone
-from tarnworks.tables.lake import Lake, append_batches
+from tarnworks.tables.lake import Lake
 
 BATCH = ("table_name", "batch_id")
 COUNTS = ("rows_loaded", "rows_rejected")
@@ -34,7 +34,7 @@ FILE_COUNTS = struct(batch_id=STRING, file_path=STRING, rows_loaded=LONG, rows_r
 class Loader:
     """Loads the ``ledger``'s jobs from the ``landing`` zone into the ``lake``.
 
-    ``folder`` receives the quarantine and, under ``runs``, the records of each run.
+    ``folder`` receives the records of each run, and the recovery's compaction requests.
     """
 
     ledger: Ledger
@@ -112,7 +112,7 @@ class Loader:
         return sorted(batches.keys() - uncommitted(list(tables)).keys())
 
     def _load_batches(self, batches: Mapping[str, str], path_lists: str, run: str) -> None:
-        """Count and quarantine first, so that a batch's commit proves all of its work done."""
+        """The row counts are saved first, so that a restart needn't read a committed batch again."""
         if not batches:
             return
         listed = (
@@ -126,20 +126,10 @@ class Loader:
                 F.count_if(is_complete()).alias("rows_loaded"),
                 F.count_if(~is_complete()).alias("rows_rejected"),
             )
+            counts.write.parquet(f"{run}/file_counts/{unique_name()}")
             # Every job loads the files that it lists, even if another job lists them too.
             per_job = records.withColumn("job_no", F.expr("explode(sequence(1, listing_jobs))"))
-            rejected = per_job.where(~is_complete()).withColumn("reason", rejection_reason())
-            quarantine = quarantine_table(self.spark, self.folder)
-            side_by_side(
-                self.spark,
-                [
-                    lambda: counts.write.parquet(f"{run}/file_counts/{unique_name()}"),
-                    lambda: append_batches(
-                        rejected, dict.fromkeys(batches, quarantine), f"{quarantine.path}/loads"
-                    ),
-                ],
-            )
-            self.lake.append(per_job.where(is_complete()), batches)
+            append_or_quarantine(self.lake, per_job.withColumn("reason", rejection_reason()), batches)
 
     def _outcomes(self, claims: DataFrame, committed: Sequence[str], run: str) -> DataFrame:
         attempts = Folder(self.spark, f"{run}/file_counts")

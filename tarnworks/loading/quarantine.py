@@ -1,15 +1,31 @@
-"""The table of records that a load turned away."""
+"""Appending records while setting aside those that can't be loaded."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
 
-from tarnworks.plans.layout import Layout, identity
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarnworks.plans.layout import Layout
 from tarnworks.schemas import RECORD, STRING, struct
+from tarnworks.tables.lake import Lake, append_batches
 from tarnworks.tables.table import Table
 
 REJECTED_RECORD = struct(struct(reason=STRING, table_name=STRING, file_path=STRING), RECORD)
-BY_REASON = Layout((identity("reason"),), ("table_name", "file_path"), default_metrics="none")
+BY_FILE = Layout(sort_by=("table_name", "file_path"), distribution="hash", default_metrics="none")
+
+
+def quarantine_table(lake: Lake) -> Table:
+    """The lake's rejected records. It takes receipts like any table, so retries add nothing."""
+    return Table(lake.spark, f"{lake.path}/quarantine", REJECTED_RECORD, BY_FILE)
+
 
+def append_or_quarantine(lake: Lake, records: DataFrame, batches: Mapping[str, str]) -> None:
+    """Like `Lake.append`, but records with a ``reason`` go to the quarantine.
 
-def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    """The quarantine below ``folder``. It takes receipts like any table, so retries add nothing."""
-    return Table(spark, f"{folder}/quarantine", REJECTED_RECORD, BY_REASON)
+    The quarantine is committed first, so a batch's receipt proves that all its records are stored.
+    """
+    suffix = F.when(F.col("reason").isNotNull(), "rejected")
+    routed = records.withColumn("batch_id", F.concat_ws(".", "batch_id", suffix))
+    rejecting = routed.where("reason IS NOT NULL").select("batch_id").distinct().collect()
+    set_aside = dict.fromkeys(sorted(row.batch_id for row in rejecting), quarantine_table(lake))
+    append_batches(routed, set_aside | lake.targets(batches), f"{lake.path}/loads")

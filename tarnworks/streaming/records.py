@@ -10,12 +10,11 @@ from pyspark.sql.types import BinaryType
 from tarnworks.functions.clock import floor_to_hour
 from tarnworks.functions.hashing import fingerprint
 from tarnworks.functions.records import control_totals, is_complete, rejection_reason
-from tarnworks.loading.quarantine import quarantine_table
+from tarnworks.loading.quarantine import append_or_quarantine
 from tarnworks.loading.selection import receipt
 from tarnworks.plans.bounds import APPEND_LOOKBACK
 from tarnworks.plans.layout import TWO_SORT_KEYS, Layout, period
 from tarnworks.schemas import LANDING_ROW, LONG, RECORD, REQUIRED_COLUMNS, STRING, TIME, struct
-from tarnworks.steps import side_by_side
 from tarnworks.streaming.runner import FileStream
 from tarnworks.tables.changes import append_new, upsert
 from tarnworks.tables.lake import Lake, append_batches
@@ -32,16 +31,10 @@ def append_records(stream: FileStream, lake: Lake) -> StreamingQuery:
     reason = F.when(registered, rejection_reason()).otherwise("unregistered table")
 
     def write(batch: DataFrame, run_id: str) -> None:
-        accepted = batch.where("reason IS NULL").withColumn("batch_id", receipt(F.lit(run_id)))
-        batches = dict(accepted.select("batch_id", "table_name").distinct().collect())
-        quarantine = quarantine_table(lake.spark, lake.path)
-        side_by_side(
-            lake.spark,
-            [
-                lambda: lake.append(accepted, batches),
-                lambda: quarantine.append(batch.where("reason IS NOT NULL"), run_id),
-            ],
-        )
+        batch_id = F.when(registered, receipt(F.lit(run_id))).otherwise(run_id)
+        records = batch.withColumn("batch_id", batch_id)
+        batches = records.where("reason IS NULL").select("batch_id", "table_name").distinct()
+        append_or_quarantine(lake, records, dict(batches.collect()))
 
     return stream.start(stream.read(LANDING_ROW).withColumn("reason", reason), write)
 
@@ -49,7 +42,7 @@ def append_records(stream: FileStream, lake: Lake) -> StreamingQuery:
 def volume_table(spark: SparkSession, path: str) -> Table:
     """The table that `count_hourly_volume` keeps."""
     schema = struct(VOLUME_KEY, row_count=LONG, cnt_1_sum=LONG, last_landed_at=TIME)
-    layout = Layout((period("day", "window_start"),), tuple(VOLUME_KEY.names), default_metrics="none")
+    layout = Layout((period("day", "window_start"),), distribution="hash", default_metrics="none")
     return Table(spark, path, schema, layout)
 
 

@@ -19,6 +19,7 @@ from tarnworks.session import checkpoint, materialize
 
 # Keys looked at to place the cuts. This many make files differ by about 4 % in rows.
 SAMPLED_KEYS_PER_FILE = 600
+SMALL_WRITE_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,12 @@ def plan_files(sizes: DataFrame, target_bytes: int) -> FilePlan:
     return FilePlan(planned.where("_files > 1"), large_files, most_files, max(shared_tasks, 1))
 
 
+def distribute_whole(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Shuffle ``rows`` by partition ``key`` when every partition fits one file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks or min(cores, SMALL_WRITE_TASKS), *key)
+
+
 def distribute(
     rows: DataFrame, key: Sequence[str], plan: FilePlan, range_by: Sequence[str]
 ) -> DataFrame:
@@ -53,9 +60,8 @@ def distribute(
     The files of a large partition hold consecutive ranges of ``range_by``, or any rows if it is
     empty.
     """
-    shared_task = F.pmod(F.xxhash64(*key), F.lit(plan.shared_tasks)) + plan.large_files
     if not plan.large_files:
-        return rows.repartitionById(plan.shared_tasks, shared_task.cast("int"))
+        return distribute_whole(rows, key, plan.shared_tasks)
 
     large = running(plan.large, [], key, _first_task=Over("before", "sum", "_files"))
     if range_by:
@@ -66,6 +72,7 @@ def distribute(
         placed = with_cell(placed, "_file", "_place", "bounds", plan.most_files)
     else:
         placed = placed.withColumn("_file", F.pmod("_tie", "_files"))
+    shared_task = F.pmod(F.xxhash64(*key), F.lit(plan.shared_tasks)) + plan.large_files
     task = F.coalesce(F.col("_first_task") + F.col("_file"), shared_task).cast("int")
     routed = placed.select(*rows.columns, task.alias("_task"))
     return routed.repartitionById(plan.large_files + plan.shared_tasks, "_task").drop("_task")

@@ -1,6 +1,6 @@
 """A set of record tables under one folder, loaded together and committed one by one."""
 
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -80,43 +80,41 @@ class Lake:
         rows = read_files(owners, RECORD).withColumn("file_path", decoded_path())
         return rows.join(owners, "file_path").drop("file_path")
 
+    def targets(self, batches: Mapping[str, str]) -> dict[str, Table]:
+        """``batches`` with the table in the place of each table name."""
+        tables = {name: self.table(name) for name in set(batches.values())}
+        return {batch_id: tables[name] for batch_id, name in sorted(batches.items())}
+
     def append(self, rows: DataFrame, batches: Mapping[str, str]) -> None:
         """Append each batch of ``rows`` to the table that ``batches`` names for its batch_id."""
-        tables = {name: self.table(name) for name in set(batches.values())}
-        targets = {batch_id: tables[name] for batch_id, name in batches.items()}
-        append_batches(rows, targets, f"{self.path}/loads")
+        append_batches(rows, self.targets(batches), f"{self.path}/loads")
 
 
 def append_batches(rows: DataFrame, targets: Mapping[str, Table], folder: str) -> None:
-    """Commit each ``batch_id`` of ``rows`` to its target, skipping those that have a receipt.
+    """Commit each ``batch_id`` of ``rows`` to its target, in order, unless it has a receipt there.
 
-    Tables of the same layout share one Spark job, so the number of jobs doesn't grow with the
-    number of tables or batches. A table's batches are committed in the order of their ids.
+    Tables of the same layout share one write, so the number of Spark jobs doesn't grow with the
+    number of tables or batches.
     """
-    alike = defaultdict(lambda: defaultdict(list))
-    for batch_id, table in sorted(targets.items()):
+    alike = defaultdict(dict)
+    for batch_id, table in targets.items():
         if not table.has_receipt(batch_id):
-            alike[repr((table.schema, table.layout_no, table.layout))][table].append(batch_id)
-    side_by_side(
-        rows.sparkSession,
-        [partial(_append_alike, rows, batches, folder) for batches in alike.values()],
-    )
-
-
-def _append_alike(rows: DataFrame, batches: Mapping[Table, list[str]], folder: str) -> None:
-    spark, load = rows.sparkSession, f"{folder}/{unique_name()}"
-    pending = rows.where(F.col("batch_id").isin([b for ids in batches.values() for b in ids]))
-    files = next(iter(batches)).stage(pending, folder=f"{load}/data", split_by=["batch_id"])
-    files = files.withColumn("receipt", F.col("batch_id"))
-    files.write.partitionBy("batch_id").parquet(f"{load}/file_lists")
-    file_lists = {
-        unquote(name.removeprefix("batch_id=")): [f"{load}/file_lists/{name}"]
-        for name in Folder(spark, f"{load}/file_lists").names()
-        if name.startswith("batch_id=")
-    }
-
-    def commit_all(table: Table) -> None:
-        for batch_id in batches[table]:
-            table.commit_append(file_lists.get(batch_id, []), batch_id)
-
-    side_by_side(spark, [partial(commit_all, table) for table in batches])
+            alike[repr((table.schema, table.layout_no, table.layout))][batch_id] = table
+    writes = [partial(_stage_batches, rows, pending, folder) for pending in alike.values()]
+    staged = ChainMap(*side_by_side(rows.sparkSession, writes))
+    for batch_id, table in targets.items():
+        if batch_id in staged:
+            table.commit_append(staged[batch_id], batch_id)
+
+
+def _stage_batches(
+    rows: DataFrame, targets: Mapping[str, Table], folder: str
+) -> dict[str, list[str]]:
+    """Write the batches of tables with one layout; return each batch's file list, if it has rows."""
+    load, any_table = f"{folder}/{unique_name()}", next(iter(targets.values()))
+    pending = rows.where(F.col("batch_id").isin(list(targets)))
+    files = any_table.stage(pending, folder=f"{load}/data", split_by=["batch_id"])
+    lists = Folder(rows.sparkSession, f"{load}/file_lists")
+    files.withColumn("receipt", F.col("batch_id")).write.partitionBy("batch_id").parquet(lists.path)
+    written = {unquote(name): [f"{lists.path}/{name}"] for name in lists.names()}
+    return {batch_id: written.get(f"batch_id={batch_id}", []) for batch_id in targets}

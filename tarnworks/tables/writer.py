@@ -9,14 +9,12 @@ from pyspark.sql.types import StructType
 from tarnworks.functions.text import folder_label
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import STRING, struct
-from tarnworks.session import checkpoint, scratch_folder
+from tarnworks.session import materialize, scratch_folder
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.paths import decoded_path, load
-from tarnworks.tables.distribution import FilePlan, distribute, plan_files
+from tarnworks.tables.distribution import distribute, distribute_whole, plan_files
 from tarnworks.tables.statistics import column_statistics, metrics_modes
 
-# While partitions fit one file even with rows this wide, their real width isn't measured.
-WIDE_ROW_BYTES = 16 * 1024
 TRIAL_ROWS = 20_000
 
 # Parquet pages carry checksums, so local and mounted folders need no checksum file per data file.
@@ -49,13 +47,8 @@ def write_files(
     if layout.distribution == "none":
         arranged = labelled
     else:
-        if like is None:
-            plan = _plan_from_rows(labelled, key, schema, layout)
-        else:
-            plan = _plan_from_files(like, schema, layout)
-        range_by = layout.sort_by if layout.distribution == "range" else ()
-        arranged = distribute(labelled, key, plan, range_by)
-        arranged = arranged.sortWithinPartitions(*key, *layout.sort_by)
+        gathered = _gathered(labelled, key, schema, layout, like)
+        arranged = gathered.sortWithinPartitions(*key, *layout.sort_by)
     writer = arranged.select(*schema.names, *key).write.partitionBy(*key)
     writer.options(**layout.parquet_options(), **NO_CHECKSUM_FILES).parquet(folder)
 
@@ -86,35 +79,38 @@ def _labels(schema: StructType, layout: Layout, values: Sequence[Column]) -> dic
     return labels or {"by_nothing": F.lit("all")}
 
 
-def _plan_from_files(files: DataFrame, schema: StructType, layout: Layout) -> FilePlan:
-    values = [F.col(f"partition.{field.name}") for field in layout.partition_by]
-    labels = _labels(schema, layout, values)
-    sizes = files.groupBy(*[label.alias(name) for name, label in labels.items()]).agg(
-        F.sum("record_count").alias("_rows"), F.sum("file_size_in_bytes").alias("_bytes")
-    )
-    return plan_files(sizes, layout.target_file_bytes)
-
-
-def _plan_from_rows(
-    rows: DataFrame, key: Sequence[str], schema: StructType, layout: Layout
-) -> FilePlan:
-    counts = checkpoint(rows.groupBy(*key).agg(F.count("*").alias("_rows")))
+def _gathered(
+    rows: DataFrame, key: Sequence[str], schema: StructType, layout: Layout, like: DataFrame | None
+) -> DataFrame:
+    """Shuffle the rows to the tasks that write them, measuring partitions only where needed."""
+    range_by = layout.sort_by if layout.distribution == "range" else ()
+    if like is not None:
+        labels = _labels(schema, layout, [F.col(f"partition.{f.name}") for f in layout.partition_by])
+        sizes = like.groupBy(*[label.alias(name) for name, label in labels.items()]).agg(
+            F.sum("record_count").alias("_rows"), F.sum("file_size_in_bytes").alias("_bytes")
+        )
+    elif _estimated_bytes(rows) <= layout.target_file_bytes / 2:
+        return distribute_whole(rows, key)
+    elif not range_by:
+        # Without an order across files, adaptive execution can cut up the large partitions.
+        return rows.hint("rebalance", *key)
+    else:
+        row_bytes = _stored_row_bytes(rows.select(*schema.names), layout)
+        counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+        sizes = materialize(counts.withColumn("_bytes", F.col("_rows") * row_bytes))
+    return distribute(rows, key, plan_files(sizes, layout.target_file_bytes), range_by)
 
-    def plan(row_bytes: float) -> FilePlan:
-        sizes = counts.withColumn("_bytes", F.col("_rows") * row_bytes)
-        return plan_files(sizes, layout.target_file_bytes)
 
-    cautious = plan(WIDE_ROW_BYTES)
-    if not cautious.large_files:
-        return cautious
-    return plan(_stored_row_bytes(rows.select(*schema.names), layout))
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate: the size of the input files, and far too much after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _stored_row_bytes(rows: DataFrame, layout: Layout) -> float:
     """The bytes that a row takes in a file, from a small trial write."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "trial")
     rows.limit(TRIAL_ROWS).write.options(**layout.parquet_options()).parquet(folder)
-    return Folder(spark, folder).total_bytes() / load(spark, [folder], rows.schema).count()
+    return Folder(spark, folder).total_bytes() / max(load(spark, [folder], rows.schema).count(), 1)
 
 
 def _describe(
