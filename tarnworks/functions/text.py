@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The ends of the ranges of Unicode scalar values.
 BEFORE_SURROGATES, AFTER_SURROGATES, LAST_CODE_POINT = 0xD7FF, 0xE000, 0x10FFFF
 
+NULL_LABEL = "~null"
+
 
 def short_upper_bound(value: Column, width: int) -> Column:
     """A text of at most ``width`` code points that is not below ``value``, or null for no bound.
@@ -25,4 +27,4 @@ def folder_label(value: Column) -> Column:
     label = F.when(value.rlike(r"\A[A-Za-z0-9][\w.-]{0,63}\z"), value).otherwise(
         F.concat(readable, F.lit("~"), F.md5(value))
     )
-    return F.coalesce(label, F.lit("~null"))
+    return F.coalesce(label, F.lit(NULL_LABEL))

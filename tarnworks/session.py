@@ -7,19 +7,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# On one machine a job's time goes to planning, compiling and describing its many short steps.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def local_session(
     cores: int | str = "*", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A single-machine session for tests and trials."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tarnworks")
-    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
+    return builder.config(map=LOCAL_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnworks.functions.text import folder_label
+from tarnworks.functions.text import NULL_LABEL, folder_label
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import STRING, struct
 from tarnworks.session import materialize, scratch_folder
@@ -17,6 +17,9 @@ from tarnworks.tables.statistics import column_statistics, metrics_modes
 
 TRIAL_ROWS = 20_000
 
+# Each partition has one folder, such as part=485688@NORD. Nested folders would only add listings.
+FOLDER = "part"
+
 # Parquet pages carry checksums, so local and mounted folders need no checksum file per data file.
 NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -40,9 +43,9 @@ def write_files(
     whose sizes then decide the number of files.
     """
     helpers = [name for name in (*split_by, *layout.sort_by) if name not in schema.names]
-    labels = _labels(schema, layout, [field.of(schema) for field in layout.partition_by])
-    labelled = rows.select(*_conformed(rows, schema, layout), *helpers).withColumns(labels)
-    key = [*split_by, *labels]
+    label = _label(schema, layout, [field.of(schema) for field in layout.partition_by])
+    labelled = rows.select(*_conformed(rows, schema, layout), *helpers).select("*", label)
+    key = [*split_by, FOLDER]
 
     if layout.distribution == "none":
         arranged = labelled
@@ -70,13 +73,15 @@ def _conformed(rows: DataFrame, schema: StructType, layout: Layout) -> list[Colu
     ]
 
 
-def _labels(schema: StructType, layout: Layout, values: Sequence[Column]) -> dict[str, Column]:
-    """The folder columns for these partition values."""
-    labels = {
-        f"by_{field.name}": folder_label(value) if field.value_type(schema) == STRING else value
+def _label(schema: StructType, layout: Layout, values: Sequence[Column]) -> Column:
+    """The folder name for these partition values. Different partitions get different names."""
+    parts = [
+        folder_label(value)
+        if field.value_type(schema) == STRING
+        else F.coalesce(value.cast("string"), F.lit(NULL_LABEL))
         for field, value in zip(layout.partition_by, values)
-    }
-    return labels or {"by_nothing": F.lit("all")}
+    ]
+    return (F.concat_ws("@", *parts) if parts else F.lit("all")).alias(FOLDER)
 
 
 def _gathered(
@@ -85,8 +90,8 @@ def _gathered(
     """Shuffle the rows to the tasks that write them, measuring partitions only where needed."""
     range_by = layout.sort_by if layout.distribution == "range" else ()
     if like is not None:
-        labels = _labels(schema, layout, [F.col(f"partition.{f.name}") for f in layout.partition_by])
-        sizes = like.groupBy(*[label.alias(name) for name, label in labels.items()]).agg(
+        values = [F.col(f"partition.{field.name}") for field in layout.partition_by]
+        sizes = like.groupBy(_label(schema, layout, values)).agg(
             F.sum("record_count").alias("_rows"), F.sum("file_size_in_bytes").alias("_bytes")
         )
     elif _estimated_bytes(rows) <= layout.target_file_bytes / 2:
@@ -121,11 +126,9 @@ def _describe(
         field.apply(F.min(field.source), schema[field.source].dataType).alias(field.name)
         for field in layout.partition_by
     ]
-    files = written.groupBy(
-        *split_by,
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_size").alias("file_size_in_bytes"),
-    ).agg(
+    files = written.groupBy(*split_by, F.col("_metadata.file_path").alias("file_uri")).agg(
+        # With text bounds alone Spark would sort all rows first; mode() makes it aggregate by hash.
+        F.mode("_metadata.file_size").alias("file_size_in_bytes"),
         F.count("*").alias("record_count"),
         *([F.struct(*partition).alias("partition")] if partition else []),
         *column_statistics(schema, metrics_modes(schema, layout)),
