@@ -1,8 +1,7 @@
-"""The moment and the values with which the packaged queries call the jobs."""
+"""The moment and the values that the packaged queries use unless they are given others."""
 
 from datetime import date, datetime
 
-RUN_DATE = date(2025, 6, 10)
 RUN_AT = datetime(2025, 6, 10, 4)
 FACT_TABLE = "table_a"
 

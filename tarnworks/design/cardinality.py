@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnworks.functions.clock import floor_to_hour
 from tarnworks.functions.records import ts_day, ts_hour
 from tarnworks.operators.joins import union_all
-from tarnworks.plans.layout import PartitionField
+from tarnworks.plans.layout import TIME_TRANSFORMS, PartitionField
 from tarnworks.schemas import LOOKUP_COLUMNS
 
 # The columns that a filter fixes at each level, besides the day.
@@ -39,7 +40,6 @@ def cardinality_by_level(
     columns: Sequence[str] = LOOKUP_COLUMNS,
 ) -> DataFrame:
     """How many distinct values of each column a filter at each level leaves, per day."""
-    keys = records.select(ts_day(), ts_hour(), "par_a", *columns).distinct()
     width = max(len(fixed) for fixed in levels.values())
     groups = [
         F.struct(
@@ -51,13 +51,23 @@ def cardinality_by_level(
         )
         for level, fixed in levels.items()
     ]
-    counts = (
-        keys.select("ts_day", F.inline(F.array(*groups)), *columns)
-        .groupBy("ts_day", "level", *[f"key_{place}" for place in range(width)])
-        .agg(*[F.count_distinct(name).alias(name) for name in columns])
-    )
+    ever_fixed = list(dict.fromkeys(name for fixed in levels.values() for name in fixed))
+    timed = records.select("*", ts_day(), ts_hour())
+
+    def counted(some: list[str]) -> DataFrame:
+        keys = timed.select("ts_day", *dict.fromkeys([*ever_fixed, *some])).distinct()
+        counts = (
+            keys.select("ts_day", F.inline(F.array(*groups)), *some)
+            .groupBy("ts_day", "level", *[f"key_{place}" for place in range(width)])
+            .agg(*[F.count_distinct(name).alias(name) for name in some])
+        )
+        return counts.unpivot(["ts_day", "level"], some, "column_name", "distinct_values")
+
+    # A column that no level fixes is finer than the rest, which are counted on far fewer rows.
+    coarse = [name for name in columns if name in ever_fixed]
+    passes = [coarse, *[[name] for name in columns if name not in coarse]]
     return (
-        counts.unpivot(["ts_day", "level"], list(columns), "column_name", "distinct_values")
+        union_all([counted(some) for some in passes if some])
         .groupBy("ts_day", "level", "column_name")
         .agg(
             F.count("*").alias("group_count"),
@@ -69,30 +79,21 @@ def cardinality_by_level(
 
 def transform_effects(records: DataFrame, transforms: Mapping[str, PartitionField]) -> DataFrame:
     """The partitions that each named transform would make, alone and together with par_a."""
-    effects = []
-    for source in dict.fromkeys(field.source for field in transforms.values()):
-        values = records.groupBy("par_a", source).agg(F.count("*").alias("copies"))
-        results = [
-            F.struct(
-                F.lit(name).alias("transform"),
-                F.array(field.of(records.schema).cast("string")).alias("result"),
-            )
-            for name, field in transforms.items()
-            if field.source == source
-        ]
-        pairs = (
-            values.select("par_a", "copies", F.inline(F.array(*results)))
-            .groupBy("transform", "par_a", "result")
-            .agg(F.sum("copies").alias("copies"))
-        )
-        made = pairs.groupBy("transform").agg(
+    sources = list(dict.fromkeys(field.source for field in transforms.values()))
+    made = (
+        union_all([_transformed(records, source, transforms) for source in sources])
+        .groupBy("transform", "source", "par_a", "result")
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy("transform", "source")
+        .agg(
             F.count_distinct("result").alias("result_values"),
             F.count("*").alias("combinations"),
             F.max("copies").alias("largest_rows"),
         )
-        source_values = values.select(source).distinct().agg(F.count("*")).scalar()
-        effects.append(made.withColumn("source_values", source_values))
-    return union_all(effects).selectExpr(
+    )
+    with_null = [f"count(DISTINCT {name}) + max(int({name} IS NULL)) AS {name}" for name in sources]
+    before = records.selectExpr(*with_null).unpivot([], sources, "source", "source_values")
+    return made.join(before, "source").selectExpr(
         "transform",
         "source_values",
         "result_values",
@@ -129,3 +130,23 @@ def score_layouts(
         F.expr("max(row_count) / avg(row_count) AS skew"),
         F.sum("files").alias("append_files"),
     )
+
+
+def _transformed(
+    records: DataFrame, source: str, transforms: Mapping[str, PartitionField]
+) -> DataFrame:
+    """Each par_a and value of ``source`` with its ``copies``, once for each of its transforms."""
+    own = {name: field for name, field in transforms.items() if field.source == source}
+    # Every period is made of whole hours, so times shrink to hours before they are shuffled.
+    by_time = all(field.transform in TIME_TRANSFORMS for field in own.values())
+    value = floor_to_hour(source).alias(source) if by_time else source
+    results = [
+        F.struct(
+            F.lit(name).alias("transform"),
+            F.lit(source).alias("source"),
+            F.array(field.of(records.schema).cast("string")).alias("result"),
+        )
+        for name, field in own.items()
+    ]
+    values = records.groupBy("par_a", value).agg(F.count("*").alias("copies"))
+    return values.select("par_a", "copies", F.inline(F.array(*results)))

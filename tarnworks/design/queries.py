@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarnworks.defaults import FACT_TABLE, LOOKUP_DAY, LOOKUP_HOUR, LOOKUP_KEYS
 from tarnworks.design import advice, cardinality, sketches, trials
@@ -79,10 +78,10 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statistics that one file per hour and par_a would have under `METRICS_MODES`."""
     records = read_input(spark, data_dir, FACT_TABLE)
-    described = records.groupBy(ts_hour(), "par_a").agg(
-        F.count("*").alias("record_count"), *column_statistics(records.schema, METRICS_MODES)
-    )
-    return save_once(described.drop("ts_nulls"), scratch_folder(spark, "column_statistics"))
+    statistics = column_statistics(records.schema, METRICS_MODES).alias("statistics")
+    files = records.groupBy(ts_hour(), "par_a").agg(statistics)
+    described = files.select("ts_hour", "par_a", "statistics.*").drop("ts_nulls")
+    return save_once(described, scratch_folder(spark, "column_statistics"))
 
 
 def sort_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

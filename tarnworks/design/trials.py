@@ -34,7 +34,7 @@ def store_each(records: DataFrame, layouts: Mapping[str, Layout], folder: str) -
 
 
 def compare_distributions(records: DataFrame, layout: Layout, folder: str) -> DataFrame:
-    """Per distribution mode and partition: its files, and how many overlap in the first sort key."""
+    """Per distribution mode and partition: its files, and how many overlap in the first key."""
     key = layout.sort_by[0]
     exact_bounds = replace(layout, default_metrics="none", metrics={key: "full"})
     modes = {mode: replace(exact_bounds, distribution=mode) for mode in DISTRIBUTIONS}
@@ -104,7 +104,8 @@ def benchmark_reads(
             footprints.append(_footprint(table, filters, layout, lookup))
         if not differing_rows(answers).isEmpty():
             raise RuntimeError(f"the layouts disagree on the rows of lookup {lookup!r}")
-    measured = literal_rows(spark, timings, TIMING).join(union_all(footprints), ["layout", "lookup"])
+    timed = literal_rows(spark, timings, TIMING)
+    measured = timed.join(union_all(footprints), ["layout", "lookup"])
     return measured.selectExpr("* EXCEPT (avg_seconds)", "avg_seconds")
 
 

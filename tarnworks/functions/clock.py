@@ -56,6 +56,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def on_local_clock(instant: str) -> Column:
+    """The local time of a column of TIMESTAMP values, which are instants."""
+    since_epoch = F.expr(f"INTERVAL 0.000001 SECOND * unix_micros({instant})")
+    return moment(EPOCH + LOCAL_ZONE.utcoffset(None)) + since_epoch
+
+
 def stamp_time(stamp: Column) -> Column:
     """The time of a ledger stamp, or null unless it is a valid yyyyMMddHHmmssSSS."""
     digits = r"\A(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{3})\z"

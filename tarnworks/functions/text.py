@@ -9,16 +9,27 @@ BEFORE_SURROGATES, AFTER_SURROGATES, LAST_CODE_POINT = 0xD7FF, 0xE000, 0x10FFFF
 NULL_LABEL = "~null"
 
 
-def short_upper_bound(value: Column, width: int) -> Column:
-    """A text of at most ``width`` code points that is not below ``value``, or null for no bound.
+def short_upper_bound(value: str, width: int) -> str:
+    """SQL for a text of at most ``width`` code points that is not below ``value``, or else null.
 
     A plain prefix sorts below the value, so its last code point is raised by one.
     """
-    last = F.ascii(F.substring(value, width, 1))
-    raised = F.when(last == BEFORE_SURROGATES, AFTER_SURROGATES).otherwise(last + 1)
-    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(raised), 8, "0")))
-    bound = F.concat(F.substring(value, 1, width - 1), F.decode(utf32, "UTF-32"))
-    return F.when(F.length(value) <= width, value).when(last < LAST_CODE_POINT, bound)
+    last = f"ascii(substring({value}, {width}, 1))"
+    raised = f"if({last} = {BEFORE_SURROGATES}, {AFTER_SURROGATES}, {last} + 1)"
+    character = f"decode(unhex('0000FEFF' || lpad(hex({raised}), 8, '0')), 'UTF-32')"
+    return f"""
+        CASE WHEN length({value}) <= {width} THEN {value}
+             WHEN {last} < {LAST_CODE_POINT} THEN left({value}, {width - 1}) || {character} END
+    """
+
+
+def after_prefix(prefix: str) -> str | None:
+    """The least text above all that start with ``prefix``, or None if there is no such text."""
+    stem = prefix.rstrip(chr(LAST_CODE_POINT))
+    if not stem:
+        return None
+    last = ord(stem[-1])
+    return stem[:-1] + chr(AFTER_SURROGATES if last == BEFORE_SURROGATES else last + 1)
 
 
 def folder_label(value: Column) -> Column:

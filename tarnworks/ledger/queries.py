@@ -1,8 +1,10 @@
 """The ledger's jobs and audits, run on the tables of a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnworks.defaults import RUN_AT, RUN_DATE
+from tarnworks.defaults import RUN_AT
 from tarnworks.ledger import alerts, audits
 from tarnworks.ledger.store import Ledger
 from tarnworks.schemas import JOB_KEY
@@ -27,27 +29,27 @@ def status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zombie_job_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def zombie_job_alert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Jobs stuck IN_PROGRESS for over two hours, and whether their data was committed."""
     jobs, snapshots = read_inputs(spark, data_dir, "job_history", "table_snapshots")
-    return alerts.alert_on_zombies(jobs, snapshots, RUN_AT, scratch_folder(spark, "alerts"))
+    return alerts.alert_on_zombies(jobs, snapshots, run_at, scratch_folder(spark, "alerts"))
 
 
-def residue_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def residue_alert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Waiting and failed jobs three to seven days old, by database, day, table and status."""
     jobs = read_input(spark, data_dir, "job_history")
-    return alerts.alert_on_residue(jobs, RUN_DATE, scratch_folder(spark, "alerts"))
+    return alerts.alert_on_residue(jobs, run_at.date(), scratch_folder(spark, "alerts"))
 
 
-def residue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def residue_trend(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Whether each table's left-behind jobs grow from day to day."""
     jobs, registry = read_inputs(spark, data_dir, "job_history", "lake_tables")
-    return alerts.residue_by_day(jobs, registry, RUN_DATE)
+    return alerts.residue_by_day(jobs, registry, run_at.date())
 
 
-def job_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_ownership(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Who is in charge of each unfinished job; fails if append and recovery share one."""
-    return audits.job_owners(*read_inputs(spark, data_dir, "job_history", "lake_tables"), RUN_AT)
+    return audits.job_owners(*read_inputs(spark, data_dir, "job_history", "lake_tables"), run_at)
 
 
 def false_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def illegal_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.illegal_updates(read_input(spark, data_dir, "status_updates"))
 
 
-def receipt_expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_expiry_risk(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Receipts that still protect unfinished jobs, and when they expire."""
     jobs, snapshots = read_inputs(spark, data_dir, "job_history", "table_snapshots")
-    return audits.receipts_at_risk(jobs, snapshots, RUN_AT)
+    return audits.receipts_at_risk(jobs, snapshots, run_at)

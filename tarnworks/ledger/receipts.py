@@ -18,7 +18,7 @@ def snapshot_receipt() -> Column:
 
 
 def committed_batches(snapshots: DataFrame) -> DataFrame:
-    """One row per table and receipt: its ``commits``, the first of them, and the last one's time."""
+    """One row per table and receipt: its ``commits``, the first one, and the last one's time."""
     return (
         snapshots.withColumn("batch_id", snapshot_receipt())
         .where("batch_id IS NOT NULL")

@@ -9,7 +9,7 @@ from tarnworks.plans.layout import Layout, identity, truncate
 from tarnworks.schemas import JOB, JOB_KEY
 from tarnworks.session import materialize
 from tarnworks.sources.outputs import save_once
-from tarnworks.tables.changes import merge
+from tarnworks.tables.changes import append_new, merge
 from tarnworks.tables.table import Table
 
 # A job's day is the first eight characters of its stamp.
@@ -33,9 +33,14 @@ class Ledger:
     def of(cls, jobs: DataFrame, path: str) -> "Ledger":
         """The ledger at ``path``, filled with ``jobs`` unless it was filled before."""
         ledger = cls(jobs.sparkSession, path)
-        ledger.table.append(jobs, "initial_jobs")
+        if ledger.table.is_new:
+            ledger.table.append(jobs, "initial_jobs")
         return ledger
 
+    def add(self, jobs: DataFrame) -> None:
+        """Enter the jobs whose keys are new. Known jobs keep their status and receipt."""
+        append_new(self.table, jobs, JOB_KEY)
+
     def jobs(self, ts_from: str = "", ts_to: str | None = None) -> DataFrame:
         """The jobs as they are now, reading only the days of the given range of stamps."""
         return self.table.refresh().scan(in_range("ts", ts_from, ts_to))

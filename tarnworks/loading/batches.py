@@ -1,12 +1,15 @@
-"""What committed batches look like: their number, size and compression."""
+"""What batches look like: their number, size, contents and compression."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import floor_to_hour
 from tarnworks.functions.numbers import total
-from tarnworks.ledger.receipts import RECEIPT, committed_batches
+from tarnworks.functions.records import control_totals, is_complete
+from tarnworks.ledger.receipts import RECEIPT, committed_batches, snapshot_receipt
 from tarnworks.loading.planning import batch_sources
+from tarnworks.sources.paths import decoded_path
+from tarnworks.tables.lake import Lake
 
 
 def hourly_batch_shape(snapshots: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,6 +51,39 @@ def compression_ratios(jobs: DataFrame, snapshots: DataFrame, files: DataFrame)
     )
 
 
+def stored_batches(lake: Lake, table_name: str) -> DataFrame:
+    """Each receipt of a table with its number of commits, and the totals of its live rows."""
+    table = lake.table(table_name)
+    commits = lake.snapshots().where(F.col("table_name") == table_name)
+    receipts = commits.select("snapshot_id", snapshot_receipt().alias("batch_id"))
+    added = table.files().selectExpr("file_path", "added_snapshot_id AS snapshot_id")
+    per_file = table.read().groupBy(decoded_path().alias("file_path")).agg(*control_totals())
+    return (
+        receipts.where("batch_id IS NOT NULL")
+        .join(added.join(per_file, "file_path"), "snapshot_id", "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count_distinct("snapshot_id").alias("commits"),
+            *[total(name).alias(name) for name in ("row_count", "cnt_1_sum")],
+        )
+    )
+
+
+def source_totals(records: DataFrame, **by: Column) -> DataFrame:
+    """What a batch's source files hold, grouped by values derived from their ``file_path``."""
+    per_file = records.groupBy("file_path").agg(
+        *control_totals(),
+        F.count_if(~is_complete()).alias("invalid_rows"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+    )
+    return per_file.groupBy(*[value.alias(name) for name, value in by.items()]).agg(
+        *[total(name).alias(name) for name in ("row_count", "invalid_rows", "cnt_1_sum")],
+        F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"),
+    )
+
+
 def _added_files(files: DataFrame) -> DataFrame:
     return files.groupBy(F.col("added_snapshot_id").alias("snapshot_id")).agg(
         F.count("*").alias("files"),

@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnworks.functions.clock import floor_to_day, seconds_between, stamp_time
+from tarnworks.functions.clock import HOUR, floor_to_day, floor_to_hour, seconds_between, stamp_time
 from tarnworks.functions.records import ts_day
+from tarnworks.loading.selection import APPEND_LIMIT
 from tarnworks.operators.joins import lookup
 from tarnworks.operators.quantiles import exact_percentiles
-from tarnworks.plans.bounds import DAILY_COMPACTION_DELAY
+from tarnworks.plans.bounds import APPEND_INTERVAL, DAILY_COMPACTION_DELAY
 
 PERCENTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
@@ -40,6 +41,32 @@ def job_lags(jobs: DataFrame, cutoff: timedelta = DAILY_COMPACTION_DELAY) -> Dat
     return both.select(*day, "jobs", *PERCENTILES, "max_seconds", "after_cutoff")
 
 
+def hourly_backlog(jobs: DataFrame, registry: DataFrame, limit: int = APPEND_LIMIT) -> DataFrame:
+    """Jobs that arrived and were loaded per table, database and hour, and those still open then.
+
+    ``capacity_share`` is the arrivals' share of what an hour's appends can take at ``limit`` jobs
+    each. A backlog that grows while this share is low comes from failures, not from the limit.
+    """
+    loaded_at = "if(status = 'SUCCESS', greatest(job_time, updated_at), NULL)"
+    hours = (
+        jobs.join(registry, "table_name", "left_semi")
+        .withColumn("job_time", stamp_time(F.col("ts")))
+        .where("job_time IS NOT NULL")
+        .selectExpr("*", f"stack(2, true, job_time, false, {loaded_at}) AS (arrives, happened_at)")
+        .where("happened_at IS NOT NULL")
+        .groupBy("table_name", "conn_id", floor_to_hour("happened_at").alias("hour_start"))
+        .agg(F.expr("count_if(arrives) AS arrived"), F.expr("count_if(NOT arrives) AS loaded"))
+    )
+    # This window holds one row per hour of the calendar, however many jobs there are.
+    so_far = Window.partitionBy("table_name", "conn_id").orderBy("hour_start")
+    return hours.withColumns(
+        {
+            "backlog": F.expr("sum(arrived - loaded)").over(so_far),
+            "capacity_share": F.col("arrived") / (limit * (HOUR / APPEND_INTERVAL)),
+        }
+    )
+
+
 def record_lags(landing: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Percentiles of the time from a record's ts to its arrival, within 1 / accuracy in rank."""
     lag = F.floor(seconds_between(F.col("ts"), F.col("landed_at"))).cast("long")

@@ -63,37 +63,32 @@ class Loader:
         if is_finished(self.spark, f"{run}/outcomes"):
             outcomes = read_saved(self.spark, f"{run}/outcomes")
         else:
-            claims = self._claim(jobs, run_id, run_at, jobs_per_batch)
-            committed = self._load_claims(claims, run)
+            # The chosen jobs are recorded before they are marked, so a restart finds them again.
+            chosen = jobs.select(*JOB_KEY, "table_name", "stat_desc", "action", "files")
+            claims = save_once(with_batch(chosen, run_id, jobs_per_batch), f"{run}/claims")
+            committed = self._load_claims(claims, run_id, run_at)
             outcomes = save_once(self._outcomes(claims, committed, run), f"{run}/outcomes")
         final = outcomes.selectExpr(*JOB_KEY, "status", "string(NULL) AS batch_id")
         self.ledger.set_status(final.withColumn("issued_at", moment(run_at)), f"{run_id}:finished")
         return outcomes
 
-    def _claim(
-        self, jobs: DataFrame, run_id: str, run_at: datetime, jobs_per_batch: int | None
-    ) -> DataFrame:
-        """Record the chosen jobs before marking them, so that a restart can find them again."""
-        chosen = jobs.select(*JOB_KEY, "table_name", "stat_desc", "action", "files")
-        claims = save_once(
-            with_batch(chosen, run_id, jobs_per_batch), f"{self.run_folder(run_id)}/claims"
-        )
-        # Committed jobs are corrected before anything loads. Having no new batch_id, they keep
-        # their receipts.
+    def _mark(self, claims: DataFrame, run_id: str, run_at: datetime) -> None:
+        """Corrected jobs are done before anything loads. They get no batch_id and keep theirs."""
         marks = claims.where("action != 'failed'").selectExpr(
             *JOB_KEY, "if(action = 'corrected', 'SUCCESS', 'IN_PROGRESS') AS status", "batch_id"
         )
         self.ledger.set_status(marks.withColumn("issued_at", moment(run_at)), f"{run_id}:claimed")
-        return claims
 
-    def _load_claims(self, claims: DataFrame, run: str) -> list[str]:
-        """Load every batch that has no receipt yet; return the ids of all committed batches."""
-        batch_rows, path_lists, _ = side_by_side(
+    def _load_claims(self, claims: DataFrame, run_id: str, run_at: datetime) -> list[str]:
+        """Mark the jobs and load each batch without a receipt; return the committed batches."""
+        run = self.run_folder(run_id)
+        batch_rows, path_lists, *_ = side_by_side(
             self.spark,
             [
                 claims.where("action = 'loaded'").select(*BATCH).distinct().collect,
                 lambda: write_path_lists(_paths(claims), f"{run}/paths", OLDEST_JOB_FIRST, BATCH),
                 lambda: save_once(claims.where("action = 'failed'"), f"{run}/unreadable_jobs"),
+                lambda: self._mark(claims, run_id, run_at),
             ],
         )
         batches = {batch_id: name for name, batch_id in batch_rows}
@@ -112,7 +107,7 @@ class Loader:
         return sorted(batches.keys() - uncommitted(list(tables)).keys())
 
     def _load_batches(self, batches: Mapping[str, str], path_lists: str, run: str) -> None:
-        """The row counts are saved first, so that a restart needn't read a committed batch again."""
+        """Row counts are saved first, so that a restart needn't read a committed batch again."""
         if not batches:
             return
         listed = (
@@ -129,7 +124,8 @@ class Loader:
             counts.write.parquet(f"{run}/file_counts/{unique_name()}")
             # Every job loads the files that it lists, even if another job lists them too.
             per_job = records.withColumn("job_no", F.expr("explode(sequence(1, listing_jobs))"))
-            append_or_quarantine(self.lake, per_job.withColumn("reason", rejection_reason()), batches)
+            judged = per_job.withColumn("reason", rejection_reason())
+            append_or_quarantine(self.lake, judged, batches)
 
     def _outcomes(self, claims: DataFrame, committed: Sequence[str], run: str) -> DataFrame:
         attempts = Folder(self.spark, f"{run}/file_counts")

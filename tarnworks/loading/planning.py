@@ -79,8 +79,9 @@ def plan_recovery_loop(
         F.expr("min(ts) FILTER (WHERE action = 'loaded') AS ts_min"),
         F.expr("max(ts) FILTER (WHERE action = 'loaded') AS ts_max"),
     )
-    batch = {"ts_min": F.col("ts_min"), "ts_max": F.col("ts_max"), "batch_id": receipt(F.lit(run_id))}
-    return summary.withColumns({name: F.when(F.col("files") > 0, c) for name, c in batch.items()})
+    batch = summary.withColumn("batch_id", receipt(F.lit(run_id)))
+    described = ("ts_min", "ts_max", "batch_id")
+    return batch.withColumns({name: F.expr(f"if(files > 0, {name}, NULL)") for name in described})
 
 
 def batch_sources(jobs: DataFrame) -> DataFrame:

@@ -28,4 +28,4 @@ def append_or_quarantine(lake: Lake, records: DataFrame, batches: Mapping[str, s
     routed = records.withColumn("batch_id", F.concat_ws(".", "batch_id", suffix))
     rejecting = routed.where("reason IS NOT NULL").select("batch_id").distinct().collect()
     set_aside = dict.fromkeys(sorted(row.batch_id for row in rejecting), quarantine_table(lake))
-    append_batches(routed, set_aside | lake.targets(batches), f"{lake.path}/loads")
+    append_batches(routed, set_aside | lake.targets(batches), lake.shared_loads)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.defaults import FACT_TABLE, RUN_AT, RUN_DATE
+from tarnworks.defaults import FACT_TABLE, RUN_AT
 from tarnworks.ledger.store import Ledger
 from tarnworks.loading import batches, lag, planning, reconcile, selection
 from tarnworks.loading.append import append_waiting_jobs
@@ -16,7 +16,7 @@ from tarnworks.maintenance.requests import RequestQueue, requests_for
 from tarnworks.plans.bounds import RecoveryBounds
 from tarnworks.plans.layout import DAILY, HOURLY, Layout
 from tarnworks.schemas import JOB_KEY
-from tarnworks.session import materialize, scratch_folder
+from tarnworks.session import scratch_folder
 from tarnworks.sources.inputs import read_input, read_inputs
 from tarnworks.sources.landing import landing_table
 from tarnworks.tables.lake import Lake
@@ -24,15 +24,15 @@ from tarnworks.tables.lake import Lake
 LANDING_ZONE_START = datetime(2025, 6, 2)
 
 
-def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Load all waiting jobs into empty tables; one row per job with its outcome."""
-    outcomes = append_waiting_jobs(_new_loader(spark, data_dir), RUN_AT)
+    outcomes = append_waiting_jobs(_new_loader(spark, data_dir), run_at)
     return outcomes.select(*JOB_KEY, "table_name", "status", *COUNTS, "stat_desc")
 
 
-def recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Run the daily recovery into empty tables; one row per job with its outcome."""
-    outcomes = _recovery(_new_loader(spark, data_dir), data_dir).run()
+    outcomes = _recovery(_new_loader(spark, data_dir), data_dir, run_at).run()
     return outcomes.select(*JOB_KEY, "table_name", "action", "status", *COUNTS)
 
 
@@ -42,6 +42,7 @@ def manual_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     recovery = _recovery(
         _new_loader(spark, data_dir, layouts),
         data_dir,
+        RUN_AT,
         tables=list(layouts),
         start="2025-06-02T15:00:00Z",
         end="2025-06-08T00:00:00",
@@ -49,19 +50,21 @@ def manual_recovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.run().select(*JOB_KEY, "table_name", "action", "rows_loaded", "unverified")
 
 
-def recovery_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_rounds(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Work off the recovery backlog in limited loops; one row per loop and table."""
-    return _recovery(_new_loader(spark, data_dir), data_dir).run_in_loops()
+    return _recovery(_new_loader(spark, data_dir), data_dir, run_at).run_in_loops()
 
 
-def recovery_then_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_then_compaction(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Recover jobs into the stored fact table and compact their hours; one row per partition."""
     loader = _new_loader(spark, data_dir, {FACT_TABLE: HOURLY})
     table = loader.lake.table(FACT_TABLE)
     table.append(read_input(spark, data_dir, FACT_TABLE))
     before = table.files().selectExpr("partition.*", "record_count", "false AS is_live")
 
-    _recovery(loader, data_dir).run()
+    _recovery(loader, data_dir, run_at).run()
     loaded = table.refresh().files().selectExpr("file_path", "true AS untouched")
     RequestQueue(spark, loader.folder).work_off(loader.lake)
 
@@ -78,28 +81,31 @@ def recovery_then_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def append_claim(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_claim(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Each table's next append batch: its oldest 200 waiting jobs from each database."""
     jobs, registry = read_inputs(spark, data_dir, "job_history", "lake_tables")
-    return selection.next_append_batches(jobs, registry, RUN_AT)
+    return selection.next_append_batches(jobs, registry, run_at)
 
 
-def recovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_plan(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """What the first recovery loop would correct and load for each table."""
     return planning.plan_recovery_loop(
-        _backlog(spark, data_dir),
+        _backlog(spark, data_dir, run_at),
         read_input(spark, data_dir, "table_snapshots"),
-        f"recovery_{RUN_DATE:%Y%m%d}",
+        f"recovery_{run_at:%Y%m%d}",
         scratch_folder(spark, "recovery_plan"),
     )
 
 
-def recovery_compaction_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_compaction_targets(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """The compaction requests for what the daily recovery loads."""
     snapshots, registry = read_inputs(spark, data_dir, "table_snapshots", "lake_tables")
-    loaded = selection.with_action(_backlog(spark, data_dir), snapshots).where("action = 'loaded'")
+    jobs = selection.with_action(_backlog(spark, data_dir, run_at), snapshots)
+    loaded = jobs.where("action = 'loaded'")
     queue = RequestQueue(spark, scratch_folder(spark, "recovery_targets"))
-    queue.submit(materialize(requests_for(loaded, registry, f"reprocess_{RUN_DATE:%Y%m%d}")))
+    queue.submit(requests_for(loaded, registry, f"reprocess_{run_at:%Y%m%d}"))
     return queue.requests()
 
 
@@ -120,10 +126,28 @@ def source_target_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_counts(landing, target, FACT_TABLE, LANDING_ZONE_START)
 
 
-def expired_receipt_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def expired_receipt_check(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Whether the fact table holds the records of unfinished jobs too old for a receipt."""
     tables = read_inputs(spark, data_dir, "job_history", "landing_rows", FACT_TABLE)
-    return reconcile.check_unreceipted_jobs(*tables, FACT_TABLE, RUN_AT)
+    return reconcile.check_unreceipted_jobs(*tables, FACT_TABLE, run_at)
+
+
+def double_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the fact table holds twice, and whether a sender or a load repeated them."""
+    landing, target = read_inputs(spark, data_dir, "landing_rows", FACT_TABLE)
+    return reconcile.repeated_records(landing, target, FACT_TABLE, LANDING_ZONE_START)
+
+
+def unlisted_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that no readable job names, so that nothing will load them."""
+    return reconcile.unlisted_files(*read_inputs(spark, data_dir, "landing_rows", "job_history"))
+
+
+def backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each table's backlog of jobs moved from hour to hour, against the append's capacity."""
+    return lag.hourly_backlog(*read_inputs(spark, data_dir, "job_history", "lake_tables"))
 
 
 def batch_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,11 +185,11 @@ def _new_loader(
     return Loader(Ledger.of(jobs, f"{folder}/ledger"), lake, landing_table(landing), folder)
 
 
-def _recovery(loader: Loader, data_dir: str, **choices) -> Recovery:
+def _recovery(loader: Loader, data_dir: str, run_at: datetime, **choices) -> Recovery:
     snapshots = read_input(loader.spark, data_dir, "table_snapshots")
-    return Recovery.prepare(loader, RUN_DATE, snapshots=snapshots, **choices)
+    return Recovery.prepare(loader, run_at.date(), run_at.hour, snapshots=snapshots, **choices)
 
 
-def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def _backlog(spark: SparkSession, data_dir: str, run_at: datetime) -> DataFrame:
     jobs, registry = read_inputs(spark, data_dir, "job_history", "lake_tables")
-    return selection.recovery_backlog(jobs, registry, RecoveryBounds.scheduled(RUN_AT))
+    return selection.recovery_backlog(jobs, registry, RecoveryBounds.scheduled(run_at))

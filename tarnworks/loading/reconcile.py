@@ -37,6 +37,46 @@ def reconcile_counts(
     )
 
 
+def repeated_records(
+    landing: DataFrame, target: DataFrame, table_name: str, since: datetime
+) -> DataFrame:
+    """The records that the table holds more than once, per hour and par_a, and who repeated them.
+
+    ``resent_rows`` are extra copies that senders delivered. ``doubled_rows`` go beyond what was
+    delivered, so a load must have run twice.
+    """
+    source = landing.where((F.col("table_name") == table_name) & is_complete())
+    both = source.selectExpr(*IDENTITY_COLUMNS, "true AS is_source").unionByName(
+        target.selectExpr(*IDENTITY_COLUMNS, "false AS is_source")
+    )
+    return (
+        both.where(F.col("ts") >= moment(since))
+        .groupBy(*IDENTITY_COLUMNS)
+        .agg(
+            F.expr("greatest(count_if(is_source), 1) AS sent"),
+            F.expr("count_if(NOT is_source) AS stored"),
+        )
+        .where("stored > 1")
+        .groupBy(floor_to_hour("ts").alias("hour_start"), "par_a")
+        .agg(
+            F.count("*").alias("repeated_records"),
+            F.expr("sum(least(stored, sent) - 1) AS resent_rows"),
+            F.expr("sum(greatest(stored - sent, 0)) AS doubled_rows"),
+        )
+    )
+
+
+def unlisted_files(landing: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Landing files that no readable job names. No append or recovery will ever load them."""
+    listed = jobs.select(F.explode(job_files()["file_path"]).alias("file_path")).distinct()
+    files = landing.groupBy("file_path", "table_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_complete()).alias("loadable_rows"),
+        F.min("landed_at").alias("landed_at"),
+    )
+    return files.join(listed, "file_path", "left_anti")
+
+
 def check_unreceipted_jobs(
     jobs: DataFrame, landing: DataFrame, target: DataFrame, table_name: str, checked_at: datetime
 ) -> DataFrame:

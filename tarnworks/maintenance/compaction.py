@@ -9,10 +9,11 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import DAY, HOUR, local_now, midnight, strict_date
+from tarnworks.functions.records import control_totals
 from tarnworks.operators.joins import lookup
 from tarnworks.plans.file_sizes import MIN_INPUT_FILES, is_oversized, is_small
 from tarnworks.plans.filters import in_range
@@ -76,7 +77,7 @@ def compact_range(
         size = layout.target_file_bytes
         crowded = _crowded(files.where(is_small(size) | is_oversized(size)), MIN_INPUT_FILES)
         files = lookup(files, crowded, ["partition"], "left_semi")
-    rewrite(table, files, table.read(files), layout, run_name, like=files)
+    rewrite(table, files, layout, run_name)
 
 
 def binpack(
@@ -86,7 +87,30 @@ def binpack(
     layout = sized_layout(table.refresh(), target_bytes, distribution="hash", sort_by=())
     small = table.files().where(table.is_partitioned_as_now() & is_small(layout.target_file_bytes))
     files = lookup(small, _crowded(small, min_input_files), ["partition"], "left_semi")
-    rewrite(table, files, table.read(files), layout, like=files)
+    rewrite(table, files, layout)
+
+
+def compaction_report(table: Table, before: DataFrame, *measures: Column) -> DataFrame:
+    """Each partition's control totals and ``measures``, read back, with its files then and now.
+
+    ``before`` is what `Table.files` returned before the compaction.
+    """
+    old = before.selectExpr("partition", "file_path", "true AS was_there")
+    new = table.refresh().files().selectExpr("partition", "file_path", "true AS is_there")
+    files = (
+        old.join(new, ["partition", "file_path"], "full")
+        .groupBy("partition")
+        .agg(
+            F.expr("bool_or(was_there IS NULL) AS rewritten"),
+            F.count("was_there").alias("files_before"),
+            F.count("is_there").alias("files_after"),
+        )
+    )
+    partitions = table.read().groupBy(table.partition_of_rows().alias("partition"))
+    contents = partitions.agg(*control_totals(), *measures)
+    return files.join(contents, "partition").select(
+        "partition.*", "rewritten", *contents.columns[1:], "files_before", "files_after"
+    )
 
 
 def partitions_in_range(table: Table, start: datetime | None, end: datetime | None) -> DataFrame:

@@ -86,11 +86,12 @@ def expire_snapshots(
 def expire_commits(
     table: Table, run_at: datetime, retention: timedelta = SNAPSHOT_RETENTION
 ) -> None:
-    """Drop the old commits and receipts from a stored table's history, to keep it short."""
+    """Drop a stored table's old commits and receipts. The files they removed become orphans."""
     check_retention(retention)
+    cutoff = (run_at - retention).isoformat()
 
     def forget(newest: Version) -> Version:
-        kept = [c for c in newest.commits if c.committed_at >= (run_at - retention).isoformat()]
-        return replace(newest, commits=tuple(kept))
+        return replace(newest, commits=tuple(c for c in newest.commits if c.committed_at >= cutoff))
 
-    table.commit("expire", None, forget)
+    if forget(table.refresh().version) != table.version:
+        table.commit("expire", forget)

@@ -1,4 +1,8 @@
-"""One night's maintenance, prepared step by step from a single entry point."""
+"""One night's maintenance: daily compaction, snapshot expiry, recovery and orphan sweep.
+
+The steps never overlap. Expiry follows the compaction that frees most files, and the sweep comes
+last, when nothing of the night is being written any more.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,13 +10,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.catalog.export import stored_objects
 from tarnworks.catalog.partitions import live
 from tarnworks.functions.clock import DAY, HOUR, hour_number, midnight
-from tarnworks.maintenance.expiry import with_expiry
-from tarnworks.maintenance.orphans import orphan_files
+from tarnworks.loading.loader import Loader
+from tarnworks.loading.quarantine import quarantine_table
+from tarnworks.loading.recovery import Recovery
+from tarnworks.maintenance.compaction import compact_day
+from tarnworks.maintenance.expiry import expire_commits, with_expiry
+from tarnworks.maintenance.orphans import orphan_files, sweep_orphans
+from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.operators.joins import union_all
 from tarnworks.plans.bounds import RECOVERY_HOUR, RecoveryBounds, choice_suffix
+from tarnworks.sources.folders import Folder
 from tarnworks.sources.outputs import save_once
+from tarnworks.tables.table import Table
 
 EXPIRY_HOUR, ORPHAN_SWEEP_HOUR = 3, 5
 
@@ -52,3 +64,37 @@ def prepare_night(
         entries.append(written.select("table_name", F.lit(step).alias("step")))
     counts = [F.count_if(F.col("step") == step).alias(step) for step in steps]
     return union_all(entries).groupBy("table_name").agg(*counts)
+
+
+def run_night(loader: Loader, run_date: date) -> DataFrame:
+    """Carry out the night on stored tables, and return the files that may now be deleted.
+
+    A restart goes on at the first step that hasn't finished. Nothing is deleted.
+    """
+    spark, lake, night = loader.spark, loader.lake, midnight(run_date)
+
+    def expire() -> None:
+        for table in _all_tables(loader):
+            expire_commits(table, night + EXPIRY_HOUR * HOUR)
+
+    steps = {
+        "compaction": lambda: compact_day(lake, None, (run_date - DAY).isoformat()),
+        "expiry": expire,
+        "recovery": lambda: Recovery.prepare(loader, run_date).run_in_loops(),
+        "compaction_of_recovered": lambda: RequestQueue(spark, loader.folder).work_off(lake),
+    }
+    finished = Folder(spark, f"{loader.folder}/nights/{run_date}")
+    for name, step in steps.items():
+        if not finished.has(f"{name}.json"):
+            step()
+            finished.settle(f"{name}.json", {})
+
+    tables = _all_tables(loader)
+    listing = stored_objects(spark, [lake.shared_loads, *[table.path for table in tables]])
+    known = union_all([table.known_files().select("file_path") for table in tables])
+    return sweep_orphans(listing, known, night + ORPHAN_SWEEP_HOUR * HOUR, finished.path)
+
+
+def _all_tables(loader: Loader) -> list[Table]:
+    lake = loader.lake
+    return [*lake.stored_tables().values(), quarantine_table(lake), loader.ledger.table.refresh()]

@@ -1,13 +1,13 @@
 """The maintenance jobs and plans, run on the tables of a data folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.catalog.partitions import hourly_bytes
-from tarnworks.defaults import FACT_TABLE, RUN_AT, RUN_DATE
-from tarnworks.functions.clock import hour_number
+from tarnworks.defaults import FACT_TABLE, RUN_AT
+from tarnworks.functions.clock import HOUR, hour_number, midnight
 from tarnworks.functions.records import ts_day
 from tarnworks.maintenance import expiry, nightly, orphans, planning
 from tarnworks.maintenance.zorder import compact_in_z_order
@@ -16,7 +16,7 @@ from tarnworks.plans.layout import DAILY, TWO_SORT_KEYS
 from tarnworks.session import scratch_folder
 from tarnworks.sources.inputs import read_input, read_inputs
 
-SIZING_START = datetime(2025, 5, 29)
+SIZED_HISTORY = timedelta(days=12)
 
 
 def zorder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +37,18 @@ def zorder_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_expiry(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Expire commits older than three days; per table, what goes and which bytes that frees."""
     snapshots, files = read_inputs(spark, data_dir, "table_snapshots", "data_files")
-    run_at = RUN_AT.replace(hour=nightly.EXPIRY_HOUR)
-    return expiry.expire_snapshots(snapshots, files, run_at, scratch_folder(spark, "expiry"))
+    due_at = midnight(run_at) + nightly.EXPIRY_HOUR * HOUR
+    return expiry.expire_snapshots(snapshots, files, due_at, scratch_folder(spark, "expiry"))
 
 
-def orphan_file_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_file_sweep(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stored objects that the catalog doesn't know and that are old enough to delete."""
     listing, files = read_inputs(spark, data_dir, "storage_listing", "data_files")
-    run_at = RUN_AT.replace(hour=nightly.ORPHAN_SWEEP_HOUR)
-    return orphans.sweep_orphans(listing, files, run_at, scratch_folder(spark, "orphans"))
+    due_at = midnight(run_at) + nightly.ORPHAN_SWEEP_HOUR * HOUR
+    return orphans.sweep_orphans(listing, files, due_at, scratch_folder(spark, "orphans"))
 
 
 def missing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +56,11 @@ def missing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.damaged_files(*read_inputs(spark, data_dir, "storage_listing", "data_files"))
 
 
-def nightly_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_maintenance(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Prepare the night's four work lists in order; their lengths per table."""
     names = ("lake_tables", "data_files", "table_snapshots", "job_history", "storage_listing")
     tables = read_inputs(spark, data_dir, *names)
-    return nightly.prepare_night(*tables, RUN_DATE, scratch_folder(spark, "nightly"))
+    return nightly.prepare_night(*tables, run_at.date(), scratch_folder(spark, "nightly"))
 
 
 def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +73,10 @@ def file_group_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.plan_file_groups(read_input(spark, data_dir, "data_files"), (10, 100))
 
 
-def compaction_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executors for compacting each hourly table over every past hour and whole day."""
+def compaction_sizing(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The executors for compacting each hourly table over each hour and day of twelve days."""
     files, registry = read_inputs(spark, data_dir, "data_files", "lake_tables")
-    start, stop = hour_number(SIZING_START), hour_number(RUN_AT)
+    start, stop = hour_number(midnight(run_at) - SIZED_HISTORY), hour_number(run_at)
     ranges = [(hour, hour + n) for n in (1, 24) for hour in range(start, stop - n + 1, n)]
     return planning.size_compactions(
         registry, ranges, lambda tables: hourly_bytes(files.where(F.col("table_name").isin(tables)))

@@ -1,5 +1,7 @@
 """Compaction requests for the periods that a recovery wrote to after their regular compaction."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -7,12 +9,10 @@ from pyspark.sql.types import ArrayType
 from tarnworks.functions.clock import HOUR, LOCAL_OFFSET, local_time, stamp_hour
 from tarnworks.maintenance.compaction import compact_day, compact_hours
 from tarnworks.operators.joins import union_all
-from tarnworks.plans.layout import Layout
 from tarnworks.schemas import DATE, STRING, struct
 from tarnworks.sources.folders import Folder
-from tarnworks.tables.changes import append_new
+from tarnworks.sources.paths import load
 from tarnworks.tables.lake import Lake
-from tarnworks.tables.table import Table
 
 REQUEST = struct(
     run_name=STRING,
@@ -57,30 +57,31 @@ class RequestQueue:
     """The requests below ``folder``. Their names make submitting and running safe to repeat."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        layout = Layout(distribution="none", default_metrics="none")
-        self._table = Table(spark, f"{folder}/compaction_requests", REQUEST, layout)
+        self._spark = spark
+        self._submitted = Folder(spark, f"{folder}/compaction_requests/submitted")
         self._done = Folder(spark, f"{folder}/compaction_requests/done")
 
     def submit(self, requests: DataFrame) -> None:
-        """Add the requests whose run_name is new."""
-        append_new(self._table, requests, ["run_name"])
+        """Add the requests whose run_name is new. A run makes one per date, and one for hours."""
+        for name, text in requests.selectExpr("run_name", "to_json(struct(*))").collect():
+            self._submitted.settle(f"{name}.json", json.loads(text))
 
     def requests(self) -> DataFrame:
         """All requests, done or not."""
-        return self._table.refresh().read()
+        paths = [f"{self._submitted.path}/{name}" for name in self._submitted.record_names()]
+        return load(self._spark, paths, REQUEST, "json")
 
     def work_off(self, lake: Lake) -> None:
         """Run the requests that aren't done, one after the other."""
-        for request in self.requests().toLocalIterator():
-            name, tables = request.run_name, request.table_names
-            if self._done.has(name):
-                continue
-            if request.target_dt:
-                compact_day(lake, tables, request.target_dt.isoformat(), run_name=name)
+        for record in sorted(set(self._submitted.record_names()) - set(self._done.record_names())):
+            request = self._submitted.read(record)
+            name, tables = request["run_name"], request["table_names"]
+            if "target_dt" in request:
+                compact_day(lake, tables, request["target_dt"], run_name=name)
             else:
-                start, end = local_time(request.start_time), local_time(request.end_time)
+                start, end = local_time(request["start_time"]), local_time(request["end_time"])
                 compact_hours(lake, tables, start, end, run_name=name)
-            self._done.settle(name, {"tables": tables})
+            self._done.settle(record, request)
 
 
 def _iso(hour: Column) -> Column:

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.maintenance.compaction import partitions_in_range, sized_layout
-from tarnworks.operators.joins import lookup
+from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds, with_cell
-from tarnworks.session import materialize
 from tarnworks.steps import side_by_side
 from tarnworks.tables.changes import rewrite
 from tarnworks.tables.table import Table
@@ -36,7 +35,7 @@ class Grid:
 
         def bounds_of(column: str) -> DataFrame:
             values = rows.select(partition.alias("_partition"), F.struct(column).alias("_value"))
-            return materialize(cell_bounds(values, ["_partition"], "_value", CELLS))
+            return lookup_table(cell_bounds(values, ["_partition"], "_value", CELLS))
 
         found = side_by_side(rows.sparkSession, [partial(bounds_of, name) for name in columns])
         return cls(partition, dict(zip(columns, found)))
@@ -65,8 +64,7 @@ def compact_in_z_order(
 ) -> Grid:
     """Rewrite the partitions in the range by ascending z_value, in one commit; return the grid."""
     files = partitions_in_range(table.refresh(), start, end)
-    rows = table.read(files)
-    grid = Grid.fit(rows, table.partition_of_rows(), columns)
+    grid = Grid.fit(table.read(files), table.partition_of_rows(), columns)
     layout = sized_layout(table, target_bytes, distribution="range", sort_by=("z_value",))
-    rewrite(table, files, grid.locate(rows), layout, like=files)
+    rewrite(table, files, layout, add_columns=grid.locate)
     return grid

@@ -10,7 +10,7 @@ from tarnworks.tables.table import Table
 def store_records(
     records: DataFrame, path: str, layout: Layout = HOURLY, batch_id: str = "initial_load"
 ) -> Table:
-    """The record table at ``path``, holding ``records``. A rerun finds the receipt and adds nothing.
+    """The record table at ``path``, holding ``records``. A rerun finds its receipt and stops.
 
     The schema and ``layout`` are stored with the table, and column bounds with each file.
     """

@@ -8,12 +8,15 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.functions.records import control_totals
 from tarnworks.operators.joins import lookup
 from tarnworks.operators.running import Over, running
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import struct
 from tarnworks.session import materialize
+from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.outputs import save_once
+from tarnworks.sources.paths import decoded_path
 from tarnworks.tables.changes import rewrite
 from tarnworks.tables.table import Table
 
@@ -25,7 +28,7 @@ def change_layout(table: Table, layout: Layout) -> None:
     if unknown:
         raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
     if layout != table.layout:
-        table.commit("alter", None, lambda old: replace(old, layouts=(*old.layouts, layout)))
+        table.commit("alter", lambda old: replace(old, layouts=(*old.layouts, layout)))
 
 
 def change_sort_order(table: Table, *sort_by: str) -> None:
@@ -43,21 +46,46 @@ def rewrite_old_files(table: Table, report_folder: str | None = None) -> None:
     before = table.refresh().files()
     outdated = F.col("layout_no") != table.layout_no
     files = materialize(table.files_near(table.read(before.where(outdated))))
-    rewrite(table, files, table.read(files))
+    rewrite(table, files, keeps_partitions=False)
     if report_folder:
         report = _partition_sizes(before, "before").union(_partition_sizes(table.files(), "after"))
         save_once(report, report_folder)
 
 
+def finish_repartitioning(table: Table, retired: str, report_folder: str) -> DataFrame:
+    """`rewrite_old_files`, and compare each new partition with its rows in the mixed table.
+
+    ``old_partitions`` counts the values of the ``retired`` partition column among the moved rows.
+    """
+    partition = table.refresh().partition_of_rows().alias("partition")
+    origins = table.files().select("file_path", (~table.is_partitioned_as_now()).alias("is_old"))
+    mixed = (
+        lookup(table.read().withColumn("file_path", decoded_path()), origins, ["file_path"])
+        .groupBy(partition)
+        .agg(
+            F.count("*").alias("mixed_rows"),
+            F.count_if("is_old").alias("moved_rows"),
+            F.count_distinct(F.when(F.col("is_old"), F.col(retired))).alias("old_partitions"),
+        )
+    )
+    rewrite_old_files(table, report_folder)
+    rewritten = table.read().groupBy(partition).agg(*control_totals())
+    return rewritten.join(mixed, "partition", "full").select(
+        "partition.*", "mixed_rows", "row_count", "moved_rows", "old_partitions", "cnt_1_sum"
+    )
+
+
 def backfill(table: Table, name: str, value: Column, layout: Layout | None = None) -> None:
-    """Add a derived column, and fill it for all rows in one commit, in a new ``layout`` if given."""
-    files = table.refresh().files()
-    rows = table.read(files).withColumn(name, value)
-    if name not in table.schema.names:
-        added = {name: rows.schema[name].dataType}
-        table.commit("alter", None, lambda old: replace(old, schema=struct(old.schema, **added)))
+    """Add a derived column and fill it for all rows in one commit, in a new ``layout`` if given."""
+
+    def fill(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(name, value)
+
+    if name not in table.refresh().schema.names:
+        added = {name: fill(literal_rows(table.spark, [], table.schema)).schema[name].dataType}
+        table.commit("alter", lambda old: replace(old, schema=struct(old.schema, **added)))
     change_layout(table, layout or table.layout)
-    rewrite(table, files, rows)
+    rewrite(table, table.files(), add_columns=fill, keeps_partitions=False)
 
 
 def key_positions(table: Table) -> DataFrame:
@@ -73,7 +101,10 @@ def key_positions(table: Table) -> DataFrame:
             "_metadata.file_path",
             F.struct(*table.layout.sort_by).alias("key"),
         )
-        .agg(F.min("_metadata.row_index").alias("first"), F.max("_metadata.row_index").alias("last"))
+        .agg(
+            F.min("_metadata.row_index").alias("first"),
+            F.max("_metadata.row_index").alias("last"),
+        )
     )
     files = spans.groupBy("partition", "file_path").agg(
         F.min("key").alias("least"), F.max("key").alias("greatest"), F.max("last").alias("last")

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnworks.functions.numbers import total
+from tarnworks.functions.records import control_totals, ts_day
 from tarnworks.migration.create import store_records
+from tarnworks.operators.joins import union_all
 from tarnworks.plans.layout import DAILY, HOURLY, Layout
 from tarnworks.schemas import LEGACY_LINE, RECORD
 from tarnworks.session import cached
@@ -62,3 +65,14 @@ def split_into_siblings(
     if set(stored) != {expected}:
         raise RuntimeError(f"the source has {expected} rows, but the new tables have {stored}")
     return siblings
+
+
+def sibling_totals(siblings: Sequence[Table]) -> DataFrame:
+    """Each sibling's rows per day and par_a. They agree in all but their array ``elements``."""
+    totals = []
+    for number, table in enumerate(siblings, start=1):
+        arrays = set(table.schema.names) - set(scalar_columns(table.schema))
+        partitions = table.read().groupBy(F.lit(number).alias("sibling"), ts_day(), "par_a")
+        elements = sum(total(F.array_size(name)) for name in sorted(arrays)).alias("elements")
+        totals.append(partitions.agg(*control_totals(), F.max("ts").alias("last_ts"), elements))
+    return union_all(totals)

@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tarnworks.functions.numbers import MIB, total
+from tarnworks.session import materialize
+
+BROADCAST_BYTES = 128 * MIB
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on equally named columns, with null matching null.
@@ -18,6 +23,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def lookup_table(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Store ``rows`` for a `lookup` from something far too large to shuffle for them.
+
+    Their uncompressed size is measured on the way. They are broadcast only within ``max_bytes``,
+    and beyond it the join shuffles as usual.
+    """
+    measured = Observation()
+    size = total(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
+    stored = materialize(rows.observe(measured, size))
+    return F.broadcast(stored) if measured.get["bytes"] <= max_bytes else stored
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of all ``parts``, by column name. Columns that a part lacks are null."""
     combined, *others = parts

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import DAY, local_time, midnight, stamp
 
+APPEND_INTERVAL = timedelta(minutes=5)
 APPEND_LOOKBACK = timedelta(hours=24)
 RECOVERY_RANGE = timedelta(days=2)
 RECOVERY_HOUR = 4

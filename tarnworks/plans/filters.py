@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tarnworks.functions.clock import DAY, HOUR, midnight, moment
+from tarnworks.functions.text import after_prefix
 from tarnworks.plans.layout import TIME_TRANSFORMS, PartitionField
 
 
@@ -82,8 +83,8 @@ def in_range(column: str, start, stop=None) -> Filter:
 
 
 def starts_with(column: str, prefix: str) -> Filter:
-    """The column starts with a non-empty prefix."""
-    return in_range(column, prefix, prefix[:-1] + chr(ord(prefix[-1]) + 1))
+    """The column starts with the prefix."""
+    return in_range(column, prefix, after_prefix(prefix))
 
 
 def on_days(*days: date) -> Filter:

@@ -1,6 +1,5 @@
 """Reads of the fact table and reports on the read log, run on the tables of a data folder."""
 
-import hashlib
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +9,13 @@ from tarnworks.defaults import FACT_TABLE, LOOKUP_DAY, LOOKUP_HOUR, LOOKUP_KEYS
 from tarnworks.functions.clock import floor_to_hour
 from tarnworks.functions.numbers import total
 from tarnworks.functions.records import ts_day
-from tarnworks.migration.create import store_records
 from tarnworks.plans import filters
-from tarnworks.plans.layout import DAILY_BY_PREFIX, HOURLY, Layout
+from tarnworks.plans.layout import DAILY_BY_PREFIX
 from tarnworks.reads import arrays, costs, habits, replay
 from tarnworks.reads.preview import preview
+from tarnworks.reads.stored import stored_fact_table
 from tarnworks.schemas import IDENTITY_COLUMNS
-from tarnworks.session import shared_folder
-from tarnworks.sources.folders import Folder
-from tarnworks.sources.inputs import input_path, read_input, read_inputs
-from tarnworks.tables.table import Table
+from tarnworks.sources.inputs import read_input, read_inputs
 
 SCANNED_COLUMNS = ("ts", "par_a", "sort_a", "sort_c", "val_1")
 
@@ -120,16 +116,3 @@ def strategy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each logged read scanned in vain, and what held it up."""
     return costs.read_efficiency(read_input(spark, data_dir, "query_log"))
-
-
-def stored_fact_table(spark: SparkSession, data_dir: str, layout: Layout = HOURLY) -> Table:
-    """The data folder's fact table in ``layout``.
-
-    An application's first read stores it. Later reads find its receipt and use the same table,
-    for as long as the input's size and time of change stay the same.
-    """
-    source = Folder(spark, input_path(data_dir, FACT_TABLE))
-    identity = (source.path, source.total_bytes(), source.modified_at(), layout)
-    digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
-    path = f"{shared_folder(spark)}/tarnworks/{spark.sparkContext.applicationId}/{digest}"
-    return store_records(read_input(spark, data_dir, FACT_TABLE), path, layout)

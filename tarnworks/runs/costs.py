@@ -1,15 +1,18 @@
-"""The cost of compaction per gigabyte, and the settings that lower it."""
+"""The cost of compactions and loads, and the settings that lower it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnworks.functions.numbers import all_positive
-from tarnworks.loading.planning import CORES_PER_EXECUTOR
-from tarnworks.runs.kinds import IS_COMPACTION, IS_HOURLY_COMPACTION
+from tarnworks.functions.numbers import GIB, all_positive
+from tarnworks.loading.planning import CORES_PER_EXECUTOR, READ_TASK_BYTES
+from tarnworks.runs.kinds import IS_COMPACTION, IS_HOURLY_COMPACTION, IS_LOAD
 
 # Runs with the same settings differ by up to this share in cost.
 NOISE = 0.15
 
+# Loads with this many cores per read task or more are judged together.
+AMPLE_CORES = 4.0
+
 
 def judge_settings(runs: DataFrame, baseline: str = "baseline", noise: float = NOISE) -> DataFrame:
     """Each tuning variant's cost per gigabyte, and whether it beats the baseline beyond noise."""
@@ -26,7 +29,8 @@ def judge_settings(runs: DataFrame, baseline: str = "baseline", noise: float = N
             ),
         )
     )
-    is_baseline, cost, ratio = F.col("setting") == baseline, F.col("dcu_per_gb"), F.col("cost_ratio")
+    is_baseline = F.col("setting") == baseline
+    cost, ratio = F.col("dcu_per_gb"), F.col("cost_ratio")
     usual = F.max(F.when(is_baseline, cost)).over(Window.partitionBy("job_kind", "table_name"))
     verdict = (
         F.when(is_baseline, "baseline")
@@ -35,7 +39,8 @@ def judge_settings(runs: DataFrame, baseline: str = "baseline", noise: float = N
         .when(ratio >= 1 + noise, "worse")
         .otherwise("noise")
     )
-    return variants.withColumn("cost_ratio", F.try_divide(cost, usual)).withColumn("verdict", verdict)
+    compared = variants.withColumn("cost_ratio", F.try_divide(cost, usual))
+    return compared.withColumn("verdict", verdict)
 
 
 def calibrate_sizing(runs: DataFrame) -> DataFrame:
@@ -56,3 +61,30 @@ def calibrate_sizing(runs: DataFrame) -> DataFrame:
         Window.partitionBy("table_name", "max_concurrent")
     )
     return counts.withColumn("chosen", cheapest["executors"].eqNullSafe(F.col("executors")))
+
+
+def calibrate_headroom(runs: DataFrame, noise: float = NOISE) -> DataFrame:
+    """How long loads of each size took with each number of cores per read task, in half steps.
+
+    Chosen is the fewest cores that come within ``noise`` of the fastest loads of that size.
+    """
+    cores = F.col("executors").cast("double") * CORES_PER_EXECUTOR
+    read_tasks = F.ceil(F.col("size_gb") * (GIB / READ_TASK_BYTES))
+    half_steps = F.floor(2 * cores / read_tasks) / 2
+    steps = (
+        runs.where(IS_LOAD)
+        .where(all_positive("size_gb", "executors", "app_seconds"))
+        .groupBy(
+            F.expr("bigint(pow(2, ceil(log2(greatest(size_gb, 1))))) AS up_to_gb"),
+            F.least(half_steps, F.lit(AMPLE_CORES)).alias("cores_per_task"),
+        )
+        .agg(
+            F.count("*").alias("runs"),
+            F.avg("app_seconds").alias("avg_seconds"),
+            F.avg(cores * F.col("app_seconds")).alias("avg_core_seconds"),
+        )
+    )
+    size = Window.partitionBy("up_to_gb")
+    fewest = F.min(F.when(F.col("slowdown") < 1 + noise, F.col("cores_per_task"))).over(size)
+    compared = steps.withColumn("slowdown", F.col("avg_seconds") / F.min("avg_seconds").over(size))
+    return compared.withColumn("chosen", F.col("cores_per_task") == fewest)

@@ -47,13 +47,13 @@ class DurationModel:
             return None
         terms = timed.withColumns({name: F.expr(sql) for name, sql in DURATION_TERMS.items()})
         examples = VectorAssembler(inputCols=list(DURATION_TERMS), outputCol="features")
-        regression = LinearRegression(labelCol="app_seconds", solver="normal", regParam=RIDGE * mean)
-        fitted = regression.fit(examples.transform(terms))
+        line = LinearRegression(labelCol="app_seconds", solver="normal", regParam=RIDGE * mean)
+        fitted = line.fit(examples.transform(terms))
         weights = dict(zip(DURATION_TERMS, fitted.coefficients.toArray().tolist()))
         return cls(fitted.intercept, weights, mean, least)
 
     def predict(self) -> Column:
-        """A run's expected seconds. Far from the training runs a line may fall, so it has a floor."""
+        """A run's expected seconds, with a floor for inputs far from the training runs."""
         line = sum(F.expr(DURATION_TERMS[name]) * weight for name, weight in self.weights.items())
         return F.greatest(line + self.intercept, F.lit(self.least_seconds / 2))
 

@@ -1,15 +1,16 @@
 """The reports on runs, run on the tables of a data folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.defaults import RUN_AT
+from tarnworks.functions.clock import midnight
 from tarnworks.runs import costs, forecasts, health, schedule
 from tarnworks.session import scratch_folder
 from tarnworks.sources.inputs import read_input, read_inputs
 
-TRAINED_UNTIL = datetime(2025, 6, 7)
+HELD_OUT = timedelta(days=3)
 
 
 def run_cost_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def sizing_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.calibrate_sizing(read_input(spark, data_dir, "run_metrics"))
 
 
+def append_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cores per read task beyond which loads of each size get no faster."""
+    return costs.calibrate_headroom(read_input(spark, data_dir, "run_metrics"))
+
+
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every compaction run's spill, idle cores, memory fit, ratios, errors and start-up time."""
     return health.check_runs(*read_inputs(spark, data_dir, "run_metrics", "task_metrics"))
@@ -52,12 +58,16 @@ def job_slot_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.slot_lengths(read_input(spark, data_dir, "run_metrics"))
 
 
-def compaction_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and actual durations of the hourly compactions of the last days."""
-    runs = read_input(spark, data_dir, "run_metrics")
-    return forecasts.predict_durations(runs, TRAINED_UNTIL, scratch_folder(spark, "model_error"))
+def compaction_duration_model(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Predicted and actual durations of the hourly compactions of the last three days."""
+    runs, trained_until = read_input(spark, data_dir, "run_metrics"), midnight(run_at) - HELD_OUT
+    return forecasts.predict_durations(runs, trained_until, scratch_folder(spark, "model_error"))
 
 
-def volume_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_growth_forecast(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Each hourly table's growth trend, and when an hour reaches 55 and 100 GB."""
-    return forecasts.forecast_volume(read_input(spark, data_dir, "run_metrics"), RUN_AT)
+    return forecasts.forecast_volume(read_input(spark, data_dir, "run_metrics"), run_at)

@@ -1,11 +1,15 @@
 """Small control files on any Hadoop file system."""
 
 import json
+import logging
+import os
 
 from pyspark.sql import SparkSession
 
 from tarnworks.session import unique_name
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder in which JSON records are written once and never changed."""
@@ -26,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def record_names(self) -> list[str]:
+        """The names of the published records that end in .json."""
+        return [name for name in self.names() if name.endswith(".json")]
+
     def total_bytes(self) -> int:
         """The size of everything below the folder."""
         return self._files.getContentSummary(self._root).getLength()
@@ -43,19 +51,22 @@ class Folder:
             stream.close()
 
     def publish(self, name: str, record: dict) -> bool:
-        """Make a record appear whole under ``name``. False if that name is already taken."""
+        """Make a record appear whole under ``name``. False if that name is already taken.
+
+        Of two writers only one succeeds, wherever a rename refuses to replace its target. Stores
+        that rename by copying, such as S3, need one writer per folder at a time.
+        """
         draft, target = self._child(f"_draft-{unique_name()}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if not self._files.exists(target) and self._files.rename(draft, target):
-            return True
+        published = self._take_name(draft, target)
         self._files.delete(draft, False)
-        if not self._files.exists(target):
+        if not published and not self._files.exists(target):
             raise OSError(f"cannot create {self.path}/{name}")
-        return False
+        return published
 
     def settle(self, name: str, record: dict) -> dict:
         """The record under ``name``: an earlier attempt's if there is one, or else this one."""
@@ -63,5 +74,17 @@ class Folder:
             return self.read(name)
         return record
 
+    def _take_name(self, draft, target) -> bool:
+        if self._files.getUri().getScheme() == "file":
+            # A local rename would replace the target; a link fails instead.
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+            except FileExistsError:
+                return False
+            except OSError:
+                log.debug("%s has no hard links", self.path)
+        return not self._files.exists(target) and self._files.rename(draft, target)
+
     def _child(self, name: str):
         return self._jvm_path(f"{self.path}/{name}")

@@ -24,7 +24,7 @@ def landing_files(file_format: str) -> Landing:
 
     def read(listed: DataFrame) -> DataFrame:
         records = read_files(listed, RECORD, file_format).withColumn("_path", decoded_path())
-        located = qualified_path(listed.sparkSession, F.col("file_path"))
-        return lookup(records, listed.withColumn("_path", located), ["_path"], "inner").drop("_path")
+        paths = listed.withColumn("_path", qualified_path(listed.sparkSession, F.col("file_path")))
+        return lookup(records, paths, ["_path"], "inner").drop("_path")
 
     return read

@@ -2,7 +2,8 @@
 
 import re
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ _listing = threading.Lock()
 def load(
     spark: SparkSession,
     paths: Sequence[str],
-    schema: StructType,
+    schema: StructType | str,
     file_format: str = "parquet",
     **options: str,
 ) -> DataFrame:
@@ -33,26 +34,26 @@ def load(
     literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     reader = spark.read.format(file_format).schema(schema)
     reader = reader.options(ignoreMissingFiles="false", ignoreCorruptFiles="false", **options)
-    with _listing:
-        usual = spark.conf.get(LISTING_TASKS)
-        spark.conf.set(LISTING_TASKS, min(int(usual), 2 * spark.sparkContext.defaultParallelism))
-        try:
-            return reader.load(literal)
-        finally:
-            spark.conf.set(LISTING_TASKS, usual)
+    with _few_listing_tasks(spark):
+        return reader.load(literal)
 
 
-def read_files(files: DataFrame, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """The rows of the files in ``files.file_path``, each file once. A missing file is an error."""
+def file_paths(files: DataFrame) -> list[str]:
+    """The distinct values of ``files.file_path``, as the argument of one scan."""
     named = files.select("file_path").limit(MAX_FILES_PER_SCAN + 1).toArrow()["file_path"]
     if len(named) > MAX_FILES_PER_SCAN:
         raise ValueError(f"more than {MAX_FILES_PER_SCAN:,} files in one scan; read it in ranges")
-    return load(files.sparkSession, sorted(set(named.to_pylist())), schema, file_format)
+    return sorted(set(named.to_pylist()))
+
+
+def read_files(files: DataFrame, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The rows of the files in ``files.file_path``, each file once. A missing file is an error."""
+    return load(files.sparkSession, file_paths(files), schema, file_format)
 
 
-def decoded_path(uri: Column | str = "_metadata.file_path") -> Column:
+def decoded_path(uri: str = "_metadata.file_path") -> Column:
     """The plain path for the URL-encoded one that Spark reports for a scanned file."""
-    return _one_spelling(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
+    return _one_spelling(F.expr(f"url_decode(replace({uri}, '+', '%2B'))"))
 
 
 def qualified_path(spark: SparkSession, path: Column) -> Column:
@@ -88,5 +89,16 @@ def read_listed(
     return rows.withColumn("file_path", decoded_path())
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    with _listing:
+        usual = spark.conf.get(LISTING_TASKS)
+        spark.conf.set(LISTING_TASKS, min(int(usual), 2 * spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(LISTING_TASKS, usual)
+
+
 def _one_spelling(path: Column) -> Column:
     return F.replace(path, F.lit("file:///"), F.lit("file:/"))

@@ -12,6 +12,7 @@ from tarnworks.functions.hashing import fingerprint
 from tarnworks.functions.records import control_totals, is_complete, rejection_reason
 from tarnworks.loading.quarantine import append_or_quarantine
 from tarnworks.loading.selection import receipt
+from tarnworks.operators.joins import union_all
 from tarnworks.plans.bounds import APPEND_LOOKBACK
 from tarnworks.plans.layout import TWO_SORT_KEYS, Layout, period
 from tarnworks.schemas import LANDING_ROW, LONG, RECORD, REQUIRED_COLUMNS, STRING, TIME, struct
@@ -87,6 +88,15 @@ def route_by_lateness(
     return stream.start(stream.read(LANDING_ROW), write)
 
 
+def route_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records took each route per table and day of arrival, and the times they span."""
+    tables = route_tables(spark, folder).items()
+    routed = union_all([table.read().withColumn("route", F.lit(route)) for route, table in tables])
+    return routed.groupBy("route", "table_name", F.to_date("landed_at").alias("landed_day")).agg(
+        F.count("*").alias("row_count"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
+    )
+
+
 def distinct_records_table(spark: SparkSession, path: str) -> Table:
     """The table that `drop_retries` fills."""
     layout = Layout(

@@ -1,14 +1,14 @@
-"""Changes that depend on what a table already holds. Each reads only the partitions it touches."""
+"""Changes that depend on what a table holds. Each reads only the partitions that it touches."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tarnworks.operators.joins import lookup
 from tarnworks.plans.layout import Layout
-from tarnworks.session import checkpoint
+from tarnworks.sources.paths import file_paths, load
 from tarnworks.tables.commits import CommitConflict
+from tarnworks.tables.distribution import with_stored_row_ids
 from tarnworks.tables.table import Table
 
 MERGE_ATTEMPTS = 5
@@ -17,19 +17,24 @@ MERGE_ATTEMPTS = 5
 def rewrite(
     table: Table,
     files: DataFrame,
-    rows: DataFrame,
     layout: Layout | None = None,
     batch_id: str | None = None,
-    **options,
+    add_columns: Callable[[DataFrame], DataFrame] | None = None,
+    keeps_partitions: bool = True,
 ) -> None:
-    """Replace ``files`` by their ``rows`` written anew, if the new files hold as many rows."""
-    written = checkpoint(table.stage(rows, layout, **options))
-    balance = written.select("record_count").union(files.select(-F.col("record_count")))
-    surplus = balance.agg(F.sum("record_count")).first()[0]
-    if surplus:
-        raise RuntimeError(f"rewriting {table.path} changed its row count by {surplus}")
-    if surplus is not None:
-        table.replace_files(files, written, batch_id)
+    """Replace some of the table's ``files`` by their rows written anew, in one commit.
+
+    ``add_columns`` may derive values to store or to sort by. If the rewrite ``keeps_partitions``,
+    the old files' sizes decide the number of new ones, and the rows needn't be counted first.
+    """
+    paths = file_paths(files)
+    if not paths:
+        return
+    rows = with_stored_row_ids(load(table.spark, paths, table.schema))
+    if add_columns:
+        rows = add_columns(rows)
+    written = table.stage(rows, layout, like=files if keeps_partitions else None)
+    table.replace_files(paths, written, batch_id)
 
 
 def merge(
@@ -45,8 +50,8 @@ def merge(
     for attempts_left in reversed(range(MERGE_ATTEMPTS)):
         if table.has_receipt(batch_id):
             return
-        touched = table.files_near(changes)
-        written = table.stage(combine(table.read(touched)))
+        touched = [] if table.is_new else file_paths(table.files_near(changes))
+        written = table.stage(combine(load(table.spark, touched, table.schema)))
         try:
             table.replace_files(touched, written, batch_id, "overwrite")
             return
@@ -67,11 +72,16 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], batch_id: str | No
 def append_new(
     table: Table, rows: DataFrame, key: Sequence[str], batch_id: str | None = None
 ) -> None:
-    """Append one row for each ``key`` that isn't stored yet. The key decides the partition."""
+    """Append one row for each ``key`` that isn't stored yet. The key decides the partition.
+
+    Two jobs must not add the same keys to one table at the same time.
+    """
     if table.has_receipt(batch_id):
         return
-    stored = table.read(table.files_near(rows)).select(*key)
     fresh = rows.dropDuplicates(list(key))
-    # Narrowing the stored keys first spares their shuffle whenever the new keys are few.
-    known = lookup(stored, fresh.select(*key), key, "left_semi")
-    table.append(lookup(fresh, known, key, "left_anti"), batch_id)
+    if not table.is_new:
+        stored = table.read(table.files_near(rows)).select(*key)
+        # Narrowing the stored keys first spares their shuffle whenever the new keys are few.
+        known = lookup(stored, rows.select(*key).distinct(), key, "left_semi")
+        fresh = lookup(fresh, known, key, "left_anti")
+    table.append(fresh, batch_id)

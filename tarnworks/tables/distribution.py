@@ -12,15 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import lookup
+from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds, with_cell
 from tarnworks.operators.running import Over, running
-from tarnworks.session import checkpoint, materialize
+from tarnworks.session import checkpoint
 
 # Keys looked at to place the cuts. This many make files differ by about 4 % in rows.
 SAMPLED_KEYS_PER_FILE = 600
 SMALL_WRITE_TASKS = 64
 
+# An evenly spread number that tells even identical rows apart, so that a hot key can be cut. A
+# repeated task must give the same numbers, or a lost executor could send a row to two files.
+ROW_ID = "_row_id"
+
 
 @dataclass(frozen=True)
 class FilePlan:
@@ -32,6 +36,11 @@ class FilePlan:
     shared_tasks: int
 
 
+def with_stored_row_ids(scan: DataFrame) -> DataFrame:
+    """Number the rows of a Parquet scan by their places, which spares `distribute` a sort."""
+    return scan.withColumn(ROW_ID, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def plan_files(sizes: DataFrame, target_bytes: int) -> FilePlan:
     """Plan a write from ``sizes``: each partition's key with its ``_rows`` and ``_bytes``."""
     planned = sizes.selectExpr("*", f"int(ceil(_bytes / {target_bytes})) AS _files")
@@ -66,34 +75,32 @@ def distribute(
     large = running(plan.large, [], key, _first_task=Over("before", "sum", "_files"))
     if range_by:
         large = lookup(large, _cuts(rows, key, plan, range_by), [*key, "_files"])
-    placed = lookup(_with_tie_breaker(rows), materialize(large), key)
+    placed = lookup(_with_row_ids(rows), lookup_table(large), key)
     if range_by:
-        placed = placed.withColumn("_place", F.struct(*range_by, "_tie"))
+        placed = placed.withColumn("_place", F.struct(*range_by, ROW_ID))
         placed = with_cell(placed, "_file", "_place", "bounds", plan.most_files)
     else:
-        placed = placed.withColumn("_file", F.pmod("_tie", "_files"))
+        placed = placed.withColumn("_file", F.pmod(ROW_ID, "_files"))
     shared_task = F.pmod(F.xxhash64(*key), F.lit(plan.shared_tasks)) + plan.large_files
     task = F.coalesce(F.col("_first_task") + F.col("_file"), shared_task).cast("int")
     routed = placed.select(*rows.columns, task.alias("_task"))
     return routed.repartitionById(plan.large_files + plan.shared_tasks, "_task").drop("_task")
 
 
-def _with_tie_breaker(rows: DataFrame) -> DataFrame:
-    """Add an evenly spread number that tells even identical rows apart.
-
-    The sort gives a repeated task the same numbers, whatever order its input arrives in.
-    Otherwise a lost executor could send a row to two files or to none.
-    """
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """The sort gives a repeated task the same numbers, whatever order its input arrives in."""
+    if ROW_ID in rows.columns:
+        return rows
     in_fixed_order = rows.sortWithinPartitions(*rows.columns)
-    return in_fixed_order.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
+    return in_fixed_order.withColumn(ROW_ID, F.xxhash64(F.monotonically_increasing_id()))
 
 
 def _cuts(
     rows: DataFrame, key: Sequence[str], plan: FilePlan, range_by: Sequence[str]
 ) -> DataFrame:
     """The ``bounds`` between the files of each large partition. They only steer file sizes."""
-    keys = lookup(rows.select(*key, *range_by), materialize(plan.large), key, "inner")
+    keys = lookup(rows.select(*key, *range_by), lookup_table(plan.large), key, "inner")
     drawn = keys.where(f"rand(1) * _rows < {SAMPLED_KEYS_PER_FILE}L * _files")
-    place = F.struct(*range_by, F.xxhash64(F.rand(2)).alias("_tie"))
+    place = F.struct(*range_by, F.xxhash64(F.rand(2)).alias(ROW_ID))
     places = checkpoint(drawn.select(*key, "_files", place.alias("_place")))
     return cell_bounds(places, [*key, "_files"], "_place", "_files")

@@ -1,15 +1,17 @@
 """A set of record tables under one folder, loaded together and committed one by one."""
 
+import json
 from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import union_all
+from tarnworks.functions.clock import epoch_hour, floor_to_day
+from tarnworks.functions.records import control_totals
+from tarnworks.operators.joins import lookup, union_all
 from tarnworks.plans.layout import DAILY, HOURLY, Layout
 from tarnworks.schemas import RECORD, SNAPSHOT, STRING, struct
 from tarnworks.session import unique_name
@@ -17,14 +19,18 @@ from tarnworks.sources.folders import Folder
 from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.paths import decoded_path, read_files
 from tarnworks.steps import side_by_side
+from tarnworks.tables.commits import new_snapshot_id
 from tarnworks.tables.table import Table
 
+FILE_OWNER = struct(file_path=STRING, table_name=STRING)
+
 
 class Lake:
     """The tables named in ``layouts``. Each comes into being with its first commit."""
 
     def __init__(self, spark: SparkSession, path: str, layouts: Mapping[str, Layout]):
         self.spark, self.path, self.layouts = spark, path, dict(layouts)
+        self.shared_loads = f"{path}/loads"
 
     @classmethod
     def of(cls, registry: DataFrame, path: str) -> "Lake":
@@ -37,6 +43,14 @@ class Lake:
         """The newest version of one table."""
         return Table(self.spark, f"{self.path}/tables/{name}", RECORD, self.layouts[name])
 
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has a folder in the lake, even if ``layouts`` no longer names it."""
+        folder = Folder(self.spark, f"{self.path}/tables")
+        return {
+            name: Table(self.spark, f"{folder.path}/{name}", RECORD, self.layouts.get(name, DAILY))
+            for name in folder.names()
+        }
+
     def group(self, name: str) -> str:
         """'hourly' or 'daily': the time that one of the table's partitions spans."""
         return "hourly" if self.layouts[name].partition_by[0].transform == "hour" else "daily"
@@ -55,30 +69,36 @@ class Lake:
         return literal_rows(self.spark, groups, struct(table_name=STRING, table_group=STRING))
 
     def snapshots(self) -> DataFrame:
-        """The commits of all tables in the catalog's format, numbered within each table."""
+        """The kept commits of all tables, in the catalog's format."""
         rows = [
             (
-                commit.number,
+                commit.snapshot_id,
                 name,
                 datetime.fromisoformat(commit.committed_at),
                 commit.operation,
                 {"batch_id": commit.batch_id} if commit.batch_id else {},
             )
-            for name in self.layouts
-            for commit in self.table(name).version.commits
+            for name, table in self.stored_tables().items()
+            for commit in table.version.commits
         ]
         return literal_rows(self.spark, rows, SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The records of all tables with their ``table_name``, as one scan."""
-        owners = union_all(
-            [
-                self.table(name).files().select("file_path", F.lit(name).alias("table_name"))
-                for name in self.layouts
-            ]
-        )
+        files = [
+            table.files().select("file_path", F.lit(name).alias("table_name"))
+            for name, table in self.stored_tables().items()
+        ]
+        owners = union_all([literal_rows(self.spark, [], FILE_OWNER), *files])
         rows = read_files(owners, RECORD).withColumn("file_path", decoded_path())
-        return rows.join(owners, "file_path").drop("file_path")
+        return lookup(rows, owners, ["file_path"], "inner").drop("file_path")
+
+    def partition_totals(self) -> DataFrame:
+        """The control totals of each table's partitions, read from the records themselves."""
+        is_hourly = F.col("table_name").isin(self.chosen(None, "hourly"))
+        ts_hour = epoch_hour(F.when(is_hourly, F.col("ts")).otherwise(floor_to_day("ts")))
+        partitions = self.read().groupBy("table_name", ts_hour.alias("ts_hour"), "par_a")
+        return partitions.agg(*control_totals())
 
     def targets(self, batches: Mapping[str, str]) -> dict[str, Table]:
         """``batches`` with the table in the place of each table name."""
@@ -87,34 +107,41 @@ class Lake:
 
     def append(self, rows: DataFrame, batches: Mapping[str, str]) -> None:
         """Append each batch of ``rows`` to the table that ``batches`` names for its batch_id."""
-        append_batches(rows, self.targets(batches), f"{self.path}/loads")
+        append_batches(rows, self.targets(batches), self.shared_loads)
 
 
 def append_batches(rows: DataFrame, targets: Mapping[str, Table], folder: str) -> None:
     """Commit each ``batch_id`` of ``rows`` to its target, in order, unless it has a receipt there.
 
-    Tables of the same layout share one write, so the number of Spark jobs doesn't grow with the
-    number of tables or batches.
+    Tables of the same layout share one write in ``folder``, so the number of Spark jobs doesn't
+    grow with the number of tables or batches.
     """
     alike = defaultdict(dict)
     for batch_id, table in targets.items():
         if not table.has_receipt(batch_id):
             alike[repr((table.schema, table.layout_no, table.layout))][batch_id] = table
-    writes = [partial(_stage_batches, rows, pending, folder) for pending in alike.values()]
+    snapshot_ids = {batch_id: new_snapshot_id() for batch_id in targets}
+    writes = [partial(_stage, rows, pending, snapshot_ids, folder) for pending in alike.values()]
     staged = ChainMap(*side_by_side(rows.sparkSession, writes))
     for batch_id, table in targets.items():
         if batch_id in staged:
-            table.commit_append(staged[batch_id], batch_id)
+            table.commit_append(staged[batch_id], batch_id, snapshot_ids[batch_id])
 
 
-def _stage_batches(
-    rows: DataFrame, targets: Mapping[str, Table], folder: str
+def _stage(
+    rows: DataFrame, targets: Mapping[str, Table], snapshot_ids: Mapping[str, int], folder: str
 ) -> dict[str, list[str]]:
-    """Write the batches of tables with one layout; return each batch's file list, if it has rows."""
-    load, any_table = f"{folder}/{unique_name()}", next(iter(targets.values()))
+    """Write batches of one layout together; return each batch's file list, if it has rows."""
+    any_table, load = next(iter(targets.values())), unique_name()
+    if all(table.path == any_table.path for table in targets.values()):
+        folder = any_table.path
     pending = rows.where(F.col("batch_id").isin(list(targets)))
-    files = any_table.stage(pending, folder=f"{load}/data", split_by=["batch_id"])
-    lists = Folder(rows.sparkSession, f"{load}/file_lists")
-    files.withColumn("receipt", F.col("batch_id")).write.partitionBy("batch_id").parquet(lists.path)
-    written = {unquote(name): [f"{lists.path}/{name}"] for name in lists.names()}
-    return {batch_id: written.get(f"batch_id={batch_id}", []) for batch_id in targets}
+    files = any_table.stage(pending, folder=f"{folder}/data/{load}", split_by=["batch_id"])
+
+    ids = {batch_id: snapshot_ids[batch_id] for batch_id in targets}
+    added_by = F.from_json(F.lit(json.dumps(ids)), "map<string,bigint>")[F.col("batch_id")]
+    lists = Folder(rows.sparkSession, f"{folder}/file_lists/{load}")
+    named = files.withColumns({"added_snapshot_id": added_by, "commit": added_by}).drop("batch_id")
+    named.write.partitionBy("commit").parquet(lists.path)
+    written = {name: [f"{lists.path}/{name}"] for name in lists.names()}
+    return {batch_id: written.get(f"commit={ids[batch_id]}", []) for batch_id in targets}

@@ -24,28 +24,28 @@ def metrics_modes(schema: StructType, layout: Layout) -> dict[str, str]:
     }
 
 
-def column_statistics(schema: StructType, modes: Mapping[str, str]) -> list[Column]:
-    """Aggregates named ``<column>_nulls``, ``_lower`` and ``_upper``, as far as each mode asks.
+def column_statistics(schema: StructType, modes: Mapping[str, str]) -> Column:
+    """An aggregate struct: ``record_count``, and ``<column>_nulls``, ``_lower`` and ``_upper``.
 
-    'counts' gives only the nulls. 'truncate(N)' shortens text bounds to N code points in such a
-    way that they still enclose every value.
+    Mode 'none' gives nothing for its column and 'counts' only the nulls. 'truncate(N)' shortens
+    text bounds to N code points in such a way that they still enclose every value.
     """
-    statistics = []
+    statistics = ["count(*) AS record_count"]
     for name, mode in modes.items():
         parsed = re.fullmatch(r"none|counts|full|truncate\(([1-9]\d*)\)", mode)
         if not parsed:
             raise ValueError(f"unknown metrics mode {mode!r} for {name}")
         if mode == "none":
             continue
-        statistics.append(F.expr(f"count_if(`{name}` IS NULL) AS `{name}_nulls`"))
+        statistics.append(f"count_if(`{name}` IS NULL) AS `{name}_nulls`")
         if mode == "counts":
             continue
-        lower, upper = F.min(name), F.max(name)
+        lower, upper = f"min(`{name}`)", f"max(`{name}`)"
         if parsed[1] and schema[name].dataType == STRING:
             width = int(parsed[1])
-            lower, upper = F.substring(lower, 1, width), short_upper_bound(upper, width)
-        statistics += [lower.alias(f"{name}_lower"), upper.alias(f"{name}_upper")]
-    return statistics
+            lower, upper = f"left({lower}, {width})", short_upper_bound(upper, width)
+        statistics += [f"{lower} AS `{name}_lower`", f"{upper} AS `{name}_upper`"]
+    return F.expr(f"struct({', '.join(statistics)})")
 
 
 def statistics_schema(schema: StructType) -> StructType:

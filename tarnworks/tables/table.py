@@ -13,12 +13,22 @@ from tarnworks.plans.layout import Layout, PartitionField
 from tarnworks.schemas import INT, LONG, STRING, struct
 from tarnworks.session import unique_name
 from tarnworks.sources.folders import Folder
+from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.paths import load, read_files
 from tarnworks.tables import commits
-from tarnworks.tables.commits import CommitConflict, Version
+from tarnworks.tables.commits import CommitConflict, Version, new_snapshot_id
 from tarnworks.tables.statistics import statistics_schema
 from tarnworks.tables.writer import write_files
 
+FILE_FACTS = struct(
+    file_path=STRING,
+    layout_no=INT,
+    record_count=LONG,
+    file_size_in_bytes=LONG,
+    added_snapshot_id=LONG,
+    removed_snapshot_id=LONG,
+)
+
 
 class Table:
     """A handle on the table at ``path``, which reads the version that it last saw.
@@ -57,6 +67,16 @@ class Table:
         """The number by which `files` refers to the current layout."""
         return len(self.version.layouts) - 1
 
+    @property
+    def partition_fields(self) -> list[PartitionField]:
+        """The fields of all layouts. A file has nulls for those that its own layout lacks."""
+        return list(dict.fromkeys(f for old in self.version.layouts for f in old.partition_by))
+
+    @property
+    def is_new(self) -> bool:
+        """Whether no file has been committed yet."""
+        return not self.version.file_lists
+
     def refresh(self) -> "Table":
         """Move on to the newest version."""
         self.version = commits.newest(self._log, self.version)
@@ -68,27 +88,23 @@ class Table:
 
     def files(self, *filters: Filter) -> DataFrame:
         """The live files whose partition values and column bounds allow all ``filters``."""
-        fields = self._partition_fields()
-        described = struct(
-            statistics_schema(self.schema),
-            file_path=STRING,
-            receipt=STRING,
-            layout_no=INT,
-            record_count=LONG,
-            file_size_in_bytes=LONG,
-        )
-        if fields:
-            values = {field.name: field.value_type(self.schema) for field in fields}
-            described = struct(described, partition=struct(**values))
-        return load(self.spark, self.version.file_lists, described).where(self.may_hold(*filters))
+        live = self._read_lists(self.version.file_lists).where("removed_snapshot_id IS NULL")
+        return live.where(self.may_hold(*filters)) if filters else live
+
+    def known_files(self) -> DataFrame:
+        """The live files, and those that a commit removed which hasn't expired yet."""
+        kept = ", ".join(["-1", *[str(each.snapshot_id) for each in self.version.commits]])
+        listed = self._read_lists(self.version.file_lists)
+        return listed.where(f"coalesce(removed_snapshot_id, -1) IN ({kept})")
 
     def may_hold(self, *filters: Filter) -> Column:
         """A test on `files`: whether a file may hold a row that passes all ``filters``."""
         test = F.lit(True)
         for each in filters:
             test &= each.on_bounds(F.col(f"{each.column}_lower"), F.col(f"{each.column}_upper"))
+            test &= F.expr(f"`{each.column}_nulls` IS DISTINCT FROM record_count")
             kind = self.schema[each.column].dataType
-            for field in self._partition_fields():
+            for field in self.partition_fields:
                 if field.source == each.column:
                     test &= each.on_partition(field, F.col(f"partition.{field.name}"), kind)
         return test
@@ -106,9 +122,9 @@ class Table:
     def files_near(self, rows: DataFrame) -> DataFrame:
         """The live files that may hold rows of the same partitions as ``rows``."""
         fields, files = self.layout.partition_by, self.files()
-        if not fields or not self.version.file_lists:
+        if not fields or self.is_new:
             return files
-        own = F.struct(*[F.col(f"partition.{field.name}") for field in fields])
+        own = F.struct(*[f"partition.{field.name}" for field in fields])
         theirs = self.partition_of_rows().alias("_values")
         touched = rows.select(theirs, F.lit(True).alias("_touched")).distinct()
         marked = lookup(files.withColumn("_values", own), touched, ["_values"])
@@ -129,8 +145,9 @@ class Table:
     def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Add ``rows`` in one commit, unless ``batch_id`` is committed already."""
         if not self.has_receipt(batch_id):
-            written = self.stage(rows).withColumn("receipt", F.lit(batch_id).cast("string"))
-            self.commit_append([self._save_list(written)], batch_id)
+            snapshot_id = new_snapshot_id()
+            written = self._save_list(_added_by(self.stage(rows), snapshot_id))
+            self.commit_append([written], batch_id, snapshot_id)
 
     def stage(self, rows: DataFrame, layout: Layout | None = None, **options) -> DataFrame:
         """Write data files that no reader sees yet, and describe them as `files` does.
@@ -139,30 +156,41 @@ class Table:
         """
         options.setdefault("folder", f"{self.path}/data/{unique_name()}")
         written = write_files(rows, self.schema, layout or self.layout, **options)
-        return written.withColumn("layout_no", F.lit(self.layout_no))
+        return written.selectExpr("*", f"{self.layout_no} AS layout_no")
 
-    def commit_append(self, file_lists: Sequence[str], batch_id: str | None) -> None:
+    def commit_append(
+        self, file_lists: Sequence[str], batch_id: str | None, snapshot_id: int
+    ) -> None:
         """Make the listed files visible together with the receipt."""
 
         def add(newest: Version) -> Version:
             return replace(newest, file_lists=(*newest.file_lists, *file_lists))
 
-        self.commit("append", batch_id, add)
+        self.commit("append", add, batch_id, snapshot_id)
 
     def replace_files(
         self,
-        old: DataFrame,
+        old_paths: Sequence[str],
         new: DataFrame,
         batch_id: str | None = None,
         operation: str = "replace",
     ) -> None:
-        """Swap ``old`` files for staged ``new`` ones in one commit.
+        """Swap live files for staged ``new`` ones in one commit.
 
-        A 'replace' only rearranges rows, so appends that happened meanwhile are kept. An
-        'overwrite' changes rows and conflicts with any other write.
+        A 'replace' only rearranges rows: it is refused unless the row count holds, and appends
+        that happened meanwhile are kept. An 'overwrite' changes rows and conflicts with any write.
         """
-        kept = self.files().join(old.select("file_path"), "file_path", "left_anti")
-        merged, base = self._save_list(union_all([kept, new])), set(self.version.file_lists)
+        snapshot_id, base = new_snapshot_id(), set(self.version.file_lists)
+        files = [_added_by(new, snapshot_id)]
+        if base:
+            leaving = [(path, snapshot_id) for path in old_paths]
+            leaving = literal_rows(self.spark, leaving, struct(file_path=STRING, _removed_by=LONG))
+            marked = self.known_files().join(leaving, "file_path", "left")
+            removed_by = F.expr("coalesce(removed_snapshot_id, _removed_by)")
+            files.append(marked.withColumn("removed_snapshot_id", removed_by).drop("_removed_by"))
+        merged = self._save_list(union_all(files))
+        if operation == "replace":
+            self._check_row_balance(merged, snapshot_id)
 
         def swap(newest: Version) -> Version:
             added = [each for each in newest.file_lists if each not in base]
@@ -170,19 +198,44 @@ class Table:
                 raise CommitConflict(f"{self.path} was rewritten by another job")
             return replace(newest, file_lists=(merged, *added))
 
-        self.commit(operation, batch_id, swap)
+        self.commit(operation, swap, batch_id, snapshot_id)
 
     def commit(
-        self, operation: str, batch_id: str | None, change: Callable[[Version], Version]
+        self,
+        operation: str,
+        change: Callable[[Version], Version],
+        batch_id: str | None = None,
+        snapshot_id: int | None = None,
     ) -> None:
         """Publish ``change`` of the newest version as the next one."""
-        self.version = commits.commit(self._log, self.version, operation, batch_id, change)
+        self.version = commits.commit(
+            self._log, self.version, change, operation, batch_id, snapshot_id or new_snapshot_id()
+        )
 
-    def _partition_fields(self) -> list[PartitionField]:
-        """The fields of all layouts. A file has nulls for those that its own layout lacks."""
-        return list(dict.fromkeys(f for old in self.version.layouts for f in old.partition_by))
+    def _check_row_balance(self, file_list: str, snapshot_id: int) -> None:
+        added, removed = (
+            self._read_lists([file_list])
+            .selectExpr(
+                f"sum(if(added_snapshot_id = {snapshot_id}, record_count, 0))",
+                f"sum(if(removed_snapshot_id = {snapshot_id}, record_count, 0))",
+            )
+            .first()
+        )
+        if added != removed:
+            raise RuntimeError(f"rewriting {removed} rows of {self.path} gave {added}")
+
+    def _read_lists(self, file_lists: Sequence[str]) -> DataFrame:
+        described = struct(FILE_FACTS, statistics_schema(self.schema))
+        if self.partition_fields:
+            values = {field.name: field.value_type(self.schema) for field in self.partition_fields}
+            described = struct(described, partition=struct(**values))
+        return load(self.spark, file_lists, described)
 
     def _save_list(self, files: DataFrame) -> str:
         path = f"{self.path}/file_lists/{unique_name()}"
         files.write.parquet(path)
         return path
+
+
+def _added_by(files: DataFrame, snapshot_id: int) -> DataFrame:
+    return files.selectExpr("*", f"{snapshot_id}L AS added_snapshot_id")

@@ -12,7 +12,7 @@ from tarnworks.schemas import STRING, struct
 from tarnworks.session import materialize, scratch_folder
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.paths import decoded_path, load
-from tarnworks.tables.distribution import distribute, distribute_whole, plan_files
+from tarnworks.tables.distribution import ROW_ID, distribute, distribute_whole, plan_files
 from tarnworks.tables.statistics import column_statistics, metrics_modes
 
 TRIAL_ROWS = 20_000
@@ -42,9 +42,10 @@ def write_files(
     values never share a file. ``like`` lists stored files with the same rows and partitioning,
     whose sizes then decide the number of files.
     """
-    helpers = [name for name in (*split_by, *layout.sort_by) if name not in schema.names]
+    needed = {*split_by, *layout.sort_by, ROW_ID} - set(schema.names)
+    helpers = [name for name in rows.columns if name in needed]
     label = _label(schema, layout, [field.of(schema) for field in layout.partition_by])
-    labelled = rows.select(*_conformed(rows, schema, layout), *helpers).select("*", label)
+    labelled = rows.selectExpr(*_conformed(rows, schema, layout), *helpers).select("*", label)
     key = [*split_by, FOLDER]
 
     if layout.distribution == "none":
@@ -52,23 +53,23 @@ def write_files(
     else:
         gathered = _gathered(labelled, key, schema, layout, like)
         arranged = gathered.sortWithinPartitions(*key, *layout.sort_by)
-    writer = arranged.select(*schema.names, *key).write.partitionBy(*key)
+    writer = arranged.drop(*set(helpers) - set(key)).write.partitionBy(*key)
     writer.options(**layout.parquet_options(), **NO_CHECKSUM_FILES).parquet(folder)
 
     stored = struct(schema, **dict.fromkeys(key, STRING))
     return _describe(load(rows.sparkSession, [folder], stored), schema, layout, split_by)
 
 
-def _conformed(rows: DataFrame, schema: StructType, layout: Layout) -> list[Column | str]:
-    """The columns of ``schema``. A wrong type fails at once, a missing value while writing."""
+def _conformed(rows: DataFrame, schema: StructType, layout: Layout) -> list[str]:
+    """SQL for the table's columns. A wrong type fails at once, a missing value while writing."""
     given = dict(rows.dtypes)
     wrong = [f.name for f in schema if given.get(f.name) != f.dataType.simpleString()]
     if wrong:
         raise TypeError(f"columns missing or not of the table's type: {', '.join(wrong)}")
     return [
-        F.expr(f"coalesce(`{name}`, raise_error('{name} must not be null')) AS `{name}`")
+        f"coalesce(`{name}`, raise_error('{name} must not be null')) AS `{name}`"
         if name in layout.required
-        else name
+        else f"`{name}`"
         for name in schema.names
     ]
 
@@ -89,13 +90,13 @@ def _gathered(
 ) -> DataFrame:
     """Shuffle the rows to the tasks that write them, measuring partitions only where needed."""
     range_by = layout.sort_by if layout.distribution == "range" else ()
+    if _estimated_bytes(rows) <= layout.target_file_bytes / 2:
+        return distribute_whole(rows, key)
     if like is not None:
         values = [F.col(f"partition.{field.name}") for field in layout.partition_by]
         sizes = like.groupBy(_label(schema, layout, values)).agg(
             F.sum("record_count").alias("_rows"), F.sum("file_size_in_bytes").alias("_bytes")
         )
-    elif _estimated_bytes(rows) <= layout.target_file_bytes / 2:
-        return distribute_whole(rows, key)
     elif not range_by:
         # Without an order across files, adaptive execution can cut up the large partitions.
         return rows.hint("rebalance", *key)
@@ -129,8 +130,8 @@ def _describe(
     files = written.groupBy(*split_by, F.col("_metadata.file_path").alias("file_uri")).agg(
         # With text bounds alone Spark would sort all rows first; mode() makes it aggregate by hash.
         F.mode("_metadata.file_size").alias("file_size_in_bytes"),
-        F.count("*").alias("record_count"),
+        column_statistics(schema, metrics_modes(schema, layout)).alias("statistics"),
         *([F.struct(*partition).alias("partition")] if partition else []),
-        *column_statistics(schema, metrics_modes(schema, layout)),
     )
-    return files.withColumn("file_path", decoded_path("file_uri")).drop("file_uri")
+    described = files.select(decoded_path("file_uri").alias("file_path"), "*", "statistics.*")
+    return described.drop("file_uri", "statistics")
