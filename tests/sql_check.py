@@ -1,21 +1,85 @@
 """Comparing a query's result with a DuckDB statement over the same tables."""
 
+import inspect
 import math
 import os
+import random
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from tarnworks.sources.inputs import INPUT_SCHEMAS, input_path
 
+# The columns of each input table that may be null.
+OPTIONAL_COLUMNS = {
+    "table_a": ["sort_a", "sort_b", "sort_c", "id_1", "val_1", "cnt_1", "val_arr_3", "yn_arr"],
+    "landing_rows": ["ts", "par_a", "par_b", "sort_a", "id_1", "cnt_1"],
+    "legacy_lines": ["sort_b"],
+    "job_history": ["table_name", "param", "status", "stat_desc", "updated_at"],
+    "status_updates": [],
+    "table_snapshots": ["summary"],
+    "data_files": ["sort_a_lower", "sort_a_upper", "sort_c_upper", "removed_snapshot_id"],
+    "storage_listing": [],
+    "query_log": INPUT_SCHEMAS["query_log"].names[3:],
+    "run_metrics": INPUT_SCHEMAS["run_metrics"].names[4:],
+    "task_metrics": [],
+    "lake_tables": [],
+}
+# The tables in which a row may occur twice.
+REPEATING_TABLES = (
+    "table_a",
+    "landing_rows",
+    "legacy_lines",
+    "status_updates",
+    "storage_listing",
+    "task_metrics",
+)
+
 
 def data_dir(scale: str) -> str:
     """The folder of the tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def roughened_copy(source: str, target: Path) -> str:
+    """The tables with nulls punched into them and, where rows may repeat, a block of copies."""
+    draw = random.Random(7)
+    for name, optional in OPTIONAL_COLUMNS.items():
+        table = pq.read_table(input_path(source, name))
+        for column in optional:
+            kept = [None if draw.random() < 0.05 else row for row in range(len(table))]
+            place = table.schema.get_field_index(column)
+            table = table.set_column(place, column, table[column].take(pa.array(kept, pa.int64())))
+        if name in REPEATING_TABLES:
+            table = pa.concat_tables([table, table.take([len(table) // 2] * (len(table) // 2))])
+        pq.write_table(table, input_path(str(target), name))
+    return str(target)
+
+
+def sql_file(query: Callable) -> Path:
+    """Where the statement for a query lies, if it has one."""
+    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+
+
+@contextmanager
+def results_of(
+    spark: SparkSession, queries: Mapping[str, Callable], folder: str
+) -> Iterator[dict[str, Future]]:
+    """Run the queries a few at a time. Each mostly waits for its own small jobs."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query=query: query(spark, folder).toArrow())
+            for name, query in queries.items()
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of ``sql`` with the folder's tables as views."""
     with duckdb.connect() as connection:
@@ -26,13 +90,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Columns, types and rows agree, in any order. Doubles may differ by rounding."""
-    assert_same_table(result.toArrow(), run_sql(sql, folder))
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert _columns(actual) == _columns(expected)
+    """Columns, types and rows agree, in any order. Doubles may differ by rounding."""
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or _close(got, wanted), f"{got} != {wanted}"
