@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tarnworks.catalog.partitions import PARTITION, live, partition_day
 from tarnworks.functions.clock import hour_start
-from tarnworks.functions.numbers import total
+from tarnworks.functions.numbers import ceil_div, total
 from tarnworks.plans.bounds import DAILY_COMPACTION_DELAY, HOURLY_COMPACTION_DELAY
 from tarnworks.plans.file_sizes import is_oversized, is_small
+from tarnworks.plans.layout import TARGET_FILE_BYTES
 
 # Files per table and day up to which reads plan quickly, and from which they are in danger.
 SAFE_FILE_COUNT, DANGEROUS_FILE_COUNT = 5_000, 30_000
@@ -85,10 +86,9 @@ def late_appends(files: DataFrame, snapshots: DataFrame, registry: DataFrame) ->
 
 def audit_compactions(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     """Each compaction's input against its output. Input that had a good size counts as waste."""
-    sides = "stack(2, removed_snapshot_id, true, added_snapshot_id, false) AS (snapshot_id, old)"
     old, size = F.col("old"), F.col("file_size_in_bytes")
     changes = (
-        files.selectExpr("file_size_in_bytes", "record_count", sides)
+        _changes(files)
         .groupBy("snapshot_id")
         .agg(
             F.count_if(old).alias("files_before"),
@@ -110,6 +110,37 @@ def audit_compactions(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def check_file_counts(
+    snapshots: DataFrame, files: DataFrame, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """The files that each compaction wrote, against ceil(input bytes / target) per partition.
+
+    Compression moves a partition's count by one. A partition that is off by more was cut into
+    several file groups or rewritten with another target size.
+    """
+    expected = ceil_div(total(F.when(F.col("old"), F.col("file_size_in_bytes"))), target_bytes)
+    counts = (
+        _changes(files)
+        .groupBy("snapshot_id", "ts_hour", "par_a")
+        .agg(expected.alias("expected"), F.expr("count_if(NOT old) AS written"))
+        .groupBy("snapshot_id")
+        .agg(
+            F.count("*").alias("partition_count"),
+            F.sum("expected").alias("expected_files"),
+            F.sum("written").alias("written_files"),
+            F.expr("count_if(abs(written - expected) > 1) AS partitions_off"),
+        )
+    )
+    compactions = snapshots.where("operation = 'replace'").select("snapshot_id", "table_name")
+    return compactions.join(counts, "snapshot_id")
+
+
+def _changes(files: DataFrame) -> DataFrame:
+    """Each file under the ``snapshot_id`` that added it and, as ``old``, the one that removed it."""
+    sides = "stack(2, removed_snapshot_id, true, added_snapshot_id, false) AS (snapshot_id, old)"
+    return files.selectExpr("*", sides).where("snapshot_id IS NOT NULL")
+
+
 def _added_by(files: DataFrame, snapshots: DataFrame, operation: str) -> DataFrame:
     """The live files that a commit of this ``operation`` added, with its ``committed_at``."""
     commits = snapshots.where(F.col("operation") == operation).selectExpr(

@@ -51,6 +51,11 @@ def compaction_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.audit_compactions(*read_inputs(spark, data_dir, "table_snapshots", "data_files"))
 
 
+def compaction_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each compaction wrote as many files as its input's size predicts."""
+    return health.check_file_counts(*read_inputs(spark, data_dir, "table_snapshots", "data_files"))
+
+
 def file_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sort_a ranges of each partition's live files overlap."""
     files = partitions.live(read_input(spark, data_dir, "data_files"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tarnworks.catalog.partitions import live
 from tarnworks.functions.clock import epoch_hour, hour_after
-from tarnworks.functions.numbers import MIB, ceil_div
+from tarnworks.functions.numbers import MIB, ceil_div, total
 from tarnworks.operators.boxes import sum_enclosing_boxes
-from tarnworks.operators.joins import lookup
+from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.ranges import BLOCK, with_covering_blocks, with_enclosing_blocks
 from tarnworks.operators.running import Over, running
-from tarnworks.session import materialize
+from tarnworks.plans.filters import Filter
+from tarnworks.tables.table import Table
 
 SPLIT_BYTES = 128 * MIB
 
@@ -50,6 +51,18 @@ def range_overlap(files: DataFrame, partition: Sequence[str], column: str) -> Da
     )
 
 
+def explain_scan(table: Table, *filters: Filter) -> DataFrame:
+    """One row: the files that a scan of a stored table has left after pruning and after bounds."""
+    opened, size = table.may_hold(*filters), F.col("file_size_in_bytes")
+    return table.files().agg(
+        F.count("*").alias("total_files"),
+        F.count_if(table.partition_may_hold(*filters)).alias("partition_files"),
+        F.count_if(opened).alias("result_files"),
+        total(F.when(opened, size)).alias("result_bytes"),
+        total(F.when(opened, ceil_div(size, SPLIT_BYTES))).alias("splits"),
+    )
+
+
 def files_skipped(reads: DataFrame, files: DataFrame, registry: DataFrame) -> DataFrame:
     """For each logged read, the live files that pruning and then the sort keys' bounds leave.
 
@@ -63,10 +76,11 @@ def files_skipped(reads: DataFrame, files: DataFrame, registry: DataFrame) -> Da
         F.max("ts_hour").cast("long").alias("last_hour"),
     )
     tables = tables.join(registry.select("table_name", "table_group"), "table_name", "left")
-    reads = lookup(reads, tables, ["table_name"])
+    reads = lookup(reads, lookup_table(tables), ["table_name"])
 
     # A null par_a stands for all of them, so each file counts under its own par_a and under null.
     boxes = with_enclosing_blocks(files, "ts_hour").select(
+        "file_path",
         "table_name",
         *BLOCK,
         F.expr("explode(array(par_a, NULL)) AS par_a"),
@@ -78,16 +92,16 @@ def files_skipped(reads: DataFrame, files: DataFrame, registry: DataFrame) -> Da
         F.col("file_size_in_bytes").alias("bytes"),
         ceil_div(F.col("file_size_in_bytes"), SPLIT_BYTES).alias("splits"),
     )
-    probes = materialize(_probes(reads.where("total_files > 0")))
+    probes = _probes(reads.where("total_files > 0"))
     on = ["table_name", *BLOCK, "par_a"]
     found = (
         sum_enclosing_boxes(probes, boxes, on, ["files", "bytes", "splits"])
         .groupBy("query_id")
         .agg(
-            F.expr("sum(files) FILTER (WHERE NOT by_bounds) AS partition_files"),
-            F.expr("sum(files) FILTER (WHERE by_bounds) AS result_files"),
-            F.expr("sum(bytes) FILTER (WHERE by_bounds) AS result_bytes"),
-            F.expr("sum(splits) FILTER (WHERE by_bounds) AS splits"),
+            F.sum("matching_boxes").alias("partition_files"),
+            F.sum("files").alias("result_files"),
+            F.sum("bytes").alias("result_bytes"),
+            F.sum("splits").alias("splits"),
         )
     )
     counted = reads.select("query_id", "total_files").join(found, "query_id", "left").fillna(0)
@@ -104,7 +118,7 @@ def files_skipped(reads: DataFrame, files: DataFrame, registry: DataFrame) -> Da
 
 
 def _probes(reads: DataFrame) -> DataFrame:
-    """Each read's points: once without keys, for pruning alone, and once with them."""
+    """Each read's keys as a point, once for each of its blocks of time and par_a values."""
     period_hours = F.when(F.col("table_group") == "daily", 24).otherwise(1)
     scoped = reads.select(
         "query_id",
@@ -124,9 +138,5 @@ def _probes(reads: DataFrame) -> DataFrame:
         ).alias("par_a"),
     )
     return with_covering_blocks(scoped, "start", "stop").selectExpr(
-        "query_id",
-        "table_name",
-        *BLOCK,
-        "par_a",
-        "stack(2, true, sort_a, sort_c, false, NULL, NULL) AS (by_bounds, x, y)",
+        "query_id", "table_name", *BLOCK, "par_a", "sort_a AS x", "sort_c AS y"
     )

@@ -15,8 +15,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnworks.catalog.export import export_catalog
-from tarnworks.functions.clock import local_now, local_time, strict_date
+from tarnworks.catalog.skipping import explain_scan
+from tarnworks.functions.clock import local_now, local_time, midnight, stamp, strict_date
 from tarnworks.functions.numbers import MIB
+from tarnworks.ledger.alerts import RESIDUE_MAX_AGE, alert_on_residue, alert_on_zombies
 from tarnworks.ledger.store import Ledger
 from tarnworks.loading.append import JOBS_PER_BATCH, append_waiting_jobs
 from tarnworks.loading.loader import Loader
@@ -24,12 +26,15 @@ from tarnworks.loading.recovery import Recovery
 from tarnworks.maintenance import compaction, nightly
 from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.maintenance.zorder import compact_in_z_order
+from tarnworks.plans import filters
 from tarnworks.plans.bounds import RECOVERY_HOUR
 from tarnworks.plans.layout import TWO_SORT_KEYS
 from tarnworks.reports import packaged_queries
-from tarnworks.schemas import JOB, REGISTERED_TABLE
+from tarnworks.schemas import JOB, REGISTERED_TABLE, STATUS_UPDATE
 from tarnworks.session import local_session
 from tarnworks.sources.landing import landing_files
+from tarnworks.streaming.records import append_records
+from tarnworks.streaming.runner import FileStream
 from tarnworks.tables.lake import Lake
 
 SHOWN_ROWS = 50
@@ -37,7 +42,10 @@ SHOWN_ROWS = 50
 # How each parameter of a command is given on the command line.
 ARGUMENTS = {
     "home": {"help": "the installation's folder"},
-    "source": {"help": "Parquet files with the columns of the job ledger"},
+    "source": {"help": "Parquet files with the rows to take in"},
+    "inbox": {"help": "the folder in which files of records arrive"},
+    "table": {"help": "the table's name"},
+    "statement": {"help": "Spark SQL, in which each table goes by its name"},
     "data_dir": {"help": "a folder with one <table>.parquet for each input table"},
     "name": {"help": "one of the names that 'list' shows"},
     "output": {"help": "a new folder for the result as Parquet (default: show its first rows)"},
@@ -46,6 +54,9 @@ ARGUMENTS = {
     "hour": {"type": int, "help": "the hour of the day for which the run is scheduled"},
     "start": {"help": "the first instant of the range"},
     "end": {"help": "the first instant after the range"},
+    "days": {"nargs": "+", "type": strict_date, "help": "whole days to read, besides any range"},
+    "keys": {"nargs": "+", "help": "filters such as par_a=NORD,OST"},
+    "interval": {"help": "keep running, with a batch every '5 minutes', say (default: catch up)"},
     "tables": {"nargs": "+", "help": "default: all tables that the job applies to"},
     "columns": {"nargs": "+", "help": "the columns to interleave"},
     "file_format": {"help": "the format of the landing files, such as avro or parquet"},
@@ -61,6 +72,13 @@ def enter_jobs(spark: SparkSession, home: str, source: str) -> None:
     _loader(spark, home).ledger.add(spark.read.schema(JOB).parquet(source))
 
 
+def merge_statuses(spark: SparkSession, home: str, source: str) -> DataFrame:
+    """Merge status changes into the ledger. Those of unknown jobs go to HOME/unknown_jobs."""
+    updates = spark.read.schema(STATUS_UPDATE).parquet(source)
+    report = f"{home}/unknown_jobs/{stamp(local_now())}"
+    return _loader(spark, home).ledger.merge_updates(updates, report).groupBy("status").count()
+
+
 def append(
     spark: SparkSession,
     home: str,
@@ -76,6 +94,19 @@ def append(
     return _tally(append_waiting_jobs(loader, at or local_now(), tables, jobs_per_batch, limit))
 
 
+def stream(
+    spark: SparkSession,
+    home: str,
+    inbox: str,
+    *,
+    interval: str | None = None,
+    file_format: str = "parquet",
+) -> None:
+    """Append the records that arrive in a folder, without the ledger."""
+    arrivals = FileStream(spark, inbox, f"{home}/stream", file_format, interval=interval)
+    append_records(arrivals, _loader(spark, home).lake).awaitTermination()
+
+
 def recover(
     spark: SparkSession,
     home: str,
@@ -162,6 +193,56 @@ def night(
     return nightly.run_night(_loader(spark, home, file_format), day or local_now().date())
 
 
+def alerts(spark: SparkSession, home: str, *, at: datetime | None = None) -> DataFrame:
+    """Write the alerts on left-behind and stuck jobs to HOME/alerts, and show the stuck ones."""
+    loader, at, folder = _loader(spark, home), at or local_now(), f"{home}/alerts"
+    jobs = loader.ledger.jobs(stamp(midnight(at) - RESIDUE_MAX_AGE))
+    alert_on_residue(jobs, at.date(), folder)
+    return alert_on_zombies(jobs, loader.lake.snapshots(), at, folder)
+
+
+def release_stuck(spark: SparkSession, home: str, *, at: datetime | None = None) -> DataFrame:
+    """Give stuck jobs the status that their receipts suggest. Their loads must have ended."""
+    at = at or local_now()
+    stuck = alerts(spark, home, at=at)
+    _loader(spark, home).ledger.release(stuck, at)
+    return stuck
+
+
+def sql(
+    spark: SparkSession,
+    home: str,
+    statement: str,
+    *,
+    tables: Sequence[str] | None = None,
+    days: Sequence[date] = (),
+    start: str | None = None,
+    end: str | None = None,
+    keys: Sequence[str] = (),
+    output: str | None = None,
+) -> DataFrame | None:
+    """Run SQL on the rows that pass the given filters, opening only the files that may hold any."""
+    _loader(spark, home).lake.create_views(tables, *_filters(days, start, end, keys))
+    result = spark.sql(statement)
+    return result.write.parquet(output) if output else result
+
+
+def explain(
+    spark: SparkSession,
+    home: str,
+    table: str,
+    *,
+    days: Sequence[date] = (),
+    start: str | None = None,
+    end: str | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Show how many of a table's files a read with the given filters would open."""
+    lake = _loader(spark, home).lake
+    (name,) = lake.chosen([table])
+    return explain_scan(lake.table(name), *_filters(days, start, end, keys))
+
+
 def export(spark: SparkSession, home: str, data_dir: str) -> None:
     """Write the installation's catalog and ledger as input tables for 'query'."""
     loader = _loader(spark, home)
@@ -188,7 +269,9 @@ def query(
 
 COMMANDS = (
     enter_jobs,
+    merge_statuses,
     append,
+    stream,
     recover,
     compact_hours,
     compact_day,
@@ -196,6 +279,10 @@ COMMANDS = (
     binpack,
     zorder,
     night,
+    alerts,
+    release_stuck,
+    sql,
+    explain,
     export,
     query,
 )
@@ -254,6 +341,21 @@ def _loader(spark: SparkSession, home: str, file_format: str = "parquet") -> Loa
     return Loader(Ledger(spark, f"{home}/ledger"), lake, landing_files(file_format), home)
 
 
+def _filters(
+    days: Sequence[date], start: str | None, end: str | None, keys: Sequence[str]
+) -> list[filters.Filter]:
+    times = filters.on_days(*days)
+    if start or end:
+        times |= filters.in_range("ts", _time(start) or datetime.min, _time(end))
+    wanted = [times] if times.ranges else []
+    for key in keys:
+        column, equals, values = key.partition("=")
+        if not equals:
+            raise ValueError(f"{key!r} is not of the form column=value")
+        wanted.append(filters.one_of(column, *values.split(",")))
+    return wanted
+
+
 def _tally(outcomes: DataFrame) -> DataFrame:
     totals = {"*": "count", "rows_loaded": "sum", "rows_rejected": "sum"}
     return outcomes.groupBy("table_name", "action").agg(totals).orderBy("table_name", "action")

@@ -25,7 +25,8 @@ def bloom_filter_gain(
     A value sets all its bits in one 64-bit word. A filter is therefore a set of rows, one per
     word, that is built by an aggregation and probed by an equi-join.
     """
-    values = records.select(ts_hour(), "par_a", F.col(column).alias("value")).dropna().distinct()
+    held = records.select(ts_hour(), "par_a", F.col(column).alias("value"))
+    values = materialize(held.dropna().distinct())
     words = F.least(ceil_div(F.count("*") * BITS_PER_VALUE, 64), F.lit(max_bytes // 8))
     files = materialize(
         values.groupBy(*FILE).agg(

@@ -9,7 +9,7 @@ from tarnworks.functions.clock import floor_to_hour
 from tarnworks.functions.records import ts_day, ts_hour
 from tarnworks.operators.joins import union_all
 from tarnworks.plans.layout import TIME_TRANSFORMS, PartitionField
-from tarnworks.schemas import LOOKUP_COLUMNS
+from tarnworks.schemas import LOOKUP_COLUMNS, STRING
 
 # The columns that a filter fixes at each level, besides the day.
 FILTER_LEVELS = {
@@ -111,17 +111,23 @@ def score_layouts(
     ``append_files`` is what appends every ``batch_minutes`` would write: one file for each
     partition that a batch touches.
     """
-    values = [
-        F.struct(
-            F.lit(name).alias("layout"), field.of(records.schema).cast("string").alias("value")
-        )
-        for name, field in candidates.items()
-    ]
     slot = F.expr(f"(hour(ts) * 60 + minute(ts)) div {batch_minutes} AS slot")
+    batch = ["ts_day", "par_a", "slot"]
+    files = []
+    for name, field in candidates.items():
+        kind, source = records.schema[field.source].dataType, F.col(field.source).alias("source")
+        rows = records.select(ts_day(), "par_a", slot, source, F.lit(1).alias("copies"))
+        if kind == STRING:
+            # Text is costly to transform, so that is done once per batch and value.
+            rows = rows.groupBy(*batch, "source").agg(F.count("*").alias("copies"))
+        counted = rows.groupBy(*batch, field.apply(F.col("source"), kind).alias("value")).agg(
+            F.sum("copies").alias("copies"), F.lit(name).alias("layout")
+        )
+        files.append(counted.withColumn("value", F.col("value").cast("string")))
     partitions = (
-        records.select(ts_day(), "par_a", slot, F.inline(F.array(*values)))
+        union_all(files)
         .groupBy("layout", "ts_day", "par_a", "value")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("slot").alias("files"))
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("files"))
     )
     return partitions.groupBy("layout", "ts_day").agg(
         F.count("*").alias("partition_count"),

@@ -3,13 +3,15 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnworks.defaults import FACT_TABLE, LOOKUP_DAY, LOOKUP_HOUR, LOOKUP_KEYS
 from tarnworks.design import advice, cardinality, sketches, trials
 from tarnworks.design.bloom import bloom_filter_gain
 from tarnworks.design.sort_orders import compare_sort_orders
 from tarnworks.functions.hashing import key_hash
-from tarnworks.functions.records import ts_hour
+from tarnworks.functions.records import ts_day, ts_hour
+from tarnworks.maintenance.zorder import Grid
 from tarnworks.plans import filters, layout
 from tarnworks.schemas import LOOKUP_COLUMNS
 from tarnworks.session import scratch_folder
@@ -89,6 +91,13 @@ def sort_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_sort_orders(read_input(spark, data_dir, FACT_TABLE), SORT_ORDERS)
 
 
+def zorder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of files that a lookup on one sort key reads under Z-order and plain orders."""
+    records, keys = read_input(spark, data_dir, FACT_TABLE), layout.TWO_SORT_KEYS
+    grid = Grid.fit(records, F.struct(ts_day(), "par_a"), keys)
+    return compare_sort_orders(grid.locate(records), (keys, keys[::-1], ("z_value",)), keys)
+
+
 def bloom_skip_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more files a Bloom filter on sort_c lets each logged lookup skip."""
     records, reads = read_inputs(spark, data_dir, FACT_TABLE, "query_log")

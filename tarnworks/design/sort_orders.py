@@ -1,13 +1,18 @@
 """How many files a lookup would read under each candidate sort order."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.records import ts_day
-from tarnworks.operators.running import Over, numbered, running
+from tarnworks.operators.cells import with_cell
+from tarnworks.operators.joins import lookup, lookup_table, union_all
+from tarnworks.operators.quantiles import cell_bounds
+from tarnworks.operators.running import numbered
 from tarnworks.schemas import LOOKUP_COLUMNS
+from tarnworks.session import materialize
 from tarnworks.steps import side_by_side
 
 PARTITION = ("ts_day", "par_a")
@@ -24,19 +29,26 @@ def compare_sort_orders(
     Values and files aren't paired: the lookups that read a file are the distinct values between
     its bounds, which is the difference of the bounds' ranks.
     """
-    values = records.select(ts_day(), "par_a", *filter_columns).unpivot(
-        list(PARTITION), list(filter_columns), "filter_column", "value"
-    )
+    single = records.select("*", ts_day(), F.lit(1).alias("copies"))
+    same_keys = single.groupBy(*PARTITION, *filter_columns)
+    keys = materialize(same_keys.agg(F.count("*").alias("copies")))
+    values = keys.unpivot(list(PARTITION), list(filter_columns), "filter_column", "value")
     of_column = [*PARTITION, "filter_column"]
-    ranks, files = side_by_side(
+    distinct_values = values.where("value IS NOT NULL").distinct()
+
+    def files_under(order: Sequence[str]) -> DataFrame:
+        rows = keys if set(order) <= set(filter_columns) else single
+        return _file_bounds(rows, order, filter_columns, files_per_partition)
+
+    ranks, *files = side_by_side(
         records.sparkSession,
         [
-            lambda: numbered(values.dropna().distinct(), of_column, ["value"], "rank"),
-            lambda: _file_bounds(records, orders, filter_columns, files_per_partition),
+            lambda: numbered(distinct_values, of_column, ["value"], "rank"),
+            *[partial(files_under, order) for order in orders],
         ],
     )
     ends = ", ".join(f"'{c}', false, {c}_lower, '{c}', true, {c}_upper" for c in filter_columns)
-    bounds = files.selectExpr(
+    bounds = union_all(files).selectExpr(
         "sort_order",
         *PARTITION,
         f"stack({2 * len(filter_columns)}, {ends}) AS (filter_column, is_upper, value)",
@@ -63,32 +75,16 @@ def compare_sort_orders(
 
 
 def _file_bounds(
-    records: DataFrame, orders: Sequence[Sequence[str]], columns: Sequence[str], files: int
+    rows: DataFrame, order: Sequence[str], columns: Sequence[str], files: int
 ) -> DataFrame:
     """The bounds of ``columns`` in each equally full file. Rows with equal keys stay together."""
-    # Each order has key columns of its own, null under the other orders, so all share one sort.
-    keys = {f"key_{number}": order for number, order in enumerate(orders)}
-    names = F.array(*[F.lit(",".join(order)) for order in orders])
-    rows = records.select("*", ts_day(), F.explode(names).alias("sort_order")).withColumns(
-        {
-            key: F.when(F.col("sort_order") == ",".join(order), F.struct(*order))
-            for key, order in keys.items()
-        }
-    )
-    tied = rows.groupBy("sort_order", *PARTITION, *keys).agg(
-        F.count("*").alias("copies"),
+    keyed = rows.withColumn("key", F.struct(*order))
+    cuts = lookup_table(cell_bounds(keyed, PARTITION, "key", files, "copies"))
+    placed = with_cell(lookup(keyed, cuts, PARTITION), "file_no", "key", "bounds", files)
+    # Spark sorts rows to find the bounds of text, which a leading hash makes much cheaper.
+    file = [F.xxhash64(*PARTITION, "file_no").alias("_hash"), *PARTITION, "file_no"]
+    return placed.groupBy(*file).agg(
+        F.lit(",".join(order)).alias("sort_order"),
         *[F.min(name).alias(f"{name}_lower") for name in columns],
         *[F.max(name).alias(f"{name}_upper") for name in columns],
     )
-    placed = running(
-        tied,
-        ["sort_order", *PARTITION],
-        list(keys),
-        rows_before=Over("before", "sum", "copies"),
-        all_rows=Over("all", "sum", "copies"),
-    )
-    file_no = F.expr(f"({files} * rows_before) div all_rows AS file_no")
-    return placed.groupBy("sort_order", *PARTITION, file_no).agg(
-        *[F.min(f"{name}_lower").alias(f"{name}_lower") for name in columns],
-        *[F.max(f"{name}_upper").alias(f"{name}_upper") for name in columns],
-    )

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.catalog.skipping import range_overlap
+from tarnworks.catalog.skipping import explain_scan, range_overlap
 from tarnworks.functions.numbers import total
 from tarnworks.functions.records import control_totals
 from tarnworks.migration.create import store_records
@@ -110,11 +110,10 @@ def benchmark_reads(
 
 
 def _footprint(table: Table, filters: Sequence[Filter], layout: str, lookup: str) -> DataFrame:
-    opened = table.may_hold(*filters)
-    return table.files().agg(
+    return explain_scan(table, *filters).select(
         F.lit(layout).alias("layout"),
         F.lit(lookup).alias("lookup"),
-        F.count("*").alias("total_files"),
-        F.count_if(opened).alias("files_read"),
-        total(F.when(opened, F.col("file_size_in_bytes"))).alias("bytes_read"),
+        "total_files",
+        F.col("result_files").alias("files_read"),
+        F.col("result_bytes").alias("bytes_read"),
     )

@@ -31,6 +31,11 @@ def epoch_hour(ts: Column | str) -> Column:
     return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
 
 
+def epoch_minute(ts: Column | str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to ``ts``, rounded down."""
+    return epoch_hour(ts).cast("long") * 60 + F.minute(ts)
+
+
 def hour_after(until: str) -> Column:
     """The number of the first hour that starts at or after the time in column ``until``."""
     return epoch_hour(F.expr(f"{until} - INTERVAL 1 MICROSECOND")) + 1

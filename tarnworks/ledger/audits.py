@@ -116,6 +116,22 @@ def illegal_updates(updates: DataFrame) -> DataFrame:
     return steps.where(~allowed)
 
 
+def failing_jobs(updates: DataFrame, at_least: int = 2) -> DataFrame:
+    """Jobs that failed ``at_least`` times. Those that never succeeded need a person's look."""
+    return (
+        updates.drop("batch_id")
+        .distinct()
+        .groupBy(*JOB_KEY)
+        .agg(
+            F.expr("count_if(status = 'FAILURE') AS failures"),
+            F.expr("min(issued_at) FILTER (WHERE status = 'FAILURE') AS first_failed_at"),
+            F.expr("max(issued_at) FILTER (WHERE status = 'FAILURE') AS last_failed_at"),
+            F.expr("max(issued_at) FILTER (WHERE status = 'SUCCESS') AS succeeded_at"),
+        )
+        .where(F.col("failures") >= at_least)
+    )
+
+
 def receipts_at_risk(
     jobs: DataFrame,
     snapshots: DataFrame,

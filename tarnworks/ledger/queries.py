@@ -68,6 +68,11 @@ def illegal_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.illegal_updates(read_input(spark, data_dir, "status_updates"))
 
 
+def repeated_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that failed more than once, and whether a later attempt succeeded."""
+    return audits.failing_jobs(read_input(spark, data_dir, "status_updates"))
+
+
 def receipt_expiry_risk(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Receipts that still protect unfinished jobs, and when they expire."""
     jobs, snapshots = read_inputs(spark, data_dir, "job_history", "table_snapshots")

@@ -1,8 +1,12 @@
 """The ledger as a table, kept by database and job day."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.functions.clock import moment
+from tarnworks.functions.numbers import MIB
 from tarnworks.operators.joins import lookup
 from tarnworks.plans.filters import in_range
 from tarnworks.plans.layout import Layout, identity, truncate
@@ -12,12 +16,14 @@ from tarnworks.sources.outputs import save_once
 from tarnworks.tables.changes import append_new, merge
 from tarnworks.tables.table import Table
 
-# A job's day is the first eight characters of its stamp.
+# A job's day is the first eight characters of its stamp. Every status change rewrites a day, so its
+# files are small enough for many tasks to share that work.
 BY_JOB_DAY = Layout(
     (identity("conn_id"), truncate("ts", 8)),
     sort_by=("ts", "k_1", "k_2", "k_3"),
     distribution="hash",
     required=JOB_KEY,
+    target_file_bytes=16 * MIB,
     default_metrics="none",
     metrics={"ts": "full"},
 )
@@ -52,6 +58,18 @@ class Ledger:
         """
         merge(self.table, changes, lambda jobs: apply_changes(jobs, changes), step)
 
+    def release(self, stuck: DataFrame, at: datetime) -> None:
+        """Give ``stuck`` jobs their ``suggested_status``, unless they changed after their alert."""
+        jobs = self.table.refresh().read(self.table.files_near(stuck))
+        waiting = stuck.join(jobs.where("status = 'IN_PROGRESS'"), [*JOB_KEY, "updated_at"], "semi")
+        changes = waiting.select(
+            *JOB_KEY,
+            F.col("suggested_status").alias("status"),
+            F.lit(None).cast("string").alias("batch_id"),
+            moment(at).alias("issued_at"),
+        )
+        self.set_status(changes)
+
     def merge_updates(self, updates: DataFrame, report_folder: str) -> DataFrame:
         """Take in the updates issued after their job's last change; return the net changes.
 

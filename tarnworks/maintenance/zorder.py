@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.maintenance.compaction import partitions_in_range, sized_layout
+from tarnworks.operators.cells import with_cell
 from tarnworks.operators.joins import lookup, lookup_table
-from tarnworks.operators.quantiles import cell_bounds, with_cell
+from tarnworks.operators.quantiles import cell_bounds
 from tarnworks.steps import side_by_side
 from tarnworks.tables.changes import rewrite
 from tarnworks.tables.table import Table

@@ -2,22 +2,27 @@
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.functions.numbers import total
 from tarnworks.operators.joins import lookup, union_all
-from tarnworks.session import materialize
+from tarnworks.schemas import LONG, struct
+from tarnworks.session import materialize_measured
 
 # The tile functions travel with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES = ("x_low", "x_high", "y_low", "y_high")
-CELL = ("_group", "_point_part", "_box_part")
 TILE_ROWS = 100_000
 
 
@@ -28,98 +33,133 @@ def sum_enclosing_boxes(
     weights: Sequence[str],
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Add to each point the summed ``weights`` of the boxes that match on ``on`` and enclose it.
+    """Add to each distinct point the summed ``weights`` of the matching boxes that enclose it.
 
-    Points have the text columns ``x`` and ``y``, and boxes the inclusive `EDGES`. A test with a
-    null coordinate or a null edge passes.
+    Boxes match on ``on``, and ``matching_boxes`` counts them. Points have the text columns ``x``
+    and ``y``, and boxes the inclusive `EDGES`. A test with a null coordinate or edge passes.
 
     Points are never paired with boxes. Spark cuts a large group into cells of about ``tile_rows``
     points and boxes and packs small groups together; each task then sums by sorting.
     """
-    group = [*on, "_has_x", "_has_y"]
-    points = points.selectExpr("*", "x IS NOT NULL AS _has_x", "y IS NOT NULL AS _has_y")
-    spots = points.select(*group, "x", "y").distinct()
-    boxes = boxes.groupBy(*on, *EDGES).agg(*[F.sum(name).alias(name) for name in weights])
-
-    groups = materialize(
-        lookup(
-            spots.groupBy(*group).agg(F.count("*").alias("_points")),
-            boxes.groupBy(*on).agg(F.count("*").alias("_boxes")),
-            on,
-            "inner",
-        ).selectExpr(
-            "*",
-            "monotonically_increasing_id() AS _group",
-            f"ceil(_points / {tile_rows}) AS _point_parts",
-            f"ceil(_boxes / {tile_rows}) AS _box_parts",
-        )
-    )
-    load = groups.selectExpr("sum(_points * _box_parts + _boxes * _point_parts)").first()[0]
-    tiles = math.ceil((load or 1) / tile_rows)
-
-    placed_points = lookup(spots, groups, group, "inner").selectExpr(
+    groups, tiles = _plan_cells(points, boxes, on, tile_rows)
+    placed_points = lookup(points.withColumn("point", F.struct("*")), groups, on).selectExpr(
+        "point",
         "_group",
-        "pmod(xxhash64(x, y), _point_parts) AS _point_part",
+        "pmod(xxhash64(point), _point_parts) AS _point_part",
         "explode(sequence(0, _box_parts - 1)) AS _box_part",
-        "true AS is_point",
-        "x",
-        "y",
-        *[f"0L AS {name}" for name in weights],
     )
-    placed_boxes = lookup(boxes, groups, on, "inner").selectExpr(
+    hashed_boxes = boxes.withColumn("_hash", F.xxhash64("*"))
+    placed_boxes = lookup(hashed_boxes, groups, on, "inner").selectExpr(
+        f"struct({', '.join([*EDGES, *weights])}) AS box",
         "_group",
         "explode(sequence(0, _point_parts - 1)) AS _point_part",
-        f"pmod(xxhash64({', '.join(EDGES)}), _box_parts) AS _box_part",
-        "false AS is_point",
-        *[f"if(_has_{edge[0]}, {edge}, NULL) AS {edge}" for edge in EDGES],
-        *weights,
+        "pmod(_hash, _box_parts) AS _box_part",
     )
-    summed = ", ".join(f"{name} bigint" for name in weights)
-    sums = (
+    sums = [*weights, "matching_boxes"]
+    return (
         union_all([placed_points, placed_boxes])
-        .groupBy(F.pmod(F.xxhash64(*CELL), F.lit(tiles)))
-        .applyInPandas(
-            lambda tile: _sum_tile(tile, list(weights)),
-            f"_group bigint, x string, y string, {summed}",
+        .selectExpr("concat_ws(' ', _group, _point_part, _box_part) AS cell", "point", "box")
+        .repartition(tiles, "cell")
+        .mapInArrow(
+            partial(_sum_tile, weights=list(weights)),
+            struct(points.schema, **dict.fromkeys(sums, LONG)).toNullable(),
         )
-        .groupBy("_group", "x", "y")
-        .agg(*[F.sum(name).alias(name) for name in weights])
+        .groupBy(*points.columns)
+        .agg(*[F.sum(name).alias(name) for name in sums])
     )
-    grouped = lookup(points, groups.select(*group, "_group"), group)
-    answered = lookup(grouped, sums, ["_group", "x", "y"])
-    return answered.fillna(0, list(weights)).drop("_group", "_has_x", "_has_y")
-
 
-def _sum_tile(tile: pd.DataFrame, weights: list[str]) -> pd.DataFrame:
-    """Answer the points of one tile. A box counts as four signed corners."""
-    tile = tile.assign(cell=tile.groupby(list(CELL)).ngroup())
-    points, boxes = tile[tile.is_point], tile[~tile.is_point]
-    x, x_start, x_stop = _ranks(points.x, boxes.x_low, boxes.x_high)
-    y, y_start, y_stop = _ranks(points.y, boxes.y_low, boxes.y_high)
 
+def _plan_cells(
+    points: DataFrame, boxes: DataFrame, on: Sequence[str], tile_rows: int
+) -> tuple[DataFrame, int]:
+    """The parts of each group that has points, and the number of tiles that all cells fill."""
+    both = points.selectExpr(*on, "true AS _is_point").union(boxes.selectExpr(*on, "false"))
+    groups, (load,) = materialize_measured(
+        both.groupBy(*on)
+        .agg(F.expr("count_if(_is_point) AS _points"), F.expr("count_if(NOT _is_point) AS _boxes"))
+        .where("_points > 0")
+        .selectExpr(
+            "*",
+            "monotonically_increasing_id() AS _group",
+            f"ceil(_points / {tile_rows}) AS _point_parts",
+            f"greatest(ceil(_boxes / {tile_rows}), 1) AS _box_parts",
+        ),
+        total(F.expr("_points * _box_parts + _boxes * _point_parts")),
+    )
+    return groups, max(math.ceil(load / tile_rows), 1)
+
+
+class _Axis(NamedTuple):
+    """Each point's rank in one direction, and the half-open range of ranks that each box holds."""
+
+    rank: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+
+def _sum_tile(batches: Iterator[pa.RecordBatch], weights: list[str]) -> Iterator[pa.RecordBatch]:
+    """Answer the points of one tile."""
+    batches = list(batches)
+    if not batches:
+        return
+    tile = pa.Table.from_batches(batches)
+    is_point = tile["point"].is_valid().to_numpy()
+    points = pa.Table.from_struct_array(tile["point"].filter(is_point).combine_chunks())
+    boxes = pa.Table.from_struct_array(tile["box"].filter(~is_point).combine_chunks())
+    cell = _dense_ranks(tile["cell"])
+    point_cell, box_cell = cell[is_point], cell[~is_point]
+    weight = np.column_stack([boxes[name].to_numpy() for name in weights]).astype(np.int64)
+
+    # A point without a coordinate lies on an axis with a single place, which every box holds.
+    x, y = (_axis(points[name], boxes[f"{name}_low"], boxes[f"{name}_high"]) for name in "xy")
+    anywhere = _Axis(np.zeros_like(point_cell), np.zeros_like(box_cell), np.ones_like(box_cell))
+    has_x, has_y = (points[name].is_valid().to_numpy() for name in "xy")
+    sums = np.zeros((len(points), len(weights)), np.int64)
+    for (in_x, across), (in_y, up) in product(
+        [(has_x, x), (~has_x, anywhere)], [(has_y, y), (~has_y, anywhere)]
+    ):
+        asking = in_x & in_y
+        if asking.any():
+            axes = [axis._replace(rank=axis.rank[asking]) for axis in (across, up)]
+            sums[asking] = _sum_enclosing(*axes, point_cell[asking], box_cell, weight)
+
+    matching = np.bincount(box_cell, minlength=cell.max() + 1)[point_cell]
+    for name, column in zip([*weights, "matching_boxes"], [*sums.T, matching]):
+        points = points.append_column(name, pa.array(column))
+    yield from points.to_batches()
+
+
+def _dense_ranks(values: pa.ChunkedArray) -> np.ndarray:
+    """Each text's place among the distinct texts, by code point. Null counts as ''."""
+    coded = values.fill_null("").combine_chunks().dictionary_encode()
+    return pc.rank(coded.dictionary).to_numpy().astype(np.int64)[coded.indices.to_numpy()]
+
+
+def _axis(values: pa.ChunkedArray, lows: pa.ChunkedArray, highs: pa.ChunkedArray) -> _Axis:
+    places = _dense_ranks(pa.chunked_array(values.chunks + lows.chunks + highs.chunks, values.type))
+    value, low, high = np.split(places, [len(values), len(values) + len(lows)])
+    distinct, rank = np.unique(value, return_inverse=True)
+    stop = np.where(highs.is_null().to_numpy(), len(distinct), distinct.searchsorted(high, "right"))
+    return _Axis(rank, distinct.searchsorted(low, "left"), stop)
+
+
+def _sum_enclosing(
+    x: _Axis, y: _Axis, point_cell: np.ndarray, box_cell: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """The weight of the boxes around each point in its cell. A box is four signed corners."""
+    # The work grows with the number of ranks along x, so that is the shorter direction.
+    x, y = sorted([x, y], key=lambda axis: axis.rank.max())
     # Cells lie side by side along y, so that no box reaches into another cell.
-    height = len(points) + 1
-    y = y + points.cell.to_numpy() * height
-    y_start, y_stop = (edge + boxes.cell.to_numpy() * height for edge in (y_start, y_stop))
-
-    weight = boxes[weights].to_numpy(np.int64)
-    filled = np.tile((x_start < x_stop) & (y_start < y_stop), 4)
-    sums = _sum_dominated(
-        x,
-        y,
-        np.concatenate([x_start, x_stop, x_start, x_stop])[filled],
-        np.concatenate([y_start, y_start, y_stop, y_stop])[filled],
+    height = max(y.rank.max(), y.stop.max(initial=0)) + 1
+    bottom, top = y.start + box_cell * height, y.stop + box_cell * height
+    filled = np.tile((x.start < x.stop) & (bottom < top), 4)
+    return _sum_dominated(
+        x.rank,
+        y.rank + point_cell * height,
+        np.concatenate([x.start, x.stop, x.start, x.stop])[filled],
+        np.concatenate([bottom, bottom, top, top])[filled],
         np.concatenate([weight, -weight, -weight, weight])[filled],
     )
-    return points[["_group", "x", "y"]].assign(**dict(zip(weights, sums.T)))
-
-
-def _ranks(values: pd.Series, lows: pd.Series, highs: pd.Series) -> tuple[np.ndarray, ...]:
-    """The rank of each value, and the half-open range of ranks that each pair of edges holds."""
-    rank, distinct = pd.factorize(values.fillna("").str.encode("utf-8"), sort=True)
-    start = distinct.searchsorted(lows.fillna("").str.encode("utf-8"), "left")
-    stop = distinct.searchsorted(highs.fillna("").str.encode("utf-8"), "right")
-    return rank, start, np.where(highs.isna(), len(distinct), stop)
 
 
 def _sum_dominated(

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import MIB, total
-from tarnworks.session import materialize
+from tarnworks.session import materialize_measured
 
 BROADCAST_BYTES = 128 * MIB
 
@@ -29,10 +29,8 @@ def lookup_table(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame
     Their uncompressed size is measured on the way. They are broadcast only within ``max_bytes``,
     and beyond it the join shuffles as usual.
     """
-    measured = Observation()
-    size = total(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
-    stored = materialize(rows.observe(measured, size))
-    return F.broadcast(stored) if measured.get["bytes"] <= max_bytes else stored
+    stored, (size,) = materialize_measured(rows, total(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from tarnworks.operators.running import Over, running
 
 
-def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values with their ``value_rows``, ``rows_below`` and ``group_rows``."""
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("value_rows"))
+def ranked_values(
+    rows: DataFrame, group: Sequence[str], value: str, copies: str = "1L"
+) -> DataFrame:
+    """Each group's distinct values with their ``value_rows``, ``rows_below`` and ``group_rows``.
+
+    ``copies`` names the number of rows that each of the given ones stands for.
+    """
+    counts = rows.groupBy(*group, value).agg(F.expr(f"sum({copies}) AS value_rows"))
     return running(
         counts,
         group,
@@ -21,13 +26,15 @@ def ranked_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     )
 
 
-def cell_bounds(rows: DataFrame, group: Sequence[str], value: str, cells: int | str) -> DataFrame:
+def cell_bounds(
+    rows: DataFrame, group: Sequence[str], value: str, cells: int | str, copies: str = "1L"
+) -> DataFrame:
     """Per group, the ascending array ``bounds`` of the values that end all cells but the last.
 
     ``cells`` is a number or one of the ``group`` columns. A value's cell, which is
     floor(cells * rows below it / all rows), equals the number of bounds below it.
     """
-    ranked = ranked_values(rows, group, value).selectExpr(
+    ranked = ranked_values(rows, group, value, copies).selectExpr(
         *group,
         value,
         f"({cells} * rows_below) div group_rows AS _first",
@@ -39,19 +46,6 @@ def cell_bounds(rows: DataFrame, group: Sequence[str], value: str, cells: int |
     return ends.groupBy(*group).agg(F.sort_array(F.collect_list("_bound")).alias("bounds"))
 
 
-def with_cell(rows: DataFrame, name: str, value: str, bounds: str, most_cells: int) -> DataFrame:
-    """Add the number of ``bounds`` below ``value``, found by bisection. No bounds give cell 0.
-
-    Wrap a value that can be null in a struct, which compares with nulls first.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range((most_cells - 1).bit_length())):
-        step = 1 << bit
-        below = f"get({bounds}, {name} + {step - 1}) < {value}"
-        rows = rows.withColumn(name, F.expr(f"{name} + if({below}, {step}, 0)"))
-    return rows
-
-
 def exact_percentiles(
     rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import lookup, union_all
+from tarnworks.functions.clock import epoch_minute
+from tarnworks.operators.joins import lookup, lookup_table, union_all
 from tarnworks.operators.running import Over, running
+from tarnworks.steps import side_by_side
 
 # Lengths in hours of aligned blocks of time. Each is a multiple of the one before it.
 BLOCK_HOURS = (1, 24, 24 * 32, 24 * 32**2, 24 * 32**3)
@@ -46,32 +48,39 @@ def with_covering_blocks(rows: DataFrame, start: str, stop: str) -> DataFrame:
 
 
 def totals_in_ranges(
-    ranges: DataFrame, facts: DataFrame, on: Sequence[str], by: Sequence[str]
+    ranges: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    by: Sequence[str],
+    optional: Sequence[str] = (),
 ) -> DataFrame:
     """Total the facts that match a range on ``on`` and have ``ts_from <= ts < ts_until``.
 
-    Gives ``matches``, the summed ``amount``, ``first_ts`` and ``last_ts`` for each value of the
-    ranges' ``by`` columns. Empty and reversed ranges are left out. Facts are never paired with
-    ranges: a total is the difference between the running totals at the two ends of its range, so
-    a key with many ranges and many facts costs their sum, not their product.
+    They must also match in each ``optional`` column in which the range isn't null. Gives
+    ``matches``, the summed ``amount``, ``first_ts`` and ``last_ts`` for each value of the ranges'
+    ``by`` columns. Empty and reversed ranges are left out.
+
+    Facts are never paired with ranges: a total is the difference between the running totals at the
+    two ends of its range, so a key with many of both costs their sum, not their product.
     """
-    ranges = ranges.where("ts_from < ts_until")
-    instants = (
-        lookup(facts, ranges.select(*on).distinct(), on, "left_semi")
-        .groupBy(*on, "ts")
-        .agg(F.count("*").alias("_facts"), F.sum("amount").alias("_amount"))
-        .selectExpr("*", "ts AS _fact_ts")
-    )
+    ranges, key = ranges.where("ts_from < ts_until"), [*on, *optional]
     ends = ranges.selectExpr("*", "stack(2, -1, ts_from, 1, ts_until) AS (_sign, ts)")
-    # An end has a null _fact_ts, which sorts it before the facts of the same instant.
+    stretches = _merged(_in_stretches(facts, ends, on), key)
+    if optional:
+        for name in optional:
+            own_and_any = F.expr(f"explode(array_distinct(array({name}, NULL)))")
+            stretches = stretches.withColumn(name, own_and_any)
+        stretches = _merged(lookup(stretches, ranges.select(*key).distinct(), key, "semi"), key)
+
+    # An end has a null _last_ts, which sorts it before the facts of the same instant.
     swept = running(
-        union_all([ends, instants]),
-        on,
-        ["ts", "_fact_ts", *by],
+        union_all([ends, stretches.drop("_minute", "_instant")]),
+        key,
+        ["ts", "_last_ts", *by],
         _facts_before=Over("before", "sum", "_facts"),
-        _amount_before=Over("before", "sum", "_amount"),
-        _previous=Over("before", "max", "_fact_ts"),
-        _next=Over("after", "min", "_fact_ts"),
+        _amount_before=Over("before", "sum", "amount"),
+        _previous=Over("before", "max", "_last_ts"),
+        _next=Over("after", "min", "if(_sign IS NULL, ts, NULL)"),
     )
     return (
         swept.where("_sign IS NOT NULL")
@@ -83,3 +92,30 @@ def totals_in_ranges(
             F.expr("max(if(_previous >= ts_from, _previous, NULL)) AS last_ts"),
         )
     )
+
+
+def _in_stretches(facts: DataFrame, ends: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The facts that some range asks for, each in a stretch of time in which no range ends.
+
+    A stretch is a whole ``_minute``, or one ``_instant`` of a minute that some range cuts.
+    """
+    minute = epoch_minute("ts").alias("_minute")
+    cuts = ends.where("extract(SECOND FROM ts) != 0").select(minute, F.lit(True).alias("_is_cut"))
+    asked, cut_minutes = side_by_side(
+        facts.sparkSession,
+        [lambda: lookup_table(ends.select(*on).distinct()), lambda: lookup_table(cuts.distinct())],
+    )
+    wanted = lookup(facts, asked, on, "left_semi").select("*", minute)
+    return lookup(wanted, cut_minutes, ["_minute"]).selectExpr(
+        "*", "if(_is_cut, ts, NULL) AS _instant", "ts AS _last_ts", "1L AS _facts"
+    )
+
+
+def _merged(stretches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key and stretch, whose facts lie from ``ts`` through ``_last_ts``."""
+    return stretches.groupBy(*key, "_minute", "_instant").agg(
+        F.min("ts").alias("ts"),
+        F.max("_last_ts").alias("_last_ts"),
+        F.sum("_facts").alias("_facts"),
+        F.sum("amount").alias("amount"),
+    )

@@ -6,11 +6,19 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import lookup
-from tarnworks.session import checkpoint
+from tarnworks.operators.cells import with_cell
+from tarnworks.operators.joins import lookup, lookup_table
+from tarnworks.session import materialize_measured
 
 SLICE = "_slice"
 
+# Slices reach tasks by hash, so a task needs several of them for an even load.
+SLICES_PER_TASK = 8
+SAMPLED_ROWS_PER_SLICE = 16
+
+# Adaptive execution merges a shuffle of this many rows into a task or two, however it is cut.
+MERGED_SHUFFLE_ROWS = 100_000
+
 
 class Over(NamedTuple):
     """An aggregate of ``value`` over the rows before a row, after it, or all of its group.
@@ -28,22 +36,34 @@ def running(
 ) -> DataFrame:
     """Add running aggregates per ``group``, in ascending ``order`` with nulls first.
 
-    A window would send each group to one task. Here the sorted rows are cut into even slices, a
+    A window would send each group to one task. Here large groups are cut into even slices, a
     window runs within each slice, and the slices' totals are carried across the cuts. ``order``
     must tell the rows of a group apart, because ties can't be cut.
     """
-    # Range bounds are sampled, so the slices are fixed before they are used twice.
-    sliced = checkpoint(
-        rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
-    )
-    # Only groups that cross a cut carry anything: at most two rows per shuffle partition.
-    carried = F.broadcast(_carried(sliced, group, wanted))
-    within_slice = Window.partitionBy(SLICE, *group)
-    results = {}
+    if not group:
+        return running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **wanted).drop("_all")
+    stored, (count,) = materialize_measured(rows, F.count("*"))
+    settings = rows.sparkSession.conf
+    merges = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    if merges and count <= MERGED_SHUFFLE_ROWS:
+        nothing_carried = {f"_carried_{name}": F.lit(None) for name in wanted}
+        sliced = stored.withColumns({SLICE: F.lit(0), **nothing_carried})
+    else:
+        slices = SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+        cuts = lookup_table(_cuts(stored, group, order, count // slices + 1))
+        placed = lookup(stored.withColumn("_sort_key", F.struct(*order)), cuts, group)
+        sliced = with_cell(placed, SLICE, "_sort_key", "_cuts", slices)
+        # One row per slice, and the number of slices doesn't depend on the data.
+        carried = F.broadcast(_carried(sliced.where("_cuts IS NOT NULL"), group, wanted))
+        sliced = lookup(sliced, carried, [SLICE, *group])
+
+    # The leading hash lets the window's sort tell most rows apart without reading their keys.
+    within_slice = Window.partitionBy(F.xxhash64(SLICE, *group), SLICE, *group)
+    results = []
     for name, (side, function, value) in wanted.items():
         own = F.expr(f"{function}({value})").over(_frame(within_slice, order, side))
-        results[name] = _combine(function, own, F.col(f"_carried_{name}")).alias(name)
-    return lookup(sliced, carried, [SLICE, *group]).select(*rows.columns, *results.values())
+        results.append(_combine(function, own, F.col(f"_carried_{name}")).alias(name))
+    return sliced.select(*rows.columns, *results)
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -67,6 +87,20 @@ def first_per_group(
     return placed.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
+def _cuts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int
+) -> DataFrame:
+    """The ascending ``_cuts`` of each group with more than about ``slice_rows`` rows.
+
+    They come from a fixed number of rows per slice, and only decide how even the slices are.
+    """
+    step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
+    drawn = rows.select(*group, F.struct(*order).alias("_sort_key")).sample(step / slice_rows, seed=1)
+    places = F.sort_array(F.collect_list("_sort_key"))
+    cuts = F.filter(places, lambda _, index: (index + 1) % step == 0).alias("_cuts")
+    return drawn.groupBy(*group).agg(cuts).where("size(_cuts) > 0")
+
+
 def _carried(sliced: DataFrame, group: Sequence[str], wanted: dict[str, Over]) -> DataFrame:
     """For each slice of a group that was cut, the aggregates of the group's other slices."""
     totals = sliced.groupBy(SLICE, *group).agg(
@@ -81,8 +115,7 @@ def _carried(sliced: DataFrame, group: Sequence[str], wanted: dict[str, Over]) -
         )
         sides = {"before": before, "after": after, "all": _combine(function, before, after)}
         others.append(sides[side].alias(f"_carried_{name}"))
-    was_cut = (F.count("*").over(slices) > 1).alias("_was_cut")
-    return totals.select(SLICE, *group, *others, was_cut).where("_was_cut").drop("_was_cut")
+    return totals.select(SLICE, *group, *others)
 
 
 def _frame(window: WindowSpec, order: Sequence[str], side: str) -> WindowSpec:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.hashing import key_hash
-from tarnworks.operators.joins import lookup
 from tarnworks.operators.ranges import totals_in_ranges
 from tarnworks.schemas import LOOKUP_COLUMNS
 
@@ -23,16 +22,10 @@ def per_par_a(lookups: DataFrame) -> DataFrame:
 def replay_lookups(reads: DataFrame, records: DataFrame, table_name: str) -> DataFrame:
     """The matches of every logged lookup by sort_a and sort_c; par_b and sort_b are optional."""
     lookups = logged_lookups(reads, table_name, "sort_a", "sort_c")
-    on, required = ["par_a", *LOOKUP_COLUMNS], ["par_a", "sort_a", "sort_c"]
-    ranges = per_par_a(lookups).select("query_id", "ts_from", "ts_until", *on)
-    # A lookup's null stands for any value, so a record also counts under null for each of the two.
-    facts = (
-        lookup(records, ranges.select(*required).distinct(), required, "left_semi")
-        .selectExpr(*on, "ts", "cnt_1 AS amount")
-        .withColumn("par_b", F.expr("explode(array_distinct(array(par_b, NULL)))"))
-        .withColumn("sort_b", F.expr("explode(array_distinct(array(sort_b, NULL)))"))
-    )
-    totals = totals_in_ranges(ranges, facts, on, ["query_id"])
+    on, optional = ["par_a", "sort_a", "sort_c"], ["par_b", "sort_b"]
+    ranges = per_par_a(lookups).select("query_id", "ts_from", "ts_until", *on, *optional)
+    facts = records.selectExpr(*on, *optional, "ts", "cnt_1 AS amount")
+    totals = totals_in_ranges(ranges, facts, on, ["query_id"], optional)
     return lookups.join(totals, "query_id", "left").selectExpr(
         "query_id",
         "coalesce(matches, 0) AS matched_rows",
@@ -45,15 +38,14 @@ def replay_lookups(reads: DataFrame, records: DataFrame, table_name: str) -> Dat
 def replay_by_hash(reads: DataFrame, records: DataFrame, table_name: str) -> DataFrame:
     """For each lookup on all four keys, the rows with its hash and the rows with its very keys."""
     lookups = logged_lookups(reads, table_name, *LOOKUP_COLUMNS).withColumn("hash_val", key_hash())
-    both_ways = f"stack(2, false, NULL, true, struct({', '.join(LOOKUP_COLUMNS)})) AS (exact, keys)"
-    ranges = per_par_a(lookups).selectExpr(
-        "query_id", "ts_from", "ts_until", "par_a", "hash_val", both_ways
-    )
+    keys = f"struct({', '.join(LOOKUP_COLUMNS)})"
+    both_ways = f"stack(2, false, NULL, true, {keys}) AS (exact, keys)"
+    on = ["par_a", "hash_val"]
+    ranges = per_par_a(lookups).selectExpr("query_id", "ts_from", "ts_until", *on, both_ways)
     hashed = records.withColumn("hash_val", key_hash())
-    candidates = lookup(hashed, lookups.select("hash_val").distinct(), ["hash_val"], "left_semi")
-    facts = candidates.selectExpr("ts", "0 AS amount", "par_a", "hash_val", both_ways)
+    facts = hashed.selectExpr("ts", "0 AS amount", *on, f"{keys} AS keys")
     totals = (
-        totals_in_ranges(ranges, facts, ["par_a", "hash_val", "keys"], ["query_id", "exact"])
+        totals_in_ranges(ranges, facts, on, ["query_id", "exact"], ["keys"])
         .groupBy("query_id")
         .agg(
             F.expr("sum(matches) FILTER (WHERE NOT exact) AS hash_rows"),

@@ -48,6 +48,12 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.colliding_runs(read_input(spark, data_dir, "run_metrics"))
 
 
+def appends_during_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many appends each compaction met on its table while it ran."""
+    runs, snapshots = read_inputs(spark, data_dir, "run_metrics", "table_snapshots")
+    return schedule.concurrent_appends(runs, snapshots)
+
+
 def compaction_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether hourly compaction ended within its window, per table and day."""
     return schedule.window_overruns(read_input(spark, data_dir, "run_metrics"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import floor_to_hour, seconds_between
 from tarnworks.operators.quantiles import exact_percentiles
+from tarnworks.operators.ranges import totals_in_ranges
 from tarnworks.operators.running import Over, running
 from tarnworks.runs.kinds import IS_COMPACTION, IS_HOURLY_COMPACTION
 
@@ -48,6 +49,21 @@ def colliding_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def concurrent_appends(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Compactions during which their table took appends, which their own commit had to follow."""
+    compactions = runs.where(IS_COMPACTION).selectExpr(
+        "run_id", "table_name", "job_kind", "started_at AS ts_from", "ended_at AS ts_until"
+    )
+    appends = snapshots.where("operation = 'append'").selectExpr(
+        "table_name", "committed_at AS ts", "0 AS amount"
+    )
+    run = ["run_id", "table_name", "job_kind"]
+    met = totals_in_ranges(compactions, appends, ["table_name"], run).where("matches > 0")
+    return met.selectExpr(
+        *run, "matches AS appends", "first_ts AS first_append_at", "last_ts AS last_append_at"
+    )
+
+
 def window_overruns(runs: DataFrame, closes: timedelta = WINDOW_CLOSES) -> DataFrame:
     """Per table and day, the hourly compactions that ended after their window or not at all."""
     excess = seconds_between(floor_to_hour("started_at") + F.lit(closes), F.col("ended_at"))

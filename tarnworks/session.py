@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # On one machine a job's time goes to planning, compiling and describing its many short steps.
 LOCAL_SETTINGS = {
@@ -66,11 +66,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """`materialize` ``rows``, and return the values of some aggregates taken on the way."""
+    seen = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    stored = materialize(rows.observe(seen, *[value.alias(name) for name, value in named.items()]))
+    values = seen.get
+    return stored, [values[name] for name in named]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within the block. Their lineage stays, so lost blocks are rebuilt."""
+    """Keep ``rows`` cached within the block. Their lineage stays, so lost blocks are rebuilt.
+
+    They are evaluated at once, so that Spark plans the steps in the block with their real size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.operators.joins import lookup
+from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.schemas import RECORD
 from tarnworks.sources.paths import decoded_path, qualified_path, read_files
 
@@ -16,7 +16,7 @@ Landing = Callable[[DataFrame], DataFrame]
 def landing_table(records: DataFrame) -> Landing:
     """A landing zone kept as one table, in which each record names its ``file_path``."""
     records = records.select("file_path", *RECORD.names)
-    return lambda listed: lookup(records, listed, ["file_path"], "inner")
+    return lambda listed: lookup(records, lookup_table(listed), ["file_path"], "inner")
 
 
 def landing_files(file_format: str) -> Landing:
@@ -25,6 +25,6 @@ def landing_files(file_format: str) -> Landing:
     def read(listed: DataFrame) -> DataFrame:
         records = read_files(listed, RECORD, file_format).withColumn("_path", decoded_path())
         paths = listed.withColumn("_path", qualified_path(listed.sparkSession, F.col("file_path")))
-        return lookup(records, paths, ["_path"], "inner").drop("_path")
+        return lookup(records, lookup_table(paths), ["_path"], "inner").drop("_path")
 
     return read

@@ -16,6 +16,7 @@ from tarnworks.operators.joins import union_all
 from tarnworks.plans.bounds import APPEND_LOOKBACK
 from tarnworks.plans.layout import TWO_SORT_KEYS, Layout, period
 from tarnworks.schemas import LANDING_ROW, LONG, RECORD, REQUIRED_COLUMNS, STRING, TIME, struct
+from tarnworks.session import cached
 from tarnworks.streaming.runner import FileStream
 from tarnworks.tables.changes import append_new, upsert
 from tarnworks.tables.lake import Lake, append_batches
@@ -33,9 +34,10 @@ def append_records(stream: FileStream, lake: Lake) -> StreamingQuery:
 
     def write(batch: DataFrame, run_id: str) -> None:
         batch_id = F.when(registered, receipt(F.lit(run_id))).otherwise(run_id)
-        records = batch.withColumn("batch_id", batch_id)
-        batches = records.where("reason IS NULL").select("batch_id", "table_name").distinct()
-        append_or_quarantine(lake, records, dict(batches.collect()))
+        with cached(batch.withColumn("batch_id", batch_id)) as records:
+            # There is at most one batch per registered table.
+            batches = records.where("reason IS NULL").select("batch_id", "table_name").distinct()
+            append_or_quarantine(lake, records, dict(batches.collect()))
 
     return stream.start(stream.read(LANDING_ROW).withColumn("reason", reason), write)
 
@@ -55,9 +57,13 @@ def count_hourly_volume(stream: FileStream, volume: Table) -> StreamingQuery:
         .groupBy("table_name", floor_to_hour("ts").alias("window_start"), "par_a")
         .agg(*control_totals(), F.max("landed_at").alias("last_landed_at"))
     )
-    return stream.start(
-        totals, lambda changed, run_id: upsert(volume, changed, VOLUME_KEY.names, run_id), "update"
-    )
+
+    def write(batch: DataFrame, run_id: str) -> None:
+        # Caching evaluates the batch, which the state needs even if a receipt skips the write.
+        with cached(batch) as changed:
+            upsert(volume, changed, VOLUME_KEY.names, run_id)
+
+    return stream.start(totals, write, "update")
 
 
 def route_tables(spark: SparkSession, folder: str) -> dict[str, Table]:

@@ -53,7 +53,7 @@ class UpdateHistory:
 
     def event_time(self) -> datetime:
         """The latest time at which a delivered update was issued."""
-        return self._table.files().agg(F.max("issued_at_upper")).first()[0]
+        return self._table.files().agg(F.max("issued_at_upper")).first()[0] or EPOCH
 
 
 class LedgerState:

@@ -4,15 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tarnworks.operators.joins import lookup
+from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.plans.layout import Layout
+from tarnworks.session import cached
 from tarnworks.sources.paths import file_paths, load
-from tarnworks.tables.commits import CommitConflict
+from tarnworks.tables.commits import COMMIT_ATTEMPTS, CommitConflict
 from tarnworks.tables.distribution import with_stored_row_ids
 from tarnworks.tables.table import Table
 
-MERGE_ATTEMPTS = 5
-
 
 def rewrite(
     table: Table,
@@ -47,7 +46,7 @@ def merge(
 
     A merge that loses the race against another writer starts over from that writer's result.
     """
-    for attempts_left in reversed(range(MERGE_ATTEMPTS)):
+    for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
         if table.has_receipt(batch_id):
             return
         touched = [] if table.is_new else file_paths(table.files_near(changes))
@@ -78,10 +77,10 @@ def append_new(
     """
     if table.has_receipt(batch_id):
         return
-    fresh = rows.dropDuplicates(list(key))
-    if not table.is_new:
-        stored = table.read(table.files_near(rows)).select(*key)
-        # Narrowing the stored keys first spares their shuffle whenever the new keys are few.
-        known = lookup(stored, rows.select(*key).distinct(), key, "left_semi")
-        fresh = lookup(fresh, known, key, "left_anti")
-    table.append(fresh, batch_id)
+    with cached(rows.dropDuplicates(list(key))) as fresh:
+        if not table.is_new:
+            stored = table.read(table.files_near(fresh)).select(*key)
+            # Narrowing the stored keys first spares their shuffle whenever the new keys are few.
+            known = lookup(stored, fresh.select(*key), key, "left_semi")
+            fresh = lookup(fresh, lookup_table(known), key, "left_anti")
+        table.append(fresh, batch_id)

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.functions.numbers import total
+from tarnworks.operators.cells import with_cell
 from tarnworks.operators.joins import lookup, lookup_table
-from tarnworks.operators.quantiles import cell_bounds, with_cell
+from tarnworks.operators.quantiles import cell_bounds
 from tarnworks.operators.running import Over, running
-from tarnworks.session import checkpoint
+from tarnworks.session import materialize_measured
 
 # Keys looked at to place the cuts. This many make files differ by about 4 % in rows.
 SAMPLED_KEYS_PER_FILE = 600
@@ -43,13 +45,13 @@ def with_stored_row_ids(scan: DataFrame) -> DataFrame:
 
 def plan_files(sizes: DataFrame, target_bytes: int) -> FilePlan:
     """Plan a write from ``sizes``: each partition's key with its ``_rows`` and ``_bytes``."""
-    planned = sizes.selectExpr("*", f"int(ceil(_bytes / {target_bytes})) AS _files")
-    large_files, most_files, small_partitions, small_bytes = planned.selectExpr(
-        "coalesce(sum(_files) FILTER (WHERE _files > 1), 0)",
-        "coalesce(max(_files), 0)",
-        "count_if(_files <= 1)",
-        "coalesce(sum(_bytes) FILTER (WHERE _files <= 1), 0)",
-    ).first()
+    planned, (large_files, most_files, small_partitions, small_bytes) = materialize_measured(
+        sizes.selectExpr("*", f"int(ceil(_bytes / {target_bytes})) AS _files"),
+        total(F.expr("if(_files > 1, _files, 0)")),
+        F.expr("coalesce(max(_files), 0)"),
+        F.expr("count_if(_files <= 1)"),
+        total(F.expr("if(_files <= 1, _bytes, 0)")),
+    )
     cores = sizes.sparkSession.sparkContext.defaultParallelism
     shared_tasks = min(small_partitions, max(cores, math.ceil(2 * small_bytes / target_bytes)))
     return FilePlan(planned.where("_files > 1"), large_files, most_files, max(shared_tasks, 1))
@@ -102,5 +104,5 @@ def _cuts(
     keys = lookup(rows.select(*key, *range_by), lookup_table(plan.large), key, "inner")
     drawn = keys.where(f"rand(1) * _rows < {SAMPLED_KEYS_PER_FILE}L * _files")
     place = F.struct(*range_by, F.xxhash64(F.rand(2)).alias(ROW_ID))
-    places = checkpoint(drawn.select(*key, "_files", place.alias("_place")))
+    places = drawn.select(*key, "_files", place.alias("_place"))
     return cell_bounds(places, [*key, "_files"], "_place", "_files")

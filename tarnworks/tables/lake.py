@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import epoch_hour, floor_to_day
 from tarnworks.functions.records import control_totals
-from tarnworks.operators.joins import lookup, union_all
+from tarnworks.operators.joins import lookup, lookup_table, union_all
+from tarnworks.plans.filters import Filter
 from tarnworks.plans.layout import DAILY, HOURLY, Layout
 from tarnworks.schemas import RECORD, SNAPSHOT, STRING, struct
-from tarnworks.session import unique_name
+from tarnworks.session import materialize, unique_name
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.paths import decoded_path, read_files
@@ -89,9 +90,14 @@ class Lake:
             table.files().select("file_path", F.lit(name).alias("table_name"))
             for name, table in self.stored_tables().items()
         ]
-        owners = union_all([literal_rows(self.spark, [], FILE_OWNER), *files])
+        owners = materialize(union_all([literal_rows(self.spark, [], FILE_OWNER), *files]))
         rows = read_files(owners, RECORD).withColumn("file_path", decoded_path())
-        return lookup(rows, owners, ["file_path"], "inner").drop("file_path")
+        return lookup(rows, lookup_table(owners), ["file_path"], "inner").drop("file_path")
+
+    def create_views(self, tables: Sequence[str] | None = None, *filters: Filter) -> None:
+        """Let SQL read the `chosen` tables by name: their rows that pass all ``filters``."""
+        for name in self.chosen(tables):
+            self.table(name).scan(*filters).createOrReplaceTempView(f"`{name}`")
 
     def partition_totals(self) -> DataFrame:
         """The control totals of each table's partitions, read from the records themselves."""

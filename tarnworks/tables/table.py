@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnworks.functions.numbers import total
 from tarnworks.operators.joins import lookup, union_all
 from tarnworks.plans.filters import Filter
 from tarnworks.plans.layout import Layout, PartitionField
@@ -16,7 +19,7 @@ from tarnworks.sources.folders import Folder
 from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.paths import load, read_files
 from tarnworks.tables import commits
-from tarnworks.tables.commits import CommitConflict, Version, new_snapshot_id
+from tarnworks.tables.commits import COMMIT_ATTEMPTS, CommitConflict, Version, new_snapshot_id
 from tarnworks.tables.statistics import statistics_schema
 from tarnworks.tables.writer import write_files
 
@@ -99,14 +102,19 @@ class Table:
 
     def may_hold(self, *filters: Filter) -> Column:
         """A test on `files`: whether a file may hold a row that passes all ``filters``."""
-        test = F.lit(True)
+        test = self.partition_may_hold(*filters)
         for each in filters:
             test &= each.on_bounds(F.col(f"{each.column}_lower"), F.col(f"{each.column}_upper"))
             test &= F.expr(f"`{each.column}_nulls` IS DISTINCT FROM record_count")
-            kind = self.schema[each.column].dataType
-            for field in self.partition_fields:
-                if field.source == each.column:
-                    test &= each.on_partition(field, F.col(f"partition.{field.name}"), kind)
+        return test
+
+    def partition_may_hold(self, *filters: Filter) -> Column:
+        """Like `may_hold`, but by partition values alone."""
+        test = F.lit(True)
+        for each, field in product(filters, self.partition_fields):
+            if field.source == each.column:
+                kind = self.schema[each.column].dataType
+                test &= each.on_partition(field, F.col(f"partition.{field.name}"), kind)
         return test
 
     def is_partitioned_as_now(self) -> Column:
@@ -177,28 +185,28 @@ class Table:
     ) -> None:
         """Swap live files for staged ``new`` ones in one commit.
 
-        A 'replace' only rearranges rows: it is refused unless the row count holds, and appends
-        that happened meanwhile are kept. An 'overwrite' changes rows and conflicts with any write.
+        An 'overwrite' changes rows, so it conflicts with any write since this handle's version. A
+        'replace' only rearranges them: it is refused unless the row count holds, and conflicts only
+        with a job that has removed some of the same files.
         """
-        snapshot_id, base = new_snapshot_id(), set(self.version.file_lists)
-        files = [_added_by(new, snapshot_id)]
-        if base:
-            leaving = [(path, snapshot_id) for path in old_paths]
-            leaving = literal_rows(self.spark, leaving, struct(file_path=STRING, _removed_by=LONG))
-            marked = self.known_files().join(leaving, "file_path", "left")
-            removed_by = F.expr("coalesce(removed_snapshot_id, _removed_by)")
-            files.append(marked.withColumn("removed_snapshot_id", removed_by).drop("_removed_by"))
-        merged = self._save_list(union_all(files))
-        if operation == "replace":
-            self._check_row_balance(merged, snapshot_id)
-
-        def swap(newest: Version) -> Version:
-            added = [each for each in newest.file_lists if each not in base]
-            if not base.issubset(newest.file_lists) or (added and operation != "replace"):
-                raise CommitConflict(f"{self.path} was rewritten by another job")
-            return replace(newest, file_lists=(merged, *added))
-
-        self.commit(operation, swap, batch_id, snapshot_id)
+        snapshot_id = new_snapshot_id()
+        added, attempts = _added_by(new, snapshot_id), 1
+        while True:
+            merged, rows_in, rows_out = self._merge_lists(old_paths, added, snapshot_id)
+            if operation == "replace" and rows_in != rows_out:
+                if attempts > 1:
+                    raise CommitConflict(f"another job has rewritten the same files of {self.path}")
+                raise RuntimeError(f"rewriting {rows_out} rows of {self.path} gave {rows_in}")
+            try:
+                swap = partial(self._swap_lists, merged, keep_appends=operation == "replace")
+                return self.commit(operation, swap, batch_id, snapshot_id)
+            except CommitConflict:
+                if operation != "replace" or attempts == COMMIT_ATTEMPTS:
+                    raise
+            # The new files are still good. Only the list is made again, from the newest version.
+            self.refresh()
+            added = self._read_lists([merged]).where(F.col("added_snapshot_id") == snapshot_id)
+            attempts += 1
 
     def commit(
         self,
@@ -212,17 +220,30 @@ class Table:
             self._log, self.version, change, operation, batch_id, snapshot_id or new_snapshot_id()
         )
 
-    def _check_row_balance(self, file_list: str, snapshot_id: int) -> None:
-        added, removed = (
-            self._read_lists([file_list])
-            .selectExpr(
-                f"sum(if(added_snapshot_id = {snapshot_id}, record_count, 0))",
-                f"sum(if(removed_snapshot_id = {snapshot_id}, record_count, 0))",
-            )
-            .first()
-        )
-        if added != removed:
-            raise RuntimeError(f"rewriting {removed} rows of {self.path} gave {added}")
+    def _merge_lists(
+        self, old_paths: Sequence[str], added: DataFrame, snapshot_id: int
+    ) -> tuple[str, int, int]:
+        """Save one list of all files after a swap; also return the rows that it adds and removes."""
+        leaving = [(path, snapshot_id) for path in old_paths]
+        leaving = literal_rows(self.spark, leaving, struct(file_path=STRING, _removed_by=LONG))
+        removed_by = F.expr("coalesce(removed_snapshot_id, _removed_by)")
+        marked = self.known_files().join(leaving, "file_path", "left")
+        known = marked.withColumn("removed_snapshot_id", removed_by).drop("_removed_by")
+        balance = Observation()
+        sides = [
+            total(F.expr(f"if({side}_snapshot_id = {snapshot_id}, record_count, 0)")).alias(side)
+            for side in ("added", "removed")
+        ]
+        merged = self._save_list(union_all([added, known]).observe(balance, *sides))
+        return merged, balance.get["added"], balance.get["removed"]
+
+    def _swap_lists(self, merged: str, newest: Version, keep_appends: bool) -> Version:
+        """``newest`` with ``merged`` in the place of the lists of this handle's version."""
+        base = set(self.version.file_lists)
+        appended = [each for each in newest.file_lists if each not in base]
+        if not base.issubset(newest.file_lists) or (appended and not keep_appends):
+            raise CommitConflict(f"{self.path} was changed by another job")
+        return replace(newest, file_lists=(merged, *appended))
 
     def _read_lists(self, file_lists: Sequence[str]) -> DataFrame:
         described = struct(FILE_FACTS, statistics_schema(self.schema))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tarnworks.functions.text import NULL_LABEL, folder_label
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import STRING, struct
-from tarnworks.session import materialize, scratch_folder
+from tarnworks.session import scratch_folder
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.paths import decoded_path, load
 from tarnworks.tables.distribution import ROW_ID, distribute, distribute_whole, plan_files
@@ -103,7 +103,7 @@ def _gathered(
     else:
         row_bytes = _stored_row_bytes(rows.select(*schema.names), layout)
         counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-        sizes = materialize(counts.withColumn("_bytes", F.col("_rows") * row_bytes))
+        sizes = counts.withColumn("_bytes", F.col("_rows") * row_bytes)
     return distribute(rows, key, plan_files(sizes, layout.target_file_bytes), range_by)
 
 
@@ -115,7 +115,9 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def _stored_row_bytes(rows: DataFrame, layout: Layout) -> float:
     """The bytes that a row takes in a file, from a small trial write."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "trial")
-    rows.limit(TRIAL_ROWS).write.options(**layout.parquet_options()).parquet(folder)
+    # One task stops as soon as it has enough rows. A bare limit would take as many from every task.
+    trial = rows.coalesce(1).limit(TRIAL_ROWS)
+    trial.write.options(**layout.parquet_options()).parquet(folder)
     return Folder(spark, folder).total_bytes() / max(load(spark, [folder], rows.schema).count(), 1)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators import quantiles, ranges
 from tarnworks.operators.boxes import EDGES, sum_enclosing_boxes
+from tarnworks.operators.cells import with_cell
 from tarnworks.operators.compare import differing_rows
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.running import Over, first_per_group, running
@@ -87,7 +88,7 @@ def test_cells_follow_the_rows_below_a_value(spark):
     rows = [row for row in skewed_rows() if row["value"] is not None]
     given = frame(spark, rows, SKEWED)
     bounds = quantiles.cell_bounds(given, ["key"], "value", 12)
-    placed = quantiles.with_cell(lookup(given, bounds, ["key"]), "cell", "value", "bounds", 12)
+    placed = with_cell(lookup(given, bounds, ["key"]), "cell", "value", "bounds", 12)
     expected = {
         row["id"]: (12 * sum(other["value"] < row["value"] for other in group) // len(group),)
         for group in grouped(rows, lambda row: row["key"]).values()
@@ -159,6 +160,8 @@ def test_enclosing_boxes_match_a_nested_loop(spark, tile_rows):
     )
     expected = {p["id"]: (sum(b["weight"] for b in boxes if encloses(b, p)),) for p in points}
     assert by_key(found.select("id", "weight"), "id") == expected
+    matching = {p["id"]: (sum(b["key"] == p["key"] for b in boxes),) for p in points}
+    assert by_key(found.select("id", "matching_boxes"), "id") == matching
 
 
 def test_a_lookup_splits_a_hot_key(spark, configure):
