@@ -21,14 +21,15 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 UNKNOWN_TABLE = "unknown"
 
 
-def data_files(lake: Lake) -> DataFrame:
-    """The live and recently removed files of every table in the lake's folder."""
+def data_files(lake: Lake, tables: Sequence[str] | None = None) -> DataFrame:
+    """The live and recently removed files of some ``tables``, or of all in the lake's folder."""
+    stored = lake.stored_tables() if tables is None else {name: lake.table(name) for name in tables}
     known = [
         table.known_files()
         .withColumns({"table_name": F.lit(name), "ts_hour": _first_hour(table)})
         .withColumn("par_a", F.col("partition.par_a"))
         .select(*DATA_FILE.names)
-        for name, table in lake.stored_tables().items()
+        for name, table in stored.items()
     ]
     return union_all([literal_rows(lake.spark, [], DATA_FILE), *known])
 

@@ -14,9 +14,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnworks.catalog.export import export_catalog
+from tarnworks.catalog.export import data_files, export_catalog
+from tarnworks.catalog.partitions import hourly_bytes
 from tarnworks.catalog.skipping import explain_scan
-from tarnworks.functions.clock import local_now, local_time, midnight, stamp, strict_date
+from tarnworks.functions.clock import (
+    hour_number,
+    local_now,
+    local_time,
+    midnight,
+    stamp,
+    strict_date,
+)
 from tarnworks.functions.numbers import MIB
 from tarnworks.ledger.alerts import RESIDUE_MAX_AGE, alert_on_residue, alert_on_zombies
 from tarnworks.ledger.store import Ledger
@@ -24,6 +32,7 @@ from tarnworks.loading.append import JOBS_PER_BATCH, append_waiting_jobs
 from tarnworks.loading.loader import Loader
 from tarnworks.loading.recovery import Recovery
 from tarnworks.maintenance import compaction, nightly
+from tarnworks.maintenance.planning import size_compactions
 from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.maintenance.zorder import compact_in_z_order
 from tarnworks.plans import filters
@@ -139,6 +148,17 @@ def compact_hours(
     compaction.compact_hours(lake, tables, _time(start), _time(end), _bytes(target_mib))
 
 
+def size_compaction(
+    spark: SparkSession, home: str, *, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Show the executors with which to submit 'compact-hours' for each table over a range."""
+    lake = _loader(spark, home).lake
+    first, stop = map(hour_number, compaction.whole_hours(_time(start), _time(end)))
+    return size_compactions(
+        _registry(spark, home), [(first, stop)], lambda some: hourly_bytes(data_files(lake, some))
+    )
+
+
 def compact_day(
     spark: SparkSession,
     home: str,
@@ -274,6 +294,7 @@ COMMANDS = (
     stream,
     recover,
     compact_hours,
+    size_compaction,
     compact_day,
     compact_recovered,
     binpack,

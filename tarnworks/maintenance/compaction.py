@@ -34,6 +34,12 @@ def compact_hours(
     run_name: str | None = None,
 ) -> None:
     """Compact the hourly tables from ``start`` up to ``end``; by default, the previous hour."""
+    start, end = whole_hours(start, end)
+    _compact_tables(lake, lake.chosen(tables, "hourly"), start, end, target_bytes, run_name)
+
+
+def whole_hours(start: datetime | None, end: datetime | None) -> tuple[datetime, datetime]:
+    """The given range, which must be made of whole hours, or else the previous hour."""
     if start is None and end is None:
         end = _on_the_hour(local_now())
         start = end - HOUR
@@ -41,7 +47,7 @@ def compact_hours(
         raise ValueError("a range needs a start and a later end")
     if (start, end) != (_on_the_hour(start), _on_the_hour(end)):
         raise ValueError(f"the bounds {start} and {end} must be on the hour")
-    _compact_tables(lake, lake.chosen(tables, "hourly"), start, end, target_bytes, run_name)
+    return start, end
 
 
 def compact_day(

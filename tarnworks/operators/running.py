@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarnworks.operators.cells import with_cell
-from tarnworks.operators.joins import lookup, lookup_table
+from tarnworks.operators.joins import lookup
 from tarnworks.session import materialize_measured
 
 SLICE = "_slice"
@@ -43,27 +43,22 @@ def running(
     if not group:
         return running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **wanted).drop("_all")
     stored, (count,) = materialize_measured(rows, F.count("*"))
-    settings = rows.sparkSession.conf
-    merges = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
-    if merges and count <= MERGED_SHUFFLE_ROWS:
-        nothing_carried = {f"_carried_{name}": F.lit(None) for name in wanted}
-        sliced = stored.withColumns({SLICE: F.lit(0), **nothing_carried})
+    sliced = _sliced(stored, count, group, order)
+    if sliced is None:
+        source = stored.withColumns({f"_carried_{name}": F.lit(None) for name in wanted})
+        window = Window.partitionBy(*group)
     else:
-        slices = SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-        cuts = lookup_table(_cuts(stored, group, order, count // slices + 1))
-        placed = lookup(stored.withColumn("_sort_key", F.struct(*order)), cuts, group)
-        sliced = with_cell(placed, SLICE, "_sort_key", "_cuts", slices)
-        # One row per slice, and the number of slices doesn't depend on the data.
+        # One row per slice, and the number of slices doesn't grow with the data.
         carried = F.broadcast(_carried(sliced.where("_cuts IS NOT NULL"), group, wanted))
-        sliced = lookup(sliced, carried, [SLICE, *group])
+        source = lookup(sliced, carried, [SLICE, *group])
+        # The leading hash lets the window's sort tell most rows apart without reading their keys.
+        window = Window.partitionBy(F.xxhash64(SLICE, *group), SLICE, *group)
 
-    # The leading hash lets the window's sort tell most rows apart without reading their keys.
-    within_slice = Window.partitionBy(F.xxhash64(SLICE, *group), SLICE, *group)
     results = []
     for name, (side, function, value) in wanted.items():
-        own = F.expr(f"{function}({value})").over(_frame(within_slice, order, side))
+        own = F.expr(f"{function}({value})").over(_frame(window, order, side))
         results.append(_combine(function, own, F.col(f"_carried_{name}")).alias(name))
-    return sliced.select(*rows.columns, *results)
+    return source.select(*rows.columns, *results)
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -87,18 +82,30 @@ def first_per_group(
     return placed.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
-def _cuts(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_rows: int
-) -> DataFrame:
-    """The ascending ``_cuts`` of each group with more than about ``slice_rows`` rows.
+def _sliced(
+    rows: DataFrame, count: int, group: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
+    """The rows with their `SLICE` and their group's ``_cuts``; None if no group needs cutting.
 
-    They come from a fixed number of rows per slice, and only decide how even the slices are.
+    The cuts come from a fixed number of rows per slice, and only decide how even the slices are.
     """
+    settings = rows.sparkSession.conf
+    merges = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    if merges and count <= MERGED_SHUFFLE_ROWS:
+        return None
+    slice_rows = count // (SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))) + 1
     step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-    drawn = rows.select(*group, F.struct(*order).alias("_sort_key")).sample(step / slice_rows, seed=1)
-    places = F.sort_array(F.collect_list("_sort_key"))
-    cuts = F.filter(places, lambda _, index: (index + 1) % step == 0).alias("_cuts")
-    return drawn.groupBy(*group).agg(cuts).where("size(_cuts) > 0")
+    keyed = rows.withColumn("_sort_key", F.struct(*order))
+    drawn = keyed.select(*group, "_sort_key").sample(step / slice_rows, seed=1)
+    ascending = F.sort_array(F.collect_list("_sort_key"))
+    every_step = F.filter(ascending, lambda _, index: (index + 1) % step == 0).alias("_cuts")
+    cuts, (most_cuts,) = materialize_measured(
+        drawn.groupBy(*group).agg(every_step).where("size(_cuts) > 0"), F.max(F.size("_cuts"))
+    )
+    if most_cuts is None:
+        return None
+    with_cuts = lookup(keyed, F.broadcast(cuts), group)
+    return with_cell(with_cuts, SLICE, "_sort_key", "_cuts", most_cuts + 1)
 
 
 def _carried(sliced: DataFrame, group: Sequence[str], wanted: dict[str, Over]) -> DataFrame:

@@ -50,7 +50,10 @@ def colliding_runs(runs: DataFrame) -> DataFrame:
 
 
 def concurrent_appends(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Compactions during which their table took appends, which their own commit had to follow."""
+    """The appends that each finished compaction's own commit had to follow.
+
+    Only kept ``snapshots`` count, so a run older than their retention shows none.
+    """
     compactions = runs.where(IS_COMPACTION).selectExpr(
         "run_id", "table_name", "job_kind", "started_at AS ts_from", "ended_at AS ts_until"
     )
@@ -58,8 +61,7 @@ def concurrent_appends(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
         "table_name", "committed_at AS ts", "0 AS amount"
     )
     run = ["run_id", "table_name", "job_kind"]
-    met = totals_in_ranges(compactions, appends, ["table_name"], run).where("matches > 0")
-    return met.selectExpr(
+    return totals_in_ranges(compactions, appends, ["table_name"], run).selectExpr(
         *run, "matches AS appends", "first_ts AS first_append_at", "last_ts AS last_append_at"
     )
 

@@ -51,21 +51,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _value(text: str, kind: DataType) -> str:
-    """SQL for the value that ``text`` holds, null if it holds none."""
-    if isinstance(kind, ArrayType):
-        elements = f"transform(split({text}, ';'), each -> {_value('each', kind.elementType)})"
-        return f"CASE {text} WHEN {NULL_TEXT} THEN NULL WHEN '' THEN array() ELSE {elements} END"
+    """SQL for the value that ``text`` holds, unless `_is_bad` rejects it."""
     if kind == STRING:
         return f"if({text} = {NULL_TEXT}, NULL, {text})"
-    well_formed = rf"{text} RLIKE r'\A{VALUE_PATTERNS[kind]}\z'"
-    return f"if({well_formed}, try_cast({text} AS {kind.simpleString()}), NULL)"
+    if not isinstance(kind, ArrayType):
+        return f"try_cast({text} AS {kind.simpleString()})"
+    if kind.elementType == STRING:
+        elements = f"transform(split({text}, ';'), each -> {_value('each', STRING)})"
+    else:
+        elements = f"try_cast(split({text}, ';') AS {kind.simpleString()})"
+    return f"CASE {text} WHEN {NULL_TEXT} THEN NULL WHEN '' THEN array() ELSE {elements} END"
 
 
 def _is_bad(text: str, kind: DataType) -> str:
     """SQL for whether ``text`` is neither null nor a value."""
     if kind in (STRING, ArrayType(STRING)):
         return "false"
-    if isinstance(kind, ArrayType):
-        bad_element = _is_bad("each", kind.elementType)
-        return f"{text} != '' AND exists(split({text}, ';'), each -> {bad_element})"
-    return f"{text} != {NULL_TEXT} AND {_value(text, kind)} IS NULL"
+    if not isinstance(kind, ArrayType):
+        malformed = rf"{text} NOT RLIKE r'\A{VALUE_PATTERNS[kind]}\z'"
+        return f"{text} != {NULL_TEXT} AND ({malformed} OR {_value(text, kind)} IS NULL)"
+    # The possessive repetition needs no stack, however long the array is.
+    element = rf"(\\N|{VALUE_PATTERNS[kind.elementType]})"
+    malformed = rf"{text} NOT RLIKE r'\A({element}(;{element})*+)?\z'"
+    if kind.elementType != INT:
+        return malformed
+    too_large = f"exists(split({text}, ';'), each -> {_is_bad('each', INT)})"
+    return rf"{malformed} OR ({text} RLIKE r'\d{{10}}' AND {too_large})"

@@ -16,7 +16,6 @@ from tarnworks.functions.clock import EPOCH, moment, seconds_between
 from tarnworks.ledger.alerts import STUCK_AFTER
 from tarnworks.ledger.store import BY_JOB_DAY, latest_state
 from tarnworks.operators.joins import lookup
-from tarnworks.plans.layout import Layout
 from tarnworks.schemas import (
     BOOLEAN,
     JOB_KEY,
@@ -89,7 +88,7 @@ class StuckJobWatch:
 
     def __init__(self, spark: SparkSession, folder: str, stuck_after: timedelta = STUCK_AFTER):
         self._history = UpdateHistory(spark, f"{folder}/updates")
-        layout = Layout(distribution="hash", default_metrics="none")
+        layout = replace(BY_JOB_DAY, partition_by=())
         self._claims = Table(spark, f"{folder}/claims", struct(CLAIM, alerted=BOOLEAN), layout)
         self._stuck_after = stuck_after
 

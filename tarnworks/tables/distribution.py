@@ -17,7 +17,7 @@ from tarnworks.operators.cells import with_cell
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds
 from tarnworks.operators.running import Over, running
-from tarnworks.session import materialize_measured
+from tarnworks.session import materialize, materialize_measured
 
 # Keys looked at to place the cuts. This many make files differ by about 4 % in rows.
 SAMPLED_KEYS_PER_FILE = 600
@@ -104,5 +104,5 @@ def _cuts(
     keys = lookup(rows.select(*key, *range_by), lookup_table(plan.large), key, "inner")
     drawn = keys.where(f"rand(1) * _rows < {SAMPLED_KEYS_PER_FILE}L * _files")
     place = F.struct(*range_by, F.xxhash64(F.rand(2)).alias(ROW_ID))
-    places = drawn.select(*key, "_files", place.alias("_place"))
+    places = materialize(drawn.select(*key, "_files", place.alias("_place")))
     return cell_bounds(places, [*key, "_files"], "_place", "_files")

@@ -7,11 +7,12 @@ import pytest
 
 from tarnworks import cli
 from tarnworks.functions.clock import local_now
-from tarnworks.schemas import JOB
+from tarnworks.ledger.store import Ledger
+from tarnworks.schemas import JOB, LANDING_ROW, STATUS_UPDATE
 from tarnworks.sources.outputs import read_saved
 from tarnworks.tables.table import Table
 from tests import plain
-from tests.rows import NOON, bag, by_key, job, record, write_file
+from tests.rows import NOON, bag, by_key, job, record, update, write_file
 
 RECORDS = [record(id_1=str(number)) for number in range(3)]
 
@@ -20,15 +21,19 @@ def run(*arguments) -> None:
     cli.main([str(argument) for argument in arguments])
 
 
-@pytest.fixture(scope="module")
-def home(spark, tmp_path_factory) -> Path:
-    """Two jobs appended separately, one recovered, and their hour compacted."""
-    home = tmp_path_factory.mktemp("home")
+def install(home: Path) -> Path:
     (home / "tables.csv").write_text(
         "table_name,table_group,com_num_executor,com_max_concurrent_file_group\n"
         "table_a,hourly,12,10\n"
         "table_e,daily,8,10\n"
     )
+    return home
+
+
+@pytest.fixture(scope="module")
+def home(spark, tmp_path_factory) -> Path:
+    """Two jobs appended separately, one recovered, and their hour compacted."""
+    home = install(tmp_path_factory.mktemp("home"))
     files = [write_file(home / "landing" / f"{n}.parquet", [row]) for n, row in enumerate(RECORDS)]
     jobs = [job(number, "20250609120000000", [path]) for number, path in enumerate(files)]
     jobs[2]["status"] = "FAILURE"
@@ -90,6 +95,59 @@ def test_rewrites_keep_the_rows(spark, home, arguments):
     assert bag(Table(spark, f"{home}/lake/tables/table_a").read()) == bag(RECORDS)
 
 
+def test_sql_sees_the_rows_that_pass_the_filters(spark, home, tmp_path):
+    statement = "SELECT id_1 FROM table_a UNION ALL SELECT id_1 FROM table_e"
+    wanted = ["--days", "2025-06-09", "--keys", "par_a=NORD", "id_1=0,2"]
+    run("sql", home, statement, *wanted, "--output", tmp_path / "found")
+    assert sorted(spark.read.parquet(f"{tmp_path}/found").collect()) == [("0",), ("2",)]
+    with pytest.raises(ValueError, match="column=value"):
+        run("sql", home, statement, "--keys", "par_a")
+
+
+@pytest.mark.parametrize(
+    ("wanted", "expected"),
+    [
+        ({"start": "2025-06-09T12:00"}, (1, 1, 1)),
+        ({"end": "2025-06-09T12:00"}, (1, 0, 0)),
+        ({"days": [NOON.date()], "keys": ["id_1=7"]}, (1, 1, 0)),
+    ],
+)
+def test_explain_tells_pruning_from_skipping(spark, home, wanted, expected):
+    assert cli.explain(spark, str(home), "table_a", **wanted).first()[:3] == expected
+
+
+def test_a_tiny_hour_gets_the_standing_executors(spark, home):
+    sized = cli.size_compaction(spark, str(home), start="2025-06-09T12:00", end="2025-06-09T13:00")
+    (row,) = sized.collect()
+    assert (row.table_name, row.executors, row.basis) == ("table_a", 12, "fallback")
+    assert row.total_bytes > 0
+
+
+def test_stuck_jobs_are_released_by_their_receipts(spark, tmp_path):
+    home = install(tmp_path)
+    arrival = record(file_path="f", table_name="table_a", landed_at=NOON)
+    write_file(home / "inbox" / "0.parquet", [arrival], LANDING_ROW)
+    run("stream", home, home / "inbox")
+    (commit,) = Table(spark, f"{home}/lake/tables/table_a").version.commits
+
+    jobs = [job(number, "20250609120000000") for number in range(3)]
+    receipts = [commit.batch_id, "never committed", "slow"]
+    claims = [update(n, jobs[n], "IN_PROGRESS", NOON, each) for n, each in enumerate(receipts)]
+    failure = update(3, jobs[2], "FAILURE", NOON + timedelta(hours=4))
+    run("enter-jobs", home, write_file(home / "jobs.parquet", jobs, JOB))
+    run("merge-statuses", home, write_file(home / "claims.parquet", claims, STATUS_UPDATE))
+    run("alerts", home, "--at", "2025-06-09T15:00")
+    run("merge-statuses", home, write_file(home / "failure.parquet", [failure], STATUS_UPDATE))
+    run("release-stuck", home, "--at", "2025-06-09T15:00")
+
+    ledger = Ledger(spark, f"{home}/ledger").jobs()
+    assert by_key(ledger.select("k_1", "status", "stat_desc"), "k_1") == {
+        0: ("SUCCESS", commit.batch_id),
+        1: ("WAIT_SCHEDULING", "never committed"),
+        2: ("FAILURE", "slow"),
+    }
+
+
 def test_the_list_explains_every_query(capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()

@@ -72,6 +72,7 @@ def test_an_append_that_stops_three_times_loads_everything_once(loader_of, land,
     loader = loader_of(
         job(1, FRESH, [first, first]),
         job(2, FRESH, [second], stat_desc="earlier", conn_id="db_b"),
+        # A made-up file list that was cut off.
         job(3, FRESH, param='{"files": [', stat_desc="kept"),
         job(4, FRESH),
         job(5, LEFT_BEHIND, [second]),

@@ -41,6 +41,8 @@ def test_legacy_lines_are_parsed_or_set_aside(spark, tmp_path):
         good.replace("-7", "2147483648"): "bad cnt_1",
         good.replace("007", " 7"): "bad cnt_2",
         good.replace(r"1;\N", "1;"): "bad val_arr_1",
+        good.replace(r"1;\N", "1;2147483648"): "bad val_arr_1",
+        good.replace(",2,Y", "," + "2.5;" * 50_000 + "NaN,Y"): "bad val_arr_4",
         good.replace("NORD", r"\N"): "null par_a",
     }
     folder = tmp_path / "text" / "dt=20250609" / "sort_b=007"

@@ -135,6 +135,33 @@ def test_totals_in_ranges_match_a_nested_loop(spark):
     assert by_key(found, "id") == expected
 
 
+def test_ranges_may_end_within_a_minute_and_leave_a_key_open(spark):
+    draw = random.Random(6)
+
+    def keyed(row: dict, *times: str) -> dict:
+        seconds = [-0.5, 0, 0.000001, 30, 59.999999, 60, 61, 120, 125, 170, 180]
+        drawn = {name: NOON + timedelta(seconds=draw.choice(seconds)) for name in times}
+        return row | drawn | {"part": draw.choice([None, "", "p"]), "amount": row["value"]}
+
+    facts = [keyed(row, "ts") for row in skewed_rows(200)]
+    spans = [keyed(row, "ts_from", "ts_until") for row in skewed_rows(60)]
+    keys = struct(key=STRING, part=STRING)
+    found = ranges.totals_in_ranges(
+        frame(spark, spans, struct(keys, id=LONG, ts_from=TIME, ts_until=TIME)),
+        frame(spark, facts, struct(keys, ts=TIME, amount=LONG)),
+        ["key"],
+        ["id"],
+        optional=["part"],
+    )
+    expected = {}
+    for span in spans:
+        own = [f for f in facts if f["key"] == span["key"] and span["part"] in (None, f["part"])]
+        times = [fact["ts"] for fact in own if span["ts_from"] <= fact["ts"] < span["ts_until"]]
+        if span["ts_from"] < span["ts_until"]:
+            expected[span["id"]] = (len(times), min(times, default=None), max(times, default=None))
+    assert by_key(found.drop("amount"), "id") == expected
+
+
 @pytest.mark.parametrize("tile_rows", [25, 100_000])
 def test_enclosing_boxes_match_a_nested_loop(spark, tile_rows):
     draw = random.Random(9)

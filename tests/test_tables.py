@@ -17,6 +17,7 @@ from tarnworks.sources.folders import Folder
 from tarnworks.steps import side_by_side
 from tarnworks.tables import changes
 from tarnworks.tables.commits import CommitConflict
+from tarnworks.tables.distribution import distribute, plan_files
 from tarnworks.tables.table import Table
 from tests import plain
 from tests.rows import NOON, bag, by_key, dicts, frame, odd_records, record
@@ -140,6 +141,21 @@ def test_a_large_partition_is_cut_evenly_even_within_copies(spark, tmp_path):
     plain.assert_sorted_across_files(table, "sort_a", "sort_c")
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_repeated_task_sends_rows_to_the_same_files_in_any_order(spark):
+    rows = [{"key": "hot", "value": number % 50} for number in range(600)]
+    sizes = spark.sql("SELECT 'hot' AS key, 600L AS _rows, 400L AS _bytes")
+    plan = plan_files(sizes, target_bytes=100)
+
+    def files_of(given: list[dict]):
+        placed = distribute(frame(spark, given, PAIR).coalesce(1), ["key"], plan, ["key"])
+        return bag(placed.withColumn("file", F.spark_partition_id()))
+
+    in_order = files_of(rows)
+    assert len(in_order) > 50
+    assert files_of(rows[::-1]) == in_order
+
+
 def test_a_batch_lands_once_and_staged_files_stay_hidden(pairs):
     open_table, rows = pairs
     open_table().stage(rows(lost=0))
@@ -169,6 +185,17 @@ def test_a_rewrite_keeps_appends_but_yields_to_another_rewrite(pairs):
     assert by_key(open_table().read(), "key") == {"a": (1,), "b": (2,)}
 
 
+def test_rewrites_of_different_files_both_commit(pairs):
+    open_table, rows = pairs
+    open_table().append(rows(a=1, b=2, c=3))
+    first, second = open_table(), open_table()
+    before = plain.live_paths(first)
+    changes.rewrite(first, first.files(*filters.keys(key="a")))
+    changes.rewrite(second, second.files(*filters.keys(key="b")))
+    assert by_key(open_table().read(), "key") == {"a": (1,), "b": (2,), "c": (3,)}
+    assert len(before & plain.live_paths(open_table())) == 1
+
+
 def test_a_rewrite_that_loses_rows_is_refused(pairs):
     open_table, rows = pairs
     table = open_table()
