@@ -136,7 +136,7 @@ def check_file_counts(
 
 
 def _changes(files: DataFrame) -> DataFrame:
-    """Each file under the ``snapshot_id`` that added it and, as ``old``, the one that removed it."""
+    """Each file under the ``snapshot_id`` that added it and, as ``old``, any that removed it."""
     sides = "stack(2, removed_snapshot_id, true, added_snapshot_id, false) AS (snapshot_id, old)"
     return files.selectExpr("*", sides).where("snapshot_id IS NOT NULL")
 

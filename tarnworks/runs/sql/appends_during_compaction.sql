@@ -1,7 +1,7 @@
-SELECT r.run_id, r.table_name, r.job_kind, count(*) AS appends,
+SELECT r.run_id, r.table_name, r.job_kind, count(s.snapshot_id) AS appends,
        min(s.committed_at) AS first_append_at, max(s.committed_at) AS last_append_at
 FROM run_metrics r
-JOIN table_snapshots s
+LEFT JOIN (FROM table_snapshots WHERE operation = 'append') s
   ON s.table_name = r.table_name AND s.committed_at >= r.started_at AND s.committed_at < r.ended_at
-WHERE r.job_kind IN ('hourly_compaction', 'daily_compaction') AND s.operation = 'append'
+WHERE r.job_kind IN ('hourly_compaction', 'daily_compaction') AND r.started_at < r.ended_at
 GROUP BY ALL

@@ -26,9 +26,9 @@ from tarnworks.schemas import (
     TIME,
     struct,
 )
-from tarnworks.session import cached
+from tarnworks.session import checkpoint
 from tarnworks.streaming.runner import FileStream
-from tarnworks.tables.changes import append_new, merge, upsert
+from tarnworks.tables.changes import merge, upsert
 from tarnworks.tables.table import Table
 
 JOB_STATE = struct(JOB_KEY_FIELDS, status=STRING, updated_at=TIME, receipt=STRING, attempts=LONG)
@@ -46,9 +46,16 @@ class UpdateHistory:
 
     def add(self, batch: DataFrame, run_id: str) -> DataFrame:
         """Take in a micro-batch, and return all updates of the jobs that it touches."""
-        append_new(self._table, batch, ["update_id"], run_id)
-        nearby = self._table.read(self._table.files_near(batch))
-        return lookup(nearby, batch.select(*JOB_KEY).distinct(), JOB_KEY, "left_semi")
+        nearby = self._table.refresh().read(self._table.files_near(batch))
+        earlier = lookup(nearby, batch.select(*JOB_KEY).distinct(), JOB_KEY, "left_semi")
+        updates = checkpoint(
+            earlier.withColumn("is_new", F.lit(False))
+            .unionByName(batch.withColumn("is_new", F.lit(True)))
+            .groupBy(*STATUS_UPDATE.names)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        self._table.append(updates.where("is_new"), run_id)
+        return updates.drop("is_new")
 
     def event_time(self) -> datetime:
         """The latest time at which a delivered update was issued."""
@@ -71,8 +78,7 @@ class LedgerState:
         state = latest_state(self._history.add(batch, run_id)).selectExpr(
             *JOB_KEY, "status", "issued_at AS updated_at", "batch_id AS receipt", "attempts"
         )
-        with cached(state):
-            upsert(self._jobs, state, JOB_KEY, run_id)
+        upsert(self._jobs, state, JOB_KEY, run_id)
 
     def jobs(self) -> DataFrame:
         """The current state."""
@@ -98,14 +104,14 @@ class StuckJobWatch:
 
     def take_in(self, batch: DataFrame, run_id: str) -> None:
         """Renew the claims of one micro-batch's jobs, and judge all claims at the event time."""
-        with cached(self._suspect_claims(self._history.add(batch, run_id))) as renewed:
-            now, touched = self._history.event_time(), batch.select(*JOB_KEY).distinct()
+        renewed = self._suspect_claims(self._history.add(batch, run_id))
+        now, touched = self._history.event_time(), batch.select(*JOB_KEY).distinct()
 
-            def combine(claims: DataFrame) -> DataFrame:
-                others = lookup(claims.drop("alerted"), touched, JOB_KEY, "left_anti")
-                return self._judged(others.unionByName(renewed), now)
+        def combine(claims: DataFrame) -> DataFrame:
+            others = lookup(claims.drop("alerted"), touched, JOB_KEY, "left_anti")
+            return self._judged(others.unionByName(renewed), now)
 
-            merge(self._claims, renewed, combine, run_id)
+        merge(self._claims, renewed, combine, run_id)
 
     def check(self, now: datetime) -> None:
         """Judge the open claims at ``now``, for when a silent stream doesn't move event time on."""

@@ -5,6 +5,7 @@ from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,12 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """The newest version of one table."""
-        return Table(self.spark, f"{self.path}/tables/{name}", RECORD, self.layouts[name])
+        return self._open(name, self.layouts[name])
 
     def stored_tables(self) -> dict[str, Table]:
         """Every table that has a folder in the lake, even if ``layouts`` no longer names it."""
-        folder = Folder(self.spark, f"{self.path}/tables")
-        return {
-            name: Table(self.spark, f"{folder.path}/{name}", RECORD, self.layouts.get(name, DAILY))
-            for name in folder.names()
-        }
+        names = map(unquote, Folder(self.spark, f"{self.path}/tables").names())
+        return {name: self._open(name, self.layouts.get(name, DAILY)) for name in names}
 
     def group(self, name: str) -> str:
         """'hourly' or 'daily': the time that one of the table's partitions spans."""
@@ -115,6 +113,9 @@ class Lake:
         """Append each batch of ``rows`` to the table that ``batches`` names for its batch_id."""
         append_batches(rows, self.targets(batches), self.shared_loads)
 
+    def _open(self, name: str, layout: Layout) -> Table:
+        return Table(self.spark, f"{self.path}/tables/{quote(name, safe='')}", RECORD, layout)
+
 
 def append_batches(rows: DataFrame, targets: Mapping[str, Table], folder: str) -> None:
     """Commit each ``batch_id`` of ``rows`` to its target, in order, unless it has a receipt there.

@@ -141,6 +141,8 @@ class Table:
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """The rows of some of the table's `files`, or of all."""
+        if self.is_new:
+            return load(self.spark, [], self.schema)
         return read_files(self.files() if files is None else files, self.schema)
 
     def scan(self, *filters: Filter) -> DataFrame:
@@ -223,7 +225,7 @@ class Table:
     def _merge_lists(
         self, old_paths: Sequence[str], added: DataFrame, snapshot_id: int
     ) -> tuple[str, int, int]:
-        """Save one list of all files after a swap; also return the rows that it adds and removes."""
+        """Save one list of all files after a swap; also return the rows added and removed."""
         leaving = [(path, snapshot_id) for path in old_paths]
         leaving = literal_rows(self.spark, leaving, struct(file_path=STRING, _removed_by=LONG))
         removed_by = F.expr("coalesce(removed_snapshot_id, _removed_by)")

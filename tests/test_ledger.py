@@ -2,6 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tarnworks.ledger import audits
@@ -9,7 +10,7 @@ from tarnworks.ledger.extract import extract_ledgers
 from tarnworks.ledger.store import Ledger
 from tarnworks.plans.bounds import RecoveryBounds
 from tarnworks.schemas import JOB, REGISTERED_TABLE, SNAPSHOT, STATUS_UPDATE
-from tarnworks.sources.ledgers import combine_sources, day_predicates
+from tarnworks.sources.ledgers import combine_sources, day_predicates, read_database
 from tarnworks.sources.outputs import read_saved
 from tarnworks.tables.table import Table
 from tests import plain
@@ -89,6 +90,23 @@ def test_a_database_is_read_in_one_plain_range_per_day():
     ]
 
 
+def test_a_database_is_read_under_the_ledgers_types(spark, monkeypatch):
+    asked = {}
+
+    def jdbc(_, url, table, **options):
+        asked.update(options)
+        return frame(spark, [job(1, "20250609100000000")], JOB)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    # The address and the user are made up.
+    days = date(2025, 6, 8), date(2025, 6, 9)
+    jobs = read_database(spark, "jdbc:example", "job_history", *days, user="reader")
+    assert bag(combine_sources(spark, {"db_a": jobs})) == bag([job(1, "20250609100000000")])
+    assert asked["predicates"] == day_predicates(*days)
+    assert asked["properties"]["user"] == "reader"
+    assert "updated_at timestamp_ntz" in asked["properties"]["customSchema"]
+
+
 def test_overlapping_selections_fail_the_ownership_check(spark):
     jobs = frame(spark, [job(1, "20250609100000000")], JOB)
     registry = frame(spark, [{"table_name": "table_a"}], REGISTERED_TABLE)
