@@ -51,24 +51,23 @@ class Ledger:
         """The jobs as they are now, reading only the days of the given range of stamps."""
         return self.table.refresh().scan(in_range("ts", ts_from, ts_to))
 
-    def set_status(self, changes: DataFrame, step: str | None = None) -> None:
-        """Apply at most one change per job: ``status``, ``batch_id`` and ``issued_at``.
+    def jobs_near(self, keys: DataFrame) -> DataFrame:
+        """The jobs as they are now, reading only the databases and days of some job ``keys``."""
+        return self.table.refresh().read(self.table.files_near(keys))
 
-        A null batch_id keeps the job's receipt. A named ``step`` is applied only once.
-        """
+    def set_status(self, changes: DataFrame, step: str | None = None) -> None:
+        """Apply at most one change per job, as `apply_changes` does, and a named ``step`` once."""
         merge(self.table, changes, lambda jobs: apply_changes(jobs, changes), step)
 
     def release(self, stuck: DataFrame, at: datetime) -> None:
         """Give ``stuck`` jobs their ``suggested_status``, unless they changed after their alert."""
-        jobs = self.table.refresh().read(self.table.files_near(stuck))
-        waiting = stuck.join(jobs.where("status = 'IN_PROGRESS'"), [*JOB_KEY, "updated_at"], "semi")
-        changes = waiting.select(
+        changes = stuck.selectExpr(
             *JOB_KEY,
-            F.col("suggested_status").alias("status"),
-            F.lit(None).cast("string").alias("batch_id"),
-            moment(at).alias("issued_at"),
+            "suggested_status AS status",
+            "string(NULL) AS batch_id",
+            "named_struct('status', 'IN_PROGRESS', 'updated_at', updated_at) AS expected",
         )
-        self.set_status(changes)
+        self.set_status(changes.withColumn("issued_at", moment(at)))
 
     def merge_updates(self, updates: DataFrame, report_folder: str) -> DataFrame:
         """Take in the updates issued after their job's last change; return the net changes.
@@ -76,7 +75,7 @@ class Ledger:
         Updates of unknown jobs are saved to ``report_folder``. Repeating a merge changes nothing.
         """
         updates = updates.distinct()
-        jobs = self.table.refresh().read(self.table.files_near(updates))
+        jobs = self.jobs_near(updates)
         save_once(lookup(updates, jobs.select(*JOB_KEY), JOB_KEY, "left_anti"), report_folder)
         changes = materialize(net_changes(jobs, updates))
         if not changes.isEmpty():
@@ -114,9 +113,18 @@ def net_changes(jobs: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The jobs after their changes. Only a change that brings a receipt replaces the old one."""
-    change = F.struct("status", "batch_id", "issued_at").alias("change")
-    changed = jobs.join(changes.select(*JOB_KEY, change), list(JOB_KEY), "left").withColumns(
+    """The jobs after their changes, which have a ``status``, a ``batch_id`` and ``issued_at``.
+
+    A null batch_id keeps the job's receipt. If the changes have a struct ``expected``, each applies
+    only while the job's columns of the same names still hold its values.
+    """
+    change = F.struct(*[name for name in changes.columns if name not in JOB_KEY]).alias("change")
+    joined = jobs.join(changes.select(*JOB_KEY, change), list(JOB_KEY), "left")
+    if "expected" in changes.columns:
+        found = F.struct(*changes.schema["expected"].dataType.names)
+        applies = F.col("change.expected").eqNullSafe(found)
+        joined = joined.withColumn("change", F.when(applies, F.col("change")))
+    changed = joined.withColumns(
         {
             "status": F.coalesce("change.status", "status"),
             "stat_desc": F.coalesce("change.batch_id", "stat_desc"),

@@ -1,13 +1,16 @@
 """The steps that append and recovery share: claim jobs, load their files, record the outcome.
 
-Every step leaves a durable trace, so a run that stopped anywhere goes on where it was.
+Every step leaves a durable trace, so a run that stopped anywhere goes on where it was. A run
+changes a job only while the ledger shows it as that run left or found it, so of two runs that chose
+the same job only one loads it.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import moment
@@ -25,6 +28,8 @@ from tarnworks.sources.paths import load, read_path_lists, write_path_lists
 from tarnworks.steps import side_by_side, together_or_alone
 from tarnworks.tables.lake import Lake
 
+log = logging.getLogger(__name__)
+
 BATCH = ("table_name", "batch_id")
 COUNTS = ("rows_loaded", "rows_rejected")
 FILE_COUNTS = struct(batch_id=STRING, file_path=STRING, rows_loaded=LONG, rows_rejected=LONG)
@@ -64,47 +69,58 @@ class Loader:
             outcomes = read_saved(self.spark, f"{run}/outcomes")
         else:
             # The chosen jobs are recorded before they are marked, so a restart finds them again.
-            chosen = jobs.select(*JOB_KEY, "table_name", "stat_desc", "action", "files")
+            chosen = jobs.select(*JOB_KEY, "table_name", "status", "stat_desc", "action", "files")
             claims = save_once(with_batch(chosen, run_id, jobs_per_batch), f"{run}/claims")
             committed = self._load_claims(claims, run_id, run_at)
             outcomes = save_once(self._outcomes(claims, committed, run), f"{run}/outcomes")
-        final = outcomes.selectExpr(*JOB_KEY, "status", "string(NULL) AS batch_id")
+        final = outcomes.selectExpr(
+            *JOB_KEY, "status", "string(NULL) AS batch_id", "struct(stat_desc) AS expected"
+        )
         self.ledger.set_status(final.withColumn("issued_at", moment(run_at)), f"{run_id}:finished")
         return outcomes
 
-    def _mark(self, claims: DataFrame, run_id: str, run_at: datetime) -> None:
-        """Corrected jobs are done before anything loads. They get no batch_id and keep theirs."""
+    def _mark(self, claims: DataFrame, run_id: str, run_at: datetime) -> list[Row]:
+        """Mark the claimed jobs; return each batch, and whether it ``owns`` all of its jobs now.
+
+        Corrected jobs are done before anything loads. They get no batch_id and keep theirs.
+        """
         marks = claims.where("action != 'failed'").selectExpr(
-            *JOB_KEY, "if(action = 'corrected', 'SUCCESS', 'IN_PROGRESS') AS status", "batch_id"
+            *JOB_KEY,
+            "struct(status, stat_desc) AS expected",
+            "if(action = 'corrected', 'SUCCESS', 'IN_PROGRESS') AS status",
+            "batch_id",
         )
         self.ledger.set_status(marks.withColumn("issued_at", moment(run_at)), f"{run_id}:claimed")
+        loading = claims.where("action = 'loaded'").select(*JOB_KEY, "batch_id")
+        owns = F.expr("bool_and(status <=> 'IN_PROGRESS' AND stat_desc <=> batch_id) AS owns")
+        marked = loading.join(self.ledger.jobs_near(loading), list(JOB_KEY))
+        return marked.groupBy(*BATCH).agg(owns).collect()
 
     def _load_claims(self, claims: DataFrame, run_id: str, run_at: datetime) -> list[str]:
         """Mark the jobs and load each batch without a receipt; return the committed batches."""
         run = self.run_folder(run_id)
-        batch_rows, path_lists, *_ = side_by_side(
+        batches, path_lists, _ = side_by_side(
             self.spark,
             [
-                claims.where("action = 'loaded'").select(*BATCH).distinct().collect,
+                lambda: self._mark(claims, run_id, run_at),
                 lambda: write_path_lists(_paths(claims), f"{run}/paths", OLDEST_JOB_FIRST, BATCH),
                 lambda: save_once(claims.where("action = 'failed'"), f"{run}/unreadable_jobs"),
-                lambda: self._mark(claims, run_id, run_at),
             ],
         )
-        batches = {batch_id: name for name, batch_id in batch_rows}
-        tables = {name: self.lake.table(name) for name in sorted(set(batches.values()))}
-
-        def uncommitted(names: Sequence[str]) -> dict[str, str]:
-            return {
-                batch_id: name
-                for batch_id, name in batches.items()
-                if name in names and not tables[name].has_receipt(batch_id)
-            }
-
-        together_or_alone(
-            list(tables), lambda names: self._load_batches(uncommitted(names), path_lists, run)
-        )
-        return sorted(batches.keys() - uncommitted(list(tables)).keys())
+        tables = {name: self.lake.table(name) for name in {batch.table_name for batch in batches}}
+
+        def is_committed(batch: Row) -> bool:
+            return tables[batch.table_name].has_receipt(batch.batch_id)
+
+        def load_tables(names: Sequence[str]) -> None:
+            due = [b for b in batches if b.table_name in names and b.owns and not is_committed(b)]
+            self._load_batches({b.batch_id: b.table_name for b in due}, path_lists, run)
+
+        for batch in batches:
+            if not batch.owns and not is_committed(batch):
+                log.error("%s fails, since some of its jobs were taken from it", batch.batch_id)
+        together_or_alone(sorted(tables), load_tables)
+        return [batch.batch_id for batch in batches if is_committed(batch)]
 
     def _load_batches(self, batches: Mapping[str, str], path_lists: str, run: str) -> None:
         """Row counts are saved first, so that a restart needn't read a committed batch again."""

@@ -114,6 +114,22 @@ def test_an_append_that_stops_three_times_loads_everything_once(loader_of, land,
     assert dicts(rejected) == [{"reason": "null par_b", "file_path": first}]
 
 
+def test_a_restart_leaves_jobs_to_the_run_that_took_them_meanwhile(loader_of, land, monkeypatch):
+    jobs = [job(n, FRESH, [land(f"{n}.parquet", record(id_1=str(n)))]) for n in (1, 2)]
+    loader = loader_of(*jobs)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, Ledger, "set_status", after=False)
+        append_waiting_jobs(loader, RUN_AT)
+    append_waiting_jobs(loader, RUN_AT + timedelta(minutes=5), limit=1)
+
+    append_waiting_jobs(loader, RUN_AT)
+    assert stored_ids(loader.lake.table("table_a")) == {"1": 1}
+    assert ledger_state(loader) == {
+        1: ("SUCCESS", "append_202506100405_0001_table_a"),
+        2: ("FAILURE", "append_202506100400_0001_table_a"),
+    }
+
+
 def test_a_recovery_trusts_receipts_and_survives_a_broken_table(spark, loader_of, land, tmp_path):
     loaded_before = land("before.parquet", record(id_1="before"))
     failed = land("failed.parquet", record(id_1="again", ts=datetime(2025, 6, 8, 12, 5)))
