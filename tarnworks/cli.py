@@ -309,8 +309,20 @@ COMMANDS = (
 )
 
 
+class _ErrorCount(logging.Handler):
+    """Counts the errors that a job logs and carries on from."""
+
+    count = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += 1
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that ``arguments`` name, and show its result if it has one."""
+    """Run the command that ``arguments`` name, and show its result if it has one.
+
+    A job that went on after one table's failure still ends with a failing exit status.
+    """
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if command is None:
@@ -318,9 +330,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(function)}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = command(_session(), **options)
+    errors, package_log = _ErrorCount(logging.ERROR), logging.getLogger("tarnworks")
+    package_log.addHandler(errors)
+    try:
+        result = command(_session(), **options)
+    finally:
+        package_log.removeHandler(errors)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=False)
+    if errors.count:
+        raise SystemExit(f"finished with {errors.count} logged error(s)")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -95,6 +95,9 @@ class Layout:
     them, unsorted; 'hash' gathers each partition and sorts each file; 'range' also sorts across
     the files of a partition, so that their key ranges don't overlap.
 
+    A rewrite makes files of ``target_file_bytes``. A load makes smaller ones where that keeps all
+    cores busy, but cuts no partition that is within ``uncut_load_bytes``.
+
     ``metrics`` maps a column to 'none', 'counts', 'truncate(N)' or 'full', which decide the
     statistics kept per file; other scalar columns use ``default_metrics``. Rows with a null in a
     ``required`` column fail the write.
@@ -105,6 +108,7 @@ class Layout:
     distribution: str = "range"
     required: tuple[str, ...] = ()
     target_file_bytes: int = TARGET_FILE_BYTES
+    uncut_load_bytes: int = 32 * MIB
     default_metrics: str = "truncate(16)"
     metrics: dict[str, str] = field(default_factory=dict)
     compression: str = "zstd"
@@ -117,8 +121,8 @@ class Layout:
     def __post_init__(self):
         if self.distribution not in DISTRIBUTIONS:
             raise ValueError(f"distribution must be one of {DISTRIBUTIONS}")
-        if self.target_file_bytes <= 0:
-            raise ValueError("the target file size must be positive")
+        if min(self.target_file_bytes, self.uncut_load_bytes) <= 0:
+            raise ValueError("file sizes must be positive")
 
     @classmethod
     def from_record(cls, record: dict) -> "Layout":

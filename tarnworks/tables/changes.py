@@ -1,6 +1,7 @@
 """Changes that depend on what a table holds. Each reads only the partitions that it touches."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +33,9 @@ def rewrite(
     rows = with_stored_row_ids(load(table.spark, paths, table.schema))
     if add_columns:
         rows = add_columns(rows)
-    written = table.stage(rows, layout, like=files if keeps_partitions else None)
+    layout = layout or table.layout
+    full_files = replace(layout, uncut_load_bytes=layout.target_file_bytes)
+    written = table.stage(rows, full_files, like=files if keeps_partitions else None)
     table.replace_files(paths, written, batch_id)
 
 

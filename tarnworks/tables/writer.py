@@ -1,18 +1,22 @@
 """Writing rows as the data files of a layout, and describing the files that were written."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnworks.functions.numbers import total
 from tarnworks.functions.text import NULL_LABEL, folder_label
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import STRING, struct
-from tarnworks.session import scratch_folder
+from tarnworks.session import materialize_measured, scratch_folder
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.paths import decoded_path, load
-from tarnworks.tables.distribution import ROW_ID, distribute, distribute_whole, plan_files
+from tarnworks.steps import side_by_side
+from tarnworks.tables.distribution import ROW_ID, FilePlan, distribute, distribute_whole, plan_files
 from tarnworks.tables.statistics import column_statistics, metrics_modes
 
 TRIAL_ROWS = 20_000
@@ -90,21 +94,33 @@ def _gathered(
 ) -> DataFrame:
     """Shuffle the rows to the tasks that write them, measuring partitions only where needed."""
     range_by = layout.sort_by if layout.distribution == "range" else ()
-    if _estimated_bytes(rows) <= layout.target_file_bytes / 2:
+    if _estimated_bytes(rows) <= min(layout.target_file_bytes / 2, 2 * layout.uncut_load_bytes):
         return distribute_whole(rows, key)
     if like is not None:
         values = [F.col(f"partition.{field.name}") for field in layout.partition_by]
         sizes = like.groupBy(_label(schema, layout, values)).agg(
             F.sum("record_count").alias("_rows"), F.sum("file_size_in_bytes").alias("_bytes")
         )
-    elif not range_by:
-        # Without an order across files, adaptive execution can cut up the large partitions.
-        return rows.hint("rebalance", *key)
-    else:
-        row_bytes = _stored_row_bytes(rows.select(*schema.names), layout)
-        counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-        sizes = counts.withColumn("_bytes", F.col("_rows") * row_bytes)
-    return distribute(rows, key, plan_files(sizes, layout.target_file_bytes), range_by)
+        return distribute(rows, key, plan_files(sizes, layout.target_file_bytes), range_by)
+    if range_by:
+        return distribute(rows, key, _plan_load(rows, key, schema, layout), range_by)
+    # Without an order across files, adaptive execution can cut up the large partitions.
+    return rows.hint("rebalance", *key)
+
+
+def _plan_load(rows: DataFrame, key: Sequence[str], schema: StructType, layout: Layout) -> FilePlan:
+    """Count the rows, and plan files that are no larger than one core's share of them."""
+    spark, counts = rows.sparkSession, rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    row_bytes, (counts, (all_rows,)) = side_by_side(
+        spark,
+        [
+            partial(_stored_row_bytes, rows.select(*schema.names), layout),
+            partial(materialize_measured, counts, total("_rows")),
+        ],
+    )
+    share = math.ceil(all_rows * row_bytes / spark.sparkContext.defaultParallelism)
+    file_bytes = min(max(share, layout.uncut_load_bytes), layout.target_file_bytes)
+    return plan_files(counts.withColumn("_bytes", F.col("_rows") * row_bytes), file_bytes)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

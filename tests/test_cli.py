@@ -148,6 +148,15 @@ def test_stuck_jobs_are_released_by_their_receipts(spark, tmp_path):
     }
 
 
+def test_a_failed_table_fails_the_command(spark, tmp_path):
+    home = install(tmp_path)
+    jobs = [job(1, "20250609120000000", [f"{home}/missing.parquet"])]
+    run("enter-jobs", home, write_file(home / "jobs.parquet", jobs, JOB))
+    with pytest.raises(SystemExit, match="1 logged error"):
+        run("append", home, "--at", "2025-06-09T12:05")
+    assert Ledger(spark, f"{home}/ledger").jobs().first().status == "FAILURE"
+
+
 def test_the_list_explains_every_query(capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()

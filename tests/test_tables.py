@@ -141,6 +141,17 @@ def test_a_large_partition_is_cut_evenly_even_within_copies(spark, tmp_path):
     plain.assert_sorted_across_files(table, "sort_a", "sort_c")
 
 
+def test_a_load_uses_every_core_and_a_rewrite_fills_files(spark, tmp_path):
+    rows = [record(sort_a=f"{hash((n, 1)):x}") for n in range(2000)]
+    table = store_records(frame(spark, rows), str(tmp_path), replace(DAILY, uncut_load_bytes=1000))
+    assert table.files().count() == spark.sparkContext.defaultParallelism
+    plain.assert_sorted_across_files(table, "sort_a", "sort_c")
+
+    changes.rewrite(table, table.files(), keeps_partitions=False)
+    assert table.files().count() == 1
+    assert bag(table.read()) == bag(rows)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_a_repeated_task_sends_rows_to_the_same_files_in_any_order(spark):
     rows = [{"key": "hot", "value": number % 50} for number in range(600)]
