@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnworks.functions.numbers import total
+from tarnworks.functions.numbers import MIB, total
 from tarnworks.functions.text import NULL_LABEL, folder_label
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import STRING, struct
@@ -19,7 +19,8 @@ from tarnworks.steps import side_by_side
 from tarnworks.tables.distribution import ROW_ID, FilePlan, distribute, distribute_whole, plan_files
 from tarnworks.tables.statistics import column_statistics, metrics_modes
 
-TRIAL_ROWS = 20_000
+# Trial writes grow until one is large enough for its footer and dictionaries to hardly count.
+TRIAL_ROWS, TRIAL_BYTES = (1_000, 20_000), MIB // 2
 
 # Each partition has one folder, such as part=485688@NORD. Nested folders would only add listings.
 FOLDER = "part"
@@ -130,11 +131,16 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 def _stored_row_bytes(rows: DataFrame, layout: Layout) -> float:
     """The bytes that a row takes in a file, from a small trial write."""
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "trial")
-    # One task stops as soon as it has enough rows. A bare limit would take as many from every task.
-    trial = rows.coalesce(1).limit(TRIAL_ROWS)
-    trial.write.options(**layout.parquet_options()).parquet(folder)
-    return Folder(spark, folder).total_bytes() / max(load(spark, [folder], rows.schema).count(), 1)
+    spark = rows.sparkSession
+    for wanted in TRIAL_ROWS:
+        # One task stops as soon as it has enough rows. A bare limit takes as many from every task.
+        trial, folder = rows.coalesce(1).limit(wanted), scratch_folder(spark, "trial")
+        trial.write.options(**layout.parquet_options()).parquet(folder)
+        size = Folder(spark, folder).total_bytes()
+        count = load(spark, [folder], rows.schema).count()
+        if size >= TRIAL_BYTES or count < wanted:
+            break
+    return size / max(count, 1)
 
 
 def _describe(
