@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.maintenance.compaction import partitions_in_range, sized_layout
-from tarnworks.operators.cells import with_cell
+from tarnworks.operators.cells import end_generated_code, with_cell
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds
 from tarnworks.steps import side_by_side
@@ -26,7 +26,8 @@ class Grid:
     """Equally full cells per partition and column. Ranks, unlike raw bytes, are never skewed."""
 
     partition: Column
-    bounds: dict[str, DataFrame]
+    columns: Sequence[str]
+    bounds: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, partition: Column, columns: Sequence[str]) -> "Grid":
@@ -36,24 +37,27 @@ class Grid:
 
         def bounds_of(column: str) -> DataFrame:
             values = rows.select(partition.alias("_partition"), F.struct(column).alias("_value"))
-            return lookup_table(cell_bounds(values, ["_partition"], "_value", CELLS))
+            bounds = cell_bounds(values, ["_partition"], "_value", CELLS)
+            return bounds.withColumnRenamed("bounds", f"{column}_bounds")
 
         found = side_by_side(rows.sparkSession, [partial(bounds_of, name) for name in columns])
-        return cls(partition, dict(zip(columns, found)))
+        together = reduce(lambda left, right: left.join(right, "_partition"), found)
+        return cls(partition, columns, lookup_table(together))
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add ``<column>_cell`` per column, and ``z_value``, which interleaves the cells' bits."""
-        placed = rows.withColumn("_partition", self.partition)
-        for column, bounds in self.bounds.items():
-            placed = lookup(placed, bounds, ["_partition"]).withColumn("_value", F.struct(column))
-            placed = with_cell(placed, f"{column}_cell", "_value", "bounds", CELLS).drop("bounds")
-        width = len(self.bounds)
-        bits = [
-            f"shiftleft(bigint(getbit({column}_cell, {bit})), {bit * width + place})"
-            for place, column in enumerate(reversed(self.bounds))
-            for bit in range(CELL_BITS)
-        ]
-        return placed.drop("_partition", "_value").withColumn("z_value", F.expr(" | ".join(bits)))
+        """Add ``<column>_cell`` per column, and ``z_value``, which interleaves the cells' bits.
+
+        One join and tables of spread bits keep the generated code short enough to be compiled.
+        """
+        placed = lookup(rows.withColumn("_partition", self.partition), self.bounds, ["_partition"])
+        spread = ", ".join(f"{_spread(cell, len(self.columns))}L" for cell in range(CELLS))
+        bits = []
+        for place, column in enumerate(reversed(self.columns)):
+            placed = placed.withColumn("_value", F.struct(column))
+            placed = with_cell(placed, f"{column}_cell", "_value", f"{column}_bounds", CELLS)
+            bits.append(f"shiftleft(get(array({spread}), {column}_cell), {place})")
+        located = placed.drop("_value", *self.bounds.columns)
+        return located.withColumn("z_value", F.expr(" | ".join(bits)))
 
 
 def compact_in_z_order(
@@ -67,5 +71,10 @@ def compact_in_z_order(
     files = partitions_in_range(table.refresh(), start, end)
     grid = Grid.fit(table.read(files), table.partition_of_rows(), columns)
     layout = sized_layout(table, target_bytes, distribution="range", sort_by=("z_value",))
-    rewrite(table, files, layout, add_columns=grid.locate)
+    rewrite(table, files, layout, add_columns=lambda rows: end_generated_code(grid.locate(rows)))
     return grid
+
+
+def _spread(cell: int, width: int) -> int:
+    """The number that has bit i of ``cell`` as its bit i * ``width``."""
+    return sum((cell >> bit & 1) << bit * width for bit in range(CELL_BITS))

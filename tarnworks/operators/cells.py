@@ -12,6 +12,14 @@ def with_cell(rows: DataFrame, name: str, value: str, bounds: str, most_cells: i
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range((most_cells - 1).bit_length())):
         step = 1 << bit
-        below = f"get({bounds}, {name} + {step - 1}) < {value}"
-        rows = rows.withColumn(name, F.expr(f"{name} + if({below}, {step}, 0)"))
+        below = f"get({bounds}, {name} | {step - 1}) < {value}"
+        rows = rows.withColumn(name, F.expr(f"{name} | if({below}, {step}, 0)"))
     return rows
+
+
+def end_generated_code(rows: DataFrame) -> DataFrame:
+    """Make the steps after ``rows`` a generated method of their own. No partitions are merged.
+
+    Bisections over wide rows soon pass the 8,000 bytes beyond which the JVM only interprets.
+    """
+    return rows.coalesce(1 << 30)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import total
-from tarnworks.operators.cells import with_cell
+from tarnworks.operators.cells import end_generated_code, with_cell
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds
 from tarnworks.operators.running import Over, running
@@ -22,6 +22,8 @@ from tarnworks.session import materialize, materialize_measured
 # Keys looked at to place the cuts. This many make files differ by about 4 % in rows.
 SAMPLED_KEYS_PER_FILE = 600
 SMALL_WRITE_TASKS = 64
+# Small partitions reach their tasks by hash, so cores need several tasks each for an even load.
+SHARED_TASKS_PER_CORE = 4
 
 # An evenly spread number that tells even identical rows apart, so that a hot key can be cut. A
 # repeated task must give the same numbers, or a lost executor could send a row to two files.
@@ -52,8 +54,8 @@ def plan_files(sizes: DataFrame, target_bytes: int) -> FilePlan:
         F.expr("count_if(_files <= 1)"),
         total(F.expr("if(_files <= 1, _bytes, 0)")),
     )
-    cores = sizes.sparkSession.sparkContext.defaultParallelism
-    shared_tasks = min(small_partitions, max(cores, math.ceil(2 * small_bytes / target_bytes)))
+    fewest = SHARED_TASKS_PER_CORE * sizes.sparkSession.sparkContext.defaultParallelism
+    shared_tasks = min(small_partitions, max(fewest, math.ceil(2 * small_bytes / target_bytes)))
     return FilePlan(planned.where("_files > 1"), large_files, most_files, max(shared_tasks, 1))
 
 
@@ -92,7 +94,7 @@ def distribute(
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     """The sort gives a repeated task the same numbers, whatever order its input arrives in."""
     if ROW_ID in rows.columns:
-        return rows
+        return end_generated_code(rows)
     in_fixed_order = rows.sortWithinPartitions(*rows.columns)
     return in_fixed_order.withColumn(ROW_ID, F.xxhash64(F.monotonically_increasing_id()))
 

@@ -1,5 +1,7 @@
 import math
 import random
+import re
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -23,6 +25,8 @@ from tarnworks.schemas import (
     struct,
 )
 from tarnworks.sources.outputs import read_saved
+from tarnworks.tables import writer
+from tarnworks.tables.distribution import distribute
 from tarnworks.tables.lake import Lake
 from tarnworks.tables.table import Table
 from tests import plain
@@ -150,6 +154,22 @@ def test_z_order_lets_both_keys_skip_files(spark, tmp_path):
         assert 0 < opened <= 0.6 * len(files[NOON.date(), "NORD"])
 
 
+def test_rewrites_generate_methods_that_the_jvm_compiles(lake, configure, monkeypatch, capsys):
+    def explained(rows, key, plan, range_by):
+        """Shows the code for a partition of 60,000 files, which takes the most steps to place."""
+        placed = distribute(rows, key, replace(plan, most_files=60_000), range_by)
+        placed.explain("codegen")
+        return placed
+
+    table = append_in_parts(lake, "hours", random_keys(500), 1)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(writer, "distribute", explained)
+    compaction.compact_range(table, NOON, NOON + HOUR, target_bytes=5000)
+    compact_in_z_order(table, ["sort_a", "sort_c"], target_bytes=5000)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 4000 < max(map(int, sizes)) <= 8000
+
+
 def test_a_failed_size_lookup_falls_back_for_its_table_alone(spark, caplog):
     gib = {"sized": 37.5, "small": 0.125, "capped": 101, "implausible": 501}
     tables = [*gib, "broken"]
