@@ -77,24 +77,26 @@ def distribute(
         return distribute_whole(rows, key, plan.shared_tasks)
 
     large = running(plan.large, [], key, _first_task=Over("before", "sum", "_files"))
+    large = large.withColumn("_first_task", F.col("_first_task").cast("int"))
+    shared_task = F.pmod(F.xxhash64(*key), F.lit(plan.shared_tasks)) + plan.large_files
+    prepared = {"_shared_task": shared_task.cast("int"), "_place": F.struct(*range_by, ROW_ID)}
+    unplaced = end_generated_code(_with_row_ids(rows).withColumns(prepared))
     if range_by:
         large = lookup(large, _cuts(rows, key, plan, range_by), [*key, "_files"])
-    placed = lookup(_with_row_ids(rows), lookup_table(large), key)
+    placed = lookup(unplaced, lookup_table(large), key)
     if range_by:
-        placed = placed.withColumn("_place", F.struct(*range_by, ROW_ID))
         placed = with_cell(placed, "_file", "_place", "bounds", plan.most_files)
     else:
-        placed = placed.withColumn("_file", F.pmod(ROW_ID, "_files"))
-    shared_task = F.pmod(F.xxhash64(*key), F.lit(plan.shared_tasks)) + plan.large_files
-    task = F.coalesce(F.col("_first_task") + F.col("_file"), shared_task).cast("int")
-    routed = placed.select(*rows.columns, task.alias("_task"))
+        placed = placed.withColumn("_file", F.pmod(ROW_ID, "_files").cast("int"))
+    task = F.coalesce(F.col("_first_task") + F.col("_file"), "_shared_task")
+    routed = placed.select(*rows.drop(ROW_ID).columns, task.alias("_task"))
     return routed.repartitionById(plan.large_files + plan.shared_tasks, "_task").drop("_task")
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     """The sort gives a repeated task the same numbers, whatever order its input arrives in."""
     if ROW_ID in rows.columns:
-        return end_generated_code(rows)
+        return rows
     in_fixed_order = rows.sortWithinPartitions(*rows.columns)
     return in_fixed_order.withColumn(ROW_ID, F.xxhash64(F.monotonically_increasing_id()))
 
