@@ -140,6 +140,17 @@ def test_only_crowded_partitions_are_worth_a_rewrite(lake, compact):
     assert bag(table.read()) == bag(rows)
 
 
+def test_binpack_fills_several_files_evenly(lake):
+    rows = random_keys(1000) + [record()] * 500
+    table = append_in_parts(lake, "days", rows, 6)
+    stored_bytes = sum(file["file_size_in_bytes"] for file in dicts(table.files()))
+    compaction.binpack(table, target_bytes=stored_bytes // 2 + 1)
+
+    ((first, second),) = plain.stored_files(table).values()
+    assert abs(len(first) - len(second)) < 200
+    assert bag(first + second) == bag(rows)
+
+
 def test_z_order_lets_both_keys_skip_files(spark, tmp_path):
     rows = random_keys(4000) + [record(), record(ts=NOON - 24 * HOUR)]
     table = store_records(frame(spark, rows), str(tmp_path), DAILY)
