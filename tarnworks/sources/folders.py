@@ -20,6 +20,10 @@ class Folder:
         self._root = self._jvm_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which doesn't depend on Hadoop's default file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
@@ -50,18 +54,23 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file that doesn't exist yet."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish(self, name: str, record: dict) -> bool:
         """Make a record appear whole under ``name``. False if that name is already taken.
 
         Of two writers only one succeeds, wherever a rename refuses to replace its target. Stores
         that rename by copying, such as S3, need one writer per folder at a time.
         """
-        draft, target = self._child(f"_draft-{unique_name()}"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        draft_name = f"_draft-{unique_name()}"
+        self.write_bytes(draft_name, json.dumps(record).encode())
+        draft, target = self._child(draft_name), self._child(name)
         published = self._take_name(draft, target)
         self._files.delete(draft, False)
         if not published and not self._files.exists(target):
