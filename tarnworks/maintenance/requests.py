@@ -68,20 +68,20 @@ class RequestQueue:
 
     def requests(self) -> DataFrame:
         """All requests, done or not."""
-        paths = [f"{self._submitted.path}/{name}" for name in self._submitted.record_names()]
-        return load(self._spark, paths, REQUEST, "json")
+        return self._read(self._submitted)
 
     def work_off(self, lake: Lake) -> None:
         """Run the requests that aren't done, one after the other."""
-        for record in sorted(set(self._submitted.record_names()) - set(self._done.record_names())):
-            request = self._submitted.read(record)
-            name, tables = request["run_name"], request["table_names"]
-            if "target_dt" in request:
-                compact_day(lake, tables, request["target_dt"], run_name=name)
+        waiting = self.requests().join(self._read(self._done), "run_name", "left_anti")
+        for name, day, start, end, tables in waiting.orderBy("run_name").collect():
+            if day:
+                compact_day(lake, tables, day.isoformat(), run_name=name)
             else:
-                start, end = local_time(request["start_time"]), local_time(request["end_time"])
-                compact_hours(lake, tables, start, end, run_name=name)
-            self._done.settle(record, request)
+                compact_hours(lake, tables, local_time(start), local_time(end), run_name=name)
+            self._done.settle(f"{name}.json", {"run_name": name})
+
+    def _read(self, folder: Folder) -> DataFrame:
+        return load(self._spark, [folder.path] if folder.exists() else [], REQUEST, "json")
 
 
 def _iso(hour: Column) -> Column:

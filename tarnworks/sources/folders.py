@@ -20,9 +20,13 @@ class Folder:
         self._root = self._jvm_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
-        """The folder's full address, which doesn't depend on Hadoop's default file system."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+    def full_path(self) -> str:
+        """The folder's path with its file system in front, for tasks that don't know the default."""
+        return self._files.makeQualified(self._root).toString()
+
+    def exists(self) -> bool:
+        """Whether anything has been written to the folder."""
+        return self._files.exists(self._root)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
@@ -30,14 +34,10 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
-    def record_names(self) -> list[str]:
-        """The names of the published records that end in .json."""
-        return [name for name in self.names() if name.endswith(".json")]
-
     def total_bytes(self) -> int:
         """The size of everything below the folder."""
         return self._files.getContentSummary(self._root).getLength()
