@@ -24,16 +24,9 @@ from pyspark.sql import functions as F
 from tarnworks.functions.numbers import total
 from tarnworks.llm.arrays import bounds_of, ranges, to_binaries, to_lists
 from tarnworks.llm.bit_filter import BitFilter
-from tarnworks.llm.tasks import (
-    Batches,
-    map_batches,
-    map_column,
-    side_table,
-    text_key,
-    text_slices,
-    whole_text,
-)
+from tarnworks.llm.tasks import map_column, side_table, text_key, text_slices, whole_text
 from tarnworks.llm.words import ngrams, split_words
+from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup
 from tarnworks.session import materialize, materialize_measured
 

@@ -28,8 +28,9 @@ from tarnworks.llm import minhash
 from tarnworks.llm.arrays import from_binaries, to_binaries
 from tarnworks.llm.components import connected_components, merge_roots
 from tarnworks.llm.minhash import HASHES, VALUE, ShingleSets, Similarity
-from tarnworks.llm.tasks import Batches, map_batches, map_column, side_table, text_key, whole_text
+from tarnworks.llm.tasks import map_column, side_table, text_key, whole_text
 from tarnworks.llm.tiles import deal_into_tiles, tile_pairs, whole_tiles
+from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup
 from tarnworks.session import materialize
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import from_lists
-from tarnworks.llm.tasks import Batches, map_batches, shuffle_partitions, side_table
+from tarnworks.llm.tasks import shuffle_partitions, side_table
 from tarnworks.llm.vantage_tree import LEAF_SIZE, VantageTree
+from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup, union_all
 from tarnworks.session import materialize
 

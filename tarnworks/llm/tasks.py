@@ -1,31 +1,22 @@
 """Running NumPy code in Spark's tasks, on blocks of bounded size."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from pathlib import Path
-from threading import Lock
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tarnworks.functions.numbers import MIB
 from tarnworks.llm.arrays import slices_within
+from tarnworks.operators.arrow import ship_library
 from tarnworks.operators.joins import lookup_table
-from tarnworks.session import scratch_folder
-from tarnworks.sources.folders import Folder
 
 BLOCK_BYTES = MIB // 2
 BROADCAST_BYTES = 32 * MIB
 
-Batches = Iterator[pa.RecordBatch]
-_shipping = Lock()
-
 
 def whole_text(text: Column | str) -> Column:
     """A text as all operators see it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -60,7 +51,7 @@ def map_column(
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """``function`` of Arrow arrays as a column, in blocks sized by the first of ``columns``."""
-    _ship_library(SparkSession.active())
+    ship_library(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -70,38 +61,3 @@ def map_column(
         return pa.chunked_array(parts, arrow_kind).combine_chunks()
 
     return F.arrow_udf(by_blocks, kind)(*columns)
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str
-) -> DataFrame:
-    """`DataFrame.mapInArrow` for a ``function`` that yields the columns of ``schema`` in order."""
-    _ship_library(rows.sparkSession)
-    kinds = DataType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(kinds)
-
-    def as_batches(batches: Batches) -> Batches:
-        for columns in function(batch for batch in batches if len(batch)):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-
-    return rows.mapInArrow(as_batches, kinds)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    with _shipping:
-        _ship_once(spark.sparkContext.applicationId)
-
-
-@cache
-def _ship_once(application: str) -> None:
-    """Give the executors this library through the shared folder, so it needn't be installed."""
-    spark, package = SparkSession.active(), Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # It was imported from an archive, which --py-files has already sent.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder, name = Folder(spark, scratch_folder(spark, "code")), f"{package.name}-{application}.zip"
-    folder.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri()}/{name}")

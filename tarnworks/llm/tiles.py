@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarnworks.llm.arrays import owners, ranges, run_bounds, slices_within
-from tarnworks.llm.tasks import Batches, shuffle_partitions
+from tarnworks.llm.tasks import shuffle_partitions
+from tarnworks.operators.arrow import Batches
 
 TILE = ("group", "low_block", "high_block")
 PAIRS_AT_ONCE = 1 << 16

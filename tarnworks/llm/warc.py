@@ -19,17 +19,18 @@ from functools import partial
 from itertools import chain, groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import GIB, MIB, total
 from tarnworks.llm.arrays import slices_within
-from tarnworks.llm.tasks import Batches, map_batches, side_table, text_slices, whole_text
+from tarnworks.llm.tasks import side_table, text_slices, whole_text
 from tarnworks.llm.warc_format import page_record, parse_records
+from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup
 from tarnworks.session import materialize, materialize_measured, unique_name
 from tarnworks.sources.folders import Folder
+from tarnworks.sources.storage import create_file, open_file
 
 REVISIT_BYTES, ARCHIVE_BYTES, SPLIT_BYTES = 1000, GIB, 32 * MIB
 # What a line of the sidecar index says about its record, besides where it lies.
@@ -67,7 +68,7 @@ def write_pages(
     moment = (fetched_at or datetime.now()).astimezone(timezone.utc)
     write = partial(
         _write_archives,
-        folder=Folder(pages.sparkSession, folder).uri(),
+        folder=Folder(pages.sparkSession, folder).full_path(),
         date=f"{moment:%Y-%m-%dT%H:%M:%SZ}",
         archive_bytes=archive_bytes,
         level=level,
@@ -85,7 +86,7 @@ def normalise(manifest: DataFrame, folder: str, level: int = 6) -> DataFrame:
     sources, (count,) = materialize_measured(
         manifest.select("archive").dropna().distinct(), F.count("*")
     )
-    target = Folder(manifest.sparkSession, folder).uri()
+    target = Folder(manifest.sparkSession, folder).full_path()
 
     def rewrite(batches: Batches) -> Iterator[list]:
         for source in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
@@ -138,17 +139,6 @@ def follow_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return revisits.unionByName(others, allowMissingColumns=True).select("row.*", "original")
 
 
-def _open(uri: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(uri)
-    return files.open_input_file(path)
-
-
-def _create(uri: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(uri)
-    files.create_dir(path.rpartition("/")[0])
-    return files.open_output_stream(path, compression=None, buffer_size=MIB)
-
-
 def _write_archives(
     batches: Batches, folder: str, date: str, archive_bytes: int, level: int
 ) -> Iterator[tuple]:
@@ -156,7 +146,7 @@ def _write_archives(
     records = (page_record(**page, date=date) for block in blocks for page in block.to_pylist())
     for first in records:
         archive, count = f"{folder}/{unique_name()}.warc.gz", 0
-        with _create(archive) as file, gzip.GzipFile("", "wb", level, file, mtime=0) as stream:
+        with create_file(archive) as file, gzip.GzipFile("", "wb", level, file, mtime=0) as stream:
             for record in chain([first], records):
                 stream.write(record)
                 count += 1
@@ -168,9 +158,9 @@ def _write_archives(
 def _normalise_archive(source: str, folder: str, level: int) -> tuple[str, str, int, str | None]:
     archive = f"{folder}/{unique_name()}.warc.gz"
     index, count, offset = f"{archive}.index.jsonl", 0, 0
-    with _create(archive) as members, _create(index) as lines:
+    with create_file(archive) as members, create_file(index) as lines:
         try:
-            with _open(source) as file, gzip.GzipFile(mode="rb", fileobj=file) as stream:
+            with open_file(source) as file, gzip.GzipFile(mode="rb", fileobj=file) as stream:
                 for record in parse_records(stream):
                     content = record.to_bytes()
                     length = members.write(gzip.compress(content, level, mtime=0))
@@ -185,7 +175,7 @@ def _normalise_archive(source: str, folder: str, level: int) -> tuple[str, str,
 
 def _index_lines(batches: Batches) -> Iterator[tuple]:
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with io.TextIOWrapper(_open(row["index"]), "utf-8") as file:
+        with io.TextIOWrapper(open_file(row["index"]), "utf-8") as file:
             while lines := file.readlines(4 * MIB):
                 yield [row["archive"]] * len(lines), lines
 
@@ -195,7 +185,7 @@ def _fetch(batches: Batches) -> Iterator[tuple]:
         for rows in slices_within(batch["size"].to_numpy(), 8 * MIB):
             records = []
             for archive, places in groupby(batch[rows].to_pylist(), lambda row: row["archive"]):
-                with _open(archive) as file:
+                with open_file(archive) as file:
                     for place in places:
                         member = file.read_at(place["length"], place["offset"])
                         records.append(next(parse_records(io.BytesIO(gzip.decompress(member)))))
