@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import MIB
 from tarnworks.llm.adam import Adam
-from tarnworks.llm.arrays import bounds_of, owners, to_lists
+from tarnworks.llm.arrays import bounds_of, owners, ranges, to_lists
 from tarnworks.llm.tasks import map_column, text_slices, whole_text
 from tarnworks.llm.words import Words, split_words
 from tarnworks.session import materialize
 
 SENTENCE_ENDS = np.array([ord(mark) for mark in "\n.!?。！？"], np.uint32)
-STEM_LENGTH = 5
+STEM_LENGTH, MAX_SENTENCE_WORDS = 5, 64
 RESULT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
 # A feature needs this log-likelihood ratio between toxic and clean documents to get a weight.
@@ -154,10 +154,16 @@ def train_toxicity_model(
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut at line breaks, full stops, and question and exclamation marks. Each has a word."""
+    """Cut at line breaks, full stops, and question and exclamation marks. Each has a word.
+
+    A run-on sentence counts as several, or harmless words would add up to an insult.
+    """
     words = split_words(texts, STEM_LENGTH)
     ends = np.flatnonzero(np.isin(words.characters, SENTENCE_ENDS, kind="sort"))
     bounds = np.unique(np.append(0, words.starts.searchsorted(ends)))
+    cuts = (np.diff(bounds) - 1) // MAX_SENTENCE_WORDS
+    inner = np.repeat(bounds[:-1], cuts) + MAX_SENTENCE_WORDS * ranges(np.ones_like(cuts), cuts)
+    bounds = np.union1d(bounds, inner)
     return Sentences(words, bounds, bounds.searchsorted(words.bounds))
 
 
