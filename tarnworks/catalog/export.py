@@ -1,39 +1,81 @@
 """The catalog of a stored lake, in the form that the reports and maintenance plans read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import on_local_clock
+from tarnworks.functions.records import control_totals
 from tarnworks.operators.joins import union_all
-from tarnworks.plans.layout import TIME_TRANSFORMS
-from tarnworks.schemas import DATA_FILE, STORED_OBJECT
+from tarnworks.plans.layout import TIME_TRANSFORMS, PartitionField
+from tarnworks.schemas import DATA_FILE, INT, RECORD, STORED_OBJECT, STRING, struct
+from tarnworks.session import materialize
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.inputs import input_path, literal_rows
-from tarnworks.sources.paths import load
+from tarnworks.sources.paths import decoded_path, list_files, read_files
 from tarnworks.steps import side_by_side
+from tarnworks.tables.footers import with_codec
 from tarnworks.tables.lake import Lake
 from tarnworks.tables.table import Table
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 UNKNOWN_TABLE = "unknown"
+PLACED_FILE = struct(
+    file_path=STRING, table_name=STRING, ts_hour=INT, par_a=STRING, sub_partition=STRING
+)
 
 
 def data_files(lake: Lake, tables: Sequence[str] | None = None) -> DataFrame:
-    """The live and recently removed files of some ``tables``, or of all in the lake's folder."""
+    """The live and the removed files of some ``tables``, or of all in the lake's folder."""
     stored = lake.stored_tables() if tables is None else {name: lake.table(name) for name in tables}
     known = [
         table.known_files()
-        .withColumns({"table_name": F.lit(name), "ts_hour": _first_hour(table)})
-        .withColumn("par_a", F.col("partition.par_a"))
+        .withColumns({"table_name": F.lit(name), "ts_hour": first_hour(table)})
+        .withColumn("par_a", _partition_value(table, lambda field: field.name == "par_a"))
         .select(*DATA_FILE.names)
         for name, table in stored.items()
     ]
     return union_all([literal_rows(lake.spark, [], DATA_FILE), *known])
 
 
+def stored_partitions(lake: Lake) -> DataFrame:
+    """Every partition as its files show it: their codec, its totals and its last row's sort keys.
+
+    ``sub_partition`` is the value of any partition field besides the period and par_a.
+    """
+
+    def is_third(field: PartitionField) -> bool:
+        return field.name != "par_a" and field.transform not in TIME_TRANSFORMS
+
+    placed = [
+        table.files().select(
+            "file_path",
+            F.lit(name).alias("table_name"),
+            first_hour(table).alias("ts_hour"),
+            _partition_value(table, lambda field: field.name == "par_a").alias("par_a"),
+            _partition_value(table, is_third).alias("sub_partition"),
+        )
+        for name, table in lake.stored_tables().items()
+    ]
+    files = union_all([literal_rows(lake.spark, [], PLACED_FILE), *placed])
+    files = materialize(with_codec(files.coalesce(lake.spark.sparkContext.defaultParallelism)))
+    last_row = F.expr("max(struct(_metadata.row_index, sort_a, sort_c)) AS last")
+    per_file = read_files(files, RECORD).groupBy(decoded_path().alias("file_path"))
+    # The files that one write gives a partition are named in the order of their rows.
+    return (
+        per_file.agg(*control_totals(), last_row)
+        .join(files, "file_path")
+        .groupBy(PLACED_FILE.names[1:])
+        .agg(
+            F.expr("concat_ws(',', sort_array(collect_set(codec))) AS codec"),
+            *[F.sum(name).alias(name) for name in ("row_count", "cnt_1_sum")],
+            F.max_by("last", "file_path").alias("last"),
+        )
+        .selectExpr("* EXCEPT (last)", "last.sort_a AS last_sort_a", "last.sort_c AS last_sort_c")
+    )
+
+
 def storage_listing(lake: Lake) -> DataFrame:
     """The data files that lie in the lake's folder, whether or not a commit names them."""
     folders = [table.path for table in lake.stored_tables().values()] + [lake.shared_loads]
@@ -45,7 +87,7 @@ def storage_listing(lake: Lake) -> DataFrame:
 def stored_objects(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The files in the ``data`` subfolders of ``folders``. Their contents aren't read."""
     paths = [f"{folder}/data" for folder in folders if Folder(spark, folder).has("data")]
-    return load(spark, paths, BINARY_FILE, "binaryFile", recursiveFileLookup="true").select(
+    return list_files(spark, paths).select(
         F.col("path").alias("file_path"),
         F.lit(UNKNOWN_TABLE).alias("table_name"),
         F.col("length").alias("size_bytes"),
@@ -68,11 +110,17 @@ def export_catalog(lake: Lake, registry: DataFrame, jobs: DataFrame, data_dir: s
     )
 
 
-def _first_hour(table: Table) -> Column:
+def first_hour(table: Table) -> Column:
     """The number of the hour with which a file's partition starts, under the file's own layout."""
     periods = [field for field in table.partition_fields if field.transform in TIME_TRANSFORMS]
     hours = [
         f"partition.{f.name}" if f.transform == "hour" else f"unix_date(partition.{f.name}) * 24"
         for f in periods
     ]
-    return F.expr(f"coalesce({', '.join(hours)})")
+    return F.expr(f"coalesce({', '.join([*hours, 'int(NULL)'])})")
+
+
+def _partition_value(table: Table, is_wanted: Callable[[PartitionField], bool]) -> Column:
+    """As text, a file's value for the first wanted field that its layout has; else null."""
+    values = [f"string(partition.{f.name})" for f in table.partition_fields if is_wanted(f)]
+    return F.expr(f"coalesce({', '.join([*values, 'string(NULL)'])})")

@@ -63,7 +63,7 @@ def bucket(value: Column, kind: T.DataType, buckets: int) -> Column:
     return F.when(value.isNotNull(), (hashed.bitwiseAND(0x7FFFFFFF) % buckets).cast("int"))
 
 
-def key_hash(columns: Sequence[str] = LOOKUP_COLUMNS) -> Column:
+def key_hash(columns: Sequence[str | Column] = LOOKUP_COLUMNS) -> Column:
     """XXH64 of the non-null key values joined with '|'.
 
     Different keys can join to the same text, so a lookup by this hash must also compare the keys.

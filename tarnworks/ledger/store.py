@@ -13,15 +13,14 @@ from tarnworks.plans.layout import Layout, identity, truncate
 from tarnworks.schemas import JOB, JOB_KEY
 from tarnworks.session import materialize
 from tarnworks.sources.outputs import save_once
-from tarnworks.tables.changes import append_new, merge
+from tarnworks.tables.changes import append_new, rewrite
 from tarnworks.tables.table import Table
 
-# A job's day is the first eight characters of its stamp. Every status change rewrites a day, so its
-# files are small enough for many tasks to share that work.
+# A job's day is the first eight characters of its stamp. A status change rewrites the files that
+# hold its jobs, so these are small, and each covers its own stretch of the day.
 BY_JOB_DAY = Layout(
     (identity("conn_id"), truncate("ts", 8)),
     sort_by=("ts", "k_1", "k_2", "k_3"),
-    distribution="hash",
     required=JOB_KEY,
     target_file_bytes=16 * MIB,
     default_metrics="none",
@@ -29,8 +28,13 @@ BY_JOB_DAY = Layout(
 )
 
 
+def files_of_jobs(table: Table, keys: DataFrame) -> DataFrame:
+    """The files of a table `BY_JOB_DAY` that may hold some job ``keys``, judged by the minute."""
+    return table.files_near(keys, ts=F.expr("left(ts, 12)"))
+
+
 class Ledger:
-    """The load jobs of all databases. A change replaces its days in one commit, or nothing."""
+    """The load jobs of all databases. A change replaces their files in one commit, or nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, JOB, BY_JOB_DAY)
@@ -52,12 +56,14 @@ class Ledger:
         return self.table.refresh().scan(in_range("ts", ts_from, ts_to))
 
     def jobs_near(self, keys: DataFrame) -> DataFrame:
-        """The jobs as they are now, reading only the databases and days of some job ``keys``."""
-        return self.table.refresh().read(self.table.files_near(keys))
+        """The jobs as they are now, reading only the files that may hold some job ``keys``."""
+        return self.table.refresh().read(files_of_jobs(self.table, keys))
 
     def set_status(self, changes: DataFrame, step: str | None = None) -> None:
         """Apply at most one change per job, as `apply_changes` does, and a named ``step`` once."""
-        merge(self.table, changes, lambda jobs: apply_changes(jobs, changes), step)
+        if not self.table.has_receipt(step):
+            files = files_of_jobs(self.table, changes)
+            rewrite(self.table, files, None, step, lambda jobs: apply_changes(jobs, changes))
 
     def release(self, stuck: DataFrame, at: datetime) -> None:
         """Give ``stuck`` jobs their ``suggested_status``, unless they changed after their alert."""
@@ -115,8 +121,9 @@ def net_changes(jobs: DataFrame, updates: DataFrame) -> DataFrame:
 def apply_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """The jobs after their changes, which have a ``status``, a ``batch_id`` and ``issued_at``.
 
-    A null batch_id keeps the job's receipt. If the changes have a struct ``expected``, each applies
-    only while the job's columns of the same names still hold its values.
+    A null batch_id keeps the job's receipt, whereas a ``restored_receipt`` in its place is taken
+    even if it is null. If the changes have a struct ``expected``, each applies only while the job's
+    columns of the same names still hold its values.
     """
     change = F.struct(*[name for name in changes.columns if name not in JOB_KEY]).alias("change")
     joined = jobs.join(changes.select(*JOB_KEY, change), list(JOB_KEY), "left")
@@ -124,10 +131,14 @@ def apply_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
         found = F.struct(*changes.schema["expected"].dataType.names)
         applies = F.col("change.expected").eqNullSafe(found)
         joined = joined.withColumn("change", F.when(applies, F.col("change")))
+    if "restored_receipt" in changes.columns:
+        receipt = F.nvl2("change", "change.restored_receipt", "stat_desc")
+    else:
+        receipt = F.coalesce("change.batch_id", "stat_desc")
     changed = joined.withColumns(
         {
             "status": F.coalesce("change.status", "status"),
-            "stat_desc": F.coalesce("change.batch_id", "stat_desc"),
+            "stat_desc": receipt,
             "updated_at": F.coalesce("change.issued_at", "updated_at"),
         }
     )

@@ -2,16 +2,20 @@
 
 Every step leaves a durable trace, so a run that stopped anywhere goes on where it was. A run
 changes a job only while the ledger shows it as that run left or found it, so of two runs that chose
-the same job only one loads it.
+the same job only one loads it. A missing or corrupt file fails only the jobs that list it.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnworks.functions.clock import moment
 from tarnworks.functions.records import is_complete, rejection_reason
@@ -20,7 +24,7 @@ from tarnworks.loading.quarantine import append_or_quarantine
 from tarnworks.loading.selection import with_batch
 from tarnworks.operators.joins import lookup
 from tarnworks.schemas import JOB_KEY, LONG, OLDEST_JOB_FIRST, STRING, struct
-from tarnworks.session import cached, unique_name
+from tarnworks.session import cached, materialize_measured, scratch_scope, unique_name
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.landing import Landing
 from tarnworks.sources.outputs import is_finished, read_saved, save_once
@@ -30,9 +34,10 @@ from tarnworks.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
-BATCH = ("table_name", "batch_id")
+BATCH, BATCH_FILE = ("table_name", "batch_id"), ["batch_id", "file_path"]
 COUNTS = ("rows_loaded", "rows_rejected")
 FILE_COUNTS = struct(batch_id=STRING, file_path=STRING, rows_loaded=LONG, rows_rejected=LONG)
+FAULT = struct(batch_id=STRING, file_path=STRING, reason=STRING, error=STRING)
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,7 @@ class Loader:
         return self.lake.spark
 
     def run_folder(self, run_id: str) -> str:
-        """Where a run keeps its claims, path lists and outcomes."""
+        """Where a run keeps its claims, path lists, outcomes and report of ``failures``."""
         return f"{self.folder}/runs/{run_id}"
 
     def load(
@@ -61,113 +66,206 @@ class Loader:
     ) -> DataFrame:
         """Carry out the action of each of the ``jobs`` and return its outcome.
 
-        A repeated ``run_id`` works on the jobs that its first attempt claimed. A table that
-        can't be loaded fails its own jobs only.
+        A failed job has its ``bad_files`` and a ``reason``: bad_param, missing_file, corrupt_file
+        or batch_failed. A repeated ``run_id`` works on the jobs that its first attempt claimed.
         """
-        run = self.run_folder(run_id)
-        if is_finished(self.spark, f"{run}/outcomes"):
-            outcomes = read_saved(self.spark, f"{run}/outcomes")
-        else:
-            # The chosen jobs are recorded before they are marked, so a restart finds them again.
-            chosen = jobs.select(*JOB_KEY, "table_name", "status", "stat_desc", "action", "files")
-            claims = save_once(with_batch(chosen, run_id, jobs_per_batch), f"{run}/claims")
-            committed = self._load_claims(claims, run_id, run_at)
-            outcomes = save_once(self._outcomes(claims, committed, run), f"{run}/outcomes")
+        folder = self.run_folder(run_id)
+        with scratch_scope(self.spark):
+            if not is_finished(self.spark, f"{folder}/claims"):
+                # The chosen jobs are recorded before they are marked, so a restart finds them again.
+                chosen = jobs.select(*JOB_KEY, "table_name", "status", "stat_desc", "action", "files")
+                save_once(with_batch(chosen, run_id, jobs_per_batch), f"{folder}/claims")
+            return _Run(self, run_id, run_at, folder, read_saved(self.spark, f"{folder}/claims")).finish()
+
+
+@dataclass(frozen=True)
+class _Run:
+    """A run from the moment that its ``claims`` are on record."""
+
+    loader: Loader
+    run_id: str
+    run_at: datetime
+    folder: str
+    claims: DataFrame
+
+    def finish(self) -> DataFrame:
+        spark, saved = self.loader.spark, f"{self.folder}/outcomes"
+        if not is_finished(spark, saved):
+            save_once(self._outcomes(self._load_claims()), saved)
+        outcomes = read_saved(spark, saved)
         final = outcomes.selectExpr(
             *JOB_KEY, "status", "string(NULL) AS batch_id", "struct(stat_desc) AS expected"
         )
-        self.ledger.set_status(final.withColumn("issued_at", moment(run_at)), f"{run_id}:finished")
+        failed = outcomes.where("status = 'FAILURE'").select(*JOB_KEY, "table_name", "reason")
+        errors = self._faults_by_job().select(*JOB_KEY, "file_path", "error")
+        side_by_side(
+            spark,
+            [
+                lambda: self._set_status(final, f"{self.run_id}:finished"),
+                lambda: save_once(lookup(failed, errors, JOB_KEY), f"{self.folder}/failures"),
+            ],
+        )
         return outcomes
 
-    def _mark(self, claims: DataFrame, run_id: str, run_at: datetime) -> list[Row]:
+    @cached_property
+    def _path_lists(self) -> str:
+        return write_path_lists(_paths(self.claims), f"{self.folder}/paths", OLDEST_JOB_FIRST, BATCH)
+
+    def _load_claims(self) -> list[str]:
+        """Mark the jobs and load each batch without a receipt; return the committed batches.
+
+        Each table loads one batch at a time, in order, and the tables do so together.
+        """
+        batches, _ = side_by_side(self.loader.spark, [self._mark, lambda: self._path_lists])
+        table_names = {batch.batch_id: batch.table_name for batch in batches}
+        tables, queues = self.loader.lake.targets(table_names), defaultdict(list)
+
+        def is_committed(batch_id: str) -> bool:
+            return tables[batch_id].has_receipt(batch_id)
+
+        def attempt(batch_ids: Sequence[str]) -> None:
+            if due := {each: table_names[each] for each in batch_ids if not is_committed(each)}:
+                self._load_sound_jobs(due)
+
+        for table_name, batch_id, owns in sorted(batches):
+            if owns:
+                queues[table_name].append(batch_id)
+            elif not is_committed(batch_id):
+                log.error("%s fails, since some of its jobs were taken from it", batch_id)
+        for turn in zip_longest(*queues.values()):
+            together_or_alone([batch_id for batch_id in turn if batch_id], attempt)
+        return [batch_id for batch_id in tables if is_committed(batch_id)]
+
+    def _mark(self) -> list[Row]:
         """Mark the claimed jobs; return each batch, and whether it ``owns`` all of its jobs now.
 
         Corrected jobs are done before anything loads. They get no batch_id and keep theirs.
         """
-        marks = claims.where("action != 'failed'").selectExpr(
+        marks = self.claims.where("action != 'failed'").selectExpr(
             *JOB_KEY,
             "struct(status, stat_desc) AS expected",
             "if(action = 'corrected', 'SUCCESS', 'IN_PROGRESS') AS status",
             "batch_id",
         )
-        self.ledger.set_status(marks.withColumn("issued_at", moment(run_at)), f"{run_id}:claimed")
-        loading = claims.where("action = 'loaded'").select(*JOB_KEY, "batch_id")
+        self._set_status(marks, f"{self.run_id}:claimed")
+        loading = self.claims.where("action = 'loaded'").select(*JOB_KEY, "batch_id")
+        sound = loading.join(self._faults_by_job(), list(JOB_KEY), "left_anti")
         owns = F.expr("bool_and(status <=> 'IN_PROGRESS' AND stat_desc <=> batch_id) AS owns")
-        marked = loading.join(self.ledger.jobs_near(loading), list(JOB_KEY))
+        marked = sound.join(self.loader.ledger.jobs_near(loading), list(JOB_KEY))
         return marked.groupBy(*BATCH).agg(owns).collect()
 
-    def _load_claims(self, claims: DataFrame, run_id: str, run_at: datetime) -> list[str]:
-        """Mark the jobs and load each batch without a receipt; return the committed batches."""
-        run = self.run_folder(run_id)
-        batches, path_lists, _ = side_by_side(
-            self.spark,
-            [
-                lambda: self._mark(claims, run_id, run_at),
-                lambda: write_path_lists(_paths(claims), f"{run}/paths", OLDEST_JOB_FIRST, BATCH),
-                lambda: save_once(claims.where("action = 'failed'"), f"{run}/unreadable_jobs"),
-            ],
-        )
-        tables = {name: self.lake.table(name) for name in {batch.table_name for batch in batches}}
+    def _load_sound_jobs(self, batches: Mapping[str, str]) -> None:
+        """Take the jobs of broken files out of their batches, until the rest can be read."""
+        self._note_faults(self.loader.landing.faults(self._listed(batches)))
+        while True:
+            self._withdraw_faulty_jobs()
+            listed = self._listed(batches)
+            try:
+                return self._append(listed, batches)
+            except Exception as failure:
+                if not self._note_faults(self.loader.landing.faults(listed, failure)):
+                    raise
 
-        def is_committed(batch: Row) -> bool:
-            return tables[batch.table_name].has_receipt(batch.batch_id)
-
-        def load_tables(names: Sequence[str]) -> None:
-            due = [b for b in batches if b.table_name in names and b.owns and not is_committed(b)]
-            self._load_batches({b.batch_id: b.table_name for b in due}, path_lists, run)
-
-        for batch in batches:
-            if not batch.owns and not is_committed(batch):
-                log.error("%s fails, since some of its jobs were taken from it", batch.batch_id)
-        together_or_alone(sorted(tables), load_tables)
-        return [batch.batch_id for batch in batches if is_committed(batch)]
-
-    def _load_batches(self, batches: Mapping[str, str], path_lists: str, run: str) -> None:
-        """Row counts are saved first, so that a restart needn't read a committed batch again."""
-        if not batches:
-            return
-        listed = (
-            read_path_lists(self.spark, path_lists, BATCH)
+    def _listed(self, batches: Mapping[str, str]) -> DataFrame:
+        """The files in the batches' path lists, each with the number of sound jobs that list it."""
+        lines = read_path_lists(self.loader.spark, self._path_lists, BATCH)
+        withdrawn = _paths(self._faulty_jobs()).selectExpr(*lines.columns, "-1 AS jobs")
+        return (
+            lines.selectExpr("*", "1 AS jobs")
+            .union(withdrawn)
             .where(F.col("batch_id").isin(list(batches)))
             .groupBy(*BATCH, "file_path")
-            .agg(F.count("*").alias("listing_jobs"))
+            .agg(F.sum("jobs").alias("listing_jobs"))
+            .where("listing_jobs > 0")
         )
-        with cached(self.landing(listed)) as records:
-            counts = records.groupBy("batch_id", "file_path").agg(
+
+    def _append(self, listed: DataFrame, batches: Mapping[str, str]) -> None:
+        """Row counts are saved first, so that a restart needn't read a committed batch again."""
+        seen, rejecting = Observation(), "collect_set(if(rows_rejected > 0, batch_id, NULL)) AS ids"
+        with cached(self.loader.landing.read(listed)) as records:
+            counts = records.groupBy(BATCH_FILE).agg(
                 F.count_if(is_complete()).alias("rows_loaded"),
                 F.count_if(~is_complete()).alias("rows_rejected"),
             )
-            counts.write.parquet(f"{run}/file_counts/{unique_name()}")
+            self._note("file_counts", counts.observe(seen, F.expr(rejecting)))
             # Every job loads the files that it lists, even if another job lists them too.
             per_job = records.withColumn("job_no", F.expr("explode(sequence(1, listing_jobs))"))
             judged = per_job.withColumn("reason", rejection_reason())
-            append_or_quarantine(self.lake, judged, batches)
-
-    def _outcomes(self, claims: DataFrame, committed: Sequence[str], run: str) -> DataFrame:
-        attempts = Folder(self.spark, f"{run}/file_counts")
-        counted = [f"{attempts.path}/{name}" for name in attempts.names()]
-        file_counts = load(self.spark, counted, FILE_COUNTS).dropDuplicates(FILE_COUNTS.names[:2])
-        landed = F.col("batch_id").isin(committed)
-        job_counts = (
-            lookup(_paths(claims.where(landed)), file_counts, ["batch_id", "file_path"], "inner")
+            append_or_quarantine(self.loader.lake, judged, batches, seen.get["ids"])
+
+    def _note_faults(self, faults: DataFrame | None) -> bool:
+        """Put broken files on record, and tell whether there were any."""
+        if faults is None:
+            return False
+        found, (count,) = materialize_measured(faults.select(FAULT.names), F.count("*"))
+        if count:
+            self._note("faults", found)
+            log.error("%d listed files can't be read; see %s/failures", count, self.folder)
+        return count > 0
+
+    def _withdraw_faulty_jobs(self) -> None:
+        """Give them back their earlier receipts, before their batch's own can vouch for them."""
+        if Folder(self.loader.spark, self.folder).has("faults"):
+            self._set_status(
+                self._faulty_jobs().selectExpr(
+                    *JOB_KEY,
+                    "struct(batch_id AS stat_desc) AS expected",
+                    "'FAILURE' AS status",
+                    "stat_desc AS restored_receipt",
+                )
+            )
+
+    def _faults_by_job(self) -> DataFrame:
+        return lookup(_paths(self.claims), self._notes("faults", FAULT), BATCH_FILE, "inner")
+
+    def _faulty_jobs(self) -> DataFrame:
+        return self.claims.join(self._faults_by_job(), list(JOB_KEY), "left_semi")
+
+    def _outcomes(self, committed: Sequence[str]) -> DataFrame:
+        counts = (
+            lookup(_paths(self.claims), self._notes("file_counts", FILE_COUNTS), BATCH_FILE, "inner")
             .groupBy(*JOB_KEY)
             .agg(*[F.sum(name).alias(name) for name in COUNTS])
         )
-        lost = (F.col("action") == "loaded") & ~landed
+        # Of the two reasons, missing_file is both the greater and the one to report.
+        faults = self._faults_by_job().groupBy(*JOB_KEY).agg(
+            F.max("reason").alias("fault"), F.collect_set("file_path").alias("bad_files")
+        )
+        reason = F.coalesce(
+            F.expr("if(action = 'failed', 'bad_param', fault)"),
+            F.when(F.expr("action = 'loaded'") & ~F.col("batch_id").isin(committed), "batch_failed"),
+        )
         return (
-            claims.withColumn("action", F.when(lost, "failed").otherwise(F.col("action")))
-            .join(job_counts, list(JOB_KEY), "left")
+            self.claims.join(counts, list(JOB_KEY), "left")
+            .join(faults, list(JOB_KEY), "left")
+            .withColumn("reason", reason)
             .selectExpr(
                 *JOB_KEY,
                 "table_name",
-                "action",
-                "if(action = 'failed', 'FAILURE', 'SUCCESS') AS status",
-                *[f"coalesce({name}, 0) AS {name}" for name in COUNTS],
+                "nvl2(reason, 'failed', action) AS action",
+                "nvl2(reason, 'FAILURE', 'SUCCESS') AS status",
+                "reason",
+                "sort_array(coalesce(bad_files, array())) AS bad_files",
+                *[f"nvl2(reason, 0, coalesce({name}, 0)) AS {name}" for name in COUNTS],
                 "stat_desc AS earlier_receipt",
-                "coalesce(batch_id, stat_desc) AS stat_desc",
+                "nvl2(fault, stat_desc, coalesce(batch_id, stat_desc)) AS stat_desc",
             )
         )
 
+    def _set_status(self, changes: DataFrame, step: str | None = None) -> None:
+        self.loader.ledger.set_status(changes.withColumn("issued_at", moment(self.run_at)), step)
+
+    def _note(self, kind: str, files: DataFrame) -> None:
+        files.write.parquet(f"{self.folder}/{kind}/{unique_name()}")
+
+    def _notes(self, kind: str, schema: StructType) -> DataFrame:
+        """What any attempt has noted about each file of each batch."""
+        notes = Folder(self.loader.spark, f"{self.folder}/{kind}")
+        paths = [f"{notes.path}/{name}" for name in notes.names()]
+        # A plainly false filter lets Spark drop every join with notes that don't exist.
+        noted = load(self.loader.spark, paths, schema).where(F.lit(bool(paths)))
+        return noted.dropDuplicates(BATCH_FILE)
+
 
 def _paths(claims: DataFrame) -> DataFrame:
     """One row for each distinct path of each job to load."""

@@ -1,12 +1,16 @@
 """Appending records while setting aside those that can't be loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.functions.records import rejection_reason
+from tarnworks.loading.selection import receipt
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import RECORD, STRING, struct
+from tarnworks.session import cached
+from tarnworks.tables.distribution import with_source_row_ids
 from tarnworks.tables.lake import Lake, append_batches
 from tarnworks.tables.table import Table
 
@@ -19,13 +23,29 @@ def quarantine_table(lake: Lake) -> Table:
     return Table(lake.spark, f"{lake.path}/quarantine", REJECTED_RECORD, BY_FILE)
 
 
-def append_or_quarantine(lake: Lake, records: DataFrame, batches: Mapping[str, str]) -> None:
-    """Like `Lake.append`, but records with a ``reason`` go to the quarantine.
+def append_or_quarantine(
+    lake: Lake, records: DataFrame, batches: Mapping[str, str], rejecting: Iterable[str]
+) -> None:
+    """Like `Lake.append`, but the ``rejecting`` batches' records with a ``reason`` are set aside.
 
     The quarantine is committed first, so a batch's receipt proves that all its records are stored.
     """
     suffix = F.when(F.col("reason").isNotNull(), "rejected")
     routed = records.withColumn("batch_id", F.concat_ws(".", "batch_id", suffix))
-    rejecting = routed.where("reason IS NOT NULL").select("batch_id").distinct().collect()
-    set_aside = dict.fromkeys(sorted(row.batch_id for row in rejecting), quarantine_table(lake))
+    quarantine = quarantine_table(lake)
+    set_aside = {f"{batch_id}.rejected": quarantine for batch_id in sorted(rejecting)}
     append_batches(routed, set_aside | lake.targets(batches), lake.shared_loads)
+
+
+def append_arrivals(lake: Lake, arrivals: DataFrame, run_id: str) -> None:
+    """Append landing rows to the tables that they name, and quarantine those that can't be loaded."""
+    registered = F.col("table_name").isin(list(lake.layouts))
+    routing = {
+        "reason": F.when(registered, rejection_reason()).otherwise("unregistered table"),
+        "batch_id": F.when(registered, receipt(F.lit(run_id))).otherwise(run_id),
+    }
+    with cached(with_source_row_ids(arrivals).withColumns(routing)) as records:
+        # There is one batch per registered table, and one for all others.
+        targets = records.selectExpr("batch_id", "nvl2(reason, NULL, table_name)").distinct().collect()
+        batches = {batch_id: name for batch_id, name in targets if name is not None}
+        append_or_quarantine(lake, records, batches, [each for each, name in targets if name is None])

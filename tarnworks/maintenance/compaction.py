@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import DAY, HOUR, local_now, midnight, strict_date
 from tarnworks.functions.records import control_totals
-from tarnworks.operators.joins import lookup
+from tarnworks.operators.joins import lookup, union_all
 from tarnworks.plans.file_sizes import MIN_INPUT_FILES, is_oversized, is_small
 from tarnworks.plans.filters import in_range
 from tarnworks.plans.layout import TIME_TRANSFORMS, Layout
@@ -32,10 +32,15 @@ def compact_hours(
     end: datetime | None = None,
     target_bytes: int | None = None,
     run_name: str | None = None,
-) -> None:
-    """Compact the hourly tables from ``start`` up to ``end``; by default, the previous hour."""
-    start, end = whole_hours(start, end)
-    _compact_tables(lake, lake.chosen(tables, "hourly"), start, end, target_bytes, run_name)
+    rewrite_all: bool = True,
+    min_input_files: int = MIN_INPUT_FILES,
+) -> DataFrame | None:
+    """`compact_range` for the hourly tables; by default, the previous hour.
+
+    Without ``rewrite_all``, the `skipped_partitions` are returned.
+    """
+    choices = target_bytes, run_name, rewrite_all, min_input_files
+    return compact_tables(lake, lake.chosen(tables, "hourly"), *whole_hours(start, end), *choices)
 
 
 def whole_hours(start: datetime | None, end: datetime | None) -> tuple[datetime, datetime]:
@@ -56,44 +61,98 @@ def compact_day(
     target_date: str | None = None,
     target_bytes: int | None = None,
     run_name: str | None = None,
-) -> None:
-    """Compact one date, given as yyyy-MM-dd, of the daily tables; by default, yesterday."""
+    rewrite_all: bool = True,
+    min_input_files: int = MIN_INPUT_FILES,
+    last_date: str | None = None,
+) -> DataFrame | None:
+    """`compact_range` for a date (yyyy-MM-dd; by default, yesterday) of the daily tables.
+
+    With ``last_date``, all dates through that one are compacted. Without ``rewrite_all``, the
+    `skipped_partitions` are returned.
+    """
     start = midnight(local_now() - DAY if target_date is None else strict_date(target_date))
-    _compact_tables(lake, lake.chosen(tables, "daily"), start, start + DAY, target_bytes, run_name)
+    end = (start if last_date is None else midnight(strict_date(last_date))) + DAY
+    choices = target_bytes, run_name, rewrite_all, min_input_files
+    return compact_tables(lake, lake.chosen(tables, "daily"), *whole_hours(start, end), *choices)
+
+
+def compact_tables(
+    lake: Lake,
+    names: Sequence[str],
+    start: datetime | None = None,
+    end: datetime | None = None,
+    target_bytes: int | None = None,
+    run_name: str | None = None,
+    rewrite_all: bool = True,
+    min_input_files: int = MIN_INPUT_FILES,
+) -> DataFrame | None:
+    """`compact_range` for several tables side by side, each under its own layout."""
+    tables = {name: lake.table(name) for name in names}
+    skipped = [
+        skipped_partitions(table, start, end, target_bytes, min_input_files).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, table in tables.items()
+        if not rewrite_all
+    ]
+    choices = start, end, target_bytes, run_name, rewrite_all, min_input_files
+    side_by_side(lake.spark, [partial(compact_range, table, *choices) for table in tables.values()])
+    return union_all(skipped) if skipped else None
 
 
 def compact_range(
     table: Table,
-    start: datetime,
-    end: datetime,
+    start: datetime | None,
+    end: datetime | None,
     target_bytes: int | None = None,
     run_name: str | None = None,
     rewrite_all: bool = True,
+    min_input_files: int = MIN_INPUT_FILES,
 ) -> None:
     """Rewrite each partition in the range into ceil(bytes / target) files, sorted across files.
 
-    Without ``rewrite_all``, only partitions with enough badly sized files are rewritten. A
-    ``run_name`` is the commit's receipt: a run that has one isn't repeated.
+    Without ``rewrite_all``, well-sized files are left alone, and so are the small and oversized
+    ones of a partition that has fewer than ``min_input_files`` of them. Files of an earlier
+    partitioning always move to the current one. A ``run_name`` is the commit's receipt: a run that
+    has one isn't repeated.
     """
     if table.has_receipt(run_name):
         return
     layout = sized_layout(table, target_bytes, distribution="range")
     files = partitions_in_range(table, start, end)
     if not rewrite_all:
-        size = layout.target_file_bytes
-        crowded = _crowded(files.where(is_small(size) | is_oversized(size)), MIN_INPUT_FILES)
-        files = lookup(files, crowded, ["partition"], "left_semi")
+        files = _worth_rewriting(table, files, _is_badly_sized(layout), min_input_files)
     rewrite(table, files, layout, run_name)
 
 
+def skipped_partitions(
+    table: Table,
+    start: datetime | None,
+    end: datetime | None,
+    target_bytes: int | None = None,
+    min_input_files: int = MIN_INPUT_FILES,
+) -> DataFrame:
+    """The partitions whose ``badly_sized_files`` are too few for a compaction by size."""
+    is_bad = table.is_partitioned_as_now() & _is_badly_sized(sized_layout(table, target_bytes))
+    counts = _per_partition(table, partitions_in_range(table, start, end).where(is_bad))
+    few = counts.where(F.col("count") < min_input_files)
+    return few.selectExpr("to_json(_partition) AS partition", "count AS badly_sized_files")
+
+
 def binpack(
-    table: Table, target_bytes: int | None = None, min_input_files: int = MIN_INPUT_FILES
+    table: Table,
+    target_bytes: int | None = None,
+    min_input_files: int = MIN_INPUT_FILES,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> None:
-    """Merge the small files of each partition that has enough of them, without sorting."""
+    """Merge the small files of each partition in the range that has enough, without sorting.
+
+    Files of an earlier partitioning move to the current one.
+    """
     layout = sized_layout(table.refresh(), target_bytes, distribution="hash", sort_by=())
-    small = table.files().where(table.is_partitioned_as_now() & is_small(layout.target_file_bytes))
-    files = lookup(small, _crowded(small, min_input_files), ["partition"], "left_semi")
-    rewrite(table, files, layout)
+    files, small = partitions_in_range(table, start, end), is_small(layout.target_file_bytes)
+    rewrite(table, _worth_rewriting(table, files, small, min_input_files), layout)
 
 
 def compaction_report(table: Table, before: DataFrame, *measures: Column) -> DataFrame:
@@ -119,10 +178,29 @@ def compaction_report(table: Table, before: DataFrame, *measures: Column) -> Dat
     )
 
 
+def file_fates(table: Table, before: DataFrame, target_bytes: int) -> DataFrame:
+    """Each file from ``before`` a compaction, with the ``reason`` that its size gave for a rewrite.
+
+    Added are whether it was ``rewritten``, and its partition's files and rows, read back afterwards.
+    """
+    staying = table.refresh().files().selectExpr("file_path", "false AS rewritten")
+    partition = table.partition_of_rows().alias("partition")
+    after = (
+        table.read()
+        .groupBy(partition, "_metadata.file_path")
+        .count()
+        .groupBy("partition")
+        .agg(F.count("*").alias("files_after"), F.sum("count").alias("rows_after"))
+    )
+    reason = F.when(is_small(target_bytes), "small").when(is_oversized(target_bytes), "too_large")
+    judged = before.withColumn("reason", reason.otherwise("good")).join(staying, "file_path", "left")
+    return judged.fillna(True, ["rewritten"]).join(after, "partition")
+
+
 def partitions_in_range(table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
-    """All files of the partitions whose period meets the range. No ``start`` means all time."""
-    files = table.files().where(table.is_partitioned_as_now())
-    for field in table.layout.partition_by:
+    """The files, of any layout, whose partition's period meets the range. None leaves an end open."""
+    files = table.files()
+    for field in table.partition_fields:
         if field.transform in TIME_TRANSFORMS:
             span = in_range(field.source, start or datetime.min, end)
             files = files.where(span.on_partition(field, F.col(f"partition.{field.name}"), TIME))
@@ -135,12 +213,23 @@ def sized_layout(table: Table, target_bytes: int | None, **changes) -> Layout:
     return replace(table.layout, target_file_bytes=size, **changes)
 
 
-def _compact_tables(lake: Lake, tables: Sequence[str], *arguments) -> None:
-    side_by_side(lake.spark, [partial(compact_range, lake.table(n), *arguments) for n in tables])
+def _is_badly_sized(layout: Layout) -> Column:
+    return is_small(layout.target_file_bytes) | is_oversized(layout.target_file_bytes)
+
+
+def _worth_rewriting(table: Table, files: DataFrame, is_bad: Column, at_least: int) -> DataFrame:
+    as_now = table.is_partitioned_as_now()
+    bad = files.where(is_bad | ~as_now)
+    counted = lookup(
+        bad.withColumn("_partition", table.partition_of_files()),
+        _per_partition(table, bad.where(as_now)),
+        ["_partition"],
+    )
+    return counted.where(~as_now | (F.col("count") >= at_least)).select(files.columns)
 
 
-def _crowded(files: DataFrame, at_least: int) -> DataFrame:
-    return files.groupBy("partition").count().where(F.col("count") >= at_least)
+def _per_partition(table: Table, files: DataFrame) -> DataFrame:
+    return files.groupBy(table.partition_of_files().alias("_partition")).count()
 
 
 def _on_the_hour(value: datetime) -> datetime:

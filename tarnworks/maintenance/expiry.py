@@ -1,6 +1,5 @@
 """Snapshot expiry. It lists the files that no kept commit needs and deletes nothing."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,6 @@ from tarnworks.plans.bounds import SNAPSHOT_RETENTION, check_retention
 from tarnworks.session import checkpoint
 from tarnworks.sources.outputs import save_once
 from tarnworks.steps import side_by_side
-from tarnworks.tables.commits import Version
-from tarnworks.tables.table import Table
 
 
 def with_expiry(
@@ -81,17 +78,3 @@ def expire_snapshots(
         .join(freed_totals, "table_name", "left")
         .fillna(0, ["freed_files", "freed_bytes"])
     )
-
-
-def expire_commits(
-    table: Table, run_at: datetime, retention: timedelta = SNAPSHOT_RETENTION
-) -> None:
-    """Drop a stored table's old commits and receipts. The files they removed become orphans."""
-    check_retention(retention)
-    cutoff = (run_at - retention).isoformat()
-
-    def forget(newest: Version) -> Version:
-        return replace(newest, commits=tuple(c for c in newest.commits if c.committed_at >= cutoff))
-
-    if forget(table.refresh().version) != table.version:
-        table.commit("expire", forget)

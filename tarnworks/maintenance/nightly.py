@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from tarnworks.catalog.export import stored_objects
 from tarnworks.catalog.partitions import live
-from tarnworks.functions.clock import DAY, HOUR, hour_number, midnight
+from tarnworks.functions.clock import DAY, HOUR, hour_number, midnight, moment
 from tarnworks.loading.loader import Loader
 from tarnworks.loading.quarantine import quarantine_table
 from tarnworks.loading.recovery import Recovery
 from tarnworks.maintenance.compaction import compact_day
-from tarnworks.maintenance.expiry import expire_commits, with_expiry
+from tarnworks.maintenance.expiry import with_expiry
 from tarnworks.maintenance.orphans import orphan_files, sweep_orphans
 from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.operators.joins import union_all
-from tarnworks.plans.bounds import RECOVERY_HOUR, RecoveryBounds, choice_suffix
+from tarnworks.plans.bounds import RECOVERY_HOUR, SNAPSHOT_RETENTION, RecoveryBounds, choice_suffix
 from tarnworks.sources.folders import Folder
 from tarnworks.sources.outputs import save_once
 from tarnworks.tables.table import Table
@@ -69,17 +69,13 @@ def prepare_night(
 def run_night(loader: Loader, run_date: date) -> DataFrame:
     """Carry out the night on stored tables, and return the files that may now be deleted.
 
-    A restart goes on at the first step that hasn't finished. Nothing is deleted.
+    A commit's removed files are needed until it expires. A restart goes on at the first step that
+    hasn't finished. Nothing is deleted.
     """
     spark, lake, night = loader.spark, loader.lake, midnight(run_date)
 
-    def expire() -> None:
-        for table in _all_tables(loader):
-            expire_commits(table, night + EXPIRY_HOUR * HOUR)
-
     steps = {
         "compaction": lambda: compact_day(lake, None, (run_date - DAY).isoformat()),
-        "expiry": expire,
         "recovery": lambda: Recovery.prepare(loader, run_date).run_in_loops(),
         "compaction_of_recovered": lambda: RequestQueue(spark, loader.folder).work_off(lake),
     }
@@ -91,7 +87,8 @@ def run_night(loader: Loader, run_date: date) -> DataFrame:
 
     tables = _all_tables(loader)
     listing = stored_objects(spark, [lake.shared_loads, *[table.path for table in tables]])
-    known = union_all([table.known_files().select("file_path") for table in tables])
+    is_kept = F.col("committed_at") >= moment(night + EXPIRY_HOUR * HOUR - SNAPSHOT_RETENTION)
+    known = union_all([table.known_files(is_kept).select("file_path") for table in tables])
     return sweep_orphans(listing, known, night + ORPHAN_SWEEP_HOUR * HOUR, finished.path)
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from tarnworks.maintenance.compaction import partitions_in_range, sized_layout
 from tarnworks.operators.cells import end_generated_code, with_cell
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds
-from tarnworks.steps import side_by_side
 from tarnworks.tables.changes import rewrite
 from tarnworks.tables.table import Table
 
@@ -31,17 +29,21 @@ class Grid:
 
     @classmethod
     def fit(cls, rows: DataFrame, partition: Column, columns: Sequence[str]) -> "Grid":
-        """The exact grid for ``rows``, from a pass over each of the ``columns`` alone."""
+        """The exact grid for ``rows``, from one pass that reads the ``columns`` alone."""
         if not 1 <= len(columns) <= MAX_COLUMNS:
             raise ValueError(f"a Z-order takes 1 to {MAX_COLUMNS} columns")
 
-        def bounds_of(column: str) -> DataFrame:
-            values = rows.select(partition.alias("_partition"), F.struct(column).alias("_value"))
-            bounds = cell_bounds(values, ["_partition"], "_value", CELLS)
-            return bounds.withColumnRenamed("bounds", f"{column}_bounds")
-
-        found = side_by_side(rows.sparkSession, [partial(bounds_of, name) for name in columns])
-        together = reduce(lambda left, right: left.join(right, "_partition"), found)
+        def alone(column: str) -> Column:
+            """All columns with the others null, so that values of any types can be ranked together."""
+            value = F.struct(*[F.when(F.lit(n == column), F.col(n)).alias(n) for n in columns])
+            return F.struct(F.lit(column).alias("_column"), value.alias("_value"))
+
+        values = rows.select(partition.alias("_partition"), F.inline(F.array(*map(alone, columns))))
+        bounds = cell_bounds(values, ["_partition", "_column"], "_value", CELLS)
+        own = "first(transform(bounds, b -> struct(b.{0} AS {0}))) FILTER (WHERE _column = '{0}')"
+        together = bounds.groupBy("_partition").agg(
+            *[F.expr(own.format(name)).alias(f"{name}_bounds") for name in columns]
+        )
         return cls(partition, columns, lookup_table(together))
 
     def locate(self, rows: DataFrame) -> DataFrame:

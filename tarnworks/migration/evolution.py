@@ -3,18 +3,19 @@
 A change applies to new writes at once and touches no file. A rewrite brings the old files along.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.records import control_totals
 from tarnworks.operators.joins import lookup
 from tarnworks.operators.running import Over, running
+from tarnworks.plans.key_hashes import hash_columns, with_hash_column
 from tarnworks.plans.layout import Layout
-from tarnworks.schemas import struct
+from tarnworks.schemas import LOOKUP_COLUMNS
 from tarnworks.session import materialize
-from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.outputs import save_once
 from tarnworks.sources.paths import decoded_path
 from tarnworks.tables.changes import rewrite
@@ -23,12 +24,9 @@ from tarnworks.tables.table import Table
 
 def change_layout(table: Table, layout: Layout) -> None:
     """Make ``layout`` the one that new files follow."""
-    used = {field.source for field in layout.partition_by} | set(layout.sort_by)
-    unknown = used - set(table.refresh().schema.names)
-    if unknown:
-        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
-    if layout != table.layout:
-        table.commit("alter", lambda old: replace(old, layouts=(*old.layouts, layout)))
+    if layout != table.refresh().layout:
+        table.redefined(layout=layout).commit_definition()
+        table.refresh()
 
 
 def change_sort_order(table: Table, *sort_by: str) -> None:
@@ -46,7 +44,7 @@ def rewrite_old_files(table: Table, report_folder: str | None = None) -> None:
     before = table.refresh().files()
     outdated = F.col("layout_no") != table.layout_no
     files = materialize(table.files_near(table.read(before.where(outdated))))
-    rewrite(table, files, keeps_partitions=False)
+    rewrite(table, files)
     if report_folder:
         report = _partition_sizes(before, "before").union(_partition_sizes(table.files(), "after"))
         save_once(report, report_folder)
@@ -75,17 +73,48 @@ def finish_repartitioning(table: Table, retired: str, report_folder: str) -> Dat
     )
 
 
-def backfill(table: Table, name: str, value: Column, layout: Layout | None = None) -> None:
-    """Add a derived column and fill it for all rows in one commit, in a new ``layout`` if given."""
+def add_key_hash(
+    table: Table,
+    name: str = "hash_val",
+    keys: Sequence[str] = LOOKUP_COLUMNS,
+    layout: Layout | None = None,
+) -> None:
+    """Give every row a hash of its ``keys``, in a new ``layout`` if given.
+
+    Column, layout and files appear in one commit, which conflicts with any other write meanwhile.
+    Later loads fill the column by themselves. If the table has that hash already, nothing happens.
+    """
+    if hash_columns(table.refresh().schema).get(name) == list(keys):
+        return
+    draft = table.redefined(with_hash_column(table.schema, name, keys), layout)
+    if draft.is_new:
+        draft.commit_definition()
+    else:
+        rewrite(draft, draft.files())
+    table.refresh()
 
-    def fill(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(name, value)
 
-    if name not in table.refresh().schema.names:
-        added = {name: fill(literal_rows(table.spark, [], table.schema)).schema[name].dataType}
-        table.commit("alter", lambda old: replace(old, schema=struct(old.schema, **added)))
-    change_layout(table, layout or table.layout)
-    rewrite(table, table.files(), add_columns=fill, keeps_partitions=False)
+def partition_origins(table: Table, before: DataFrame) -> DataFrame:
+    """Each partition's totals, read back, with the rows that it has taken over from older layouts.
+
+    ``before`` is what `Table.files` returned before the compactions that moved them. A partition's
+    ``own_rows`` were in it already then.
+    """
+    placed = table.files().select(
+        "file_path", "partition", table.is_partitioned_as_now().alias("is_current")
+    )
+    per_file = table.read().groupBy(decoded_path().alias("file_path")).agg(*control_totals())
+    now = per_file.join(placed, "file_path").groupBy("partition", "is_current")
+    own = before.where(table.is_partitioned_as_now()).groupBy("partition")
+    return (
+        lookup(
+            now.agg(*[F.sum(name).alias(name) for name in ("row_count", "cnt_1_sum")]),
+            own.agg(F.sum("record_count").alias("own_rows")),
+            ["partition"],
+        )
+        .fillna(0, ["own_rows"])
+        .withColumn("moved_rows", F.expr("if(is_current, row_count - own_rows, 0)"))
+    )
 
 
 def key_positions(table: Table) -> DataFrame:

@@ -17,6 +17,7 @@ from tarnworks.session import cached
 from tarnworks.sources.legacy import parse_lines
 from tarnworks.sources.outputs import save_once
 from tarnworks.steps import side_by_side
+from tarnworks.tables.distribution import with_source_row_ids
 from tarnworks.tables.statistics import scalar_columns
 from tarnworks.tables.table import Table
 
@@ -36,7 +37,7 @@ def migrate_lines(
 
     A long history can be moved in parts, each under a ``batch_id`` of its own.
     """
-    with cached(parse_lines(lines)) as parsed:
+    with cached(with_source_row_ids(parse_lines(lines))) as parsed:
         rejected = parsed.where("reason IS NOT NULL").select(*LEGACY_LINE.names, "reason")
         save_once(rejected, f"{folder}/rejected/{batch_id}")
         return store_records(parsed.where("reason IS NULL"), f"{folder}/table", layout, batch_id)

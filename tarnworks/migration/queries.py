@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnworks.defaults import FACT_TABLE
-from tarnworks.functions.hashing import key_hash
 from tarnworks.functions.records import control_totals, ts_day, ts_hour
 from tarnworks.migration.create import store_records
-from tarnworks.migration.evolution import backfill
+from tarnworks.migration.evolution import add_key_hash
 from tarnworks.migration.legacy import migrate_lines
 from tarnworks.plans.layout import (
     DAILY,
@@ -47,7 +46,7 @@ def truncate_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored record a hash of its four lookup keys, and repartition by its bucket."""
     table = _new_fact_table(spark, data_dir, DAILY)
-    backfill(table, "hash_val", key_hash(), DAILY_BY_KEY_HASH)
+    add_key_hash(table, layout=DAILY_BY_KEY_HASH)
     bucket = table.layout.partition_by[-1].of(table.schema).alias("bucket")
     return table.read().select("ts", "par_a", *LOOKUP_COLUMNS, "hash_val", bucket)
 

@@ -1,19 +1,22 @@
 """How a table is laid out: partition transforms, sort order and file settings."""
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, StructType
 
 from tarnworks.functions import hashing
 from tarnworks.functions.clock import epoch_hour
 from tarnworks.functions.numbers import MIB
-from tarnworks.schemas import DATE, INT, LONG, REQUIRED_COLUMNS, STRING
+from tarnworks.schemas import DATE, INT, LONG, REQUIRED_COLUMNS, STRING, TIME
 
 TARGET_FILE_BYTES = 512 * MIB
 TIME_TRANSFORMS = ("year", "month", "day", "hour")
 DISTRIBUTIONS = ("none", "hash", "range")
+CODECS = ("zstd", "snappy", "gzip", "lz4_raw", "uncompressed")
+METRICS_MODE = re.compile(r"none|counts|full|truncate\(([1-9]\d*)\)")
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,12 @@ class PartitionField:
                 return F.lit(None).cast(kind)
         raise ValueError(f"unknown partition transform {self.transform!r}")
 
+    def suits(self, kind: DataType) -> bool:
+        """Whether the transform works on a source of type ``kind``."""
+        if self.transform in ("truncate", "bucket"):
+            return self.size > 0 and (kind == STRING or isinstance(kind, IntegralType))
+        return kind == TIME or self.transform not in TIME_TRANSFORMS
+
     def of(self, schema: StructType) -> Column:
         """The partition value of each row of a DataFrame with this ``schema``."""
         return self.apply(F.col(self.source), schema[self.source].dataType)
@@ -95,8 +104,8 @@ class Layout:
     them, unsorted; 'hash' gathers each partition and sorts each file; 'range' also sorts across
     the files of a partition, so that their key ranges don't overlap.
 
-    A rewrite makes files of ``target_file_bytes``. A load makes smaller ones where that keeps all
-    cores busy, but cuts no partition that is within ``uncut_load_bytes``.
+    A rewrite makes files of ``target_file_bytes``. A load doesn't know how its rows will compress,
+    and should keep many cores busy, so its files hold ``load_file_bytes`` before compression.
 
     ``metrics`` maps a column to 'none', 'counts', 'truncate(N)' or 'full', which decide the
     statistics kept per file; other scalar columns use ``default_metrics``. Rows with a null in a
@@ -108,7 +117,7 @@ class Layout:
     distribution: str = "range"
     required: tuple[str, ...] = ()
     target_file_bytes: int = TARGET_FILE_BYTES
-    uncut_load_bytes: int = 32 * MIB
+    load_file_bytes: int = 128 * MIB
     default_metrics: str = "truncate(16)"
     metrics: dict[str, str] = field(default_factory=dict)
     compression: str = "zstd"
@@ -121,8 +130,27 @@ class Layout:
     def __post_init__(self):
         if self.distribution not in DISTRIBUTIONS:
             raise ValueError(f"distribution must be one of {DISTRIBUTIONS}")
-        if min(self.target_file_bytes, self.uncut_load_bytes) <= 0:
+        if self.compression not in CODECS:
+            raise ValueError(f"unknown codec {self.compression!r}; choose one of {CODECS}")
+        if min(self.target_file_bytes, self.load_file_bytes) <= 0:
             raise ValueError("file sizes must be positive")
+        for mode in (self.default_metrics, *self.metrics.values()):
+            if not METRICS_MODE.fullmatch(mode):
+                raise ValueError(f"unknown metrics mode {mode!r}")
+
+    def check(self, schema: StructType) -> None:
+        """Refuse settings that don't fit a table with these columns."""
+        sources = [field.source for field in self.partition_by]
+        scalars = {field.name for field in schema if isinstance(field.dataType, AtomicType)}
+        if unknown := {*sources, *self.sort_by, *self.metrics, *self.bloom_filters} - scalars:
+            raise ValueError(f"the table has no column {', '.join(sorted(unknown))} of single values")
+        for each in self.partition_by:
+            if not each.suits(schema[each.source].dataType):
+                raise ValueError(f"the transform {each.name} doesn't suit its column")
+
+    def file_bytes(self, is_load: bool) -> int:
+        """The size that a load or a rewrite aims at."""
+        return min(self.load_file_bytes, self.target_file_bytes) if is_load else self.target_file_bytes
 
     @classmethod
     def from_record(cls, record: dict) -> "Layout":

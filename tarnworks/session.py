@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,12 +13,15 @@ LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[list[str] | None] = ContextVar("scope", default=None)
+
 
 def local_session(
     cores: int | str = "*", settings: Mapping[str, str] | None = None
@@ -50,6 +54,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tarnworks/{purpose}-{unique_name()}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the folders that `materialize` made within it."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Evaluate ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -62,6 +80,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark then broadcasts the result if it is small enough, without shuffling the other side first.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

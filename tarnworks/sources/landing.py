@@ -1,30 +1,115 @@
 """The landing zone, from which a load takes the records of the files that it lists."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.schemas import RECORD
 from tarnworks.sources.paths import decoded_path, qualified_path, read_files
+from tarnworks.sources.storage import open_file
+from tarnworks.tables.distribution import with_source_row_ids
 
-# Takes rows with a file_path and joins each to the records of that file.
-Landing = Callable[[DataFrame], DataFrame]
+MISSING, CORRUPT = "missing_file", "corrupt_file"
+# The bytes with which files of each format begin.
+SIGNATURES = {"parquet": b"PAR1", "orc": b"ORC", "avro": b"Obj\x01"}
+READ_FAILURE = re.compile(r"\[FAILED_READ_FILE.*? reading file (\S+)\. .*")
 
 
-def landing_table(records: DataFrame) -> Landing:
+class Landing(Protocol):
+    """A source of records by ``file_path``."""
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Join each ``listed`` row to the records of its file."""
+
+    def faults(self, listed: DataFrame, failure: Exception | None = None) -> DataFrame | None:
+        """The ``listed`` rows whose files are unreadable, with ``reason`` and ``error``.
+
+        These are the files that a look at each shows to be broken or, given the ``failure`` of a
+        read, the file that caused it. None if no file can be at fault.
+        """
+
+
+@dataclass(frozen=True)
+class LandingTable:
     """A landing zone kept as one table, in which each record names its ``file_path``."""
-    records = records.select("file_path", *RECORD.names)
-    return lambda listed: lookup(records, lookup_table(listed), ["file_path"], "inner")
+
+    records: DataFrame
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Join each ``listed`` row to the records of its file, if there are any."""
+        records = with_source_row_ids(self.records.select("file_path", *RECORD.names))
+        return lookup(records, lookup_table(listed), ["file_path"], "inner")
+
+    def faults(self, listed: DataFrame, failure: Exception | None = None) -> None:
+        """There are no files to be broken."""
+
+
+@dataclass(frozen=True)
+class LandingFiles:
+    """A landing zone of real files in any format that Spark reads, such as Avro or Parquet.
+
+    ``locate`` maps a listed path to the real one, for a zone that was moved or mounted elsewhere.
+    """
+
+    file_format: str
+    locate: Callable[[Column], Column] | None = None
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Join each ``listed`` row to the records of its file."""
+        located = lookup_table(self._located(listed))
+        records = read_files(located.selectExpr("_path AS file_path"), RECORD, self.file_format)
+        named = with_source_row_ids(records).withColumn("_path", decoded_path())
+        return lookup(named, located, ["_path"], "inner").drop("_path")
+
+    def faults(self, listed: DataFrame, failure: Exception | None = None) -> DataFrame | None:
+        """The executors open every file. Damage deep inside one shows only in a failed read."""
+        spark, located = listed.sparkSession, self._located(listed)
+        if failure is None:
+            paths = located.select("_path").repartition(spark.sparkContext.defaultParallelism, "_path")
+            inspect = partial(_inspect, file_format=self.file_format)
+            found = map_batches(paths.distinct(), inspect, "_path string, reason string, error string")
+            return located.join(found, "_path").drop("_path")
+        if not (message := READ_FAILURE.search(str(failure))):
+            return None
+        blamed = located.where(F.col("_path") == qualified_path(spark, F.lit(unquote(message[1]))))
+        return blamed.withColumns({"reason": F.lit(CORRUPT), "error": F.lit(message[0])}).drop("_path")
+
+    def _located(self, listed: DataFrame) -> DataFrame:
+        path = self.locate(F.col("file_path")) if self.locate else F.col("file_path")
+        return listed.withColumn("_path", qualified_path(listed.sparkSession, path))
 
 
-def landing_files(file_format: str) -> Landing:
-    """A landing zone of real files in any format that Spark reads, such as Avro or Parquet."""
+def _inspect(batches: Batches, file_format: str) -> Iterator[Iterator]:
+    for batch in batches:
+        found = [(path, _fault(path, file_format)) for path in batch["_path"].to_pylist()]
+        if faults := [(path, *fault) for path, fault in found if fault]:
+            yield map(list, zip(*faults))
 
-    def read(listed: DataFrame) -> DataFrame:
-        records = read_files(listed, RECORD, file_format).withColumn("_path", decoded_path())
-        paths = listed.withColumn("_path", qualified_path(listed.sparkSession, F.col("file_path")))
-        return lookup(records, lookup_table(paths), ["_path"], "inner").drop("_path")
 
-    return read
+def _fault(path: str, file_format: str) -> tuple[str, str] | None:
+    if path.rpartition("/")[2].startswith(("_", ".")):
+        return MISSING, "Spark doesn't see files whose names begin with _ or ."
+    try:
+        file = open_file(path)
+    except OSError as error:
+        return MISSING, str(error)
+    with file:
+        signature = SIGNATURES.get(file_format, b"")
+        if file.read(len(signature)) != signature:
+            return CORRUPT, f"the file doesn't begin like {file_format}"
+        try:
+            if file_format == "parquet":
+                pq.read_metadata(file)
+        except (OSError, pa.ArrowInvalid) as error:
+            return CORRUPT, str(error)
+    return None

@@ -1,9 +1,7 @@
 """Reading exactly the files that a list names."""
 
 import re
-import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +10,6 @@ from pyspark.sql.types import StructType
 from tarnworks.schemas import STRING, struct
 from tarnworks.sources.outputs import write_once
 
-# Spark plans a file scan from a list of all its files in memory. This many files hold a petabyte
-# once they are compacted; a larger scan is refused instead of running out of memory.
-MAX_FILES_PER_SCAN = 2_000_000
-
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing = threading.Lock()
-
 
 def load(
     spark: SparkSession,
@@ -27,23 +18,22 @@ def load(
     file_format: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """Scan files or folders whose names are taken literally, not as patterns.
-
-    Spark would list them with one task per path; two tasks per core do it much sooner.
-    """
+    """Scan files or folders whose names are taken literally, not as patterns."""
     literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     reader = spark.read.format(file_format).schema(schema)
     reader = reader.options(ignoreMissingFiles="false", ignoreCorruptFiles="false", **options)
-    with _few_listing_tasks(spark):
-        return reader.load(literal)
+    return reader.load(literal)
+
+
+def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The path, modificationTime and length of all files below ``folders``, which stay unread."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return load(spark, folders, schema, "binaryFile", recursiveFileLookup="true").drop("content")
 
 
 def file_paths(files: DataFrame) -> list[str]:
-    """The distinct values of ``files.file_path``, as the argument of one scan."""
-    named = files.select("file_path").limit(MAX_FILES_PER_SCAN + 1).toArrow()["file_path"]
-    if len(named) > MAX_FILES_PER_SCAN:
-        raise ValueError(f"more than {MAX_FILES_PER_SCAN:,} files in one scan; read it in ranges")
-    return sorted(set(named.to_pylist()))
+    """The distinct values of ``files.file_path``. Spark plans every scan from such a list."""
+    return sorted(set(files.select("file_path").toArrow()["file_path"].to_pylist()))
 
 
 def read_files(files: DataFrame, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -89,16 +79,5 @@ def read_listed(
     return rows.withColumn("file_path", decoded_path())
 
 
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    with _listing:
-        usual = spark.conf.get(LISTING_TASKS)
-        spark.conf.set(LISTING_TASKS, min(int(usual), 2 * spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(LISTING_TASKS, usual)
-
-
 def _one_spelling(path: Column) -> Column:
     return F.replace(path, F.lit("file:///"), F.lit("file:/"))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,25 +21,26 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     All steps end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in started]
 
 
 def together_or_alone(
-    tables: Sequence[str], attempt: Callable[[Sequence[str]], Result]
+    names: Sequence[str], attempt: Callable[[Sequence[str]], Result]
 ) -> list[Result]:
-    """Attempt all tables in one go and, if that fails, each on its own.
+    """Attempt all named tables or batches in one go and, if that fails, each on its own.
 
-    Returns the results of the attempts that succeeded, so one broken table never stops the others.
+    Returns the results of the attempts that succeeded, so a broken one never stops the others.
     ``attempt`` must be safe to repeat.
     """
-    if not tables:
+    if not names:
         return []
     try:
-        return [attempt(tables)]
+        return [attempt(names)]
     except Exception as error:
-        if len(tables) == 1:
-            log.error("%s failed: %s", tables[0], error)
+        if len(names) == 1:
+            log.error("%s failed: %s", names[0], error)
             return []
-        log.warning("%d tables failed together; trying each on its own", len(tables))
-    return [result for table in tables for result in together_or_alone([table], attempt)]
+        log.warning("%s failed together; trying each on its own", ", ".join(names))
+    return [result for name in names for result in together_or_alone([name], attempt)]

@@ -1,6 +1,7 @@
 """Streams of arriving records. None has a watermark, so no record is dropped for being late."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,8 @@ from pyspark.sql.types import BinaryType
 
 from tarnworks.functions.clock import floor_to_hour
 from tarnworks.functions.hashing import fingerprint
-from tarnworks.functions.records import control_totals, is_complete, rejection_reason
-from tarnworks.loading.quarantine import append_or_quarantine
-from tarnworks.loading.selection import receipt
+from tarnworks.functions.records import control_totals, is_complete
+from tarnworks.loading.quarantine import append_arrivals
 from tarnworks.operators.joins import union_all
 from tarnworks.plans.bounds import APPEND_LOOKBACK
 from tarnworks.plans.layout import TWO_SORT_KEYS, Layout, period
@@ -29,17 +29,7 @@ OWNED_RECORD = struct(struct(table_name=STRING), RECORD)
 
 def append_records(stream: FileStream, lake: Lake) -> StreamingQuery:
     """Append each micro-batch to its tables, and its unloadable records to the quarantine."""
-    registered = F.col("table_name").isin(list(lake.layouts))
-    reason = F.when(registered, rejection_reason()).otherwise("unregistered table")
-
-    def write(batch: DataFrame, run_id: str) -> None:
-        batch_id = F.when(registered, receipt(F.lit(run_id))).otherwise(run_id)
-        with cached(batch.withColumn("batch_id", batch_id)) as records:
-            # There is at most one batch per registered table.
-            batches = records.where("reason IS NULL").select("batch_id", "table_name").distinct()
-            append_or_quarantine(lake, records, dict(batches.collect()))
-
-    return stream.start(stream.read(LANDING_ROW).withColumn("reason", reason), write)
+    return stream.start(stream.read(LANDING_ROW), partial(append_arrivals, lake))
 
 
 def volume_table(spark: SparkSession, path: str) -> Table:
@@ -91,7 +81,7 @@ def route_by_lateness(
         targets = {f"{run_id}_{name}": table for name, table in tables.items()}
         append_batches(routed, targets, f"{folder}/loads")
 
-    return stream.start(stream.read(LANDING_ROW), write)
+    return stream.start(stream.read(LANDING_ROW), write, compacting=list(tables.values()))
 
 
 def route_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,6 +112,8 @@ def drop_retries(stream: FileStream, records: Table) -> StreamingQuery:
     """
     arriving = stream.read(LANDING_ROW).where(is_complete())
     marked = arriving.select(*OWNED_RECORD.names, fingerprint(OWNED_RECORD).alias("fingerprint"))
-    return stream.start(
-        marked, lambda batch, run_id: append_new(records, batch, ["fingerprint"], run_id)
-    )
+
+    def write(batch: DataFrame, run_id: str) -> None:
+        append_new(records, batch, ["fingerprint"], run_id)
+
+    return stream.start(marked, write, compacting=[records])

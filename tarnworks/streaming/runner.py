@@ -1,14 +1,16 @@
 """File streams whose micro-batches take effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tarnworks.session import unique_name
+from tarnworks.maintenance.compaction import compact_range
+from tarnworks.session import scratch_scope, unique_name
 from tarnworks.sources.folders import Folder
+from tarnworks.tables.table import Table
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,7 @@ class FileStream:
     file_format: str = "parquet"
     files_per_batch: int = 5000
     interval: str | None = None
+    batches_per_compaction: int = 12
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving rows, under the declared ``schema``."""
@@ -32,17 +35,28 @@ class FileStream:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.inbox)
 
     def start(
-        self, rows: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        write: Callable[[DataFrame, str], None],
+        mode: str = "append",
+        compacting: Sequence[Table] = (),
     ) -> StreamingQuery:
         """Call ``write`` with each micro-batch of ``rows`` and its receipt.
 
         A replayed micro-batch gets the same receipt. A new checkpoint numbers its batches from 0
         again, so the receipts also carry a name that belongs to the checkpoint.
+
+        A micro-batch's intermediate results are deleted when it ends. Now and then, the small files
+        of the tables in ``compacting`` are merged, since no scheduled compaction visits those.
         """
         identity = Folder(self.spark, self.checkpoint).settle("stream.json", {"id": unique_name()})
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            write(batch, f"stream_{identity['id']}_{number:08d}")
+            with scratch_scope(self.spark):
+                write(batch, f"stream_{identity['id']}_{number:08d}")
+            if (number + 1) % self.batches_per_compaction == 0:
+                for table in compacting:
+                    compact_range(table, None, None, rewrite_all=False)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)

@@ -5,6 +5,7 @@ touches from their whole history. A late update thus takes its proper place, and
 nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -14,21 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnworks.functions.clock import EPOCH, moment, seconds_between
 from tarnworks.ledger.alerts import STUCK_AFTER
-from tarnworks.ledger.store import BY_JOB_DAY, latest_state
+from tarnworks.ledger.store import BY_JOB_DAY, files_of_jobs, latest_state
 from tarnworks.operators.joins import lookup
-from tarnworks.schemas import (
-    BOOLEAN,
-    JOB_KEY,
-    JOB_KEY_FIELDS,
-    LONG,
-    STATUS_UPDATE,
-    STRING,
-    TIME,
-    struct,
-)
-from tarnworks.session import checkpoint
+from tarnworks.schemas import JOB_KEY, JOB_KEY_FIELDS, LONG, STATUS_UPDATE, STRING, TIME, struct
+from tarnworks.session import materialize
 from tarnworks.streaming.runner import FileStream
-from tarnworks.tables.changes import merge, upsert
+from tarnworks.tables.changes import overwrite, upsert
 from tarnworks.tables.table import Table
 
 JOB_STATE = struct(JOB_KEY_FIELDS, status=STRING, updated_at=TIME, receipt=STRING, attempts=LONG)
@@ -41,14 +33,18 @@ class UpdateHistory:
     """The distinct updates that a stream has delivered."""
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = replace(BY_JOB_DAY, metrics={"issued_at": "full"})
+        layout = replace(BY_JOB_DAY, metrics={"ts": "full", "issued_at": "full"})
         self._table = Table(spark, path, STATUS_UPDATE, layout)
 
+    def follow(self, stream: FileStream, take_in: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Start a stream of status changes whose ``take_in`` adds them to this history."""
+        return stream.start(stream.read(STATUS_UPDATE), take_in, compacting=[self._table])
+
     def add(self, batch: DataFrame, run_id: str) -> DataFrame:
         """Take in a micro-batch, and return all updates of the jobs that it touches."""
-        nearby = self._table.refresh().read(self._table.files_near(batch))
+        nearby = self._table.refresh().read(files_of_jobs(self._table, batch))
         earlier = lookup(nearby, batch.select(*JOB_KEY).distinct(), JOB_KEY, "left_semi")
-        updates = checkpoint(
+        updates = materialize(
             earlier.withColumn("is_new", F.lit(False))
             .unionByName(batch.withColumn("is_new", F.lit(True)))
             .groupBy(*STATUS_UPDATE.names)
@@ -59,7 +55,7 @@ class UpdateHistory:
 
     def event_time(self) -> datetime:
         """The latest time at which a delivered update was issued."""
-        return self._table.files().agg(F.max("issued_at_upper")).first()[0] or EPOCH
+        return self._table.refresh().files().agg(F.max("issued_at_upper")).first()[0] or EPOCH
 
 
 class LedgerState:
@@ -71,14 +67,14 @@ class LedgerState:
 
     def follow(self, stream: FileStream) -> StreamingQuery:
         """Keep the state up to date from a stream of status changes."""
-        return stream.start(stream.read(STATUS_UPDATE), self.take_in)
+        return self._history.follow(stream, self.take_in)
 
     def take_in(self, batch: DataFrame, run_id: str) -> None:
         """Upsert the jobs of one micro-batch."""
         state = latest_state(self._history.add(batch, run_id)).selectExpr(
             *JOB_KEY, "status", "issued_at AS updated_at", "batch_id AS receipt", "attempts"
         )
-        upsert(self._jobs, state, JOB_KEY, run_id)
+        upsert(self._jobs, materialize(state), JOB_KEY, run_id, files_of_jobs)
 
     def jobs(self) -> DataFrame:
         """The current state."""
@@ -88,43 +84,36 @@ class LedgerState:
 class StuckJobWatch:
     """Alerts on claims that stay IN_PROGRESS too long, kept below ``folder``.
 
-    Only claims that are open or were released too late are stored. An alert is raised once event
-    time has passed a claim's deadline, and withdrawn if a late update shows a timely release.
+    Only claims that are open or were released too late are stored, and a micro-batch rewrites only
+    those near its own jobs. An alert is raised once event time has passed a claim's deadline, which
+    takes no write, and withdrawn if a late update shows a timely release.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stuck_after: timedelta = STUCK_AFTER):
         self._history = UpdateHistory(spark, f"{folder}/updates")
-        layout = replace(BY_JOB_DAY, partition_by=())
-        self._claims = Table(spark, f"{folder}/claims", struct(CLAIM, alerted=BOOLEAN), layout)
+        self._claims = Table(spark, f"{folder}/claims", CLAIM, BY_JOB_DAY)
         self._stuck_after = stuck_after
 
     def follow(self, stream: FileStream) -> StreamingQuery:
         """Raise and withdraw alerts from a stream of status changes."""
-        return stream.start(stream.read(STATUS_UPDATE), self.take_in)
+        return self._history.follow(stream, self.take_in)
 
     def take_in(self, batch: DataFrame, run_id: str) -> None:
-        """Renew the claims of one micro-batch's jobs, and judge all claims at the event time."""
-        renewed = self._suspect_claims(self._history.add(batch, run_id))
-        now, touched = self._history.event_time(), batch.select(*JOB_KEY).distinct()
-
-        def combine(claims: DataFrame) -> DataFrame:
-            others = lookup(claims.drop("alerted"), touched, JOB_KEY, "left_anti")
-            return self._judged(others.unionByName(renewed), now)
-
-        merge(self._claims, renewed, combine, run_id)
+        """Renew the claims of one micro-batch's jobs."""
+        updates = self._history.add(batch, run_id)
 
-    def check(self, now: datetime) -> None:
-        """Judge the open claims at ``now``, for when a silent stream doesn't move event time on."""
-        claims = self._claims.refresh().read()
-        merge(self._claims, claims, lambda stored: self._judged(stored, now))
+        def renew(claims: DataFrame) -> DataFrame:
+            others = lookup(claims, updates.select(*JOB_KEY).distinct(), JOB_KEY, "left_anti")
+            return others.unionByName(self._suspect_claims(updates))
 
-    def alerts(self) -> DataFrame:
-        """The alerts that stand."""
-        return self._claims.refresh().read().where("alerted").drop("alerted")
+        if not self._claims.has_receipt(run_id):
+            overwrite(self._claims, files_of_jobs(self._claims, updates), renew, run_id)
 
-    def _judged(self, claims: DataFrame, now: datetime) -> DataFrame:
+    def alerts(self, now: datetime | None = None) -> DataFrame:
+        """The alerts that stand at the stream's event time, or at ``now`` if it has gone silent."""
+        ended_at = F.coalesce("released_at", moment(now or self._history.event_time()))
         deadline = F.col("claimed_at") + F.lit(self._stuck_after)
-        return claims.withColumn("alerted", F.coalesce("released_at", moment(now)) > deadline)
+        return self._claims.refresh().read().where(ended_at > deadline)
 
     def _suspect_claims(self, updates: DataFrame) -> DataFrame:
         """The claims that no update has followed in time.

@@ -1,16 +1,14 @@
-"""Changes that depend on what a table holds. Each reads only the partitions that it touches."""
+"""Changes that depend on what a table holds. Each reads and rewrites only the files it touches."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.plans.layout import Layout
 from tarnworks.session import cached
-from tarnworks.sources.paths import file_paths, load
-from tarnworks.tables.commits import COMMIT_ATTEMPTS, CommitConflict
-from tarnworks.tables.distribution import with_stored_row_ids
+from tarnworks.sources.paths import load
+from tarnworks.tables.distribution import with_source_row_ids
 from tarnworks.tables.table import Table
 
 
@@ -20,55 +18,50 @@ def rewrite(
     layout: Layout | None = None,
     batch_id: str | None = None,
     add_columns: Callable[[DataFrame], DataFrame] | None = None,
-    keeps_partitions: bool = True,
 ) -> None:
-    """Replace some of the table's ``files`` by their rows written anew, in one commit.
+    """Replace some of the table's ``files`` by as many rows written anew, in one commit.
 
-    ``add_columns`` may derive values to store or to sort by. If the rewrite ``keeps_partitions``,
-    the old files' sizes decide the number of new ones, and the rows needn't be counted first.
+    ``add_columns`` may derive values to store or to sort by. The old files' sizes decide the
+    number of new ones. Without any files there is no commit.
     """
-    paths = file_paths(files)
+    old = files.select("file_path", "file_size_in_bytes", table.is_partitioned_as_now()).toArrow()
+    paths, sizes, in_place = old.to_pydict().values()
     if not paths:
         return
-    rows = with_stored_row_ids(load(table.spark, paths, table.schema))
+    rows = with_source_row_ids(load(table.spark, sorted(paths), table.schema))
     if add_columns:
         rows = add_columns(rows)
-    layout = layout or table.layout
-    full_files = replace(layout, uncut_load_bytes=layout.target_file_bytes)
-    written = table.stage(rows, full_files, like=files if keeps_partitions else None)
-    table.replace_files(paths, written, batch_id)
+    written = table.stage(rows, layout, stored_bytes=sum(sizes), like=files if all(in_place) else None)
+    table.replace_files(files, written, batch_id)
 
 
-def merge(
+def overwrite(
     table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
+    files: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    batch_id: str | None = None,
+) -> None:
+    """Replace some of the table's ``files`` by any ``change`` of their rows, in one commit."""
+    table.replace_files(files, table.stage(change(table.read(files))), batch_id, "overwrite")
+
+
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
     batch_id: str | None = None,
+    find_files: Callable[[Table, DataFrame], DataFrame] = Table.files_near,
 ) -> None:
-    """Replace the partitions that ``changes`` touch by ``combine`` of their rows, in one commit.
+    """Store ``rows`` in the place of those with the same ``key``, which decides the partition.
 
-    A merge that loses the race against another writer starts over from that writer's result.
+    Two jobs must not add the same keys to one table at the same time.
     """
-    for attempts_left in reversed(range(COMMIT_ATTEMPTS)):
-        if table.has_receipt(batch_id):
-            return
-        touched = [] if table.is_new else file_paths(table.files_near(changes))
-        written = table.stage(combine(load(table.spark, touched, table.schema)))
-        try:
-            table.replace_files(touched, written, batch_id, "overwrite")
-            return
-        except CommitConflict:
-            if not attempts_left:
-                raise
-
-
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], batch_id: str | None = None) -> None:
-    """Store ``rows`` in the place of those with the same ``key``, which decides the partition."""
-
-    def combine(stored: DataFrame) -> DataFrame:
+
+    def change(stored: DataFrame) -> DataFrame:
         return lookup(stored, rows.select(*key), key, "left_anti").unionByName(rows)
 
-    merge(table, rows, combine, batch_id)
+    if not table.has_receipt(batch_id):
+        overwrite(table, find_files(table, rows), change, batch_id)
 
 
 def append_new(

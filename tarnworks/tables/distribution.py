@@ -1,29 +1,31 @@
 """Shuffling rows so that every partition becomes ceil(bytes / target) files.
 
 ``repartitionByRange`` would cut small partitions in two, keep all rows of a hot key in one task
-and read every column twice. Here a partition that fits one file goes whole to a shared task, and
-a larger one gets a task per file, with cuts chosen from its sort columns alone.
+and balance rows instead of bytes. Here a partition that fits one file goes whole to a shared task,
+and a larger one gets a task per file, with cuts that give each file the same share of its bytes.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarnworks.functions.numbers import total
 from tarnworks.operators.cells import end_generated_code, with_cell
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds
 from tarnworks.operators.running import Over, running
-from tarnworks.session import materialize, materialize_measured
+from tarnworks.session import materialize_measured
 
-# Keys looked at to place the cuts. This many make files differ by about 4 % in rows.
+# Keys looked at to place the cuts. This many make files differ by about 4 % in size.
 SAMPLED_KEYS_PER_FILE = 600
-SMALL_WRITE_TASKS = 64
-# Small partitions reach their tasks by hash, so cores need several tasks each for an even load.
-SHARED_TASKS_PER_CORE = 4
+# Small partitions reach their tasks by hash, so each task gets well under one file's worth.
+SHARED_TASKS_PER_FILE = 4
 
 # An evenly spread number that tells even identical rows apart, so that a hot key can be cut. A
 # repeated task must give the same numbers, or a lost executor could send a row to two files.
@@ -32,58 +34,104 @@ ROW_ID = "_row_id"
 
 @dataclass(frozen=True)
 class FilePlan:
-    """How many files each partition gets. ``large`` lists the partitions that need several."""
+    """The tasks of a write. ``large`` has the partitions that need several files, with their cuts."""
 
-    large: DataFrame
-    large_files: int
-    most_files: int
     shared_tasks: int
+    large: DataFrame | None = None
+    large_files: int = 0
+    most_files: int = 0
 
 
-def with_stored_row_ids(scan: DataFrame) -> DataFrame:
-    """Number the rows of a Parquet scan by their places, which spares `distribute` a sort."""
-    return scan.withColumn(ROW_ID, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-
-
-def plan_files(sizes: DataFrame, target_bytes: int) -> FilePlan:
-    """Plan a write from ``sizes``: each partition's key with its ``_rows`` and ``_bytes``."""
-    planned, (large_files, most_files, small_partitions, small_bytes) = materialize_measured(
-        sizes.selectExpr("*", f"int(ceil(_bytes / {target_bytes})) AS _files"),
-        total(F.expr("if(_files > 1, _files, 0)")),
-        F.expr("coalesce(max(_files), 0)"),
-        F.expr("count_if(_files <= 1)"),
-        total(F.expr("if(_files <= 1, _bytes, 0)")),
-    )
-    fewest = SHARED_TASKS_PER_CORE * sizes.sparkSession.sparkContext.defaultParallelism
-    shared_tasks = min(small_partitions, max(fewest, math.ceil(2 * small_bytes / target_bytes)))
-    return FilePlan(planned.where("_files > 1"), large_files, most_files, max(shared_tasks, 1))
+@dataclass(frozen=True)
+class FilePlanner:
+    """Plans how ``rows`` with the stored ``columns`` become files of ``file_bytes`` per ``key``.
 
+    The files of a large partition hold consecutive ranges of ``range_by``, or any rows without it.
+    """
 
-def distribute_whole(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """Shuffle ``rows`` by partition ``key`` when every partition fits one file."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks or min(cores, SMALL_WRITE_TASKS), *key)
+    rows: DataFrame
+    columns: T.StructType
+    key: Sequence[str]
+    range_by: Sequence[str]
+    file_bytes: int
+
+    def plan(self, stored_bytes: int | None = None, sizes: DataFrame | None = None) -> FilePlan:
+        """Size the partitions by the bytes of all their rows before compression.
+
+        Rows that are stored already take ``stored_bytes`` in all, which tells how they compress.
+        ``sizes`` may even give each partition's ``_rows`` and stored ``_bytes``.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        all_bytes = self._survey[1] if stored_bytes is None else stored_bytes
+        if all_bytes <= self.file_bytes:
+            return FilePlan(cores)
+        if sizes is None:
+            measured, row_bytes = self._survey
+            sizes = measured.groupBy(*self.key).agg(
+                F.sum("_rows").alias("_rows"), (F.sum("_bytes") * (all_bytes / row_bytes)).alias("_bytes")
+            )
+        planned, (large_files, most_files, small_partitions, small_bytes) = materialize_measured(
+            sizes.selectExpr("*", f"int(least(ceil(_bytes / {self.file_bytes}), _rows)) AS _files"),
+            total(F.expr("if(_files > 1, _files, 0)")),
+            F.max("_files"),
+            F.expr("count_if(_files <= 1)"),
+            total(F.expr("if(_files <= 1, _bytes, 0)")),
+        )
+        wanted = max(cores, math.ceil(SHARED_TASKS_PER_FILE * small_bytes / self.file_bytes))
+        large = self._with_tasks(planned.where("_files > 1")) if large_files else None
+        return FilePlan(max(min(small_partitions, wanted), 1), large, large_files, most_files)
+
+    @cached_property
+    def _survey(self) -> tuple[DataFrame, int]:
+        """One pass that adds up each partition, and draws keys by the widths of their rows."""
+        step = math.ceil(self.file_bytes / SAMPLED_KEYS_PER_FILE)
+        row_id = ROW_ID if ROW_ID in self.rows.columns else F.xxhash64(F.rand(2)).alias(ROW_ID)
+        is_drawn = F.expr(f"rand(1) * {step} < _width" if self.range_by else "false")
+        width = " + ".join(_plain_bytes(f"`{field.name}`", field.dataType) for field in self.columns)
+        measured, (row_bytes,) = materialize_measured(
+            self.rows.selectExpr("*", f"0L + {width} AS _width")
+            .withColumn("_place", F.when(is_drawn, F.struct(*self.range_by, row_id)))
+            .groupBy(*self.key, "_place")
+            .agg(F.count("*").alias("_rows"), F.sum("_width").alias("_bytes"))
+            .withColumn("_weight", F.expr(f"greatest(_bytes, _rows * {step})")),
+            total("_bytes"),
+        )
+        return measured, row_bytes
+
+    def _with_tasks(self, large: DataFrame) -> DataFrame:
+        """Add each large partition's ``_first_task``, and the ``bounds`` between its files."""
+        tasks = running(large, [], self.key, _first_task=Over("before", "sum", "_files"))
+        tasks = tasks.selectExpr(*self.key, "_files", "int(_first_task) AS _first_task")
+        if self.range_by:
+            drawn = self._survey[0].where("_place IS NOT NULL").select(*self.key, "_place", "_weight")
+            heaviest = drawn.groupBy(*self.key).agg(F.expr("max(_weight) / sum(_weight) AS _share"))
+            places = lookup(lookup(drawn, large, self.key, "inner"), heaviest, self.key)
+            # A key that outweighs a whole file would leave another file empty.
+            weight = "if(_share * _files < 1, _weight, 1)"
+            cuts = cell_bounds(places, [*self.key, "_files"], "_place", "_files", weight)
+            tasks = lookup(tasks, cuts, [*self.key, "_files"])
+        return lookup_table(tasks)
+
+
+def with_source_row_ids(rows: DataFrame) -> DataFrame:
+    """Number rows by their places in Parquet files, if they come straight from such files."""
+    try:
+        source = rows.metadataColumn("_metadata")
+        return rows.withColumn(ROW_ID, F.xxhash64(source["file_path"], source["row_index"]))
+    except AnalysisException:
+        return rows
 
 
 def distribute(
     rows: DataFrame, key: Sequence[str], plan: FilePlan, range_by: Sequence[str]
 ) -> DataFrame:
-    """Shuffle ``rows`` by partition ``key`` so that a task's rows of one partition are one file.
+    """Shuffle ``rows`` by partition ``key`` so that a task's rows of one partition are one file."""
+    if plan.large is None:
+        return rows.repartition(plan.shared_tasks, *key)
 
-    The files of a large partition hold consecutive ranges of ``range_by``, or any rows if it is
-    empty.
-    """
-    if not plan.large_files:
-        return distribute_whole(rows, key, plan.shared_tasks)
-
-    large = running(plan.large, [], key, _first_task=Over("before", "sum", "_files"))
-    large = large.withColumn("_first_task", F.col("_first_task").cast("int"))
     shared_task = F.pmod(F.xxhash64(*key), F.lit(plan.shared_tasks)) + plan.large_files
     prepared = {"_shared_task": shared_task.cast("int"), "_place": F.struct(*range_by, ROW_ID)}
-    unplaced = end_generated_code(_with_row_ids(rows).withColumns(prepared))
-    if range_by:
-        large = lookup(large, _cuts(rows, key, plan, range_by), [*key, "_files"])
-    placed = lookup(unplaced, lookup_table(large), key)
+    placed = lookup(end_generated_code(_with_row_ids(rows).withColumns(prepared)), plan.large, key)
     if range_by:
         placed = with_cell(placed, "_file", "_place", "bounds", plan.most_files)
     else:
@@ -94,19 +142,29 @@ def distribute(
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:
-    """The sort gives a repeated task the same numbers, whatever order its input arrives in."""
-    if ROW_ID in rows.columns:
+    """Rows from a shuffle arrive in any order, so they are numbered in the order of a hash."""
+    if ROW_ID in rows.columns or ROW_ID in (rows := with_source_row_ids(rows)).columns:
         return rows
-    in_fixed_order = rows.sortWithinPartitions(*rows.columns)
+    in_fixed_order = rows.withColumn(ROW_ID, F.xxhash64(*rows.columns)).sortWithinPartitions(ROW_ID)
     return in_fixed_order.withColumn(ROW_ID, F.xxhash64(F.monotonically_increasing_id()))
 
 
-def _cuts(
-    rows: DataFrame, key: Sequence[str], plan: FilePlan, range_by: Sequence[str]
-) -> DataFrame:
-    """The ``bounds`` between the files of each large partition. They only steer file sizes."""
-    keys = lookup(rows.select(*key, *range_by), lookup_table(plan.large), key, "inner")
-    drawn = keys.where(f"rand(1) * _rows < {SAMPLED_KEYS_PER_FILE}L * _files")
-    place = F.struct(*range_by, F.xxhash64(F.rand(2)).alias(ROW_ID))
-    places = materialize(drawn.select(*key, "_files", place.alias("_place")))
-    return cell_bounds(places, [*key, "_files"], "_place", "_files")
+def _plain_bytes(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in Parquet without dictionary or compression."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            size = f"4 + octet_length({value})"
+        case T.AtomicType():
+            size = f"nvl2({value}, {_number_bytes(kind)}, 0)"
+        case T.ArrayType(elementType=T.StringType()):
+            size = f"4 * array_size({value}) + octet_length(concat_ws('', {value}))"
+        case T.ArrayType(elementType=T.NumericType()):
+            size = f"{_number_bytes(kind.elementType)} * array_size({value})"
+        case _:
+            size = f"octet_length(to_json({value}))"
+    return f"coalesce({size}, 0)"
+
+
+def _number_bytes(kind: T.DataType) -> int:
+    is_short = isinstance(kind, T.IntegerType | T.ShortType | T.ByteType | T.FloatType | T.DateType)
+    return 4 if is_short else 8

@@ -3,7 +3,6 @@
 import json
 from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -14,7 +13,8 @@ from tarnworks.functions.clock import epoch_hour, floor_to_day
 from tarnworks.functions.records import control_totals
 from tarnworks.operators.joins import lookup, lookup_table, union_all
 from tarnworks.plans.filters import Filter
-from tarnworks.plans.layout import DAILY, HOURLY, Layout
+from tarnworks.plans.layout import DAILY, Layout
+from tarnworks.plans.registry import registered_layout
 from tarnworks.schemas import RECORD, SNAPSHOT, STRING, struct
 from tarnworks.session import materialize, unique_name
 from tarnworks.sources.folders import Folder
@@ -36,9 +36,9 @@ class Lake:
 
     @classmethod
     def of(cls, registry: DataFrame, path: str) -> "Lake":
-        """The lake of a registry with one ``table_name`` and ``table_group`` per table."""
-        groups = registry.select("table_name", "table_group").collect()
-        layouts = {name: HOURLY if group == "hourly" else DAILY for name, group in sorted(groups)}
+        """The lake of a registry, whose rows set the layouts as `plans.registry` describes."""
+        entries = sorted(registry.collect(), key=lambda entry: entry.table_name)
+        layouts = {entry.table_name: registered_layout(entry.asDict()) for entry in entries}
         return cls(registry.sparkSession, path, layouts)
 
     def table(self, name: str) -> Table:
@@ -51,12 +51,13 @@ class Lake:
         return {name: self._open(name, self.layouts.get(name, DAILY)) for name in names}
 
     def group(self, name: str) -> str:
-        """'hourly' or 'daily': the time that one of the table's partitions spans."""
-        return "hourly" if self.layouts[name].partition_by[0].transform == "hour" else "daily"
+        """'hourly' or 'daily': how the table is compacted, by the partitioning that it has now."""
+        transforms = [field.transform for field in self.table(name).layout.partition_by]
+        return "hourly" if "hour" in transforms else "daily"
 
     def chosen(self, tables: Sequence[str] | None, group: str | None = None) -> list[str]:
         """The given tables, or all if none are given. They must exist, and be of the ``group``."""
-        known = [name for name in self.layouts if group in (None, self.group(name))]
+        known = [name for name in self.layouts if group is None or group == self.group(name)]
         unknown = sorted(set(tables or []) - set(known))
         if unknown:
             raise ValueError(f"not among the {group or 'registered'} tables: {', '.join(unknown)}")
@@ -68,19 +69,13 @@ class Lake:
         return literal_rows(self.spark, groups, struct(table_name=STRING, table_group=STRING))
 
     def snapshots(self) -> DataFrame:
-        """The kept commits of all tables, in the catalog's format."""
-        rows = [
-            (
-                commit.snapshot_id,
-                name,
-                datetime.fromisoformat(commit.committed_at),
-                commit.operation,
-                {"batch_id": commit.batch_id} if commit.batch_id else {},
-            )
+        """The commits of all tables, in the catalog's format."""
+        summary = F.expr("if(batch_id IS NULL, map(), map('batch_id', batch_id))")
+        commits = [
+            table.history().withColumns({"table_name": F.lit(name), "summary": summary})
             for name, table in self.stored_tables().items()
-            for commit in table.version.commits
         ]
-        return literal_rows(self.spark, rows, SNAPSHOT)
+        return union_all([literal_rows(self.spark, [], SNAPSHOT), *commits]).select(SNAPSHOT.names)
 
     def read(self) -> DataFrame:
         """The records of all tables with their ``table_name``, as one scan."""

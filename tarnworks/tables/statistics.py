@@ -1,6 +1,5 @@
 """Per-file column statistics, by which reads skip files."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from tarnworks.functions.text import short_upper_bound
-from tarnworks.plans.layout import Layout
+from tarnworks.plans.layout import METRICS_MODE, Layout
 from tarnworks.schemas import LONG, STRING, struct
 
 
@@ -25,27 +24,39 @@ def metrics_modes(schema: StructType, layout: Layout) -> dict[str, str]:
 
 
 def column_statistics(schema: StructType, modes: Mapping[str, str]) -> Column:
-    """An aggregate struct: ``record_count``, and ``<column>_nulls``, ``_lower`` and ``_upper``.
+    """An aggregate struct of ``record_count`` and the `kept_statistics`, computed from rows."""
+    kept = kept_statistics(schema, modes, "count_if(`{}` IS NULL)", "min(`{}`)", "max(`{}`)")
+    return F.expr(f"struct({', '.join(['count(*) AS record_count', *kept])})")
+
+
+def kept_statistics(
+    schema: StructType,
+    modes: Mapping[str, str],
+    nulls: str = "`{}_nulls`",
+    least: str = "`{}_lower`",
+    greatest: str = "`{}_upper`",
+) -> list[str]:
+    """SQL for ``<column>_nulls``, ``_lower`` and ``_upper``, from patterns for their exact values.
 
     Mode 'none' gives nothing for its column and 'counts' only the nulls. 'truncate(N)' shortens
     text bounds to N code points in such a way that they still enclose every value.
     """
-    statistics = ["count(*) AS record_count"]
+    statistics = []
     for name, mode in modes.items():
-        parsed = re.fullmatch(r"none|counts|full|truncate\(([1-9]\d*)\)", mode)
+        parsed = METRICS_MODE.fullmatch(mode)
         if not parsed:
             raise ValueError(f"unknown metrics mode {mode!r} for {name}")
         if mode == "none":
             continue
-        statistics.append(f"count_if(`{name}` IS NULL) AS `{name}_nulls`")
+        statistics.append(f"{nulls.format(name)} AS `{name}_nulls`")
         if mode == "counts":
             continue
-        lower, upper = f"min(`{name}`)", f"max(`{name}`)"
+        lower, upper = least.format(name), greatest.format(name)
         if parsed[1] and schema[name].dataType == STRING:
             width = int(parsed[1])
             lower, upper = f"left({lower}, {width})", short_upper_bound(upper, width)
         statistics += [f"{lower} AS `{name}_lower`", f"{upper} AS `{name}_upper`"]
-    return F.expr(f"struct({', '.join(statistics)})")
+    return statistics
 
 
 def statistics_schema(schema: StructType) -> StructType:

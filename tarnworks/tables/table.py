@@ -1,25 +1,23 @@
 """A partitioned Parquet table with pruned reads and all-or-nothing writes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import replace
-from functools import partial
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnworks.functions.numbers import total
-from tarnworks.operators.joins import lookup, union_all
+from tarnworks.operators.joins import union_all
 from tarnworks.plans.filters import Filter
+from tarnworks.plans.key_hashes import implied_filters, with_key_hashes
 from tarnworks.plans.layout import Layout, PartitionField
 from tarnworks.schemas import INT, LONG, STRING, struct
 from tarnworks.session import unique_name
-from tarnworks.sources.folders import Folder
-from tarnworks.sources.inputs import literal_rows
-from tarnworks.sources.paths import load, read_files
-from tarnworks.tables import commits
-from tarnworks.tables.commits import COMMIT_ATTEMPTS, CommitConflict, Version, new_snapshot_id
+from tarnworks.sources.paths import file_paths, load, read_files
+from tarnworks.tables.commits import Commit, CommitConflict, CommitLog, Version, new_snapshot_id
 from tarnworks.tables.statistics import statistics_schema
 from tarnworks.tables.writer import write_files
 
@@ -31,6 +29,8 @@ FILE_FACTS = struct(
     added_snapshot_id=LONG,
     removed_snapshot_id=LONG,
 )
+# This many lists that were merged equally often become one, so a read opens only a few.
+LISTS_PER_MERGE = 30
 
 
 class Table:
@@ -49,9 +49,8 @@ class Table:
         layout: Layout | None = None,
     ):
         self.spark, self.path = spark, path
-        self._log = Folder(spark, f"{path}/commits")
-        declared = Version(schema, (layout or Layout(),)) if schema else None
-        self.version = commits.newest(self._log, declared)
+        self._log = CommitLog(spark, path)
+        self.version = self._log.newest(Version(schema, (layout or Layout(),)) if schema else None)
         if self.version is None:
             raise FileNotFoundError(f"there is no table at {path}")
 
@@ -75,6 +74,11 @@ class Table:
         """The fields of all layouts. A file has nulls for those that its own layout lacks."""
         return list(dict.fromkeys(f for old in self.version.layouts for f in old.partition_by))
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns that decide a new row's partition."""
+        return list(dict.fromkeys(field.source for field in self.layout.partition_by))
+
     @property
     def is_new(self) -> bool:
         """Whether no file has been committed yet."""
@@ -82,28 +86,33 @@ class Table:
 
     def refresh(self) -> "Table":
         """Move on to the newest version."""
-        self.version = commits.newest(self._log, self.version)
+        self.version = self._log.newest(self.version)
         return self
 
     def has_receipt(self, batch_id: str | None) -> bool:
         """Whether the newest version shows this batch as committed."""
-        return self.refresh().version.has_receipt(batch_id)
+        return self._log.has_receipt(self.refresh().version, batch_id)
+
+    def history(self) -> DataFrame:
+        """One row for each commit: number, operation, batch_id, snapshot_id and committed_at."""
+        return self._log.history(self.version).drop("removed_files")
 
     def files(self, *filters: Filter) -> DataFrame:
         """The live files whose partition values and column bounds allow all ``filters``."""
-        live = self._read_lists(self.version.file_lists).where("removed_snapshot_id IS NULL")
+        live = self._read_lists(self.version.file_lists)
         return live.where(self.may_hold(*filters)) if filters else live
 
-    def known_files(self) -> DataFrame:
-        """The live files, and those that a commit removed which hasn't expired yet."""
-        kept = ", ".join(["-1", *[str(each.snapshot_id) for each in self.version.commits]])
-        listed = self._read_lists(self.version.file_lists)
-        return listed.where(f"coalesce(removed_snapshot_id, -1) IN ({kept})")
+    def known_files(self, commits: Column | None = None) -> DataFrame:
+        """The live files, and those removed by the commits in `history` that pass a test, or by any."""
+        removals = self._log.history(self.version).where("removed_files IS NOT NULL")
+        kept = removals if commits is None else removals.where(commits)
+        removed = file_paths(kept.selectExpr("removed_files AS file_path"))
+        return self._read_lists([*self.version.file_lists, *removed])
 
     def may_hold(self, *filters: Filter) -> Column:
         """A test on `files`: whether a file may hold a row that passes all ``filters``."""
         test = self.partition_may_hold(*filters)
-        for each in filters:
+        for each in self._with_implied(filters):
             test &= each.on_bounds(F.col(f"{each.column}_lower"), F.col(f"{each.column}_upper"))
             test &= F.expr(f"`{each.column}_nulls` IS DISTINCT FROM record_count")
         return test
@@ -111,7 +120,7 @@ class Table:
     def partition_may_hold(self, *filters: Filter) -> Column:
         """Like `may_hold`, but by partition values alone."""
         test = F.lit(True)
-        for each, field in product(filters, self.partition_fields):
+        for each, field in product(self._with_implied(filters), self.partition_fields):
             if field.source == each.column:
                 kind = self.schema[each.column].dataType
                 test &= each.on_partition(field, F.col(f"partition.{field.name}"), kind)
@@ -123,21 +132,37 @@ class Table:
         same = [number for number, old in layouts if old.partition_by == self.layout.partition_by]
         return F.col("layout_no").isin(same)
 
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the hash columns that the table computes for itself."""
+        return with_key_hashes(rows, self.schema)
+
     def partition_of_rows(self) -> Column:
         """The partition in which a row is stored under the current layout, as a struct."""
         return F.struct(*[f.of(self.schema).alias(f.name) for f in self.layout.partition_by])
 
-    def files_near(self, rows: DataFrame) -> DataFrame:
-        """The live files that may hold rows of the same partitions as ``rows``."""
-        fields, files = self.layout.partition_by, self.files()
+    def partition_of_files(self) -> Column:
+        """Like `partition_of_rows`, for those `files` that are partitioned as now."""
+        return F.struct(*[f"partition.{field.name}" for field in self.layout.partition_by])
+
+    def files_near(self, rows: DataFrame, **stretches: Column) -> DataFrame:
+        """The live files that may hold rows of the same partitions as ``rows``.
+
+        A keyword names a column and cuts its values into a few ``stretches`` per partition. A
+        file's bounds on that column must then meet one of the stretches that the rows lie in.
+        """
+        fields = self.layout.partition_by
+        meets = [f"partition.{field.name} <=> _{field.name}" for field in fields]
+        ends = [F.count("*")]
+        for name in stretches:
+            meets.append(f"({name}_lower <= _{name}_max AND {name}_upper >= _{name}_min) IS NOT FALSE")
+            ends += [F.min(name).alias(f"_{name}_min"), F.max(name).alias(f"_{name}_max")]
         if not fields or self.is_new:
-            return files
-        own = F.struct(*[f"partition.{field.name}" for field in fields])
-        theirs = self.partition_of_rows().alias("_values")
-        touched = rows.select(theirs, F.lit(True).alias("_touched")).distinct()
-        marked = lookup(files.withColumn("_values", own), touched, ["_values"])
-        near = marked.where(F.col("_touched") | ~self.is_partitioned_as_now())
-        return near.drop("_values", "_touched")
+            return self.files()
+        values = [field.of(self.schema).alias(f"_{field.name}") for field in fields]
+        touched = rows.groupBy(*values, *stretches.values()).agg(*ends)
+        files, as_now = self.files(), self.is_partitioned_as_now()
+        near = files.where(as_now).join(touched, F.expr(" AND ".join(meets)), "left_semi")
+        return near.union(files.where(~as_now)) if self.layout_no else near
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """The rows of some of the table's `files`, or of all."""
@@ -148,7 +173,7 @@ class Table:
     def scan(self, *filters: Filter) -> DataFrame:
         """The rows that pass all ``filters``, opening only the files that may hold any."""
         rows = self.read(self.files(*filters))
-        for each in filters:
+        for each in self._with_implied(filters):
             rows = rows.where(each.on_rows())
         return rows
 
@@ -172,91 +197,106 @@ class Table:
         self, file_lists: Sequence[str], batch_id: str | None, snapshot_id: int
     ) -> None:
         """Make the listed files visible together with the receipt."""
-
-        def add(newest: Version) -> Version:
-            return replace(newest, file_lists=(*newest.file_lists, *file_lists))
-
-        self.commit("append", add, batch_id, snapshot_id)
+        self._commit(Commit("append", batch_id, snapshot_id), dict.fromkeys(file_lists, 0))
 
     def replace_files(
-        self,
-        old_paths: Sequence[str],
-        new: DataFrame,
-        batch_id: str | None = None,
-        operation: str = "replace",
+        self, old: DataFrame, new: DataFrame, batch_id: str | None = None, operation: str = "replace"
     ) -> None:
-        """Swap live files for staged ``new`` ones in one commit.
+        """Swap live files for staged ``new`` ones in one commit, rewriting only the lists of those.
 
-        An 'overwrite' changes rows, so it conflicts with any write since this handle's version. A
-        'replace' only rearranges them: it is refused unless the row count holds, and conflicts only
-        with a job that has removed some of the same files.
+        It conflicts with a job that has removed some of the same files meanwhile. A 'replace' is
+        refused unless the number of rows stays the same.
         """
-        snapshot_id = new_snapshot_id()
-        added, attempts = _added_by(new, snapshot_id), 1
-        while True:
-            merged, rows_in, rows_out = self._merge_lists(old_paths, added, snapshot_id)
-            if operation == "replace" and rows_in != rows_out:
-                if attempts > 1:
-                    raise CommitConflict(f"another job has rewritten the same files of {self.path}")
-                raise RuntimeError(f"rewriting {rows_out} rows of {self.path} gave {rows_in}")
-            try:
-                swap = partial(self._swap_lists, merged, keep_appends=operation == "replace")
-                return self.commit(operation, swap, batch_id, snapshot_id)
-            except CommitConflict:
-                if operation != "replace" or attempts == COMMIT_ATTEMPTS:
-                    raise
-            # The new files are still good. Only the list is made again, from the newest version.
-            self.refresh()
-            added = self._read_lists([merged]).where(F.col("added_snapshot_id") == snapshot_id)
-            attempts += 1
-
-    def commit(
-        self,
-        operation: str,
-        change: Callable[[Version], Version],
-        batch_id: str | None = None,
-        snapshot_id: int | None = None,
-    ) -> None:
-        """Publish ``change`` of the newest version as the next one."""
-        self.version = commits.commit(
-            self._log, self.version, change, operation, batch_id, snapshot_id or new_snapshot_id()
+        levels, snapshot_id = self._newest_alike().file_lists, new_snapshot_id()
+        leaving = old.selectExpr("file_path", f"{snapshot_id}L AS removed_snapshot_id")
+        holders = self._lists_holding(leaving, levels)
+        held = self._read_lists(holders).drop("removed_snapshot_id").join(leaving, "file_path", "left")
+        fates = union_all(
+            [
+                _added_by(new, snapshot_id).selectExpr("*", "'added' AS fate"),
+                held.selectExpr("*", "nvl2(removed_snapshot_id, 'removed', 'kept') AS fate"),
+            ]
         )
+        seen, names = Observation(), ("added", "kept", "removed")
+        counts = [total(F.expr(f"if(fate = '{n}', record_count, 0)")).alias(n) for n in names]
+        folder, rows = self._save_list(fates.observe(seen, *counts), "fate"), seen.get
+        if operation == "replace" and rows["added"] != rows["removed"]:
+            raise RuntimeError(f"rewriting {rows['removed']} rows of {self.path} gave {rows['added']}")
 
-    def _merge_lists(
-        self, old_paths: Sequence[str], added: DataFrame, snapshot_id: int
-    ) -> tuple[str, int, int]:
-        """Save one list of all files after a swap; also return the rows added and removed."""
-        leaving = [(path, snapshot_id) for path in old_paths]
-        leaving = literal_rows(self.spark, leaving, struct(file_path=STRING, _removed_by=LONG))
-        removed_by = F.expr("coalesce(removed_snapshot_id, _removed_by)")
-        marked = self.known_files().join(leaving, "file_path", "left")
-        known = marked.withColumn("removed_snapshot_id", removed_by).drop("_removed_by")
-        balance = Observation()
-        sides = [
-            total(F.expr(f"if({side}_snapshot_id = {snapshot_id}, record_count, 0)")).alias(side)
-            for side in ("added", "removed")
-        ]
-        merged = self._save_list(union_all([added, known]).observe(balance, *sides))
-        return merged, balance.get["added"], balance.get["removed"]
-
-    def _swap_lists(self, merged: str, newest: Version, keep_appends: bool) -> Version:
-        """``newest`` with ``merged`` in the place of the lists of this handle's version."""
-        base = set(self.version.file_lists)
-        appended = [each for each in newest.file_lists if each not in base]
-        if not base.issubset(newest.file_lists) or (appended and not keep_appends):
-            raise CommitConflict(f"{self.path} was changed by another job")
-        return replace(newest, file_lists=(merged, *appended))
-
-    def _read_lists(self, file_lists: Sequence[str]) -> DataFrame:
+        added, kept, removed = [f"{folder}/fate={name}" if rows[name] else None for name in names]
+        lists = {added: 0, kept: max((levels[holder] for holder in holders), default=0)}
+        lists.pop(None, None)
+        self._commit(Commit(operation, batch_id, snapshot_id, removed), lists, holders)
+
+    def redefined(self, schema: StructType | None = None, layout: Layout | None = None) -> "Table":
+        """A handle with more columns or a new layout, which its first commit publishes.
+
+        That commit conflicts with any other since this handle's version.
+        """
+        draft, schema, layout = copy(self), schema or self.schema, layout or self.layout
+        layout.check(schema)
+        layouts = self.version.layouts + ((layout,) if layout != self.layout else ())
+        draft.version = replace(self.version, schema=schema, layouts=layouts)
+        return draft
+
+    def commit_definition(self) -> None:
+        """Publish the columns and layout without changing any file."""
+        self._commit(Commit("alter"), {})
+
+    def _commit(self, commit: Commit, added: Mapping[str, int], dropped: Sequence[str] = ()) -> None:
+        """Change the newest version's file lists, unless it has the commit's receipt already."""
+        newest = self._newest_alike()
+        if not self._log.has_receipt(newest, commit.batch_id):
+            if not newest.file_lists.keys() >= set(dropped):
+                raise CommitConflict(f"another job has rewritten the file lists of {self.path}")
+            lists = {path: level for path, level in newest.file_lists.items() if path not in dropped}
+            following = replace(
+                newest, file_lists=self._merged(lists | added), number=newest.number + 1, commit=commit
+            )
+            self._log.publish(newest, following)
+            newest = following
+        self.version = newest
+
+    def _newest_alike(self) -> Version:
+        """The newest version, if files that were written under this handle's still suit it."""
+        own, newest = self.version, self._log.newest(self.version)
+        if (newest.schema, newest.layouts[: len(own.layouts)]) != (own.schema, own.layouts):
+            raise CommitConflict(f"{self.path} was redefined while another job wrote to it")
+        return newest
+
+    def _lists_holding(self, files: DataFrame, lists: Collection[str]) -> list[str]:
+        """Those of the ``lists`` that name some of the ``files``. Each file must be in one."""
+        if self.is_new:
+            return []
+        by_name = {"/".join(path.split("/")[-2:]): path for path in lists}
+        name = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS name"
+        listed = self._read_lists(lists).selectExpr("file_path", name)
+        names = files.join(listed, "file_path", "left").select("name").distinct().collect()
+        if (None,) in names:
+            raise CommitConflict(f"another job has rewritten the same files of {self.path}")
+        return [by_name[name] for (name,) in names]
+
+    def _merged(self, lists: dict[str, int]) -> dict[str, int]:
+        for level in count():
+            alike = [path for path, its_level in lists.items() if its_level == level]
+            if len(alike) < LISTS_PER_MERGE:
+                return lists
+            merged = self._save_list(self._read_lists(alike).hint("rebalance"))
+            lists = {path: lists[path] for path in lists if path not in alike} | {merged: level + 1}
+
+    def _with_implied(self, filters: Sequence[Filter]) -> list[Filter]:
+        return [*filters, *implied_filters(self.schema, filters)]
+
+    def _read_lists(self, file_lists: Collection[str]) -> DataFrame:
         described = struct(FILE_FACTS, statistics_schema(self.schema))
         if self.partition_fields:
             values = {field.name: field.value_type(self.schema) for field in self.partition_fields}
             described = struct(described, partition=struct(**values))
-        return load(self.spark, file_lists, described)
+        return load(self.spark, list(file_lists), described)
 
-    def _save_list(self, files: DataFrame) -> str:
+    def _save_list(self, files: DataFrame, *by: str) -> str:
         path = f"{self.path}/file_lists/{unique_name()}"
-        files.write.parquet(path)
+        files.write.partitionBy(*by).parquet(path)
         return path
 
 

@@ -1,26 +1,20 @@
 """Writing rows as the data files of a layout, and describing the files that were written."""
 
-import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarnworks.functions.numbers import MIB, total
 from tarnworks.functions.text import NULL_LABEL, folder_label
+from tarnworks.plans.key_hashes import with_key_hashes
 from tarnworks.plans.layout import Layout
-from tarnworks.schemas import STRING, struct
-from tarnworks.session import materialize_measured, scratch_folder
-from tarnworks.sources.folders import Folder
-from tarnworks.sources.paths import decoded_path, load
-from tarnworks.steps import side_by_side
-from tarnworks.tables.distribution import ROW_ID, FilePlan, distribute, distribute_whole, plan_files
-from tarnworks.tables.statistics import column_statistics, metrics_modes
-
-# Trial writes grow until one is large enough for its footer and dictionaries to hardly count.
-TRIAL_ROWS, TRIAL_BYTES = (1_000, 20_000), MIB // 2
+from tarnworks.schemas import STRING
+from tarnworks.session import scratch_scope
+from tarnworks.sources.paths import list_files
+from tarnworks.tables import footers
+from tarnworks.tables.distribution import ROW_ID, FilePlanner, distribute
+from tarnworks.tables.statistics import kept_statistics, metrics_modes
 
 # Each partition has one folder, such as part=485688@NORD. Nested folders would only add listings.
 FOLDER = "part"
@@ -38,31 +32,35 @@ def write_files(
     layout: Layout,
     folder: str,
     split_by: Sequence[str] = (),
+    stored_bytes: int | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``rows`` to a new ``folder`` and return a row for each file.
 
     Every file holds all columns of ``schema``; partition folders only label them. Further columns
     of ``rows`` may be named by the layout's sort order or by ``split_by``, text columns whose
-    values never share a file. ``like`` lists stored files with the same rows and partitioning,
-    whose sizes then decide the number of files.
+    values never share a file.
+
+    A rewrite gives the ``stored_bytes`` of its old files and, if they have the same partitioning,
+    lists them in ``like``. Their real sizes then decide the number of new files.
     """
     needed = {*split_by, *layout.sort_by, ROW_ID} - set(schema.names)
     helpers = [name for name in rows.columns if name in needed]
+    rows = with_key_hashes(rows, schema)
     label = _label(schema, layout, [field.of(schema) for field in layout.partition_by])
-    labelled = rows.selectExpr(*_conformed(rows, schema, layout), *helpers).select("*", label)
+    rows = rows.selectExpr(*_conformed(rows, schema, layout), *helpers).select("*", label)
     key = [*split_by, FOLDER]
 
-    if layout.distribution == "none":
-        arranged = labelled
-    else:
-        gathered = _gathered(labelled, key, schema, layout, like)
-        arranged = gathered.sortWithinPartitions(*key, *layout.sort_by)
-    writer = arranged.drop(*set(helpers) - set(key)).write.partitionBy(*key)
-    writer.options(**layout.parquet_options(), **NO_CHECKSUM_FILES).parquet(folder)
-
-    stored = struct(schema, **dict.fromkeys(key, STRING))
-    return _describe(load(rows.sparkSession, [folder], stored), schema, layout, split_by)
+    with scratch_scope(rows.sparkSession):
+        if layout.distribution != "none":
+            range_by = layout.sort_by if layout.distribution == "range" else ()
+            file_bytes = layout.file_bytes(is_load=stored_bytes is None)
+            sizes = None if like is None else _partition_sizes(like, schema, layout)
+            plan = FilePlanner(rows, schema, key, range_by, file_bytes).plan(stored_bytes, sizes)
+            rows = distribute(rows, key, plan, range_by).sortWithinPartitions(*key, *layout.sort_by)
+        writer = rows.drop(*set(helpers) - set(key)).write.partitionBy(*key)
+        writer.options(**layout.parquet_options(), **NO_CHECKSUM_FILES).parquet(folder)
+    return _describe(rows.sparkSession, folder, schema, layout, split_by)
 
 
 def _conformed(rows: DataFrame, schema: StructType, layout: Layout) -> list[str]:
@@ -90,72 +88,33 @@ def _label(schema: StructType, layout: Layout, values: Sequence[Column]) -> Colu
     return (F.concat_ws("@", *parts) if parts else F.lit("all")).alias(FOLDER)
 
 
-def _gathered(
-    rows: DataFrame, key: Sequence[str], schema: StructType, layout: Layout, like: DataFrame | None
-) -> DataFrame:
-    """Shuffle the rows to the tasks that write them, measuring partitions only where needed."""
-    range_by = layout.sort_by if layout.distribution == "range" else ()
-    if _estimated_bytes(rows) <= min(layout.target_file_bytes / 2, 2 * layout.uncut_load_bytes):
-        return distribute_whole(rows, key)
-    if like is not None:
-        values = [F.col(f"partition.{field.name}") for field in layout.partition_by]
-        sizes = like.groupBy(_label(schema, layout, values)).agg(
-            F.sum("record_count").alias("_rows"), F.sum("file_size_in_bytes").alias("_bytes")
-        )
-        return distribute(rows, key, plan_files(sizes, layout.target_file_bytes), range_by)
-    if range_by:
-        return distribute(rows, key, _plan_load(rows, key, schema, layout), range_by)
-    # Without an order across files, adaptive execution can cut up the large partitions.
-    return rows.hint("rebalance", *key)
-
-
-def _plan_load(rows: DataFrame, key: Sequence[str], schema: StructType, layout: Layout) -> FilePlan:
-    """Count the rows, and plan files that are no larger than one core's share of them."""
-    spark, counts = rows.sparkSession, rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    row_bytes, (counts, (all_rows,)) = side_by_side(
-        spark,
-        [
-            partial(_stored_row_bytes, rows.select(*schema.names), layout),
-            partial(materialize_measured, counts, total("_rows")),
-        ],
+def _partition_sizes(files: DataFrame, schema: StructType, layout: Layout) -> DataFrame:
+    values = [F.col(f"partition.{field.name}") for field in layout.partition_by]
+    return files.groupBy(_label(schema, layout, values)).agg(
+        F.sum("record_count").alias("_rows"), F.sum("file_size_in_bytes").alias("_bytes")
     )
-    share = math.ceil(all_rows * row_bytes / spark.sparkContext.defaultParallelism)
-    file_bytes = min(max(share, layout.uncut_load_bytes), layout.target_file_bytes)
-    return plan_files(counts.withColumn("_bytes", F.col("_rows") * row_bytes), file_bytes)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate: the size of the input files, and far too much after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _stored_row_bytes(rows: DataFrame, layout: Layout) -> float:
-    """The bytes that a row takes in a file, from a small trial write."""
-    spark = rows.sparkSession
-    for wanted in TRIAL_ROWS:
-        # One task stops as soon as it has enough rows. A bare limit takes as many from every task.
-        trial, folder = rows.coalesce(1).limit(wanted), scratch_folder(spark, "trial")
-        trial.write.options(**layout.parquet_options()).parquet(folder)
-        size = Folder(spark, folder).total_bytes()
-        count = load(spark, [folder], rows.schema).count()
-        if size >= TRIAL_BYTES or count < wanted:
-            break
-    return size / max(count, 1)
 
 
 def _describe(
-    written: DataFrame, schema: StructType, layout: Layout, split_by: Sequence[str]
+    spark: SparkSession, folder: str, schema: StructType, layout: Layout, split_by: Sequence[str]
 ) -> DataFrame:
+    """Spark lists the files, and their footers give the rest."""
+    value = "url_decode(replace(regexp_extract(path, '.*/{0}=([^/]*)/', 1), '+', '%2B')) AS {0}"
+    files = list_files(spark, [folder]).selectExpr(
+        "path AS file_path", "length AS file_size_in_bytes", *map(value.format, split_by)
+    )
+    modes, sources = metrics_modes(schema, layout), {field.source for field in layout.partition_by}
+    bounded = StructType([schema[n] for n, mode in modes.items() if mode != "none" or n in sources])
     # All rows of a file are in one partition, so any one source value gives the partition value.
     partition = [
-        field.apply(F.min(field.source), schema[field.source].dataType).alias(field.name)
+        field.apply(F.col(f"{field.source}_lower"), schema[field.source].dataType).alias(field.name)
         for field in layout.partition_by
     ]
-    files = written.groupBy(*split_by, F.col("_metadata.file_path").alias("file_uri")).agg(
-        # With text bounds alone Spark would sort all rows first; mode() makes it aggregate by hash.
-        F.mode("_metadata.file_size").alias("file_size_in_bytes"),
-        column_statistics(schema, metrics_modes(schema, layout)).alias("statistics"),
-        *([F.struct(*partition).alias("partition")] if partition else []),
+    exact = footers.with_statistics(files.coalesce(spark.sparkContext.defaultParallelism), bounded)
+    placed = exact.withColumns({"partition": F.struct(*partition)} if partition else {})
+    return placed.selectExpr(
+        *files.columns,
+        "record_count",
+        *kept_statistics(schema, modes),
+        *(["partition"] if partition else []),
     )
-    described = files.select(decoded_path("file_uri").alias("file_path"), "*", "statistics.*")
-    return described.drop("file_uri", "statistics")

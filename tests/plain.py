@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import xxhash
+from pyspark.sql import Row
 
 from tarnworks.schemas import LOOKUP_COLUMNS
 from tarnworks.tables.table import Table
@@ -62,6 +63,11 @@ def totals(rows: list[dict]) -> tuple[int, int]:
     return len(rows), sum(row["cnt_1"] or 0 for row in rows)
 
 
+def plain_bytes(rows: list[dict]) -> int:
+    """The size before compression of records that have only a time and texts."""
+    return sum(8 + sum(4 + len(v) for v in row.values() if isinstance(v, str)) for row in rows)
+
+
 def stored_files(table: Table) -> dict[tuple, list[list[dict]]]:
     """The rows of each live file in their stored order, by partition, read without Spark."""
     files = grouped(dicts(table.refresh().files()), lambda file: tuple(file["partition"].values()))
@@ -83,3 +89,7 @@ def assert_sorted_across_files(table: Table, *columns: str) -> None:
 
 def live_paths(table: Table) -> set[str]:
     return {row["file_path"] for row in dicts(table.refresh().files().select("file_path"))}
+
+
+def commits(table: Table) -> list[Row]:
+    return table.refresh().history().orderBy("number").collect()

@@ -12,7 +12,7 @@ from tarnworks.plans.bounds import RecoveryBounds
 from tarnworks.schemas import JOB, REGISTERED_TABLE, SNAPSHOT, STATUS_UPDATE
 from tarnworks.sources.ledgers import combine_sources, day_predicates, read_database
 from tarnworks.sources.outputs import read_saved
-from tarnworks.tables.table import Table
+from tarnworks.tables.commits import CommitLog
 from tests import plain
 from tests.rows import NOON, Stopped, bag, by_key, frame, job, update
 
@@ -42,7 +42,7 @@ def test_a_merge_keeps_receipts_and_untouched_days(spark, tmp_path, monkeypatch)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "commit", stop)
+        patch.setattr(CommitLog, "publish", stop)
         ledger.merge_updates(updates, f"{tmp_path}/unknown")
     assert bag(ledger.jobs()) == bag(jobs)
 

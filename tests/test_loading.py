@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.plans.bounds import RecoveryBounds, due_for_append
 from tarnworks.plans.layout import DAILY, HOURLY
 from tarnworks.schemas import JOB, LANDING_ROW, RECORD, STRING, struct
-from tarnworks.sources.landing import landing_files
+from tarnworks.sources.landing import LandingFiles
 from tarnworks.sources.outputs import read_saved
 from tarnworks.sources.paths import read_listed
 from tarnworks.tables.lake import Lake
@@ -40,7 +41,7 @@ def loader_of(spark, tmp_path):
     def make(*jobs: dict) -> Loader:
         ledger = Ledger.of(frame(spark, jobs, JOB), f"{tmp_path}/ledger")
         lake = Lake(spark, f"{tmp_path}/lake", {"table_a": HOURLY, "table_e": DAILY})
-        return Loader(ledger, lake, landing_files("parquet"), str(tmp_path))
+        return Loader(ledger, lake, LandingFiles("parquet"), str(tmp_path))
 
     return make
 
@@ -91,7 +92,7 @@ def test_an_append_that_stops_three_times_loads_everything_once(loader_of, land,
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             stop_at(patch, *stop)
             append_waiting_jobs(loader, RUN_AT, jobs_per_batch=2)
-        assert len(loader.lake.table("table_a").version.commits) == number
+        assert loader.lake.table("table_a").version.number == number
     assert ledger_state(loader)[1][0] == "IN_PROGRESS"
 
     outcomes = append_waiting_jobs(loader, RUN_AT, jobs_per_batch=2)
@@ -114,6 +115,53 @@ def test_an_append_that_stops_three_times_loads_everything_once(loader_of, land,
     assert dicts(rejected) == [{"reason": "null par_b", "file_path": first}]
 
 
+def test_broken_files_fail_only_their_own_jobs(spark, loader_of, land, tmp_path, monkeypatch):
+    good, shared, deep = (land(f"{name} 1%.parquet", record(id_1=name)) for name in ("good", "shared", "deep"))
+    missing, cut = f"{tmp_path}/landing/missing.parquet", land("cut.parquet", record())
+    # Made-up damage: one file loses its footer, and the other its first page.
+    Path(cut).write_bytes(Path(cut).read_bytes()[:100])
+    Path(deep).write_bytes(b"PAR1" + bytes(40) + Path(deep).read_bytes()[44:])
+    listed = [[good], [shared, missing, cut], [shared], [cut], [deep], [missing]]
+    loader = loader_of(*[job(n, FRESH, paths, stat_desc="old" * (n == 3) or None) for n, paths in enumerate(listed)])
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, Table, "commit_append", after=True)
+        append_waiting_jobs(loader, RUN_AT)
+    assert [ledger_state(loader)[n] for n in (3, 4)] == [("FAILURE", "old"), ("FAILURE", None)]
+
+    outcomes = append_waiting_jobs(loader, RUN_AT)
+    assert by_key(outcomes.select("k_1", "status", "reason", "bad_files", "rows_loaded"), "k_1") == {
+        0: ("SUCCESS", None, [], 1),
+        1: ("FAILURE", "missing_file", [cut, missing], 0),
+        2: ("SUCCESS", None, [], 1),
+        3: ("FAILURE", "corrupt_file", [cut], 0),
+        4: ("FAILURE", "corrupt_file", [deep], 0),
+        5: ("FAILURE", "missing_file", [missing], 0),
+    }
+    report = dicts(read_saved(spark, f"{loader.run_folder('append_202506100400')}/failures"))
+    assert len(report) == 5 and all(row["file_path"] and row["error"] for row in report)
+
+    land("missing.parquet", record(id_1="late"))
+    Recovery.prepare(loader, RUN_AT.date()).run()
+    assert stored_ids(loader.lake.table("table_a")) == {"good": 1, "shared": 1, "late": 1}
+
+
+def test_a_tables_batches_are_read_one_at_a_time_and_fail_alone(loader_of, land, monkeypatch):
+    read, scans = LandingFiles.read, []
+
+    def reading(landing, listed):
+        scans.append([Path(row.file_path).stem for row in listed.collect()])
+        if scans[-1] == ["0"]:
+            raise OSError("the store is down")
+        return read(landing, listed)
+
+    monkeypatch.setattr(LandingFiles, "read", reading)
+    loader = loader_of(*[job(n, FRESH, [land(f"{n}.parquet", record(id_1=str(n)))]) for n in (0, 1)])
+    outcomes = append_waiting_jobs(loader, RUN_AT, jobs_per_batch=1)
+    assert scans == [["0"], ["1"]]
+    assert by_key(outcomes.select("k_1", "reason"), "k_1") == {0: ("batch_failed",), 1: (None,)}
+
+
 def test_a_restart_leaves_jobs_to_the_run_that_took_them_meanwhile(loader_of, land, monkeypatch):
     jobs = [job(n, FRESH, [land(f"{n}.parquet", record(id_1=str(n)))]) for n in (1, 2)]
     loader = loader_of(*jobs)
@@ -130,7 +178,7 @@ def test_a_restart_leaves_jobs_to_the_run_that_took_them_meanwhile(loader_of, la
     }
 
 
-def test_a_recovery_trusts_receipts_and_survives_a_broken_table(spark, loader_of, land, tmp_path):
+def test_a_recovery_trusts_receipts_and_survives_a_missing_file(spark, loader_of, land, tmp_path):
     loaded_before = land("before.parquet", record(id_1="before"))
     failed = land("failed.parquet", record(id_1="again", ts=datetime(2025, 6, 8, 12, 5)))
     loader = loader_of(
@@ -152,7 +200,7 @@ def test_a_recovery_trusts_receipts_and_survives_a_broken_table(spark, loader_of
     assert ledger_state(loader) == {
         1: ("SUCCESS", "committed"),
         2: ("SUCCESS", "recovery_20250610_table_a"),
-        3: ("FAILURE", "recovery_20250610_table_e"),
+        3: ("FAILURE", "committed"),
         4: ("WAIT_SCHEDULING", None),
     }
 
@@ -169,7 +217,7 @@ def test_a_recovery_trusts_receipts_and_survives_a_broken_table(spark, loader_of
     for _ in range(2):
         queue.work_off(loader.lake)
     assert len(before & plain.live_paths(table)) == 1
-    assert [each.operation for each in table.version.commits] == ["append", "append", "replace"]
+    assert [each.operation for each in plain.commits(table)] == ["append", "append", "replace"]
     assert stored_ids(table) == {"before": 1, "again": 1}
 
 

@@ -10,6 +10,7 @@ from tarnworks.functions.numbers import GIB
 from tarnworks.maintenance import compaction, expiry, nightly, orphans, planning
 from tarnworks.maintenance.zorder import compact_in_z_order
 from tarnworks.migration.create import store_records
+from tarnworks.migration.evolution import change_layout
 from tarnworks.plans import filters
 from tarnworks.plans.layout import DAILY, HOURLY
 from tarnworks.schemas import (
@@ -26,6 +27,7 @@ from tarnworks.schemas import (
 )
 from tarnworks.sources.outputs import read_saved
 from tarnworks.tables import writer
+from tarnworks.tables.commits import CommitLog
 from tarnworks.tables.distribution import distribute
 from tarnworks.tables.lake import Lake
 from tarnworks.tables.table import Table
@@ -63,7 +65,7 @@ def test_compaction_rewrites_its_range_or_nothing(lake, monkeypatch):
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "commit", stop)
+        patch.setattr(CommitLog, "publish", stop)
         compaction.compact_hours(lake, None, start, end)
     assert plain.live_paths(table) == paths
 
@@ -88,7 +90,7 @@ def test_a_large_day_becomes_sorted_files_of_the_target_size(lake):
 
     (files,) = plain.stored_files(table).values()
     assert len(files) == math.ceil(stored_bytes / 12_000) > 3
-    assert max(map(len, files)) < 1.3 * len(rows) / len(files)
+    assert max(map(plain.plain_bytes, files)) < 1.3 * plain.plain_bytes(rows) / len(files)
     assert bag(row for file in files for row in file) == bag(rows)
     plain.assert_sorted_across_files(table, "sort_a", "sort_c")
 
@@ -140,6 +142,45 @@ def test_only_crowded_partitions_are_worth_a_rewrite(lake, compact):
     assert bag(table.read()) == bag(rows)
 
 
+def test_compaction_by_size_leaves_good_files_alone_and_reports_what_it_skips(lake):
+    keys = random_keys(9000)
+    parts = [keys[:2000], keys[2000:], [record()], [record(), record(par_a="OST")]]
+    rows = [row | {"batch_id": str(n)} for n, part in enumerate(parts) for row in part]
+    lake.append(frame(lake.spark, rows, struct(RECORD, batch_id=STRING)), dict.fromkeys("0123", "days"))
+    table = lake.table("days")
+    before = table.files()
+    target = before.where("record_count = 2000").first().file_size_in_bytes
+
+    sizes = {"target_bytes": target, "rewrite_all": False, "min_input_files": 3}
+    skipped = compaction.compact_day(lake, None, "2025-06-01", last_date="2025-06-09", **sizes)
+    assert skipped.collect() == [("days", '{"ts_day":"2025-06-09","par_a":"OST"}', 1)]
+    fates = compaction.file_fates(table, before, target)
+    assert sorted(fates.select("reason", "rewritten", "rows_after").collect()) == [
+        ("good", False, 9002),
+        ("small", False, 1),
+        *[("small", True, 9002)] * 2,
+        ("too_large", True, 9002),
+    ]
+
+
+@pytest.mark.parametrize(
+    "compact",
+    [
+        compaction.compact_range,
+        lambda *table_and_range: compaction.compact_range(*table_and_range, rewrite_all=False),
+        lambda table, start, end: compaction.binpack(table, start=start, end=end),
+    ],
+    ids=["everything", "by size", "binpack"],
+)
+def test_compaction_moves_the_ranges_files_of_an_earlier_partitioning(lake, compact):
+    rows = [record(), record(), record(ts=NOON + HOUR), record(ts=NOON - 24 * HOUR)]
+    table = append_in_parts(lake, "days", rows, 3)
+    change_layout(table, HOURLY)
+    compact(table, NOON, NOON + HOUR)
+    assert sorted(table.files().select("layout_no", "record_count").collect()) == [(0, 1), (1, 1), (1, 2)]
+    assert bag(table.read()) == bag(rows)
+
+
 def test_binpack_fills_several_files_evenly(lake):
     rows = random_keys(1000) + [record()] * 500
     table = append_in_parts(lake, "days", rows, 6)

@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tarnworks.defaults import LOOKUP_KEYS
 from tarnworks.migration import evolution, legacy, queries
 from tarnworks.migration.create import store_records
 from tarnworks.plans import filters
@@ -10,6 +11,7 @@ from tarnworks.plans.layout import (
     DAILY,
     DAILY_BY_BUCKET,
     DAILY_BY_CODE,
+    DAILY_BY_KEY_HASH,
     DAILY_BY_PREFIX,
     HOURLY,
     THREE_SORT_KEYS,
@@ -17,6 +19,8 @@ from tarnworks.plans.layout import (
 from tarnworks.schemas import LOOKUP_COLUMNS
 from tarnworks.sources.legacy import read_orc_table, read_text_table
 from tarnworks.sources.outputs import read_saved
+from tarnworks.tables.commits import CommitConflict
+from tarnworks.tables.table import Table
 from tests import plain
 from tests.rows import NOON, bag, by_key, frame, nulls_first, odd_records, record, write_inputs
 
@@ -147,3 +151,23 @@ def test_hash_key_backfill_matches_plain_python(spark, inputs):
         for row in RECORDS
     ]
     assert bag(queries.hash_key_backfill(spark, inputs)) == bag(expected)
+
+
+def test_a_key_hash_comes_in_one_commit_and_then_looks_after_itself(spark, tmp_path):
+    table = store_records(frame(spark, EARLY), str(tmp_path), DAILY)
+    unaware = Table(spark, str(tmp_path))
+    for _ in range(2):
+        evolution.add_key_hash(table, layout=replace(DAILY_BY_KEY_HASH, default_metrics="none"))
+    assert [commit.operation for commit in plain.commits(table)] == ["append", "replace"]
+    with pytest.raises(CommitConflict, match="redefined"):
+        unaware.commit_append([], "staged without the hash", 1)
+
+    Table(spark, str(tmp_path)).append(frame(spark, LATE))
+    hashed = [row | {"hash_val": plain.key_hash(row)} for row in RECORDS]
+    assert bag(table.refresh().read()) == bag(hashed)
+    found = table.scan(filters.on_days(NOON.date()), *filters.keys(**LOOKUP_KEYS))
+    wanted = [r for r in hashed if r["ts"].date() == NOON.date() and LOOKUP_KEYS.items() <= r.items()]
+    assert bag(found) == bag(wanted)
+    assert {path.split("/")[-2].rpartition("@")[2] for path in found.inputFiles()} == {
+        str(plain.bucket(wanted[0]["hash_val"], 64))
+    }

@@ -8,10 +8,12 @@ import pytest
 from tarnworks.loading.quarantine import quarantine_table
 from tarnworks.plans.layout import DAILY, HOURLY
 from tarnworks.schemas import LANDING_ROW, RECORD, STATUS_UPDATE
+from tarnworks.session import shared_folder
 from tarnworks.streaming import records
 from tarnworks.streaming.runner import FileStream
 from tarnworks.streaming.statuses import LedgerState, StuckJobWatch
 from tarnworks.tables.lake import Lake
+from tarnworks.tables.table import Table
 from tests import plain
 from tests.rows import NAN, NOON, bag, by_key, frame, job, record, update, write_file
 
@@ -52,7 +54,7 @@ def test_records_are_appended_once_or_quarantined(spark, tmp_path, deliver):
     }
     rejected = quarantine_table(lake).read().select("reason", "table_name")
     assert by_key(rejected, "reason") == {"null ts": ("table_a",), "unregistered table": ("other",)}
-    assert len(lake.table("table_a").version.commits) == 2
+    assert lake.table("table_a").version.number == 2
 
 
 def test_late_rows_count_in_their_own_hour(spark, tmp_path, deliver):
@@ -107,8 +109,8 @@ def test_a_late_update_never_overrides_a_newer_one(spark, tmp_path, deliver):
 def test_alerts_follow_event_time_and_can_be_withdrawn(spark, tmp_path, deliver):
     watch = StuckJobWatch(spark, f"{tmp_path}/watch")
 
-    def alerts() -> dict:
-        return by_key(watch.alerts().select("update_id", "released_at"), "update_id")
+    def alerts(now=None) -> dict:
+        return by_key(watch.alerts(now).select("update_id", "released_at"), "update_id")
 
     claims = [update(number, JOBS[number], "IN_PROGRESS", NOON) for number in (0, 1)]
     recent_claim = update(2, JOBS[2], "IN_PROGRESS", NOON + 3 * HOUR)
@@ -121,5 +123,23 @@ def test_alerts_follow_event_time_and_can_be_withdrawn(spark, tmp_path, deliver)
     assert alerts() == {1: (just_too_late,)}
 
     watch.take_in(frame(spark, claims, STATUS_UPDATE), "delivered again")
-    watch.check(NOON + 6 * HOUR)
-    assert alerts() == {1: (just_too_late,), 2: (None,)}
+    assert alerts(NOON + 6 * HOUR) == {1: (just_too_late,), 2: (None,)}
+
+
+@pytest.mark.parametrize(("follower", "kept"), [(LedgerState, "jobs"), (StuckJobWatch, "claims")])
+def test_a_micro_batch_costs_what_it_changes(spark, tmp_path, follower, kept):
+    for hour in range(5):
+        jobs = [job(number, f"202506090{hour}0000000") for number in range(20)]
+        claims = [update(100 * hour + n, each, "IN_PROGRESS", NOON) for n, each in enumerate(jobs)]
+        write_file(tmp_path / "inbox" / f"{hour}.parquet", claims, STATUS_UPDATE)
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("*/rows-*"))
+    stream = FileStream(
+        spark, f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", files_per_batch=1, batches_per_compaction=5
+    )
+    follower(spark, str(tmp_path)).follow(stream).awaitTermination()
+
+    written = Table(spark, f"{tmp_path}/{kept}").known_files().groupBy("added_snapshot_id")
+    assert [rows for _, rows in written.sum("record_count").collect()] == [20] * 5
+    assert Table(spark, f"{tmp_path}/updates").files().count() == 1
+    assert set(scratch.glob("*/rows-*")) == before

@@ -1,3 +1,4 @@
+import random
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -12,12 +13,13 @@ from tarnworks.migration.create import store_records
 from tarnworks.plans import filters
 from tarnworks.plans.layout import DAILY, HOURLY, Layout, identity
 from tarnworks.schemas import LONG, RECORD, STRING, struct
-from tarnworks.session import shared_folder
+from tarnworks.session import materialize, scratch_scope, shared_folder
 from tarnworks.sources.folders import Folder
 from tarnworks.steps import side_by_side
 from tarnworks.tables import changes
+from tarnworks.tables import table as table_module
 from tarnworks.tables.commits import CommitConflict
-from tarnworks.tables.distribution import distribute, plan_files
+from tarnworks.tables.distribution import FilePlanner, distribute
 from tarnworks.tables.table import Table
 from tests import plain
 from tests.rows import NOON, bag, by_key, dicts, frame, odd_records, record
@@ -134,29 +136,64 @@ def test_a_large_partition_is_cut_evenly_even_within_copies(spark, tmp_path):
     table = store_records(frame(spark, rows).repartition(3), str(tmp_path), layout)
 
     files = plain.stored_files(table)
-    sizes = [len(file) for file in files[NOON.date(), "NORD"]]
+    sizes = [plain.plain_bytes(file) for file in files[NOON.date(), "NORD"]]
     assert len(files[NOON.date(), "OST"]) == 1
     assert len(sizes) >= 4 and max(sizes) < 1.3 * sum(sizes) / len(sizes)
     assert bag(row for found in files.values() for file in found for row in file) == bag(rows)
     plain.assert_sorted_across_files(table, "sort_a", "sort_c")
 
 
-def test_a_load_uses_every_core_and_a_rewrite_fills_files(spark, tmp_path):
-    rows = [record(sort_a=f"{hash((n, 1)):x}") for n in range(2000)]
-    table = store_records(frame(spark, rows), str(tmp_path), replace(DAILY, uncut_load_bytes=1000))
-    assert table.files().count() == spark.sparkContext.defaultParallelism
+def test_a_load_writes_small_files_and_a_rewrite_fills_them(spark, tmp_path):
+    # Each row takes 8 + 8 + 9 + 20 bytes before compression.
+    rows = [record(sort_a=random.Random(n).randbytes(8).hex()) for n in range(2000)]
+    table = store_records(frame(spark, rows), str(tmp_path), replace(DAILY, load_file_bytes=25_000))
+    assert table.files().count() == 4
     plain.assert_sorted_across_files(table, "sort_a", "sort_c")
 
-    changes.rewrite(table, table.files(), keeps_partitions=False)
+    changes.rewrite(table, table.files())
     assert table.files().count() == 1
     assert bag(table.read()) == bag(rows)
 
 
+@pytest.mark.parametrize("distribution", ["range", "hash"])
+def test_files_keep_to_their_size_when_narrow_rows_come_first(spark, tmp_path, distribution):
+    draw, target = random.Random(1), 400_000
+    rows = [record(sort_a=f"a{n:05d}") for n in range(3000)]
+    rows += [record(sort_a=f"z{n}", tval_1=[draw.random() for _ in range(150)]) for n in range(2000)]
+    layout = replace(DAILY, distribution=distribution, target_file_bytes=target)
+    table = store_records(frame(spark, rows).coalesce(1), str(tmp_path), layout)
+    for _ in ("after the load", "after a rewrite"):
+        sizes = [file["file_size_in_bytes"] for file in dicts(table.files())]
+        assert 0.5 * target < min(sizes) and max(sizes) < 1.2 * target
+        changes.rewrite(table, table.files())
+
+
+def test_rows_from_files_are_placed_without_a_sort(spark, stored, capsys):
+    rows = stored.read()
+    plan = FilePlanner(rows, RECORD, ["par_a"], ["sort_a"], file_bytes=5000).plan()
+    distribute(rows, ["par_a"], plan, ["sort_a"]).explain()
+    assert plan.large_files > 1 and "Sort" not in capsys.readouterr().out
+
+
+def test_footers_give_the_bounds_of_the_rows(spark, tmp_path):
+    rows = RECORDS + [record(par_a="x" * 5000, sort_a="y" * 5000), record(ts=datetime.max)]
+    layout = replace(DAILY, default_metrics="full", row_group_bytes=1, page_bytes=64)
+    table = store_records(frame(spark, rows), str(tmp_path), layout)
+    for file in dicts(table.files()):
+        own = [r for r in rows if (r["ts"].date(), r["par_a"]) == tuple(file["partition"].values())]
+        assert file["record_count"] == len(own)
+        for name in ("ts", "sort_a", "sort_c", "cnt_2", "val_2"):
+            values = [row[name] for row in own if row[name] is not None]
+            expected = len(own) - len(values), min(values, default=None), max(values, default=None)
+            assert tuple(file[f"{name}_{part}"] for part in ("nulls", "lower", "upper")) == expected
+    not_numbers = [row for row in rows if row["val_1"] != row["val_1"]]
+    assert bag(table.scan(filters.one_of("val_1", float("nan")))) == bag(not_numbers)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_a_repeated_task_sends_rows_to_the_same_files_in_any_order(spark):
     rows = [{"key": "hot", "value": number % 50} for number in range(600)]
-    sizes = spark.sql("SELECT 'hot' AS key, 600L AS _rows, 400L AS _bytes")
-    plan = plan_files(sizes, target_bytes=100)
+    plan = FilePlanner(frame(spark, rows, PAIR), PAIR, ["key"], ["key"], file_bytes=100).plan(400)
 
     def files_of(given: list[dict]):
         placed = distribute(frame(spark, given, PAIR).coalesce(1), ["key"], plan, ["key"])
@@ -173,18 +210,53 @@ def test_a_batch_lands_once_and_staged_files_stay_hidden(pairs):
     for _ in range(2):
         open_table().append(rows(a=1), "batch")
     assert by_key(open_table().read(), "key") == {"a": (1,)}
-    assert [commit.batch_id for commit in open_table().version.commits] == ["batch"]
+    assert [commit.batch_id for commit in plain.commits(open_table())] == ["batch"]
 
 
-def test_writers_that_race_lose_no_commit(spark, pairs):
+def test_a_writer_that_loses_a_race_is_told_and_can_run_again(spark, pairs):
     open_table, _ = pairs
+
+    def commit(receipt: str) -> None:
+        try:
+            open_table().commit_append([], receipt, 1)
+        except CommitConflict:
+            commit(receipt)
+
     receipts = [f"batch{number % 12}" for number in range(24)]
-    side_by_side(spark, [partial(open_table().commit_append, [], each, 1) for each in receipts])
-    commits = open_table().version.commits
+    side_by_side(spark, [partial(commit, each) for each in receipts])
+    commits = plain.commits(open_table())
     assert sorted(commit.batch_id for commit in commits) == sorted(set(receipts))
     assert [commit.number for commit in commits] == list(range(1, 13))
 
 
+def test_a_commit_record_does_not_grow_with_history(pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "LISTS_PER_MERGE", 3)
+    open_table, rows = pairs
+    table = open_table()
+    for number in range(10):
+        table.append(rows(a=number), f"rows{number}")
+    for number in range(100):
+        table.commit_append([], f"empty{number}", 1)
+
+    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("commits/*.json"))]
+    assert len(sizes) == 110 and max(sizes) < 2 * sizes[0]
+    assert sorted(table.version.file_lists.values()) == [0, 2]
+    assert sorted(row.value for row in table.read().collect()) == list(range(10))
+    assert table.has_receipt("rows0") and table.has_receipt("empty99") and not table.has_receipt("x")
+
+
+def test_a_rewrite_leaves_the_lists_of_other_files_alone(pairs):
+    open_table, rows = pairs
+    table = open_table()
+    table.append(rows(a=1))
+    untouched = set(table.version.file_lists)
+    table.append(rows(b=2, c=3))
+    changes.rewrite(table, table.files(*filters.keys(key="b")))
+    assert untouched < set(table.version.file_lists)
+    assert by_key(table.read(), "key") == {"a": (1,), "b": (2,), "c": (3,)}
+    assert table.known_files().where("removed_snapshot_id IS NOT NULL").count() == 1
+
+
 def test_a_rewrite_keeps_appends_but_yields_to_another_rewrite(pairs):
     open_table, rows = pairs
     open_table().append(rows(a=1))
@@ -216,18 +288,17 @@ def test_a_rewrite_that_loses_rows_is_refused(pairs):
     assert table.refresh().version.number == 1
 
 
-def test_a_merge_starts_over_after_another_write(pairs):
+def test_an_overwrite_keeps_rows_that_were_appended_meanwhile(pairs):
     open_table, rows = pairs
-    open_table().append(rows(a=1, b=2))
-    interruptions = [rows(a=10)]
+    table = open_table()
+    table.append(rows(a=1, b=2))
 
     def double(stored):
-        if interruptions:
-            open_table().append(interruptions.pop())
+        open_table().append(rows(a=10))
         return stored.withColumn("value", F.col("value") * 2)
 
-    changes.merge(open_table(), rows(a=0), double)
-    assert sorted(map(tuple, open_table().read().collect())) == [("a", 2), ("a", 20), ("b", 2)]
+    changes.overwrite(table, table.files_near(rows(a=0)), double)
+    assert sorted(map(tuple, open_table().read().collect())) == [("a", 2), ("a", 10), ("b", 2)]
 
 
 def test_keyed_changes_touch_only_their_partitions(pairs):
@@ -251,3 +322,14 @@ def test_a_record_is_published_once(spark, tmp_path):
 
 def test_the_shared_folder_is_the_sessions(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_a_scope_deletes_only_its_own_intermediate_results(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        own = side_by_side(spark, [lambda: materialize(spark.range(3))] * 2)
+        assert all(map(exists, own))
+    assert exists(earlier) and not any(map(exists, own))
