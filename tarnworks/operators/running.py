@@ -16,9 +16,6 @@ SLICE = "_slice"
 SLICES_PER_TASK = 8
 SAMPLED_ROWS_PER_SLICE = 16
 
-# Adaptive execution merges a shuffle of this many rows into a task or two, however it is cut.
-MERGED_SHUFFLE_ROWS = 100_000
-
 
 class Over(NamedTuple):
     """An aggregate of ``value`` over the rows before a row, after it, or all of its group.
@@ -42,17 +39,12 @@ def running(
     """
     if not group:
         return running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **wanted).drop("_all")
-    stored, (count,) = materialize_measured(rows, F.count("*"))
-    sliced = _sliced(stored, count, group, order)
-    if sliced is None:
-        source = stored.withColumns({f"_carried_{name}": F.lit(None) for name in wanted})
-        window = Window.partitionBy(*group)
-    else:
-        # One row per slice, and the number of slices doesn't grow with the data.
-        carried = F.broadcast(_carried(sliced.where("_cuts IS NOT NULL"), group, wanted))
-        source = lookup(sliced, carried, [SLICE, *group])
-        # The leading hash lets the window's sort tell most rows apart without reading their keys.
-        window = Window.partitionBy(F.xxhash64(SLICE, *group), SLICE, *group)
+    sliced = _sliced(rows, group, order)
+    # One row per slice, and the number of slices doesn't grow with the data.
+    carried = F.broadcast(_carried(sliced.where("_cuts IS NOT NULL"), group, wanted))
+    source = lookup(sliced, carried, [SLICE, *group])
+    # The leading hash lets the window's sort tell most rows apart without reading their keys.
+    window = Window.partitionBy(F.xxhash64(SLICE, *group), SLICE, *group)
 
     results = []
     for name, (side, function, value) in wanted.items():
@@ -82,18 +74,14 @@ def first_per_group(
     return placed.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
-def _sliced(
-    rows: DataFrame, count: int, group: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
-    """The rows with their `SLICE` and their group's ``_cuts``; None if no group needs cutting.
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The stored rows with their `SLICE`, and the ``_cuts`` of their group if it has any.
 
     The cuts come from a fixed number of rows per slice, and only decide how even the slices are.
     """
-    settings = rows.sparkSession.conf
-    merges = settings.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
-    if merges and count <= MERGED_SHUFFLE_ROWS:
-        return None
-    slice_rows = count // (SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))) + 1
+    rows, (count,) = materialize_measured(rows, F.count("*"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = count // (SLICES_PER_TASK * tasks) + 1
     step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
     keyed = rows.withColumn("_sort_key", F.struct(*order))
     drawn = keyed.select(*group, "_sort_key").sample(step / slice_rows, seed=1)
@@ -102,10 +90,8 @@ def _sliced(
     cuts, (most_cuts,) = materialize_measured(
         drawn.groupBy(*group).agg(every_step).where("size(_cuts) > 0"), F.max(F.size("_cuts"))
     )
-    if most_cuts is None:
-        return None
     with_cuts = lookup(keyed, F.broadcast(cuts), group)
-    return with_cell(with_cuts, SLICE, "_sort_key", "_cuts", most_cuts + 1)
+    return with_cell(with_cuts, SLICE, "_sort_key", "_cuts", (most_cuts or 0) + 1)
 
 
 def _carried(sliced: DataFrame, group: Sequence[str], wanted: dict[str, Over]) -> DataFrame:
