@@ -3,22 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's JSON parser would otherwise accept single quotes and NaN.
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# As variants, the fields keep their JSON types, where ``from_json`` would coerce them.
+ENTRY = "struct<file_path: variant, size: variant>"
+
 
 def job_files() -> Column:
-    """A job's entries as (file_path, size); null unless param is a JSON object with a files array.
+    """A job's entries as (file_path, size); null unless param is one JSON object with a files array.
 
-    A path that is no JSON string, and a size that is no JSON integer, are null. ``from_json``
-    would coerce them, so the text is read as a variant, in brackets that expose trailing junk.
+    A path that is no JSON string, and a size that is no JSON integer, are null. Entries that repeat
+    a key can't be variants, so only then are they read as texts and parsed one by one.
     """
 
     def field(name: str, kind: str) -> str:
-        found = f"schema_of_variant(try_variant_get(entry, '$.{name}'))"
-        return f"if({found} = '{kind}', try_variant_get(entry, '$.{name}', '{kind}'), NULL)"
+        return f"if(schema_of_variant(entry.{name}) = '{kind}', try_cast(entry.{name} AS {kind}), NULL)"
 
+    as_variants = f"transform({_files_array('variant')}, entry -> try_cast(entry AS {ENTRY}))"
+    as_texts = f"transform({_files_array('string')}, entry -> from_json(entry, '{ENTRY}'))"
     return F.expr(
         f"""
         transform(
-            try_variant_get(try_parse_json('[' || param || ']'), '$[0].files', 'array<variant>'),
+            coalesce({as_variants}, {as_texts}),
             entry -> named_struct(
                 'file_path', {field("file_path", "STRING")}, 'size', {field("size", "BIGINT")}
             )
@@ -27,6 +33,18 @@ def job_files() -> Column:
     )
 
 
+def _files_array(kind: str) -> str:
+    """SQL for the files array of a param that is exactly one JSON value.
+
+    Spark ignores whatever follows the first value. So param is parsed inside a list, in front of a
+    closing mark that it can't contain itself, and that list must have just these two members.
+    """
+    listed = """'[' || param || ',{"mark":"' || md5(param) || '"}]'"""
+    members = f"from_json({listed}, 'array<struct<files: array<{kind}>, mark: string>>', {STRICT})"
+    checked = "if(array_size(both) = 2 AND get(both, 1).mark = md5(param), get(both, 0).files, NULL)"
+    return f"transform(array({members}), both -> {checked})[0]"
+
+
 def listed_bytes(files: str = "files") -> Column:
     """The summed sizes of a column of `job_files`. Unknown sizes add nothing."""
     return F.expr(f"aggregate({files}, 0L, (bytes, entry) -> bytes + coalesce(entry.size, 0))")

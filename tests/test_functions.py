@@ -94,6 +94,21 @@ def test_file_lists_keep_only_values_of_the_right_type(evaluate):
     assert empty == [] and rest == [None] * len(unreadable)
 
 
+def test_a_param_is_exactly_one_json_object_whose_keys_may_repeat(evaluate):
+    entry = '{"file_path": "a", "size": 5}'
+    whole = f'{{"files": [{entry}]}}'
+    readable = [
+        f" {whole}\n",
+        f'{{"note": 1, "note": 2, "mark": [], "files": [{entry}]}}',
+        '{"files": [{"x": {"y": 1, "y": 2}, "x": 2, "size": 5, "file_path": "a"}]}',
+    ]
+    # Made-up texts that only begin like a param.
+    unreadable = [f"{whole},{whole}", f"{whole}] junk", f"{whole}]}}", f"{whole} {whole}", f"[{whole}]"]
+    unreadable += [f'{whole},{{"mark": ""}}]', whole.replace('"', "'"), '{"files": [], "x": NaN}']
+    found = evaluate(job_files(), readable + unreadable, STRING, "param")
+    assert found == [[{"file_path": "a", "size": 5}]] * len(readable) + [None] * len(unreadable)
+
+
 def test_unknown_sizes_add_nothing(spark):
     files = "array(named_struct('size', 3L), named_struct('size', NULL)) AS files"
     assert spark.sql(f"SELECT {files}").select(listed_bytes()).first()[0] == 3
