@@ -1,11 +1,19 @@
 """How late records arrive and jobs load, which decides lookbacks and compaction start times."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnworks.functions.clock import HOUR, floor_to_day, floor_to_hour, seconds_between, stamp_time
+from tarnworks.functions.clock import (
+    HOUR,
+    epoch_hour,
+    floor_to_day,
+    hour_number,
+    hour_start,
+    seconds_between,
+    stamp_time,
+)
 from tarnworks.functions.records import ts_day
 from tarnworks.loading.selection import APPEND_LIMIT
 from tarnworks.operators.joins import lookup
@@ -41,29 +49,43 @@ def job_lags(jobs: DataFrame, cutoff: timedelta = DAILY_COMPACTION_DELAY) -> Dat
     return both.select(*day, "jobs", *PERCENTILES, "max_seconds", "after_cutoff")
 
 
-def hourly_backlog(jobs: DataFrame, registry: DataFrame, limit: int = APPEND_LIMIT) -> DataFrame:
+def hourly_backlog(
+    jobs: DataFrame, registry: DataFrame, now: datetime, limit: int = APPEND_LIMIT
+) -> DataFrame:
     """Jobs that arrived and were loaded per table, database and hour, and those still open then.
 
+    Every hour from the first job up to ``now`` has a row, even if nothing happened in it. Jobs whose
+    stamp isn't a valid time are counted in a row of their own, without an hour.
+
     ``capacity_share`` is the arrivals' share of what an hour's appends can take at ``limit`` jobs
     each. A backlog that grows while this share is low comes from failures, not from the limit.
     """
-    loaded_at = "if(status = 'SUCCESS', greatest(job_time, updated_at), NULL)"
-    hours = (
+    source = ["table_name", "conn_id"]
+    loaded_at = "nvl2(job_time, greatest(job_time, updated_at), NULL)"
+    busy_hours = (
         jobs.join(registry, "table_name", "left_semi")
         .withColumn("job_time", stamp_time(F.col("ts")))
-        .where("job_time IS NOT NULL")
         .selectExpr("*", f"stack(2, true, job_time, false, {loaded_at}) AS (arrives, happened_at)")
-        .where("happened_at IS NOT NULL")
-        .groupBy("table_name", "conn_id", floor_to_hour("happened_at").alias("hour_start"))
-        .agg(F.expr("count_if(arrives) AS arrived"), F.expr("count_if(NOT arrives) AS loaded"))
+        .where("arrives OR status = 'SUCCESS'")
+        .groupBy(*source, epoch_hour("happened_at").alias("hour"))
+        .agg(F.expr("count_if(arrives) AS arrivals"), F.expr("count_if(NOT arrives) AS loads"))
     )
     # This window holds one row per hour of the calendar, however many jobs there are.
-    so_far = Window.partitionBy("table_name", "conn_id").orderBy("hour_start")
-    return hours.withColumns(
-        {
-            "backlog": F.expr("sum(arrived - loaded)").over(so_far),
-            "capacity_share": F.col("arrived") / (limit * (HOUR / APPEND_INTERVAL)),
-        }
+    so_far = Window.partitionBy(*source, F.isnull("hour")).orderBy("hour")
+    quiet_until = F.least(F.lead("hour").over(so_far) - 1, F.lit(hour_number(now)))
+    return (
+        busy_hours.withColumn("backlog", F.expr("sum(arrivals - loads)").over(so_far))
+        .withColumn("quiet_hours", F.greatest(quiet_until - F.col("hour"), F.lit(0)))
+        .selectExpr("*", "explode(sequence(0, quiet_hours)) AS later")
+        .withColumn("arrived", F.expr("if(later = 0, arrivals, 0)"))
+        .select(
+            *source,
+            hour_start(F.expr("hour + later")).alias("hour_start"),
+            "arrived",
+            F.expr("if(later = 0, loads, 0) AS loaded"),
+            "backlog",
+            F.expr(f"nvl2(hour, arrived / {limit * (HOUR // APPEND_INTERVAL)}, NULL) AS capacity_share"),
+        )
     )
 
 

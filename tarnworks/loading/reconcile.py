@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import floor_to_hour, moment, stamp
+from tarnworks.functions.hashing import fingerprint
 from tarnworks.functions.job_files import job_files
 from tarnworks.functions.numbers import total
 from tarnworks.functions.records import is_complete
 from tarnworks.ledger.alerts import LEFT_BEHIND
 from tarnworks.operators.joins import lookup
 from tarnworks.plans.bounds import SNAPSHOT_RETENTION
-from tarnworks.schemas import IDENTITY_COLUMNS, JOB_KEY
+from tarnworks.schemas import IDENTITY_COLUMNS, JOB_KEY, RECORD
 from tarnworks.session import materialize
 
 
@@ -37,31 +38,28 @@ def reconcile_counts(
     )
 
 
-def repeated_records(
-    landing: DataFrame, target: DataFrame, table_name: str, since: datetime
-) -> DataFrame:
+def repeated_records(landing: DataFrame, target: DataFrame, table_name: str) -> DataFrame:
     """The records that the table holds more than once, per hour and par_a, and who repeated them.
 
-    ``resent_rows`` are extra copies that senders delivered. ``doubled_rows`` go beyond what was
-    delivered, so a load must have run twice.
+    Copies are equal in all columns. Of their ``extra_rows``, senders delivered ``resent_rows``, and
+    ``doubled_rows`` go beyond what was delivered, so a load must have run twice. Both count only
+    records that the landing zone still has, and are null where it has none of them.
     """
     source = landing.where((F.col("table_name") == table_name) & is_complete())
-    both = source.selectExpr(*IDENTITY_COLUMNS, "true AS is_source").unionByName(
-        target.selectExpr(*IDENTITY_COLUMNS, "false AS is_source")
+    record = [floor_to_hour("ts").alias("hour_start"), "par_a", fingerprint(RECORD).alias("record")]
+    both = source.select(*record, F.lit(True).alias("is_source")).unionByName(
+        target.select(*record, F.lit(False).alias("is_source"))
     )
     return (
-        both.where(F.col("ts") >= moment(since))
-        .groupBy(*IDENTITY_COLUMNS)
-        .agg(
-            F.expr("greatest(count_if(is_source), 1) AS sent"),
-            F.expr("count_if(NOT is_source) AS stored"),
-        )
+        both.groupBy("hour_start", "par_a", "record")
+        .agg(F.expr("count_if(is_source) AS sent"), F.expr("count_if(NOT is_source) AS stored"))
         .where("stored > 1")
-        .groupBy(floor_to_hour("ts").alias("hour_start"), "par_a")
+        .groupBy("hour_start", "par_a")
         .agg(
             F.count("*").alias("repeated_records"),
-            F.expr("sum(least(stored, sent) - 1) AS resent_rows"),
-            F.expr("sum(greatest(stored - sent, 0)) AS doubled_rows"),
+            F.expr("sum(stored - 1) AS extra_rows"),
+            F.expr("sum(least(stored, sent) - 1) FILTER (WHERE sent > 0) AS resent_rows"),
+            F.expr("sum(greatest(stored - sent, 0)) FILTER (WHERE sent > 0) AS doubled_rows"),
         )
     )
 

@@ -1,21 +1,19 @@
 WITH stored AS (
-    SELECT ts, par_a, par_b, sort_a, sort_b, sort_c, id_1, count(*) AS copies
-    FROM table_a
-    WHERE ts >= TIMESTAMP '2025-06-02'
-    GROUP BY ALL
-    HAVING copies > 1
+    SELECT *, count(*) AS stored, 0 AS sent FROM table_a GROUP BY ALL
 ), sent AS (
-    SELECT ts, par_a, par_b, sort_a, sort_b, sort_c, id_1, count(*) AS deliveries
+    SELECT * EXCLUDE (file_path, table_name, landed_at), 0 AS stored, count(*) AS sent
     FROM landing_rows
     WHERE table_name = 'table_a'
     GROUP BY ALL
+), records AS (
+    SELECT * EXCLUDE (stored, sent), sum(stored) AS copies, sum(sent) AS deliveries
+    FROM (FROM stored UNION ALL BY NAME FROM sent)
+    GROUP BY ALL
 )
-SELECT date_trunc('hour', s.ts) AS hour_start, s.par_a, count(*) AS repeated_records,
-       sum(least(copies, coalesce(deliveries, 1)) - 1)::BIGINT AS resent_rows,
-       sum(greatest(copies - coalesce(deliveries, 1), 0))::BIGINT AS doubled_rows
-FROM stored s
-LEFT JOIN sent l
-    ON s.ts = l.ts AND s.par_a = l.par_a AND s.par_b = l.par_b
-    AND s.sort_a IS NOT DISTINCT FROM l.sort_a AND s.sort_b IS NOT DISTINCT FROM l.sort_b
-    AND s.sort_c IS NOT DISTINCT FROM l.sort_c AND s.id_1 IS NOT DISTINCT FROM l.id_1
+SELECT date_trunc('hour', ts) AS hour_start, par_a, count(*) AS repeated_records,
+       sum(copies - 1)::BIGINT AS extra_rows,
+       sum(least(copies, deliveries) - 1) FILTER (deliveries > 0)::BIGINT AS resent_rows,
+       sum(greatest(copies - deliveries, 0)) FILTER (deliveries > 0)::BIGINT AS doubled_rows
+FROM records
+WHERE copies > 1
 GROUP BY ALL

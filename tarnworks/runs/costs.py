@@ -1,6 +1,6 @@
 """The cost of compactions and loads, and the settings that lower it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import GIB, all_positive
@@ -12,6 +12,8 @@ NOISE = 0.15
 
 # Loads with this many cores per read task or more are judged together.
 AMPLE_CORES = 4.0
+# A setting is judged from this many runs on. A plateau must reach to this many times its cores.
+MIN_RUNS, PLATEAU_REACH = 5, 1.5
 
 
 def judge_settings(runs: DataFrame, baseline: str = "baseline", noise: float = NOISE) -> DataFrame:
@@ -63,10 +65,15 @@ def calibrate_sizing(runs: DataFrame) -> DataFrame:
     return counts.withColumn("chosen", cheapest["executors"].eqNullSafe(F.col("executors")))
 
 
-def calibrate_headroom(runs: DataFrame, noise: float = NOISE) -> DataFrame:
-    """How long loads of each size took with each number of cores per read task, in half steps.
+def calibrate_headroom(runs: DataFrame, noise: float = NOISE, min_runs: int = MIN_RUNS) -> DataFrame:
+    """How long loads of each size band took with each number of cores per read task, in half steps.
 
-    Chosen is the fewest cores that come within ``noise`` of the fastest loads of that size.
+    Larger loads both take longer and get fewer cores per task. So ``adjusted_seconds`` is the time
+    for the band's typical size, by how time grows with size among runs of the same step.
+    ``slowdown`` compares that with the fastest step, for steps of at least ``min_runs``.
+
+    Chosen are the fewest cores within ``noise`` of the fastest, but only if clearly more cores were
+    tried as well. Where loads may still be getting faster, nothing is chosen.
     """
     cores = F.col("executors").cast("double") * CORES_PER_EXECUTOR
     read_tasks = F.ceil(F.col("size_gb") * (GIB / READ_TASK_BYTES))
@@ -82,9 +89,31 @@ def calibrate_headroom(runs: DataFrame, noise: float = NOISE) -> DataFrame:
             F.count("*").alias("runs"),
             F.avg("app_seconds").alias("avg_seconds"),
             F.avg(cores * F.col("app_seconds")).alias("avg_core_seconds"),
+            F.expr("avg(ln(size_gb)) AS size"),
+            F.expr("avg(ln(app_seconds)) AS time"),
+            F.expr("regr_sxx(ln(app_seconds), ln(size_gb)) AS size_spread"),
+            F.expr("regr_sxy(ln(app_seconds), ln(size_gb)) AS joint_spread"),
         )
     )
-    size = Window.partitionBy("up_to_gb")
-    fewest = F.min(F.when(F.col("slowdown") < 1 + noise, F.col("cores_per_task"))).over(size)
-    compared = steps.withColumn("slowdown", F.col("avg_seconds") / F.min("avg_seconds").over(size))
-    return compared.withColumn("chosen", F.col("cores_per_task") == fewest)
+
+    def in_band(aggregate: str) -> Column:
+        return F.expr(aggregate).over(Window.partitionBy("up_to_gb"))
+
+    # Without any spread of sizes within the steps, size and cores can be told apart only if all
+    # sizes are the same.
+    excess = F.col("size") - in_band("sum(size * runs)") / in_band("sum(runs)")
+    spread = in_band("sum(size_spread)")
+    size_effect = F.when(F.abs(excess) < 1e-9, 0.0).when(
+        spread > 1e-9, excess * in_band("sum(joint_spread)") / spread
+    )
+    trusted = f"if(runs >= {min_runs}, adjusted_seconds, NULL)"
+    fewest = in_band(f"min(if(slowdown < {1 + noise}, cores_per_task, NULL))")
+    has_plateau = in_band("max(nvl2(slowdown, cores_per_task, NULL))") >= F.greatest(
+        fewest * PLATEAU_REACH, fewest + 0.5
+    )
+    return (
+        steps.withColumn("adjusted_seconds", F.exp(F.col("time") - size_effect))
+        .withColumn("slowdown", F.expr(trusted) / in_band(f"min({trusted})"))
+        .withColumn("chosen", ((F.col("cores_per_task") == fewest) & has_plateau).eqNullSafe(True))
+        .drop("size", "time", "size_spread", "joint_spread")
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.clock import floor_to_hour, seconds_between
-from tarnworks.operators.quantiles import exact_percentiles
+from tarnworks.operators.joins import lookup
+from tarnworks.operators.quantiles import ranked_values
 from tarnworks.operators.ranges import totals_in_ranges
 from tarnworks.operators.running import Over, running
 from tarnworks.runs.kinds import IS_COMPACTION, IS_HOURLY_COMPACTION
@@ -52,7 +53,8 @@ def colliding_runs(runs: DataFrame) -> DataFrame:
 def concurrent_appends(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The appends that each finished compaction's own commit had to follow.
 
-    Only kept ``snapshots`` count, so a run older than their retention shows none.
+    A run is ``covered`` if it began after its table's oldest kept snapshot. The commits during any
+    other run may have expired, so its figures are null.
     """
     compactions = runs.where(IS_COMPACTION).selectExpr(
         "run_id", "table_name", "job_kind", "started_at AS ts_from", "ended_at AS ts_until"
@@ -61,8 +63,13 @@ def concurrent_appends(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
         "table_name", "committed_at AS ts", "0 AS amount"
     )
     run = ["run_id", "table_name", "job_kind"]
-    return totals_in_ranges(compactions, appends, ["table_name"], run).selectExpr(
-        *run, "matches AS appends", "first_ts AS first_append_at", "last_ts AS last_append_at"
+    met = totals_in_ranges(compactions, appends, ["table_name"], [*run, "ts_from"])
+    kept = snapshots.groupBy("table_name").agg(F.min("committed_at").alias("kept_since"))
+    figures = {"appends": "matches", "first_append_at": "first_ts", "last_append_at": "last_ts"}
+    return (
+        lookup(met, kept, ["table_name"])
+        .withColumn("covered", F.expr("(ts_from > kept_since) IS TRUE"))
+        .selectExpr(*run, "covered", *[f"if(covered, {v}, NULL) AS {n}" for n, v in figures.items()])
     )
 
 
@@ -84,13 +91,20 @@ def window_overruns(runs: DataFrame, closes: timedelta = WINDOW_CLOSES) -> DataF
 
 
 def slot_lengths(runs: DataFrame, step_minutes: int = 5) -> DataFrame:
-    """How long each kind of job takes, and the slot, in whole steps, that 99 % of its runs fit."""
+    """How long each kind of job takes, and the slot, in whole steps, that 99 % of its runs fit.
+
+    A percentile is the time of the run at rank ceil(share * runs), so at least that share fits.
+    """
     seconds = seconds_between(F.col("started_at"), F.col("ended_at")).cast("double")
     timed = runs.where("ended_at > started_at").select("job_kind", seconds.alias("seconds"))
-    shares = {"p50_seconds": 0.5, "p99_seconds": 0.99}
-    kinds = timed.groupBy("job_kind").agg(
-        F.count("*").alias("runs"), F.max("seconds").alias("max_seconds")
+    percentiles = [
+        F.expr(f"max(seconds) FILTER (WHERE 100 * rows_below < {n} * group_rows) AS p{n}_seconds")
+        for n in (50, 99)
+    ]
+    measured = (
+        ranked_values(timed, ["job_kind"], "seconds")
+        .groupBy("job_kind")
+        .agg(F.sum("value_rows").alias("runs"), F.max("seconds").alias("max_seconds"), *percentiles)
     )
-    measured = kinds.join(exact_percentiles(timed, ["job_kind"], "seconds", shares), "job_kind")
     steps = F.ceil(F.col("p99_seconds") / (60 * step_minutes))
     return measured.withColumn("slot_minutes", steps * step_minutes)

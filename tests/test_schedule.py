@@ -20,12 +20,15 @@ def test_a_compaction_meets_the_appends_to_its_own_table(spark):
         return usual | {"committed_at": NOON + second * SECOND} | values
 
     runs = [run(1, 10, 200), run(2, 300, 400), run(3, 0, None), run(4, 0, 500, job_kind="append")]
+    runs += [run(5, 8, 100), run(6, 10, 200, table_name="without snapshots")]
     commits = [commit(second) for second in (9, 10, 70, 70, 199, 200)]
     commits += [commit(310, table_name="table_b"), commit(320, operation="replace")]
     met = schedule.concurrent_appends(frame(spark, runs, RUN), frame(spark, commits, SNAPSHOT))
     assert by_key(met.drop("table_name", "job_kind"), "run_id") == {
-        1: (4, NOON + 10 * SECOND, NOON + 199 * SECOND),
-        2: (0, None, None),
+        1: (True, 4, NOON + 10 * SECOND, NOON + 199 * SECOND),
+        2: (True, 0, None, None),
+        5: (False, None, None, None),
+        6: (False, None, None, None),
     }
 
 
@@ -33,3 +36,12 @@ def test_runs_that_only_touch_do_not_collide(spark):
     runs = [run(1, 0, 60), run(2, 60, 120), run(3, 59, 61, job_kind="recovery"), run(4, 0, None)]
     found = schedule.colliding_runs(frame(spark, runs, RUN)).drop("table_name", "job_kind")
     assert by_key(found, "run_id") == {1: (1, 0), 2: (1, 0), 3: (2, 2)}
+
+
+def test_a_slot_fits_at_least_99_of_100_runs(spark):
+    few = [run(n, 0, 60, job_kind="few") for n in range(11)] + [run(11, 0, 310, job_kind="few")]
+    many = [run(n, 0, 300, job_kind="many") for n in range(99)] + [run(99, 0, 9000, job_kind="many")]
+    assert by_key(schedule.slot_lengths(frame(spark, few + many, RUN)), "job_kind") == {
+        "few": (12, 310, 60, 310, 10),
+        "many": (100, 9000, 300, 300, 5),
+    }
