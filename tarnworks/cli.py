@@ -31,20 +31,25 @@ from tarnworks.ledger.store import Ledger
 from tarnworks.loading.append import JOBS_PER_BATCH, append_waiting_jobs
 from tarnworks.loading.loader import Loader
 from tarnworks.loading.recovery import Recovery
+from tarnworks.loading.repair import repair_table
 from tarnworks.maintenance import compaction, nightly
 from tarnworks.maintenance.planning import size_compactions
 from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.maintenance.zorder import compact_in_z_order
+from tarnworks.migration import evolution
 from tarnworks.plans import filters
 from tarnworks.plans.bounds import RECOVERY_HOUR
+from tarnworks.plans.file_sizes import MIN_INPUT_FILES
 from tarnworks.plans.layout import TWO_SORT_KEYS
+from tarnworks.plans.registry import SETTINGS, with_settings
 from tarnworks.reports import packaged_queries
-from tarnworks.schemas import JOB, REGISTERED_TABLE, STATUS_UPDATE
+from tarnworks.schemas import JOB, LANDING_ROW, LOOKUP_COLUMNS, REGISTERED_TABLE, STATUS_UPDATE
 from tarnworks.session import local_session
-from tarnworks.sources.landing import landing_files
+from tarnworks.sources.landing import LandingFiles
 from tarnworks.streaming.records import append_records
 from tarnworks.streaming.runner import FileStream
 from tarnworks.tables.lake import Lake
+from tarnworks.tables.table import Table
 
 SHOWN_ROWS = 50
 
@@ -67,7 +72,11 @@ ARGUMENTS = {
     "keys": {"nargs": "+", "help": "filters such as par_a=NORD,OST"},
     "interval": {"help": "keep running, with a batch every '5 minutes', say (default: catch up)"},
     "tables": {"nargs": "+", "help": "default: all tables that the job applies to"},
-    "columns": {"nargs": "+", "help": "the columns to interleave"},
+    "columns": {"nargs": "+", "help": "the columns to interleave or to hash"},
+    "last_day": {"type": strict_date, "help": "go on through this day"},
+    "by_size": {"action": "store_true", "help": "leave well-sized files alone"},
+    "min_files": {"type": int, "help": "the fewest badly sized files that are worth a rewrite"},
+    "settings": {"nargs": "+", "help": "as in tables.csv, such as 'partition_by=hour(ts) par_a'"},
     "file_format": {"help": "the format of the landing files, such as avro or parquet"},
     "jobs_per_batch": {"type": int, "help": "jobs that share one commit"},
     "limit": {"type": int, "help": "take only the oldest jobs of each table and database"},
@@ -142,10 +151,12 @@ def compact_hours(
     start: str | None = None,
     end: str | None = None,
     target_mib: int | None = None,
-) -> None:
+    by_size: bool = False,
+    min_files: int = MIN_INPUT_FILES,
+) -> DataFrame | None:
     """Rewrite whole hours of the hourly tables into sorted files; by default, the last hour."""
-    lake = _loader(spark, home).lake
-    compaction.compact_hours(lake, tables, _time(start), _time(end), _bytes(target_mib))
+    lake, sizes = _loader(spark, home).lake, _size_rules(target_mib, by_size, min_files)
+    return compaction.compact_hours(lake, tables, _time(start), _time(end), **sizes)
 
 
 def size_compaction(
@@ -165,11 +176,15 @@ def compact_day(
     *,
     tables: Sequence[str] | None = None,
     day: date | None = None,
+    last_day: date | None = None,
     target_mib: int | None = None,
-) -> None:
-    """Rewrite one day of the daily tables into sorted files; by default, yesterday."""
-    lake = _loader(spark, home).lake
-    compaction.compact_day(lake, tables, day and day.isoformat(), _bytes(target_mib))
+    by_size: bool = False,
+    min_files: int = MIN_INPUT_FILES,
+) -> DataFrame | None:
+    """Rewrite days of the daily tables into sorted files; by default, yesterday."""
+    lake, sizes = _loader(spark, home).lake, _size_rules(target_mib, by_size, min_files)
+    first, last = [each and each.isoformat() for each in (day, last_day)]
+    return compaction.compact_day(lake, tables, first, last_date=last, **sizes)
 
 
 def compact_recovered(spark: SparkSession, home: str) -> None:
@@ -182,12 +197,15 @@ def binpack(
     home: str,
     *,
     tables: Sequence[str] | None = None,
+    start: str | None = None,
+    end: str | None = None,
     target_mib: int | None = None,
+    min_files: int = MIN_INPUT_FILES,
 ) -> None:
     """Merge small files without sorting, wherever a partition has enough of them."""
     lake = _loader(spark, home).lake
     for name in lake.chosen(tables):
-        compaction.binpack(lake.table(name), _bytes(target_mib))
+        compaction.binpack(lake.table(name), _bytes(target_mib), min_files, _time(start), _time(end))
 
 
 def zorder(
@@ -206,6 +224,45 @@ def zorder(
         compact_in_z_order(lake.table(name), columns, _time(start), _time(end), _bytes(target_mib))
 
 
+def alter(spark: SparkSession, home: str, table: str, settings: Sequence[str]) -> None:
+    """Change how a table's new files are written. Compaction brings the old ones along."""
+    stored = _table(spark, home, table)
+    evolution.change_layout(stored, with_settings(stored.layout, _settings(settings)))
+
+
+def rewrite_old(spark: SparkSession, home: str, table: str) -> None:
+    """Rewrite at once all files that a table wrote under earlier settings."""
+    evolution.rewrite_old_files(_table(spark, home, table))
+
+
+def add_key_hash(
+    spark: SparkSession,
+    home: str,
+    table: str,
+    *,
+    columns: Sequence[str] = LOOKUP_COLUMNS,
+    settings: Sequence[str] = ("partition_by=day(ts) par_a bucket(hash_val:64)", "sort_by=hash_val"),
+) -> None:
+    """Add hash_val, a hash of the lookup keys, and rewrite the table by its buckets."""
+    stored = _table(spark, home, table)
+    layout = with_settings(stored.layout, _settings(settings))
+    evolution.add_key_hash(stored, keys=columns, layout=layout)
+
+
+def repair(
+    spark: SparkSession,
+    home: str,
+    table: str,
+    source: str,
+    *,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Remove doubled loads and restore lost ones, by the landing rows in SOURCE."""
+    landing, jobs = spark.read.schema(LANDING_ROW).parquet(source), _loader(spark, home).ledger.jobs()
+    return repair_table(_table(spark, home, table), table, landing, jobs, _time(start), _time(end))
+
+
 def night(
     spark: SparkSession, home: str, *, day: date | None = None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -258,15 +315,14 @@ def explain(
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Show how many of a table's files a read with the given filters would open."""
-    lake = _loader(spark, home).lake
-    (name,) = lake.chosen([table])
-    return explain_scan(lake.table(name), *_filters(days, start, end, keys))
+    return explain_scan(_table(spark, home, table), *_filters(days, start, end, keys))
 
 
 def export(spark: SparkSession, home: str, data_dir: str) -> None:
     """Write the installation's catalog and ledger as input tables for 'query'."""
     loader = _loader(spark, home)
-    export_catalog(loader.lake, _registry(spark, home), loader.ledger.jobs(), data_dir)
+    registry = _registry(spark, home).select(REGISTERED_TABLE.names)
+    export_catalog(loader.lake, registry, loader.ledger.jobs(), data_dir)
 
 
 def query(
@@ -299,6 +355,10 @@ COMMANDS = (
     compact_recovered,
     binpack,
     zorder,
+    alter,
+    rewrite_old,
+    add_key_hash,
+    repair,
     night,
     alerts,
     release_stuck,
@@ -373,12 +433,31 @@ def _session() -> SparkSession:
 
 
 def _registry(spark: SparkSession, home: str) -> DataFrame:
-    return spark.read.csv(f"{home}/tables.csv", REGISTERED_TABLE, header=True, mode="FAILFAST")
+    entries = spark.read.csv(f"{home}/tables.csv", header=True, mode="FAILFAST")
+    if unknown := set(entries.columns) - {*REGISTERED_TABLE.names, *SETTINGS}:
+        raise ValueError(f"tables.csv has unknown settings: {', '.join(sorted(unknown))}")
+    return entries.withColumns({f.name: entries[f.name].cast(f.dataType) for f in REGISTERED_TABLE})
+
+
+def _table(spark: SparkSession, home: str, name: str) -> Table:
+    lake = _loader(spark, home).lake
+    return lake.table(*lake.chosen([name]))
+
+
+def _settings(given: Sequence[str]) -> dict[str, str]:
+    parts = [each.partition("=") for each in given]
+    if not all(equals and name in SETTINGS for name, equals, _ in parts):
+        raise ValueError(f"settings have the form name=value, with names from {', '.join(SETTINGS)}")
+    return {name: value for name, _, value in parts}
+
+
+def _size_rules(target_mib: int | None, by_size: bool, min_files: int) -> dict:
+    return {"target_bytes": _bytes(target_mib), "rewrite_all": not by_size, "min_input_files": min_files}
 
 
 def _loader(spark: SparkSession, home: str, file_format: str = "parquet") -> Loader:
     lake = Lake.of(_registry(spark, home), f"{home}/lake")
-    return Loader(Ledger(spark, f"{home}/ledger"), lake, landing_files(file_format), home)
+    return Loader(Ledger(spark, f"{home}/ledger"), lake, LandingFiles(file_format), home)
 
 
 def _filters(

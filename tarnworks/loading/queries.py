@@ -6,22 +6,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.catalog.export import first_hour
 from tarnworks.defaults import FACT_TABLE, RUN_AT
+from tarnworks.functions.clock import midnight
+from tarnworks.functions.records import control_totals
 from tarnworks.ledger.store import Ledger
 from tarnworks.loading import batches, lag, planning, reconcile, selection
 from tarnworks.loading.append import append_waiting_jobs
 from tarnworks.loading.loader import COUNTS, Loader
 from tarnworks.loading.recovery import Recovery
+from tarnworks.loading.repair import repair_table
+from tarnworks.maintenance.compaction import compact_hours
 from tarnworks.maintenance.requests import RequestQueue, requests_for
+from tarnworks.migration.create import store_records
+from tarnworks.migration.evolution import change_layout, partition_origins
 from tarnworks.plans.bounds import RecoveryBounds
-from tarnworks.plans.layout import DAILY, HOURLY, Layout
+from tarnworks.plans.layout import DAILY, DAILY_BY_CODE, HOURLY, Layout
 from tarnworks.schemas import JOB_KEY
 from tarnworks.session import scratch_folder
 from tarnworks.sources.inputs import read_input, read_inputs
-from tarnworks.sources.landing import landing_table
+from tarnworks.sources.landing import LandingTable
 from tarnworks.tables.lake import Lake
 
 LANDING_ZONE_START = datetime(2025, 6, 2)
+FIRST_MIGRATED_DAY = datetime(2025, 6, 1)
 
 
 def append_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -81,6 +89,41 @@ def recovery_then_compaction(
     )
 
 
+def rolling_layout_migration(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Change the fact table from days to hours, go on loading, and let compaction move some days."""
+    loader = _new_loader(spark, data_dir, {FACT_TABLE: DAILY_BY_CODE})
+    table = loader.lake.table(FACT_TABLE)
+    table.append(read_input(spark, data_dir, FACT_TABLE), "initial_load")
+    change_layout(table, HOURLY)
+
+    append_waiting_jobs(loader, run_at)
+    loaded = table.refresh().files()
+    compact_hours(loader.lake, [FACT_TABLE], FIRST_MIGRATED_DAY, midnight(run_at))
+    return partition_origins(table.refresh(), loaded).select(
+        F.expr("if(is_current, 'new', 'old') AS layout"),
+        first_hour(table).alias("ts_hour"),
+        "partition.par_a",
+        "partition.par_b",
+        "row_count",
+        F.col("own_rows").alias("appended_rows"),
+        "moved_rows",
+        "cnt_1_sum",
+    )
+
+
+def reconcile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table, remove doubled loads and restore lost ones; one row per partition."""
+    records, landing, jobs = read_inputs(spark, data_dir, FACT_TABLE, "landing_rows", "job_history")
+    table = store_records(records, scratch_folder(spark, "repair"))
+    before = table.files().groupBy("partition").agg(F.sum("record_count").alias("rows_before"))
+    changes = repair_table(table, FACT_TABLE, landing, jobs)
+    after = table.read().groupBy(table.partition_of_rows().alias("partition")).agg(*control_totals())
+    report = before.join(changes, "partition", "full").join(after, "partition").fillna(0)
+    return report.select("partition.*", *report.columns[1:])
+
+
 def append_claim(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Each table's next append batch: its oldest 200 waiting jobs from each database."""
     jobs, registry = read_inputs(spark, data_dir, "job_history", "lake_tables")
@@ -137,7 +180,7 @@ def expired_receipt_check(
 def double_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that the fact table holds twice, and whether a sender or a load repeated them."""
     landing, target = read_inputs(spark, data_dir, "landing_rows", FACT_TABLE)
-    return reconcile.repeated_records(landing, target, FACT_TABLE, LANDING_ZONE_START)
+    return reconcile.repeated_records(landing, target, FACT_TABLE)
 
 
 def unlisted_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +188,9 @@ def unlisted_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unlisted_files(*read_inputs(spark, data_dir, "landing_rows", "job_history"))
 
 
-def backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_by_hour(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """How each table's backlog of jobs moved from hour to hour, against the append's capacity."""
-    return lag.hourly_backlog(*read_inputs(spark, data_dir, "job_history", "lake_tables"))
+    return lag.hourly_backlog(*read_inputs(spark, data_dir, "job_history", "lake_tables"), run_at)
 
 
 def batch_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +225,7 @@ def _new_loader(
         lake = Lake.of(read_input(spark, data_dir, "lake_tables"), folder)
     else:
         lake = Lake(spark, folder, layouts)
-    return Loader(Ledger.of(jobs, f"{folder}/ledger"), lake, landing_table(landing), folder)
+    return Loader(Ledger.of(jobs, f"{folder}/ledger"), lake, LandingTable(landing), folder)
 
 
 def _recovery(loader: Loader, data_dir: str, run_at: datetime, **choices) -> Recovery:

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnworks.functions.hashing import key_hash
+from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.ranges import totals_in_ranges
 from tarnworks.schemas import LOOKUP_COLUMNS
+from tarnworks.session import materialize
+from tarnworks.sources.paths import decoded_path
+from tarnworks.tables.table import Table
 
 
 def logged_lookups(reads: DataFrame, table_name: str, *keys: str) -> DataFrame:
@@ -53,3 +57,49 @@ def replay_by_hash(reads: DataFrame, records: DataFrame, table_name: str) -> Dat
         )
     )
     return lookups.select("query_id", "hash_val").join(totals, "query_id", "left").fillna(0)
+
+
+def replay_on_buckets(reads: DataFrame, table: Table, table_name: str) -> DataFrame:
+    """Answer each lookup on all four keys from a table kept by day, par_a and bucket of hash_val.
+
+    Only partitions that some lookup allows are opened. ``appended_rows`` are the matches in files
+    that a load wrote and no rewrite has touched since.
+    """
+    day, _, bucket = table.refresh().layout.partition_by
+    lookups = logged_lookups(reads, table_name, *LOOKUP_COLUMNS).withColumn("hash_val", key_hash())
+    lookups = materialize(lookups.withColumn("bucket", bucket.of(table.schema)))
+    appends = table.history().selectExpr(
+        "snapshot_id AS added_snapshot_id", "int(operation = 'append') AS amount"
+    )
+    files = lookup(table.files(), appends, ["added_snapshot_id"]).selectExpr(
+        "file_path",
+        "amount",
+        "partition.par_a",
+        f"partition.{bucket.name} AS bucket",
+        f"cast(partition.{day.name} AS timestamp_ntz) AS day",
+    )
+
+    # A lookup meets at most one partition per day of the calendar and par_a that it names.
+    partition, ranges = ["par_a", "bucket", "day"], per_par_a(lookups).where("ts_from < ts_until")
+    allowed = materialize(
+        lookup(ranges, files.select(partition).distinct(), ["par_a", "bucket"], "inner")
+        .where("day < ts_until AND ts_from < day + INTERVAL 1 DAY")
+        .select("query_id", *partition)
+    )
+    opened = lookup_table(files.join(allowed.select(partition).distinct(), partition))
+    on = ["par_a", "hash_val"]
+    rows = table.read(opened).select("ts", *on, decoded_path().alias("file_path"))
+    facts = lookup(rows, opened.select("file_path", "amount"), ["file_path"]).drop("file_path")
+    spans = ranges.select("query_id", "ts_from", "ts_until", *on)
+    return (
+        lookups.join(allowed.groupBy("query_id").count(), "query_id", "left")
+        .join(totals_in_ranges(spans, facts, on, ["query_id"]), "query_id", "left")
+        .selectExpr(
+            "query_id",
+            "hash_val",
+            "bucket",
+            "coalesce(count, 0) AS partitions_allowed",
+            "coalesce(matches, 0) AS matched_rows",
+            "coalesce(amount, 0) AS appended_rows",
+        )
+    )

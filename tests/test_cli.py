@@ -85,7 +85,8 @@ def test_a_night_lists_replaced_files_once_their_commits_expire(spark, home):
     [
         ["compact-hours", "--start", "2025-06-09T12:00", "--end", "2025-06-09T13:00"],
         ["compact-day", "--day", "2025-06-09", "--target-mib", "64"],
-        ["binpack"],
+        ["compact-hours", "--by-size", "--min-files", "2"],
+        ["binpack", "--start", "2025-06-09"],
         ["zorder", "--tables", "table_a", "--columns", "sort_a", "id_1"],
     ],
     ids=lambda arguments: arguments[0],
@@ -128,7 +129,7 @@ def test_stuck_jobs_are_released_by_their_receipts(spark, tmp_path):
     arrival = record(file_path="f", table_name="table_a", landed_at=NOON)
     write_file(home / "inbox" / "0.parquet", [arrival], LANDING_ROW)
     run("stream", home, home / "inbox")
-    (commit,) = Table(spark, f"{home}/lake/tables/table_a").version.commits
+    (commit,) = plain.commits(Table(spark, f"{home}/lake/tables/table_a"))
 
     jobs = [job(number, "20250609120000000") for number in range(3)]
     receipts = [commit.batch_id, "never committed", "slow"]
@@ -148,7 +149,52 @@ def test_stuck_jobs_are_released_by_their_receipts(spark, tmp_path):
     }
 
 
-def test_a_failed_table_fails_the_command(spark, tmp_path):
+def test_a_table_follows_its_registered_settings_until_commands_change_them(spark, tmp_path):
+    (tmp_path / "tables.csv").write_text(
+        "table_name,table_group,com_num_executor,com_max_concurrent_file_group,compression,partition_by\n"
+        "table_a,daily,12,10,snappy,day(ts) truncate(par_b:3)\n"
+    )
+    arrival = record(file_path="f", table_name="table_a", landed_at=NOON)
+    inbox = Path(write_file(tmp_path / "inbox" / "0.parquet", [arrival] * 2, LANDING_ROW)).parent
+    run("stream", tmp_path, inbox)
+    table = Table(spark, f"{tmp_path}/lake/tables/table_a")
+
+    def stored() -> list[str]:
+        return [Path(path).parent.name + Path(path).suffixes[-2] for path in plain.live_paths(table)]
+
+    assert stored() == ["part=2025-06-09@MRA.snappy"]
+    run("alter", tmp_path, "table_a", "partition_by=hour(ts) par_a", "compression=zstd")
+    assert stored() == ["part=2025-06-09@MRA.snappy"]
+    run("compact-hours", tmp_path, "--start", "2025-06-09T12:00", "--end", "2025-06-09T13:00")
+    assert stored() == [f"part={plain.hour_number(NOON)}@NORD.zstd"]
+    run("add-key-hash", tmp_path, "table_a")
+    run("alter", tmp_path, "table_a", "compression=gzip")
+    run("rewrite-old", tmp_path, "table_a")
+    assert stored() == [f"part=2025-06-09@NORD@{plain.bucket(plain.key_hash(arrival), 64)}.gz"]
+    run("repair", tmp_path, "table_a", write_file(tmp_path / "sent.parquet", [arrival], LANDING_ROW))
+    assert bag(table.refresh().read()) == bag([record(hash_val=plain.key_hash(arrival))])
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [
+        "sort_by=unknown",
+        "bloom_filters=val_arr_1",
+        "partition_by=week(ts)",
+        "partition_by=day(par_a)",
+        "partition_by=bucket(par_b:0)",
+        "compression=zip",
+        "metrics=sort_a:some",
+        "colour=red",
+    ],
+)
+def test_wrong_settings_are_refused_before_anything_is_written(spark, tmp_path, setting):
+    with pytest.raises(ValueError):
+        run("alter", install(tmp_path), "table_a", setting)
+    assert not (tmp_path / "lake").exists()
+
+
+def test_a_missing_file_fails_the_command(spark, tmp_path):
     home = install(tmp_path)
     jobs = [job(1, "20250609120000000", [f"{home}/missing.parquet"])]
     run("enter-jobs", home, write_file(home / "jobs.parquet", jobs, JOB))
