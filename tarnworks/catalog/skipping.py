@@ -80,7 +80,6 @@ def files_skipped(reads: DataFrame, files: DataFrame, registry: DataFrame) -> Da
 
     # A null par_a stands for all of them, so each file counts under its own par_a and under null.
     boxes = with_enclosing_blocks(files, "ts_hour").select(
-        "file_path",
         "table_name",
         *BLOCK,
         F.expr("explode(array(par_a, NULL)) AS par_a"),

@@ -1,19 +1,17 @@
 """How many files a lookup would read under each candidate sort order."""
 
 from collections.abc import Sequence
-from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnworks.functions.clock import epoch_minute
 from tarnworks.functions.records import ts_day
-from tarnworks.operators.cells import with_cell
-from tarnworks.operators.joins import lookup, lookup_table, union_all
-from tarnworks.operators.quantiles import cell_bounds
-from tarnworks.operators.running import numbered
+from tarnworks.operators.joins import lookup, lookup_table
+from tarnworks.operators.running import Over, numbered, running
 from tarnworks.schemas import LOOKUP_COLUMNS
 from tarnworks.session import materialize
-from tarnworks.steps import side_by_side
 
 PARTITION = ("ts_day", "par_a")
 
@@ -26,44 +24,27 @@ def compare_sort_orders(
 ) -> DataFrame:
     """Cut each day's par_a partitions into files under each order, and look up every value.
 
-    Values and files aren't paired: the lookups that read a file are the distinct values between
-    its bounds, which is the difference of the bounds' ranks.
+    An order may name filter columns, integer columns and ts. Values are first replaced by their
+    ranks, so all orders stack into one relation of numbers that is cut in one go. Values and files
+    aren't paired: the lookups that read a file are the difference of its bounds' ranks.
     """
-    single = records.select("*", ts_day(), F.lit(1).alias("copies"))
-    same_keys = single.groupBy(*PARTITION, *filter_columns)
-    keys = materialize(same_keys.agg(F.count("*").alias("copies")))
-    values = keys.unpivot(list(PARTITION), list(filter_columns), "filter_column", "value")
-    of_column = [*PARTITION, "filter_column"]
-    distinct_values = values.where("value IS NOT NULL").distinct()
+    others = sorted({column for order in orders for column in order} - set(filter_columns))
+    rows = records.select("*", ts_day())
+    if "ts" in others:
+        rows = _with_coarse_times(rows, files_per_partition)
+    keys = materialize(rows.groupBy(*PARTITION, *filter_columns, *others).count())
+    files = _file_bounds(_with_ranks(keys, filter_columns), orders, filter_columns, files_per_partition)
 
-    def files_under(order: Sequence[str]) -> DataFrame:
-        rows = keys if set(order) <= set(filter_columns) else single
-        return _file_bounds(rows, order, filter_columns, files_per_partition)
-
-    ranks, *files = side_by_side(
-        records.sparkSession,
-        [
-            lambda: numbered(distinct_values, of_column, ["value"], "rank"),
-            *[partial(files_under, order) for order in orders],
-        ],
-    )
-    ends = ", ".join(f"'{c}', false, {c}_lower, '{c}', true, {c}_upper" for c in filter_columns)
-    bounds = union_all(files).selectExpr(
-        "sort_order",
-        *PARTITION,
-        f"stack({2 * len(filter_columns)}, {ends}) AS (filter_column, is_upper, value)",
-    )
-    partitions = (
-        bounds.join(ranks, [*of_column, "value"], "left")
-        .groupBy("sort_order", *of_column)
+    bounds = ", ".join(f"'{name}', {name}_lower, {name}_upper" for name in filter_columns)
+    return (
+        files.selectExpr("*", f"stack({len(filter_columns)}, {bounds}) AS (filter_column, low, high)")
+        .groupBy("sort_order", "filter_column", *PARTITION)
         .agg(
-            F.max("rank").alias("lookups"),
-            F.expr("sum(if(is_upper, rank, 1 - rank)) AS files_read"),
-            F.count_if("is_upper").alias("files"),
+            F.max("high").alias("lookups"),
+            F.expr("sum(high - low + 1) AS files_read"),
+            F.count("*").alias("files"),
         )
-    )
-    return (
-        partitions.where("lookups > 0")
+        .where("lookups > 0")
         .groupBy("sort_order", "filter_column")
         .agg(
             F.sum("lookups").alias("lookups"),
@@ -74,17 +55,54 @@ def compare_sort_orders(
     )
 
 
+def _with_coarse_times(rows: DataFrame, files: int) -> DataFrame:
+    """Make ts a number that tells rows apart only in the minutes in which a file ends."""
+    minute = [*PARTITION, "_minute"]
+    rows = rows.withColumn("_minute", epoch_minute("ts"))
+    # These windows hold one row per minute of a day.
+    day = Window.partitionBy(*PARTITION)
+    totals = {"through": F.sum("count").over(day.orderBy("_minute")), "day": F.sum("count").over(day)}
+    cut_minutes = (
+        rows.groupBy(minute)
+        .count()
+        .withColumns(totals)
+        .where(f"{files} * (through - count) DIV day != {files} * (through - 1) DIV day")
+        .selectExpr(*minute, "true AS _is_cut")
+    )
+    within = "if(_is_cut, bigint(extract(SECOND FROM ts) * 1000000), 0)"
+    marked = lookup(rows, lookup_table(cut_minutes), minute)
+    return marked.withColumn("ts", F.expr(f"_minute * 60000000 + {within}"))
+
+
+def _with_ranks(keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each value by its place among its column's values in the partition. Null stays."""
+    values = keys.unpivot(list(PARTITION), list(columns), "column", "value").dropna(subset="value")
+    ranks = lookup_table(numbered(values.distinct(), [*PARTITION, "column"], ["value"], "_rank"))
+    for name in columns:
+        own = ranks.where(F.col("column") == name).selectExpr(*PARTITION, f"value AS {name}", "_rank")
+        keys = lookup(keys, own, [*PARTITION, name]).drop(name).withColumnRenamed("_rank", name)
+    return keys
+
+
 def _file_bounds(
-    rows: DataFrame, order: Sequence[str], columns: Sequence[str], files: int
+    keys: DataFrame, orders: Sequence[Sequence[str]], columns: Sequence[str], files: int
 ) -> DataFrame:
     """The bounds of ``columns`` in each equally full file. Rows with equal keys stay together."""
-    keyed = rows.withColumn("key", F.struct(*order))
-    cuts = lookup_table(cell_bounds(keyed, PARTITION, "key", files, "copies"))
-    placed = with_cell(lookup(keyed, cuts, PARTITION), "file_no", "key", "bounds", files)
-    # Spark sorts rows to find the bounds of text, which a leading hash makes much cheaper.
-    file = [F.xxhash64(*PARTITION, "file_no").alias("_hash"), *PARTITION, "file_no"]
-    return placed.groupBy(*file).agg(
-        F.lit(",".join(order)).alias("sort_order"),
-        *[F.min(name).alias(f"{name}_lower") for name in columns],
-        *[F.max(name).alias(f"{name}_upper") for name in columns],
+    key, group = [f"key_{n}" for n in range(max(map(len, orders)))], ["sort_order", *PARTITION]
+    cells = []
+    for order in orders:
+        padded = [f"bigint({name})" for name, _ in zip_longest(order, key, fillvalue="NULL")]
+        cells += [f"'{','.join(order)}'", *padded]
+    stacked = f"stack({len(orders)}, {', '.join(cells)}) AS (sort_order, {', '.join(key)})"
+    ends = [(F.min, name, f"{name}_lower") for name in columns]
+    ends += [(F.max, name, f"{name}_upper") for name in columns]
+    ties = (
+        keys.selectExpr("*", stacked)
+        .groupBy(*group, *key)
+        .agg(F.sum("count").alias("count"), *[end(name).alias(bound) for end, name, bound in ends])
+    )
+    return (
+        running(ties, group, key, below=Over("before", "sum", "count"), total=Over("all", "sum", "count"))
+        .groupBy(*group, F.expr(f"{files} * below DIV total AS file_no"))
+        .agg(*[end(bound).alias(bound) for end, _, bound in ends])
     )

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnworks.catalog.skipping import explain_scan, range_overlap
+from tarnworks.catalog.skipping import range_overlap
 from tarnworks.functions.numbers import total
 from tarnworks.functions.records import control_totals
 from tarnworks.migration.create import store_records
@@ -20,6 +20,7 @@ from tarnworks.plans.layout import DISTRIBUTIONS, Layout
 from tarnworks.schemas import DOUBLE, LONG, STRING, struct
 from tarnworks.sources.inputs import literal_rows
 from tarnworks.steps import side_by_side
+from tarnworks.tables.footers import with_column_bytes
 from tarnworks.tables.table import Table
 
 TIMING = struct(
@@ -88,6 +89,8 @@ def benchmark_reads(
     """Time each lookup, unnesting an integer array, on each table; fail if their rows differ.
 
     A timed run covers everything a reader waits for: choosing the files and reading them.
+    ``bytes_read`` is what the footers of the opened files give for the columns that the lookup
+    needs. A reader that also skips row groups or pages fetches less.
     """
     spark, timings, footprints = next(iter(tables.values())).spark, [], []
     for lookup, filters in lookups.items():
@@ -101,7 +104,7 @@ def benchmark_reads(
                 seconds.append(time.perf_counter() - started)
             answers.append(elements)
             timings.append((layout, lookup, *result, statistics.fmean(seconds)))
-            footprints.append(_footprint(table, filters, layout, lookup))
+            footprints.append(_footprint(table, filters, array_column, layout, lookup))
         if not differing_rows(answers).isEmpty():
             raise RuntimeError(f"the layouts disagree on the rows of lookup {lookup!r}")
     timed = literal_rows(spark, timings, TIMING)
@@ -109,11 +112,19 @@ def benchmark_reads(
     return measured.selectExpr("* EXCEPT (avg_seconds)", "avg_seconds")
 
 
-def _footprint(table: Table, filters: Sequence[Filter], layout: str, lookup: str) -> DataFrame:
-    return explain_scan(table, *filters).select(
-        F.lit(layout).alias("layout"),
-        F.lit(lookup).alias("lookup"),
-        "total_files",
-        F.col("result_files").alias("files_read"),
-        F.col("result_bytes").alias("bytes_read"),
+def _footprint(
+    table: Table, filters: Sequence[Filter], array_column: str, layout: str, lookup: str
+) -> DataFrame:
+    columns = [array_column, *[each.column for each in filters]]
+    opened = with_column_bytes(table.files(*filters).select("file_path"), columns)
+    return (
+        table.files()
+        .join(opened, "file_path", "left")
+        .agg(
+            F.lit(layout).alias("layout"),
+            F.lit(lookup).alias("lookup"),
+            F.count("*").alias("total_files"),
+            F.count("column_bytes").alias("files_read"),
+            total("column_bytes").alias("bytes_read"),
+        )
     )

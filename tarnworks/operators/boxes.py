@@ -1,7 +1,6 @@
 """Summing, for many points at once, the weights of the boxes that enclose them."""
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import product
@@ -10,20 +9,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import total
-from tarnworks.operators.joins import lookup, union_all
+from tarnworks.operators.arrow import Batches, map_batches
+from tarnworks.operators.cells import end_generated_code, with_cell
+from tarnworks.operators.joins import lookup, lookup_table, union_all
 from tarnworks.schemas import LONG, struct
-from tarnworks.session import materialize_measured
-
-# The tile functions travel with each task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tarnworks.session import materialize, materialize_measured
 
 EDGES = ("x_low", "x_high", "y_low", "y_high")
-TILE_ROWS = 100_000
+TILE_ROWS, SAMPLED_ROWS_PER_STRIP = 100_000, 16
 
 
 def sum_enclosing_boxes(
@@ -38,55 +35,127 @@ def sum_enclosing_boxes(
     Boxes match on ``on``, and ``matching_boxes`` counts them. Points have the text columns ``x``
     and ``y``, and boxes the inclusive `EDGES`. A test with a null coordinate or edge passes.
 
-    Points are never paired with boxes. Spark cuts a large group into cells of about ``tile_rows``
-    points and boxes and packs small groups together; each task then sums by sorting.
+    Points are never paired with boxes. A large group is cut into strips of about ``tile_rows``
+    along each axis, and a task sums a strip by sorting. A point's x strip has the boxes that begin
+    or end in it. Of the boxes that span that strip, its y strip has those that begin or end there,
+    and carried totals for the rest. So a point is shuffled twice, and a box at most four times.
     """
-    groups, tiles = _plan_cells(points, boxes, on, tile_rows)
-    placed_points = lookup(points.withColumn("point", F.struct("*")), groups, on).selectExpr(
-        "point",
-        "_group",
-        "pmod(xxhash64(point), _point_parts) AS _point_part",
-        "explode(sequence(0, _box_parts - 1)) AS _box_part",
+    both = [points.selectExpr(*on, "struct(*) AS point"), boxes.select(*on, _box(weights))]
+    rows = materialize(union_all(both).withColumn("_tie", F.monotonically_increasing_id()))
+    groups, (most_strips, load) = materialize_measured(
+        _plan_groups(rows, on, tile_rows),
+        F.max(F.greatest("_x_strips", "_y_strips")),
+        total(F.expr("_rows * if(_is_cut, 4, 1)")),
+    )
+    placed = _with_strips(lookup(rows, lookup_table(groups), on, "inner"), most_strips or 1)
+    placed = placed.withColumn("point", F.col("point").withField("matching_boxes", F.col("_boxes")))
+    cut, asked = placed.where("_is_cut"), placed.schema["point"].dataType
+    tiles = union_all([_x_strips(placed), _y_strips(cut), _carried(cut, weights)]).repartition(
+        max(math.ceil(load / tile_rows), 1), "cell"
     )
-    hashed_boxes = boxes.withColumn("_hash", F.xxhash64("*"))
-    placed_boxes = lookup(hashed_boxes, groups, on, "inner").selectExpr(
-        f"struct({', '.join([*EDGES, *weights])}) AS box",
-        "_group",
-        "explode(sequence(0, _point_parts - 1)) AS _point_part",
-        "pmod(_hash, _box_parts) AS _box_part",
+    sums = map_batches(
+        tiles, partial(_sum_tile, weights=weights), struct(asked, **dict.fromkeys(weights, LONG))
     )
-    sums = [*weights, "matching_boxes"]
+    return sums.groupBy(asked.names).agg(*[F.sum(name).alias(name) for name in weights])
+
+
+def _box(weights: Sequence[str]) -> Column:
+    return F.struct(*EDGES, *[F.col(name).cast("long").alias(name) for name in weights]).alias("box")
+
+
+def _place(value: str, kind: int) -> str:
+    """SQL for a place on an axis. At equal values, low edges come first and high edges last."""
+    return f"named_struct('value', {value}, 'kind', {kind}, 'tie', _tie)"
+
+
+def _plan_groups(rows: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
+    """Each group that has points, with its cuts. Their sample only decides how even strips are."""
+    step, cuts, strips = min(SAMPLED_ROWS_PER_STRIP, tile_rows), [], {}
+    for axis in "xy":
+        values = (f"box.{axis}_low", f"point.{axis}", f"box.{axis}_high")
+        places = f"array({', '.join(_place(value, kind) for kind, value in enumerate(values))})"
+        known = f"flatten(collect_list(filter({places}, place -> place.value IS NOT NULL)))"
+        every_step = f"filter(sort_array({known}), (place, n) -> (n + 1) % {step} = 0)"
+        cuts.append(F.expr(every_step).alias(f"_{axis}_cuts"))
+        strips[f"_{axis}_strips"] = F.expr(f"coalesce(array_size(_{axis}_cuts), 0) + 1")
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"), F.count("box").alias("_boxes"))
+    sampled = rows.sample(step / tile_rows, seed=1).groupBy(*on).agg(*cuts)
     return (
-        union_all([placed_points, placed_boxes])
-        .selectExpr("concat_ws(' ', _group, _point_part, _box_part) AS cell", "point", "box")
-        .repartition(tiles, "cell")
-        .mapInArrow(
-            partial(_sum_tile, weights=list(weights)),
-            struct(points.schema, **dict.fromkeys(sums, LONG)).toNullable(),
-        )
-        .groupBy(*points.columns)
-        .agg(*[F.sum(name).alias(name) for name in sums])
+        lookup(counts.where("_rows > _boxes"), sampled, on)
+        .withColumns(strips | {"_group": F.monotonically_increasing_id()})
+        .withColumn("_is_cut", F.expr("_x_strips > 1 OR _y_strips > 1"))
     )
 
 
-def _plan_cells(
-    points: DataFrame, boxes: DataFrame, on: Sequence[str], tile_rows: int
-) -> tuple[DataFrame, int]:
-    """The parts of each group that has points, and the number of tiles that all cells fill."""
-    both = points.selectExpr(*on, "true AS _is_point").union(boxes.selectExpr(*on, "false"))
-    groups, (load,) = materialize_measured(
-        both.groupBy(*on)
-        .agg(F.expr("count_if(_is_point) AS _points"), F.expr("count_if(NOT _is_point) AS _boxes"))
-        .where("_points > 0")
-        .selectExpr(
-            "*",
-            "monotonically_increasing_id() AS _group",
-            f"ceil(_points / {tile_rows}) AS _point_parts",
-            f"greatest(ceil(_boxes / {tile_rows}), 1) AS _box_parts",
-        ),
-        total(F.expr("_points * _box_parts + _boxes * _point_parts")),
+def _with_strips(rows: DataFrame, most_strips: int) -> DataFrame:
+    """Add the strips of a box's edges. A point's own is its ``_first``, or null with its value."""
+    for axis in "xy":
+        start = f"nvl2(point, {_place(f'point.{axis}', 1)}, {_place(f'box.{axis}_low', 0)})"
+        first, last = f"_{axis}_first", f"_{axis}_last"
+        for name, place in ((first, start), (last, _place(f"box.{axis}_high", 2))):
+            rows = rows.withColumn("_place", F.expr(place))
+            rows = with_cell(rows, name, "_place", f"_{axis}_cuts", most_strips)
+        open_ends = {
+            first: F.expr(f"if(box IS NULL AND point.{axis} IS NULL, NULL, {first})"),
+            last: F.expr(f"nvl2(box.{axis}_high, {last}, _{axis}_strips - 1)"),
+        }
+        rows = end_generated_code(rows.withColumns(open_ends).drop("_place", f"_{axis}_cuts"))
+    return rows
+
+
+def _x_strips(rows: DataFrame) -> DataFrame:
+    """A group that isn't cut has just this one cell, which also serves points without an x."""
+    strips = "nvl2(box, array_distinct(array(_x_first, _x_last)), array(if(_is_cut, _x_first, 0)))"
+    spread = rows.selectExpr("*", f"explode({strips}) AS strip").where("strip IS NOT NULL")
+    return spread.select(_cell("x"), "point", "point.x", "box")
+
+
+def _y_strips(rows: DataFrame) -> DataFrame:
+    """Here x is the number of a strip. Points without a y are spread over strips below 0."""
+    own = "array(coalesce(_y_first, -1 - int(pmod(xxhash64(_tie), _y_strips))))"
+    strips = f"nvl2(box, array_distinct(array(_y_first, _y_last)), {own})"
+    spanned = F.col("box").withField("x_low", _strip_text("_x_first + 1"))
+    return rows.selectExpr("*", f"explode({strips}) AS strip").select(
+        _cell("y"),
+        "point",
+        _strip_text("_x_first").alias("x"),
+        spanned.withField("x_high", _strip_text("_x_last - 1")).alias("box"),
     )
-    return groups, max(math.ceil(load / tile_rows), 1)
+
+
+def _carried(rows: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """For each y strip, the boxes that span it, added up into a few boxes that are open above.
+
+    A box adds its weights after its first x strip and takes them away at its last. A box that holds
+    no strip gives them to the points without an x. Along y, running totals do the same.
+    """
+    x_steps = "stack(3, _x_first + 1, 1, greatest(_x_last, _x_first + 1), -1, _x_strips, 1)"
+    y_steps = "stack(4, -_y_strips, 1, 0, -1, _y_first + 1, 1, greatest(_y_last, _y_first + 1), -1)"
+    steps = (
+        rows.where("box IS NOT NULL")
+        .selectExpr("*", "box.*", f"{x_steps} AS (x_step, x_sign)")
+        .selectExpr("*", f"{y_steps} AS (y_step, y_sign)")
+        .groupBy("_group", "x_step", "y_step")
+        .agg(*[F.expr(f"sum(x_sign * y_sign * {name}) AS {name}") for name in weights])
+    )
+    # This window holds one row per strip.
+    upwards = Window.partitionBy("_group", "x_step").orderBy("y_step")
+    edges = dict.fromkeys(EDGES, F.expr("string(NULL)")) | {"x_low": _strip_text("x_step")}
+    return (
+        steps.withColumns({name: F.sum(name).over(upwards) for name in weights} | edges)
+        .withColumn("next_step", F.lead("y_step").over(upwards))
+        .selectExpr("*", "explode(sequence(y_step, next_step - 1)) AS strip")
+        .select(_cell("y"), _box(weights))
+    )
+
+
+def _cell(axis: str) -> Column:
+    return F.concat_ws(" ", "_group", F.lit(axis), "strip").alias("cell")
+
+
+def _strip_text(strip: str) -> Column:
+    """A strip's number, from -1 on, as a text that sorts like it."""
+    return F.expr(f"lpad(string({strip} + 1), 10, '0')")
 
 
 class _Axis(NamedTuple):
@@ -97,7 +166,7 @@ class _Axis(NamedTuple):
     stop: np.ndarray
 
 
-def _sum_tile(batches: Iterator[pa.RecordBatch], weights: list[str]) -> Iterator[pa.RecordBatch]:
+def _sum_tile(batches: Batches, weights: Sequence[str]) -> Iterator[list]:
     """Answer the points of one tile."""
     batches = list(batches)
     if not batches:
@@ -111,9 +180,10 @@ def _sum_tile(batches: Iterator[pa.RecordBatch], weights: list[str]) -> Iterator
     weight = np.column_stack([boxes[name].to_numpy() for name in weights]).astype(np.int64)
 
     # A point without a coordinate lies on an axis with a single place, which every box holds.
-    x, y = (_axis(points[name], boxes[f"{name}_low"], boxes[f"{name}_high"]) for name in "xy")
+    given = {"x": tile["x"].filter(is_point), "y": points["y"]}
+    x, y = (_axis(given[name], boxes[f"{name}_low"], boxes[f"{name}_high"]) for name in "xy")
     anywhere = _Axis(np.zeros_like(point_cell), np.zeros_like(box_cell), np.ones_like(box_cell))
-    has_x, has_y = (points[name].is_valid().to_numpy() for name in "xy")
+    has_x, has_y = (given[name].is_valid().to_numpy() for name in "xy")
     sums = np.zeros((len(points), len(weights)), np.int64)
     for (in_x, across), (in_y, up) in product(
         [(has_x, x), (~has_x, anywhere)], [(has_y, y), (~has_y, anywhere)]
@@ -123,10 +193,7 @@ def _sum_tile(batches: Iterator[pa.RecordBatch], weights: list[str]) -> Iterator
             axes = [axis._replace(rank=axis.rank[asking]) for axis in (across, up)]
             sums[asking] = _sum_enclosing(*axes, point_cell[asking], box_cell, weight)
 
-    matching = np.bincount(box_cell, minlength=cell.max() + 1)[point_cell]
-    for name, column in zip([*weights, "matching_boxes"], [*sums.T, matching]):
-        points = points.append_column(name, pa.array(column))
-    yield from points.to_batches()
+    yield [*[column.combine_chunks() for column in points.columns], *sums.T]
 
 
 def _dense_ranks(values: pa.ChunkedArray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tarnworks.defaults import LOOKUP_HOUR, LOOKUP_KEYS
 from tarnworks.design import queries, sketches, trials
 from tarnworks.design.bloom import bloom_filter_gain
+from tarnworks.design.sort_orders import compare_sort_orders
 from tarnworks.plans import filters
 from tarnworks.plans.layout import DAILY
 from tarnworks.reads.queries import hash_key_lookup
@@ -165,6 +167,30 @@ def test_only_undistributed_writes_overlap(spark, tmp_path):
     assert found["none", NOON.date(), "NORD"][2:] == (3, 2)
 
 
+def test_the_files_of_a_large_partition_overlap_by_hash_but_not_by_range(spark, tmp_path):
+    rows = frame(spark, [record(sort_a=f"{number * 7919 % 1000:04d}") for number in range(1000)])
+    compared = trials.compare_distributions(rows, replace(DAILY, target_file_bytes=9000), str(tmp_path))
+    found = by_key(compared.select("mode", "files", "overlapping_files"), "mode")
+    assert (found["hash"], found["range"]) == ((4, 3), (4, 0))
+
+
+def test_a_lookup_reads_one_file_by_the_first_sort_key_and_all_by_the_second(spark):
+    # A grid of four by four keys in four files. It arrives column by column, within one minute.
+    grid = [
+        record(sort_a=f"a{a}", sort_c=f"c{c}", ts=NOON.replace(second=c, microsecond=a))
+        for a in range(4)
+        for c in range(4)
+    ]
+    keys = ("sort_a", "sort_c")
+    found = compare_sort_orders(frame(spark, grid), [keys, ["ts"]], [*keys, "sort_b"], 4)
+    assert by_key(found, "sort_order", "filter_column") == {
+        ("sort_a,sort_c", "sort_a"): (4, 4, 16, 0.25),
+        ("sort_a,sort_c", "sort_c"): (4, 16, 16, 1.0),
+        ("ts", "sort_a"): (4, 16, 16, 1.0),
+        ("ts", "sort_c"): (4, 4, 16, 0.25),
+    }
+
+
 def test_file_settings_change_sizes_but_not_rows(spark, inputs):
     found = {row["setting"]: row for row in dicts(queries.file_settings_trial(spark, inputs))}
     assert {row["row_count"] for row in found.values()} == {len(RECORDS)}
