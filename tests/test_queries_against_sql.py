@@ -1,10 +1,7 @@
 """Every packaged query that has a SQL statement must give that statement's result in DuckDB."""
 
-from pathlib import Path
-
 import pytest
 
-import tarnworks
 from tarnworks.reports import packaged_queries
 from tests import sql_check
 
@@ -25,8 +22,8 @@ def results(spark, folder, request):
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = Path(tarnworks.__file__).parent.glob("*/sql/*.sql")
-    assert {path.stem for path in statements} == set(QUERIES)
+    folders = {sql_check.sql_file(query).parent for query in packaged_queries().values()}
+    assert {path.stem for folder in folders for path in folder.glob("*.sql")} == set(QUERIES)
 
 
 @pytest.mark.parametrize("name", QUERIES)
