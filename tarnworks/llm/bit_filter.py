@@ -5,18 +5,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS_PER_KEY, MAX_BITS = 512, 1 << 27
+# Each probe takes its bit's number from another part of the hash.
+PROBE_SHIFTS = (0, 18, 36)
 
 
 class BitFilter:
-    """A Bloom filter with one probe, of at most 16 MiB, over a column of 64-bit hashes.
+    """A Bloom filter of at most 16 MiB over a column of 64-bit hashes.
 
     It only spares a later join some rows. With very many keys it spares fewer, and loses none.
     """
 
     def __init__(self, rows: DataFrame, column: str):
         bits = min(1 << (BITS_PER_KEY * (rows.count() + 1)).bit_length(), MAX_BITS)
+        probes = [F.pmod(F.shiftright(column, shift), F.lit(bits)) for shift in PROBE_SHIFTS]
         filled = (
-            rows.select(F.pmod(column, F.lit(bits)).alias("bit"))
+            rows.select(F.explode(F.array(probes)).alias("bit"))
             .groupBy(F.expr("bit DIV 64 AS word"))
             .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS value"))
             .toArrow()
@@ -26,7 +29,13 @@ class BitFilter:
         self._bytes = rows.sparkSession.sparkContext.broadcast(words.view(np.uint8))
 
     def admits(self, hashes: np.ndarray) -> np.ndarray:
-        """True for every hash in the set, and for a few others."""
+        """True for every hash in the set, and for very few others."""
+        admitted = self._is_set(hashes)
+        for shift in PROBE_SHIFTS[1:]:
+            left = np.flatnonzero(admitted)
+            admitted[left] = self._is_set(hashes[left] >> shift)
+        return admitted
+
+    def _is_set(self, bits: np.ndarray) -> np.ndarray:
         table = self._bytes.value
-        found = table.take(hashes >> 3 & len(table) - 1)
-        return (found >> (hashes.astype(np.uint8) & 7) & 1).view(bool)
+        return (table.take(bits >> 3 & len(table) - 1) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
