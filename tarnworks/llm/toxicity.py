@@ -9,7 +9,8 @@ Scoring reads whole texts one by one, without a shuffle. A text that is null, em
 has no sentence and scores 0.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import MIB
 from tarnworks.llm.adam import Adam
-from tarnworks.llm.arrays import bounds_of, owners, ranges, to_lists
+from tarnworks.llm.arrays import bounds_of, from_lists, owners, ranges, to_lists
 from tarnworks.llm.tasks import map_column, text_slices, whole_text
 from tarnworks.llm.words import Words, split_words
-from tarnworks.session import materialize
+from tarnworks.operators.arrow import Batches, map_batches
+from tarnworks.session import materialize, materialize_measured
 
 SENTENCE_ENDS = np.array([ord(mark) for mark in "\n.!?。！？"], np.uint32)
 STEM_LENGTH, MAX_SENTENCE_WORDS = 5, 64
@@ -134,14 +136,13 @@ def train_toxicity_model(
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    sample = _sample(texts, marks.dropna(), max_documents, max_bytes)
-    examples, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    examples = _sample(texts, marks.dropna(), max_documents, max_bytes)
+    features, prior = _screen(examples)
+    model = ToxicityModel(features, prior.copy(), np.array([PRIOR_BIAS]))
+    bags, targets = _collect_bags(examples, model)
     if not targets.any():
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.array([3 * PRIOR_BIAS]))
+        return replace(model, bias=np.array([3 * PRIOR_BIAS]))
 
-    features, prior = _screen(examples, targets)
-    model = ToxicityModel(features, prior.copy(), np.array([PRIOR_BIAS]))
-    bags = _joined([model.bags(split_sentences(examples[rows])) for rows in text_slices(examples)])
     optimiser = Adam([model.weights, model.bias], floor=1e-3)
     for step in range(steps):
         by_weight, by_bias = model.gradients(bags, targets)
@@ -167,7 +168,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(words, bounds, bounds.searchsorted(words.bounds))
 
 
-def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """Distinct (text, label) in the order of their hashes, as far as both bounds allow."""
     chosen = (
         marks.groupBy("id")
@@ -185,42 +186,67 @@ def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_bytes: i
     sizes = examples.select("draw", "bytes").orderBy("draw").limit(max_documents).toArrow()
     fitting = sizes["draw"].to_numpy()[sizes["bytes"].to_numpy().cumsum() <= max_bytes]
     within = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return examples.where(within).toArrow().sort_by("draw")
+    return examples.where(within)
 
 
-def _screen(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _screen(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean towards toxic documents, and the prior weight that each has earned.
 
     Noisy-or needs just one reason for each toxic document. Without a prior, a few insults would
     explain all labels, and the others would learn nothing.
     """
-    blocks = []
-    for rows in text_slices(texts):
-        sentences = split_sentences(texts[rows])
-        hashes, sentence = sentences.features()
-        text = owners(sentences.text_bounds)[sentence]
-        _, once_each = np.unique(hashes + text, return_index=True)
-        blocks.append(_totals(hashes[once_each], None, labels[rows][text[once_each]]))
-    features, holders, toxic = _totals(*map(np.concatenate, zip(*blocks)))
-
-    expected = holders * toxic.sum() / max(holders.sum(), 1)
-    evidence = _surprise(toxic, expected) + _surprise(holders - toxic, holders - expected)
-    surplus = np.where(toxic > expected, evidence - MIN_EVIDENCE, 0)
-    best = np.argsort(-surplus, kind="stable")[: min(np.sum(surplus > 0), MAX_FEATURES)]
-    purity = toxic[best] / holders[best]
-    return features[best], np.minimum(surplus[best] / 2, MAX_PRIOR_WEIGHT) * purity**2
-
+    counts, (share,) = materialize_measured(
+        map_batches(examples, _count_features, "feature long, holders long, toxic double")
+        .groupBy("feature")
+        .agg(F.sum("holders").alias("holders"), F.round(F.sum("toxic"), 6).alias("toxic")),
+        F.expr("round(coalesce(sum(toxic) / sum(holders), 0), 9)"),
+    )
 
-def _totals(keys: np.ndarray, *amounts: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, *[np.bincount(place, amount) for amount in amounts]
+    def surprise(seen: Column, expected_share: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / F.col("holders") / expected_share)).otherwise(0)
+
+    evidence = surprise(F.col("toxic"), share) + surprise(F.expr("holders - toxic"), 1 - share)
+    best = (
+        counts.withColumns({"surplus": evidence - MIN_EVIDENCE, "purity": F.expr("toxic / holders")})
+        .where((F.col("purity") > share) & (F.col("surplus") > 0))
+        .orderBy(F.desc("surplus"), "feature")
+        .limit(MAX_FEATURES)
+        .selectExpr("feature", f"least(surplus / 2, {MAX_PRIOR_WEIGHT}) * purity * purity AS prior")
+        .toArrow()
+    )
+    return best["feature"].to_numpy(), best["prior"].to_numpy()
 
 
-def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return seen * np.log(np.maximum(seen, 1e-12) / np.maximum(expected, 1e-12))
+def _labelled_sentences(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            yield batch[rows], split_sentences(batch["text"][rows])
 
 
-def _joined(parts: list[Bags]) -> Bags:
-    earlier = bounds_of([part.sizes.sum() for part in parts])
-    shifted = [part._replace(sentence=part.sentence + shift) for part, shift in zip(parts, earlier)]
-    return Bags(*map(np.concatenate, zip(*shifted)))
+def _count_features(batches: Batches) -> Iterator[tuple]:
+    """The texts that hold each feature, and the sum of their labels."""
+    for rows, sentences in _labelled_sentences(batches):
+        hashes, sentence = sentences.features()
+        text = owners(sentences.text_bounds)[sentence]
+        _, once_each = np.unique(hashes + text, return_index=True)
+        features, place, holders = np.unique(hashes[once_each], return_inverse=True, return_counts=True)
+        yield features, holders, np.bincount(place, rows["label"].to_numpy()[text[once_each]])
+
+
+def _collect_bags(examples: DataFrame, model: ToxicityModel) -> tuple[Bags, np.ndarray]:
+    """The examples' labels and the places of the model's features. Their texts stay behind."""
+
+    def locate(batches: Batches) -> Iterator[tuple]:
+        for rows, sentences in _labelled_sentences(batches):
+            feature, sentence, sizes = model.bags(sentences)
+            order, text = sentence.argsort(kind="stable"), owners(sentences.text_bounds)[sentence]
+            bounds = sentence[order].searchsorted(sentences.text_bounds)
+            in_text = sentence - sentences.text_bounds[text]
+            places = [to_lists(values[order], bounds) for values in (feature, in_text)]
+            yield rows["draw"], rows["label"], sizes, *places
+
+    schema = "draw long, label double, size long, features array<int>, sentences array<long>"
+    found = map_batches(examples, locate, schema).toArrow().sort_by("draw")
+    (feature, bounds), sizes = from_lists(found["features"]), found["size"].to_numpy()
+    sentence = from_lists(found["sentences"])[0] + bounds_of(sizes)[owners(bounds)]
+    return Bags(feature, sentence, sizes), found["label"].to_numpy()
