@@ -205,7 +205,9 @@ def binpack(
     """Merge small files without sorting, wherever a partition has enough of them."""
     lake = _loader(spark, home).lake
     for name in lake.chosen(tables):
-        compaction.binpack(lake.table(name), _bytes(target_mib), min_files, _time(start), _time(end))
+        compaction.binpack(
+            lake.table(name), _bytes(target_mib), min_files, _time(start), _time(end)
+        )
 
 
 def zorder(
@@ -241,7 +243,9 @@ def add_key_hash(
     table: str,
     *,
     columns: Sequence[str] = LOOKUP_COLUMNS,
-    settings: Sequence[str] = ("partition_by=day(ts) par_a bucket(hash_val:64)", "sort_by=hash_val"),
+    settings: Sequence[str] = (
+        "partition_by=day(ts) par_a bucket(hash_val:64)", "sort_by=hash_val"
+    ),
 ) -> None:
     """Add hash_val, a hash of the lookup keys, and rewrite the table by its buckets."""
     stored = _table(spark, home, table)
@@ -259,7 +263,8 @@ def repair(
     end: str | None = None,
 ) -> DataFrame:
     """Remove doubled loads and restore lost ones, by the landing rows in SOURCE."""
-    landing, jobs = spark.read.schema(LANDING_ROW).parquet(source), _loader(spark, home).ledger.jobs()
+    landing = spark.read.schema(LANDING_ROW).parquet(source)
+    jobs = _loader(spark, home).ledger.jobs()
     return repair_table(_table(spark, home, table), table, landing, jobs, _time(start), _time(end))
 
 
@@ -447,12 +452,14 @@ def _table(spark: SparkSession, home: str, name: str) -> Table:
 def _settings(given: Sequence[str]) -> dict[str, str]:
     parts = [each.partition("=") for each in given]
     if not all(equals and name in SETTINGS for name, equals, _ in parts):
-        raise ValueError(f"settings have the form name=value, with names from {', '.join(SETTINGS)}")
+        raise ValueError(
+            f"settings have the form name=value, with names from {', '.join(SETTINGS)}"
+        )
     return {name: value for name, _, value in parts}
 
 
 def _size_rules(target_mib: int | None, by_size: bool, min_files: int) -> dict:
-    return {"target_bytes": _bytes(target_mib), "rewrite_all": not by_size, "min_input_files": min_files}
+    return dict(target_bytes=_bytes(target_mib), rewrite_all=not by_size, min_input_files=min_files)
 
 
 def _loader(spark: SparkSession, home: str, file_format: str = "parquet") -> Loader:

@@ -33,11 +33,14 @@ def compare_sort_orders(
     if "ts" in others:
         rows = _with_coarse_times(rows, files_per_partition)
     keys = materialize(rows.groupBy(*PARTITION, *filter_columns, *others).count())
-    files = _file_bounds(_with_ranks(keys, filter_columns), orders, filter_columns, files_per_partition)
+    ranked = _with_ranks(keys, filter_columns)
+    files = _file_bounds(ranked, orders, filter_columns, files_per_partition)
 
     bounds = ", ".join(f"'{name}', {name}_lower, {name}_upper" for name in filter_columns)
     return (
-        files.selectExpr("*", f"stack({len(filter_columns)}, {bounds}) AS (filter_column, low, high)")
+        files.selectExpr(
+            "*", f"stack({len(filter_columns)}, {bounds}) AS (filter_column, low, high)"
+        )
         .groupBy("sort_order", "filter_column", *PARTITION)
         .agg(
             F.max("high").alias("lookups"),
@@ -61,11 +64,11 @@ def _with_coarse_times(rows: DataFrame, files: int) -> DataFrame:
     rows = rows.withColumn("_minute", epoch_minute("ts"))
     # These windows hold one row per minute of a day.
     day = Window.partitionBy(*PARTITION)
-    totals = {"through": F.sum("count").over(day.orderBy("_minute")), "day": F.sum("count").over(day)}
+    windows = {"through": day.orderBy("_minute"), "day": day}
     cut_minutes = (
         rows.groupBy(minute)
         .count()
-        .withColumns(totals)
+        .withColumns({name: F.sum("count").over(window) for name, window in windows.items()})
         .where(f"{files} * (through - count) DIV day != {files} * (through - 1) DIV day")
         .selectExpr(*minute, "true AS _is_cut")
     )
@@ -79,7 +82,9 @@ def _with_ranks(keys: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = keys.unpivot(list(PARTITION), list(columns), "column", "value").dropna(subset="value")
     ranks = lookup_table(numbered(values.distinct(), [*PARTITION, "column"], ["value"], "_rank"))
     for name in columns:
-        own = ranks.where(F.col("column") == name).selectExpr(*PARTITION, f"value AS {name}", "_rank")
+        own = ranks.where(F.col("column") == name).selectExpr(
+            *PARTITION, f"value AS {name}", "_rank"
+        )
         keys = lookup(keys, own, [*PARTITION, name]).drop(name).withColumnRenamed("_rank", name)
     return keys
 
@@ -101,8 +106,9 @@ def _file_bounds(
         .groupBy(*group, *key)
         .agg(F.sum("count").alias("count"), *[end(name).alias(bound) for end, name, bound in ends])
     )
+    below, total = Over("before", "sum", "count"), Over("all", "sum", "count")
     return (
-        running(ties, group, key, below=Over("before", "sum", "count"), total=Over("all", "sum", "count"))
+        running(ties, group, key, below=below, total=total)
         .groupBy(*group, F.expr(f"{files} * below DIV total AS file_no"))
         .agg(*[end(bound).alias(bound) for end, _, bound in ends])
     )

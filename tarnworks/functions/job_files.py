@@ -10,14 +10,15 @@ ENTRY = "struct<file_path: variant, size: variant>"
 
 
 def job_files() -> Column:
-    """A job's entries as (file_path, size); null unless param is one JSON object with a files array.
+    """A job's entries as (file_path, size); null unless param is one JSON object with files.
 
     A path that is no JSON string, and a size that is no JSON integer, are null. Entries that repeat
     a key can't be variants, so only then are they read as texts and parsed one by one.
     """
 
     def field(name: str, kind: str) -> str:
-        return f"if(schema_of_variant(entry.{name}) = '{kind}', try_cast(entry.{name} AS {kind}), NULL)"
+        value = f"entry.{name}"
+        return f"if(schema_of_variant({value}) = '{kind}', try_cast({value} AS {kind}), NULL)"
 
     as_variants = f"transform({_files_array('variant')}, entry -> try_cast(entry AS {ENTRY}))"
     as_texts = f"transform({_files_array('string')}, entry -> from_json(entry, '{ENTRY}'))"
@@ -41,8 +42,8 @@ def _files_array(kind: str) -> str:
     """
     listed = """'[' || param || ',{"mark":"' || md5(param) || '"}]'"""
     members = f"from_json({listed}, 'array<struct<files: array<{kind}>, mark: string>>', {STRICT})"
-    checked = "if(array_size(both) = 2 AND get(both, 1).mark = md5(param), get(both, 0).files, NULL)"
-    return f"transform(array({members}), both -> {checked})[0]"
+    is_whole = "array_size(both) = 2 AND get(both, 1).mark = md5(param)"
+    return f"transform(array({members}), both -> if({is_whole}, get(both, 0).files, NULL))[0]"
 
 
 def listed_bytes(files: str = "files") -> Column:

@@ -54,13 +54,13 @@ def hourly_backlog(
 ) -> DataFrame:
     """Jobs that arrived and were loaded per table, database and hour, and those still open then.
 
-    Every hour from the first job up to ``now`` has a row, even if nothing happened in it. Jobs whose
-    stamp isn't a valid time are counted in a row of their own, without an hour.
+    Every hour from the first job up to ``now`` has a row, even if nothing happened in it. Jobs
+    whose stamp isn't a valid time are counted in a row of their own, without an hour.
 
     ``capacity_share`` is the arrivals' share of what an hour's appends can take at ``limit`` jobs
     each. A backlog that grows while this share is low comes from failures, not from the limit.
     """
-    source = ["table_name", "conn_id"]
+    source, capacity = ["table_name", "conn_id"], limit * (HOUR // APPEND_INTERVAL)
     loaded_at = "nvl2(job_time, greatest(job_time, updated_at), NULL)"
     busy_hours = (
         jobs.join(registry, "table_name", "left_semi")
@@ -84,7 +84,7 @@ def hourly_backlog(
             "arrived",
             F.expr("if(later = 0, loads, 0) AS loaded"),
             "backlog",
-            F.expr(f"nvl2(hour, arrived / {limit * (HOUR // APPEND_INTERVAL)}, NULL) AS capacity_share"),
+            F.expr(f"nvl2(hour, arrived / {capacity}, NULL) AS capacity_share"),
         )
     )
 

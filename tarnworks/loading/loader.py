@@ -70,12 +70,11 @@ class Loader:
         or batch_failed. A repeated ``run_id`` works on the jobs that its first attempt claimed.
         """
         folder = self.run_folder(run_id)
+        chosen = jobs.select(*JOB_KEY, "table_name", "status", "stat_desc", "action", "files")
         with scratch_scope(self.spark):
-            if not is_finished(self.spark, f"{folder}/claims"):
-                # The chosen jobs are recorded before they are marked, so a restart finds them again.
-                chosen = jobs.select(*JOB_KEY, "table_name", "status", "stat_desc", "action", "files")
-                save_once(with_batch(chosen, run_id, jobs_per_batch), f"{folder}/claims")
-            return _Run(self, run_id, run_at, folder, read_saved(self.spark, f"{folder}/claims")).finish()
+            # The chosen jobs are recorded before they are marked, so a restart finds them again.
+            claims = save_once(with_batch(chosen, run_id, jobs_per_batch), f"{folder}/claims")
+            return _Run(self, run_id, run_at, folder, claims).finish()
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,9 @@ class _Run:
 
     @cached_property
     def _path_lists(self) -> str:
-        return write_path_lists(_paths(self.claims), f"{self.folder}/paths", OLDEST_JOB_FIRST, BATCH)
+        return write_path_lists(
+            _paths(self.claims), f"{self.folder}/paths", OLDEST_JOB_FIRST, BATCH
+        )
 
     def _load_claims(self) -> list[str]:
         """Mark the jobs and load each batch without a receipt; return the committed batches.
@@ -222,8 +223,9 @@ class _Run:
         return self.claims.join(self._faults_by_job(), list(JOB_KEY), "left_semi")
 
     def _outcomes(self, committed: Sequence[str]) -> DataFrame:
+        file_counts = self._notes("file_counts", FILE_COUNTS)
         counts = (
-            lookup(_paths(self.claims), self._notes("file_counts", FILE_COUNTS), BATCH_FILE, "inner")
+            lookup(_paths(self.claims), file_counts, BATCH_FILE, "inner")
             .groupBy(*JOB_KEY)
             .agg(*[F.sum(name).alias(name) for name in COUNTS])
         )
@@ -231,10 +233,9 @@ class _Run:
         faults = self._faults_by_job().groupBy(*JOB_KEY).agg(
             F.max("reason").alias("fault"), F.collect_set("file_path").alias("bad_files")
         )
-        reason = F.coalesce(
-            F.expr("if(action = 'failed', 'bad_param', fault)"),
-            F.when(F.expr("action = 'loaded'") & ~F.col("batch_id").isin(committed), "batch_failed"),
-        )
+        is_lost = F.expr("action = 'loaded'") & ~F.col("batch_id").isin(committed)
+        own_reason = F.expr("if(action = 'failed', 'bad_param', fault)")
+        reason = F.coalesce(own_reason, F.when(is_lost, "batch_failed"))
         return (
             self.claims.join(counts, list(JOB_KEY), "left")
             .join(faults, list(JOB_KEY), "left")

@@ -38,7 +38,7 @@ def append_or_quarantine(
 
 
 def append_arrivals(lake: Lake, arrivals: DataFrame, run_id: str) -> None:
-    """Append landing rows to the tables that they name, and quarantine those that can't be loaded."""
+    """Append landing rows to their tables, and quarantine those that can't be loaded."""
     registered = F.col("table_name").isin(list(lake.layouts))
     routing = {
         "reason": F.when(registered, rejection_reason()).otherwise("unregistered table"),
@@ -46,6 +46,8 @@ def append_arrivals(lake: Lake, arrivals: DataFrame, run_id: str) -> None:
     }
     with cached(with_source_row_ids(arrivals).withColumns(routing)) as records:
         # There is one batch per registered table, and one for all others.
-        targets = records.selectExpr("batch_id", "nvl2(reason, NULL, table_name)").distinct().collect()
+        routes = records.selectExpr("batch_id", "nvl2(reason, NULL, table_name)").distinct()
+        targets = routes.collect()
         batches = {batch_id: name for batch_id, name in targets if name is not None}
-        append_or_quarantine(lake, records, batches, [each for each, name in targets if name is None])
+        rejecting = [batch_id for batch_id, name in targets if name is None]
+        append_or_quarantine(lake, records, batches, rejecting)

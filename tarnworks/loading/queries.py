@@ -92,7 +92,7 @@ def recovery_then_compaction(
 def rolling_layout_migration(
     spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Change the fact table from days to hours, go on loading, and let compaction move some days."""
+    """Change the fact table from days to hours, go on loading, and compact some old days."""
     loader = _new_loader(spark, data_dir, {FACT_TABLE: DAILY_BY_CODE})
     table = loader.lake.table(FACT_TABLE)
     table.append(read_input(spark, data_dir, FACT_TABLE), "initial_load")
@@ -119,7 +119,8 @@ def reconcile_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     table = store_records(records, scratch_folder(spark, "repair"))
     before = table.files().groupBy("partition").agg(F.sum("record_count").alias("rows_before"))
     changes = repair_table(table, FACT_TABLE, landing, jobs)
-    after = table.read().groupBy(table.partition_of_rows().alias("partition")).agg(*control_totals())
+    partition = table.partition_of_rows().alias("partition")
+    after = table.read().groupBy(partition).agg(*control_totals())
     report = before.join(changes, "partition", "full").join(after, "partition").fillna(0)
     return report.select("partition.*", *report.columns[1:])
 

@@ -181,7 +181,7 @@ def compaction_report(table: Table, before: DataFrame, *measures: Column) -> Dat
 def file_fates(table: Table, before: DataFrame, target_bytes: int) -> DataFrame:
     """Each file from ``before`` a compaction, with the ``reason`` that its size gave for a rewrite.
 
-    Added are whether it was ``rewritten``, and its partition's files and rows, read back afterwards.
+    Added are whether it was ``rewritten``, and its partition's files and rows afterwards.
     """
     staying = table.refresh().files().selectExpr("file_path", "false AS rewritten")
     partition = table.partition_of_rows().alias("partition")
@@ -193,12 +193,12 @@ def file_fates(table: Table, before: DataFrame, target_bytes: int) -> DataFrame:
         .agg(F.count("*").alias("files_after"), F.sum("count").alias("rows_after"))
     )
     reason = F.when(is_small(target_bytes), "small").when(is_oversized(target_bytes), "too_large")
-    judged = before.withColumn("reason", reason.otherwise("good")).join(staying, "file_path", "left")
-    return judged.fillna(True, ["rewritten"]).join(after, "partition")
+    fates = before.join(staying, "file_path", "left").fillna(True, ["rewritten"])
+    return fates.withColumn("reason", reason.otherwise("good")).join(after, "partition")
 
 
 def partitions_in_range(table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The files, of any layout, whose partition's period meets the range. None leaves an end open."""
+    """The files, of any layout, whose period meets the range. None leaves an end open."""
     files = table.files()
     for field in table.partition_fields:
         if field.transform in TIME_TRANSFORMS:

@@ -34,7 +34,7 @@ class Grid:
             raise ValueError(f"a Z-order takes 1 to {MAX_COLUMNS} columns")
 
         def alone(column: str) -> Column:
-            """All columns with the others null, so that values of any types can be ranked together."""
+            """All columns with the others null, so that any types can be ranked together."""
             value = F.struct(*[F.when(F.lit(n == column), F.col(n)).alias(n) for n in columns])
             return F.struct(F.lit(column).alias("_column"), value.alias("_value"))
 

@@ -60,7 +60,8 @@ def sum_enclosing_boxes(
 
 
 def _box(weights: Sequence[str]) -> Column:
-    return F.struct(*EDGES, *[F.col(name).cast("long").alias(name) for name in weights]).alias("box")
+    amounts = [F.col(name).cast("long").alias(name) for name in weights]
+    return F.struct(*EDGES, *amounts).alias("box")
 
 
 def _place(value: str, kind: int) -> str:

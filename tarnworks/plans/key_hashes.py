@@ -41,5 +41,5 @@ def implied_filters(schema: StructType, filters: Sequence[Filter]) -> Iterator[F
     pinned = {each.column: each.values for each in filters if not each.ranges}
     for name, keys in hash_columns(schema).items():
         if pinned.keys() >= set(keys):
-            choices = product(*[pinned[key] for key in keys])
-            yield one_of(name, *[key_hash([F.lit(value) for value in values]) for values in choices])
+            choices = product(*[map(F.lit, pinned[key]) for key in keys])
+            yield one_of(name, *map(key_hash, choices))

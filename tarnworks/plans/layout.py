@@ -143,14 +143,17 @@ class Layout:
         sources = [field.source for field in self.partition_by]
         scalars = {field.name for field in schema if isinstance(field.dataType, AtomicType)}
         if unknown := {*sources, *self.sort_by, *self.metrics, *self.bloom_filters} - scalars:
-            raise ValueError(f"the table has no column {', '.join(sorted(unknown))} of single values")
+            raise ValueError(
+                f"the table has no column {', '.join(sorted(unknown))} of single values"
+            )
         for each in self.partition_by:
             if not each.suits(schema[each.source].dataType):
                 raise ValueError(f"the transform {each.name} doesn't suit its column")
 
     def file_bytes(self, is_load: bool) -> int:
         """The size that a load or a rewrite aims at."""
-        return min(self.load_file_bytes, self.target_file_bytes) if is_load else self.target_file_bytes
+        target = self.target_file_bytes
+        return min(self.load_file_bytes, target) if is_load else target
 
     @classmethod
     def from_record(cls, record: dict) -> "Layout":

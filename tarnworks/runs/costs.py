@@ -65,7 +65,9 @@ def calibrate_sizing(runs: DataFrame) -> DataFrame:
     return counts.withColumn("chosen", cheapest["executors"].eqNullSafe(F.col("executors")))
 
 
-def calibrate_headroom(runs: DataFrame, noise: float = NOISE, min_runs: int = MIN_RUNS) -> DataFrame:
+def calibrate_headroom(
+    runs: DataFrame, noise: float = NOISE, min_runs: int = MIN_RUNS
+) -> DataFrame:
     """How long loads of each size band took with each number of cores per read task, in half steps.
 
     Larger loads both take longer and get fewer cores per task. So ``adjusted_seconds`` is the time

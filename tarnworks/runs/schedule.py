@@ -69,7 +69,9 @@ def concurrent_appends(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     return (
         lookup(met, kept, ["table_name"])
         .withColumn("covered", F.expr("(ts_from > kept_since) IS TRUE"))
-        .selectExpr(*run, "covered", *[f"if(covered, {v}, NULL) AS {n}" for n, v in figures.items()])
+        .selectExpr(
+            *run, "covered", *[f"if(covered, {v}, NULL) AS {n}" for n, v in figures.items()]
+        )
     )
 
 

@@ -21,7 +21,7 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def full_path(self) -> str:
-        """The folder's path with its file system in front, for tasks that don't know the default."""
+        """The path with its file system in front, for tasks that don't know the default one."""
         return self._files.makeQualified(self._root).toString()
 
     def exists(self) -> bool:

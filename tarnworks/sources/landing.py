@@ -75,14 +75,16 @@ class LandingFiles:
         """The executors open every file. Damage deep inside one shows only in a failed read."""
         spark, located = listed.sparkSession, self._located(listed)
         if failure is None:
-            paths = located.select("_path").repartition(spark.sparkContext.defaultParallelism, "_path")
+            cores = spark.sparkContext.defaultParallelism
+            paths = located.select("_path").repartition(cores, "_path").distinct()
             inspect = partial(_inspect, file_format=self.file_format)
-            found = map_batches(paths.distinct(), inspect, "_path string, reason string, error string")
+            found = map_batches(paths, inspect, "_path string, reason string, error string")
             return located.join(found, "_path").drop("_path")
         if not (message := READ_FAILURE.search(str(failure))):
             return None
         blamed = located.where(F.col("_path") == qualified_path(spark, F.lit(unquote(message[1]))))
-        return blamed.withColumns({"reason": F.lit(CORRUPT), "error": F.lit(message[0])}).drop("_path")
+        verdict = {"reason": F.lit(CORRUPT), "error": F.lit(message[0])}
+        return blamed.withColumns(verdict).drop("_path")
 
     def _located(self, listed: DataFrame) -> DataFrame:
         path = self.locate(F.col("file_path")) if self.locate else F.col("file_path")

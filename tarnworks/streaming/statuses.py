@@ -36,7 +36,9 @@ class UpdateHistory:
         layout = replace(BY_JOB_DAY, metrics={"ts": "full", "issued_at": "full"})
         self._table = Table(spark, path, STATUS_UPDATE, layout)
 
-    def follow(self, stream: FileStream, take_in: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    def follow(
+        self, stream: FileStream, take_in: Callable[[DataFrame, str], None]
+    ) -> StreamingQuery:
         """Start a stream of status changes whose ``take_in`` adds them to this history."""
         return stream.start(stream.read(STATUS_UPDATE), take_in, compacting=[self._table])
 

@@ -31,7 +31,9 @@ def rewrite(
     rows = with_source_row_ids(load(table.spark, sorted(paths), table.schema))
     if add_columns:
         rows = add_columns(rows)
-    written = table.stage(rows, layout, stored_bytes=sum(sizes), like=files if all(in_place) else None)
+    written = table.stage(
+        rows, layout, stored_bytes=sum(sizes), like=files if all(in_place) else None
+    )
     table.replace_files(files, written, batch_id)
 
 

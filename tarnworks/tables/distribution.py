@@ -34,7 +34,7 @@ ROW_ID = "_row_id"
 
 @dataclass(frozen=True)
 class FilePlan:
-    """The tasks of a write. ``large`` has the partitions that need several files, with their cuts."""
+    """The tasks of a write. ``large`` has the partitions of several files, with their cuts."""
 
     shared_tasks: int
     large: DataFrame | None = None
@@ -68,7 +68,8 @@ class FilePlanner:
         if sizes is None:
             measured, row_bytes = self._survey
             sizes = measured.groupBy(*self.key).agg(
-                F.sum("_rows").alias("_rows"), (F.sum("_bytes") * (all_bytes / row_bytes)).alias("_bytes")
+                F.sum("_rows").alias("_rows"),
+                (F.sum("_bytes") * (all_bytes / row_bytes)).alias("_bytes"),
             )
         planned, (large_files, most_files, small_partitions, small_bytes) = materialize_measured(
             sizes.selectExpr("*", f"int(least(ceil(_bytes / {self.file_bytes}), _rows)) AS _files"),
@@ -87,7 +88,9 @@ class FilePlanner:
         step = math.ceil(self.file_bytes / SAMPLED_KEYS_PER_FILE)
         row_id = ROW_ID if ROW_ID in self.rows.columns else F.xxhash64(F.rand(2)).alias(ROW_ID)
         is_drawn = F.expr(f"rand(1) * {step} < _width" if self.range_by else "false")
-        width = " + ".join(_plain_bytes(f"`{field.name}`", field.dataType) for field in self.columns)
+        width = " + ".join(
+            _plain_bytes(f"`{field.name}`", field.dataType) for field in self.columns
+        )
         measured, (row_bytes,) = materialize_measured(
             self.rows.selectExpr("*", f"0L + {width} AS _width")
             .withColumn("_place", F.when(is_drawn, F.struct(*self.range_by, row_id)))
@@ -103,7 +106,8 @@ class FilePlanner:
         tasks = running(large, [], self.key, _first_task=Over("before", "sum", "_files"))
         tasks = tasks.selectExpr(*self.key, "_files", "int(_first_task) AS _first_task")
         if self.range_by:
-            drawn = self._survey[0].where("_place IS NOT NULL").select(*self.key, "_place", "_weight")
+            measured, _ = self._survey
+            drawn = measured.where("_place IS NOT NULL").select(*self.key, "_place", "_weight")
             heaviest = drawn.groupBy(*self.key).agg(F.expr("max(_weight) / sum(_weight) AS _share"))
             places = lookup(lookup(drawn, large, self.key, "inner"), heaviest, self.key)
             # A key that outweighs a whole file would leave another file empty.

@@ -16,7 +16,7 @@ from tarnworks.tables.statistics import statistics_schema
 
 
 def with_statistics(files: DataFrame, columns: StructType) -> DataFrame:
-    """Add each ``file_path``'s record_count, and the nulls and exact bounds of scalar ``columns``."""
+    """Add each file's record_count, and the nulls and exact bounds of scalar ``columns``."""
     facts = struct(struct(record_count=LONG), statistics_schema(columns))
     return _with_facts(files, facts, partial(_statistics, names=columns.names))
 
@@ -70,7 +70,7 @@ def _statistics(file: pq.ParquetFile, names: Sequence[str]) -> list:
 
 def _nulls_and_bounds(file: pq.ParquetFile, name: str, groups: list[pq.Statistics | None]) -> tuple:
     """Parquet notes no bounds for very long texts, so only then is the column itself read."""
-    if all(g is not None and g.has_null_count and (g.has_min_max or not g.num_values) for g in groups):
+    if all(g and g.has_null_count and (g.has_min_max or not g.num_values) for g in groups):
         nulls = sum(group.null_count for group in groups)
         ends = [end for group in groups if group.has_min_max for end in _ends(group)]
     else:

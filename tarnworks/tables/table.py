@@ -103,7 +103,7 @@ class Table:
         return live.where(self.may_hold(*filters)) if filters else live
 
     def known_files(self, commits: Column | None = None) -> DataFrame:
-        """The live files, and those removed by the commits in `history` that pass a test, or by any."""
+        """The live files, and those removed by any commit, or by those that pass a test."""
         removals = self._log.history(self.version).where("removed_files IS NOT NULL")
         kept = removals if commits is None else removals.where(commits)
         removed = file_paths(kept.selectExpr("removed_files AS file_path"))
@@ -151,13 +151,15 @@ class Table:
         file's bounds on that column must then meet one of the stretches that the rows lie in.
         """
         fields = self.layout.partition_by
+        if not fields or self.is_new:
+            return self.files()
         meets = [f"partition.{field.name} <=> _{field.name}" for field in fields]
         ends = [F.count("*")]
         for name in stretches:
-            meets.append(f"({name}_lower <= _{name}_max AND {name}_upper >= _{name}_min) IS NOT FALSE")
+            meets.append(
+                f"({name}_lower <= _{name}_max AND {name}_upper >= _{name}_min) IS NOT FALSE"
+            )
             ends += [F.min(name).alias(f"_{name}_min"), F.max(name).alias(f"_{name}_max")]
-        if not fields or self.is_new:
-            return self.files()
         values = [field.of(self.schema).alias(f"_{field.name}") for field in fields]
         touched = rows.groupBy(*values, *stretches.values()).agg(*ends)
         files, as_now = self.files(), self.is_partitioned_as_now()
@@ -200,7 +202,11 @@ class Table:
         self._commit(Commit("append", batch_id, snapshot_id), dict.fromkeys(file_lists, 0))
 
     def replace_files(
-        self, old: DataFrame, new: DataFrame, batch_id: str | None = None, operation: str = "replace"
+        self,
+        old: DataFrame,
+        new: DataFrame,
+        batch_id: str | None = None,
+        operation: str = "replace",
     ) -> None:
         """Swap live files for staged ``new`` ones in one commit, rewriting only the lists of those.
 
@@ -210,7 +216,8 @@ class Table:
         levels, snapshot_id = self._newest_alike().file_lists, new_snapshot_id()
         leaving = old.selectExpr("file_path", f"{snapshot_id}L AS removed_snapshot_id")
         holders = self._lists_holding(leaving, levels)
-        held = self._read_lists(holders).drop("removed_snapshot_id").join(leaving, "file_path", "left")
+        neighbours = self._read_lists(holders).drop("removed_snapshot_id")
+        held = neighbours.join(leaving, "file_path", "left")
         fates = union_all(
             [
                 _added_by(new, snapshot_id).selectExpr("*", "'added' AS fate"),
@@ -221,7 +228,9 @@ class Table:
         counts = [total(F.expr(f"if(fate = '{n}', record_count, 0)")).alias(n) for n in names]
         folder, rows = self._save_list(fates.observe(seen, *counts), "fate"), seen.get
         if operation == "replace" and rows["added"] != rows["removed"]:
-            raise RuntimeError(f"rewriting {rows['removed']} rows of {self.path} gave {rows['added']}")
+            raise RuntimeError(
+                f"rewriting {rows['removed']} rows of {self.path} gave {rows['added']}"
+            )
 
         added, kept, removed = [f"{folder}/fate={name}" if rows[name] else None for name in names]
         lists = {added: 0, kept: max((levels[holder] for holder in holders), default=0)}
@@ -243,16 +252,17 @@ class Table:
         """Publish the columns and layout without changing any file."""
         self._commit(Commit("alter"), {})
 
-    def _commit(self, commit: Commit, added: Mapping[str, int], dropped: Sequence[str] = ()) -> None:
+    def _commit(
+        self, commit: Commit, added: Mapping[str, int], dropped: Sequence[str] = ()
+    ) -> None:
         """Change the newest version's file lists, unless it has the commit's receipt already."""
         newest = self._newest_alike()
         if not self._log.has_receipt(newest, commit.batch_id):
             if not newest.file_lists.keys() >= set(dropped):
                 raise CommitConflict(f"another job has rewritten the file lists of {self.path}")
-            lists = {path: level for path, level in newest.file_lists.items() if path not in dropped}
-            following = replace(
-                newest, file_lists=self._merged(lists | added), number=newest.number + 1, commit=commit
-            )
+            kept = {path: level for path, level in newest.file_lists.items() if path not in dropped}
+            lists = self._merged(kept | added)
+            following = replace(newest, file_lists=lists, number=newest.number + 1, commit=commit)
             self._log.publish(newest, following)
             newest = following
         self.version = newest

@@ -31,7 +31,9 @@ def snapshots(spark, *commits: tuple):
 
 @pytest.fixture
 def registry(spark):
-    tables = [{"table_name": n, "table_group": g} for n, g in (("hours", "hourly"), ("days", "daily"))]
+    tables = [
+        {"table_name": n, "table_group": g} for n, g in (("hours", "hourly"), ("days", "daily"))
+    ]
     return frame(spark, tables, REGISTERED_TABLE)
 
 
@@ -57,7 +59,9 @@ def test_bands_end_at_places_fifty_and_sixty(spark):
 
 def test_growth_is_not_measured_across_a_missing_hour(spark, registry):
     gib = {0: 50, 1: 55, 24: 100}
-    files = [file(1024 * size, ts_hour=hour) for hour, size in gib.items()] + [file(table_name="days")]
+    files = (
+        [file(1024 * size, ts_hour=hour) for hour, size in gib.items()] + [file(table_name="days")]
+    )
     found = partitions.growth_by_hour(catalog(spark, *files), registry)
     assert by_key(found.drop("table_name", "total_bytes"), "ts_hour") == {
         0: (None, None, 75 * GIB, 50 * GIB, "ok"),
@@ -81,8 +85,12 @@ def test_only_compactions_own_small_files_raise_the_alarm(spark, registry):
 
 
 def test_an_append_is_late_only_after_the_compaction_has_begun(spark, registry):
-    commits = snapshots(spark, (1, "append", NOON + 105 * MINUTE), (2, "append", NOON + 106 * MINUTE))
-    found = health.late_appends(catalog(spark, file(), file(3, added_snapshot_id=2)), commits, registry)
+    commits = snapshots(
+        spark, (1, "append", NOON + 105 * MINUTE), (2, "append", NOON + 106 * MINUTE)
+    )
+    found = health.late_appends(
+        catalog(spark, file(), file(3, added_snapshot_id=2)), commits, registry
+    )
     assert found.select("scheduled_at", "late_files", "late_bytes").collect() == [
         (NOON + 105 * MINUTE, 1, 3 * MIB)
     ]
@@ -100,7 +108,9 @@ def test_a_compaction_is_audited_for_waste_lost_records_and_file_counts(spark):
 
 
 def test_ranges_that_touch_add_depth_but_do_not_overlap(spark):
-    files = catalog(spark, file(keys="ac"), file(keys="cf"), file(keys="de"), file(keys="za"), file())
+    files = catalog(
+        spark, file(keys="ac"), file(keys="cf"), file(keys="de"), file(keys="za"), file()
+    )
     assert skipping.range_overlap(files, ["par_a"], "sort_a").collect() == [("NORD", 3, 2, 1, 2)]
 
 

@@ -151,7 +151,8 @@ def test_stuck_jobs_are_released_by_their_receipts(spark, tmp_path):
 
 def test_a_table_follows_its_registered_settings_until_commands_change_them(spark, tmp_path):
     (tmp_path / "tables.csv").write_text(
-        "table_name,table_group,com_num_executor,com_max_concurrent_file_group,compression,partition_by\n"
+        "table_name,table_group,com_num_executor,com_max_concurrent_file_group,"
+        "compression,partition_by\n"
         "table_a,daily,12,10,snappy,day(ts) truncate(par_b:3)\n"
     )
     arrival = record(file_path="f", table_name="table_a", landed_at=NOON)
@@ -160,7 +161,9 @@ def test_a_table_follows_its_registered_settings_until_commands_change_them(spar
     table = Table(spark, f"{tmp_path}/lake/tables/table_a")
 
     def stored() -> list[str]:
-        return [Path(path).parent.name + Path(path).suffixes[-2] for path in plain.live_paths(table)]
+        return [
+            Path(path).parent.name + Path(path).suffixes[-2] for path in plain.live_paths(table)
+        ]
 
     assert stored() == ["part=2025-06-09@MRA.snappy"]
     run("alter", tmp_path, "table_a", "partition_by=hour(ts) par_a", "compression=zstd")
@@ -171,7 +174,9 @@ def test_a_table_follows_its_registered_settings_until_commands_change_them(spar
     run("alter", tmp_path, "table_a", "compression=gzip")
     run("rewrite-old", tmp_path, "table_a")
     assert stored() == [f"part=2025-06-09@NORD@{plain.bucket(plain.key_hash(arrival), 64)}.gz"]
-    run("repair", tmp_path, "table_a", write_file(tmp_path / "sent.parquet", [arrival], LANDING_ROW))
+    run(
+        "repair", tmp_path, "table_a", write_file(tmp_path / "sent.parquet", [arrival], LANDING_ROW)
+    )
     assert bag(table.refresh().read()) == bag([record(hash_val=plain.key_hash(arrival))])
 
 

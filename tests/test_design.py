@@ -169,7 +169,9 @@ def test_only_undistributed_writes_overlap(spark, tmp_path):
 
 def test_the_files_of_a_large_partition_overlap_by_hash_but_not_by_range(spark, tmp_path):
     rows = frame(spark, [record(sort_a=f"{number * 7919 % 1000:04d}") for number in range(1000)])
-    compared = trials.compare_distributions(rows, replace(DAILY, target_file_bytes=9000), str(tmp_path))
+    compared = trials.compare_distributions(
+        rows, replace(DAILY, target_file_bytes=9000), str(tmp_path)
+    )
     found = by_key(compared.select("mode", "files", "overlapping_files"), "mode")
     assert (found["hash"], found["range"]) == ((4, 3), (4, 0))
 

@@ -103,7 +103,9 @@ def test_a_param_is_exactly_one_json_object_whose_keys_may_repeat(evaluate):
         '{"files": [{"x": {"y": 1, "y": 2}, "x": 2, "size": 5, "file_path": "a"}]}',
     ]
     # Made-up texts that only begin like a param.
-    unreadable = [f"{whole},{whole}", f"{whole}] junk", f"{whole}]}}", f"{whole} {whole}", f"[{whole}]"]
+    unreadable = [
+        f"{whole},{whole}", f"{whole}] junk", f"{whole}]}}", f"{whole} {whole}", f"[{whole}]"
+    ]
     unreadable += [f'{whole},{{"mark": ""}}]', whole.replace('"', "'"), '{"files": [], "x": NaN}']
     found = evaluate(job_files(), readable + unreadable, STRING, "param")
     assert found == [[{"file_path": "a", "size": 5}]] * len(readable) + [None] * len(unreadable)

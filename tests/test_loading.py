@@ -116,13 +116,17 @@ def test_an_append_that_stops_three_times_loads_everything_once(loader_of, land,
 
 
 def test_broken_files_fail_only_their_own_jobs(spark, loader_of, land, tmp_path, monkeypatch):
-    good, shared, deep = (land(f"{name} 1%.parquet", record(id_1=name)) for name in ("good", "shared", "deep"))
+    good, shared, deep = (
+        land(f"{name} 1%.parquet", record(id_1=name)) for name in ("good", "shared", "deep")
+    )
     missing, cut = f"{tmp_path}/landing/missing.parquet", land("cut.parquet", record())
     # Made-up damage: one file loses its footer, and the other its first page.
     Path(cut).write_bytes(Path(cut).read_bytes()[:100])
     Path(deep).write_bytes(b"PAR1" + bytes(40) + Path(deep).read_bytes()[44:])
     listed = [[good], [shared, missing, cut], [shared], [cut], [deep], [missing]]
-    loader = loader_of(*[job(n, FRESH, paths, stat_desc="old" * (n == 3) or None) for n, paths in enumerate(listed)])
+    jobs = [job(number, FRESH, paths) for number, paths in enumerate(listed)]
+    jobs[3]["stat_desc"] = "old"
+    loader = loader_of(*jobs)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, Table, "commit_append", after=True)
@@ -130,7 +134,9 @@ def test_broken_files_fail_only_their_own_jobs(spark, loader_of, land, tmp_path,
     assert [ledger_state(loader)[n] for n in (3, 4)] == [("FAILURE", "old"), ("FAILURE", None)]
 
     outcomes = append_waiting_jobs(loader, RUN_AT)
-    assert by_key(outcomes.select("k_1", "status", "reason", "bad_files", "rows_loaded"), "k_1") == {
+    assert by_key(
+        outcomes.select("k_1", "status", "reason", "bad_files", "rows_loaded"), "k_1"
+    ) == {
         0: ("SUCCESS", None, [], 1),
         1: ("FAILURE", "missing_file", [cut, missing], 0),
         2: ("SUCCESS", None, [], 1),
@@ -156,7 +162,9 @@ def test_a_tables_batches_are_read_one_at_a_time_and_fail_alone(loader_of, land,
         return read(landing, listed)
 
     monkeypatch.setattr(LandingFiles, "read", reading)
-    loader = loader_of(*[job(n, FRESH, [land(f"{n}.parquet", record(id_1=str(n)))]) for n in (0, 1)])
+    loader = loader_of(
+        *[job(n, FRESH, [land(f"{n}.parquet", record(id_1=str(n)))]) for n in (0, 1)]
+    )
     outcomes = append_waiting_jobs(loader, RUN_AT, jobs_per_batch=1)
     assert scans == [["0"], ["1"]]
     assert by_key(outcomes.select("k_1", "reason"), "k_1") == {0: ("batch_failed",), 1: (None,)}

@@ -146,7 +146,9 @@ def test_compaction_by_size_leaves_good_files_alone_and_reports_what_it_skips(la
     keys = random_keys(9000)
     parts = [keys[:2000], keys[2000:], [record()], [record(), record(par_a="OST")]]
     rows = [row | {"batch_id": str(n)} for n, part in enumerate(parts) for row in part]
-    lake.append(frame(lake.spark, rows, struct(RECORD, batch_id=STRING)), dict.fromkeys("0123", "days"))
+    lake.append(
+        frame(lake.spark, rows, struct(RECORD, batch_id=STRING)), dict.fromkeys("0123", "days")
+    )
     table = lake.table("days")
     before = table.files()
     target = before.where("record_count = 2000").first().file_size_in_bytes
@@ -177,7 +179,8 @@ def test_compaction_moves_the_ranges_files_of_an_earlier_partitioning(lake, comp
     table = append_in_parts(lake, "days", rows, 3)
     change_layout(table, HOURLY)
     compact(table, NOON, NOON + HOUR)
-    assert sorted(table.files().select("layout_no", "record_count").collect()) == [(0, 1), (1, 1), (1, 2)]
+    files = table.files().select("layout_no", "record_count")
+    assert sorted(files.collect()) == [(0, 1), (1, 1), (1, 2)]
     assert bag(table.read()) == bag(rows)
 
 

@@ -166,7 +166,9 @@ def test_a_key_hash_comes_in_one_commit_and_then_looks_after_itself(spark, tmp_p
     hashed = [row | {"hash_val": plain.key_hash(row)} for row in RECORDS]
     assert bag(table.refresh().read()) == bag(hashed)
     found = table.scan(filters.on_days(NOON.date()), *filters.keys(**LOOKUP_KEYS))
-    wanted = [r for r in hashed if r["ts"].date() == NOON.date() and LOOKUP_KEYS.items() <= r.items()]
+    wanted = [
+        r for r in hashed if r["ts"].date() == NOON.date() and LOOKUP_KEYS.items() <= r.items()
+    ]
     assert bag(found) == bag(wanted)
     assert {path.split("/")[-2].rpartition("@")[2] for path in found.inputFiles()} == {
         str(plain.bucket(wanted[0]["hash_val"], 64))

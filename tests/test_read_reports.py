@@ -15,7 +15,9 @@ def reads(spark, *changes: dict):
 
 
 def test_uneven_arrays_are_unnested_to_the_longest(spark):
-    rows = [record(id_1="r", val_arr_1=[7], yn_arr=["Y", None, "N"]), record(val_arr_1=[]), record()]
+    rows = [
+        record(id_1="r", val_arr_1=[7], yn_arr=["Y", None, "N"]), record(val_arr_1=[]), record()
+    ]
     found = arrays.unnest(frame(spark, rows), ["id_1"]).select("pos", "id_1", "arr_1", "yn", "t_3")
     assert by_key(found, "pos") == {
         1: ("r", 7, "Y", None),
@@ -27,7 +29,9 @@ def test_uneven_arrays_are_unnested_to_the_longest(spark):
 def test_only_finite_readings_are_summarised(spark):
     rows = [
         record(sort_a="k", val_arr_3=[1.0, NAN, 5.0, None], yn_arr=["Y", "Y", "y"]),
-        record(sort_a="k", val_arr_3=[float("inf"), 3.0], yn_arr=["Y", "Y"], val_arr_2=[2**31 - 1] * 3),
+        record(
+            sort_a="k", val_arr_3=[float("inf"), 3.0], yn_arr=["Y", "Y"], val_arr_2=[2**31 - 1] * 3
+        ),
         record(),
     ]
     found = arrays.summarise_readings(frame(spark, rows)).drop("ts_day", "par_a")
@@ -40,7 +44,9 @@ def test_only_finite_readings_are_summarised(spark):
 def test_equally_fast_layouts_share_a_rank(spark):
     timings = [("x", 10, 1), ("x", 30, 1), ("y", 20, None), ("z", 50, 2), ("z", None, 1)]
     names = ("layout", "elapsed_ms", "output_rows")
-    found = costs.rank_layouts(reads(spark, *[dict(zip(names, t), bench_case="c") for t in timings], {}))
+    found = costs.rank_layouts(
+        reads(spark, *[dict(zip(names, t), bench_case="c") for t in timings], {})
+    )
     assert by_key(found.drop("bench_case", "avg_physical_rows"), "layout") == {
         "x": (2, 20.0, 1, 1.0, False),
         "y": (1, 20.0, 1, 1.0, False),
@@ -73,7 +79,9 @@ def test_a_read_is_told_its_costliest_mistake(spark):
         3: (["sort_c"], "function_on_par_a"),
         4: (["sort_c"], "weak_file_skipping"),
     }
-    assert by_key(costs.cost_of_findings(given).drop("table_name", "avg_elapsed_ms"), "finding") == {
+    assert by_key(
+        costs.cost_of_findings(given).drop("table_name", "avg_elapsed_ms"), "finding"
+    ) == {
         "ok": (1, 10, 0.25, 1.0),
         "function_on_par_a": (1, 30, 0.75, 3.0),
     }
@@ -87,7 +95,9 @@ def test_sort_order_advice_at_its_thresholds(spark):
         for kind, count in zip(({"sort_c": None}, {"sort_a": None}, {}), counts)
         for _ in range(count)
     ]
-    found = habits.filter_shares(reads(spark, *given)).select("table_name", "sort_a_share", "advice")
+    found = habits.filter_shares(reads(spark, *given)).select(
+        "table_name", "sort_a_share", "advice"
+    )
     assert by_key(found, "table_name") == {
         advice: ((by_a + by_both) / 10, advice) for advice, (by_a, _, by_both) in mixes.items()
     }

@@ -13,12 +13,16 @@ HOUR, LONG_AGO = timedelta(hours=1), datetime(2020, 1, 1)
 
 
 def landed(spark, **files: list[dict]):
-    rows = [{"table_name": "table_a", "file_path": path} | r for path, own in files.items() for r in own]
+    rows = [
+        {"table_name": "table_a", "file_path": path} | r for path, own in files.items() for r in own
+    ]
     return frame(spark, rows, LANDING_ROW)
 
 
 def test_counts_are_compared_from_where_the_landing_zone_begins(spark):
-    sent = landed(spark, f=[record(), record(par_b=None), record(par_a="OST"), record(table_name="b")])
+    sent = landed(
+        spark, f=[record(), record(par_b=None), record(par_a="OST"), record(table_name="b")]
+    )
     stored = frame(spark, [record(), record(par_a="SUD"), record(ts=LONG_AGO)])
     found = reconcile.reconcile_counts(sent, stored, "table_a", NOON).drop("hour_start")
     assert by_key(found, "par_a") == {
@@ -70,10 +74,14 @@ def test_the_backlog_has_a_row_for_every_hour_and_one_for_undated_jobs(spark):
 
 
 def test_a_repair_mends_only_what_the_landing_zone_proves(spark, tmp_path):
-    doubled, lost, waiting = (record(id_1=name, val_1=NAN) for name in ("doubled", "lost", "waiting"))
+    doubled, lost, waiting = (
+        record(id_1=name, val_1=NAN) for name in ("doubled", "lost", "waiting")
+    )
     unproven, out_of_range = record(par_a="OST"), record(ts=LONG_AGO)
     elsewhere = record(ts=NOON + HOUR)
-    sent = landed(spark, done=[doubled, lost, lost, elsewhere, out_of_range], due=[doubled, lost, waiting])
+    sent = landed(
+        spark, done=[doubled, lost, lost, elsewhere, out_of_range], due=[doubled, lost, waiting]
+    )
     jobs = frame(spark, [job(1, "1", ["done"], status="SUCCESS"), job(2, "2", ["due"])], JOB)
     untouched = [unproven, unproven, out_of_range, out_of_range]
     table = store_records(frame(spark, [*[doubled] * 5, lost, *untouched]), str(tmp_path))

@@ -15,7 +15,9 @@ def compaction(**values) -> dict:
 
 
 def load(size_gb: float, executors: int, seconds: float) -> dict:
-    return {"job_kind": "append", "size_gb": size_gb, "executors": executors, "app_seconds": seconds}
+    return {
+        "job_kind": "append", "size_gb": size_gb, "executors": executors, "app_seconds": seconds
+    }
 
 
 def test_a_setting_must_beat_the_baseline_beyond_noise(spark):
@@ -23,7 +25,9 @@ def test_a_setting_must_beat_the_baseline_beyond_noise(spark):
     runs = [compaction(setting=setting, dcu=cost) for setting, cost in dcu.items()]
     runs += [compaction(setting="cheap", dcu=NAN), compaction(setting="cheap", size_gb=0.0)]
     runs += [compaction(setting="alone", table_name="b"), compaction()]
-    found = by_key(costs.judge_settings(frame(spark, runs, RUN)).drop("job_kind", "table_name"), "setting")
+    found = by_key(
+        costs.judge_settings(frame(spark, runs, RUN)).drop("job_kind", "table_name"), "setting"
+    )
     assert found["cheap"] == pytest.approx((1, 2.0, 0.08, 40.0, 0.8, "better"))
     assert {setting: row[-1] for setting, row in found.items()} == {
         "baseline": "baseline",
@@ -38,7 +42,9 @@ def test_the_cheapest_executor_count_is_passed_over_if_it_ever_spills(spark):
     runs = [compaction(executors=4, dcu=0.5, spill_bytes=spill) for spill in (0, 1)]
     runs += [compaction(executors=8), compaction(executors=12)]
     found = costs.calibrate_sizing(frame(spark, runs, RUN))
-    assert by_key(found.select("executors", "spill_runs", "coefficient", "chosen"), "executors") == {
+    assert by_key(
+        found.select("executors", "spill_runs", "coefficient", "chosen"), "executors"
+    ) == {
         4: (1, 0.4, False),
         8: (0, 0.8, True),
         12: (0, 1.2, False),
@@ -78,7 +84,9 @@ def test_run_health_at_the_edges_of_its_rules(spark):
         compaction(run_id=5, job_kind="append"),
     ]
     tasks = [{"task_id": n, "run_id": 1, "failed": n == 0} for n in (0, 0, 1, 2, 3)]
-    assert by_key(health.check_runs(frame(spark, runs, RUN), frame(spark, tasks, TASK)), "run_id") == {
+    assert by_key(
+        health.check_runs(frame(spark, runs, RUN), frame(spark, tasks, TASK)), "run_id"
+    ) == {
         1: (True, 2.0, 1.4, 12.0, 0.25, "grow", "none"),
         2: (False, None, None, None, None, "shrink", "concurrency_limit"),
         3: (False, None, None, None, None, "keep", "too_many_executors"),

@@ -40,7 +40,9 @@ def test_runs_that_only_touch_do_not_collide(spark):
 
 def test_a_slot_fits_at_least_99_of_100_runs(spark):
     few = [run(n, 0, 60, job_kind="few") for n in range(11)] + [run(11, 0, 310, job_kind="few")]
-    many = [run(n, 0, 300, job_kind="many") for n in range(99)] + [run(99, 0, 9000, job_kind="many")]
+    many = [run(n, 0, 300, job_kind="many") for n in range(99)] + [
+        run(99, 0, 9000, job_kind="many")
+    ]
     assert by_key(schedule.slot_lengths(frame(spark, few + many, RUN)), "job_kind") == {
         "few": (12, 310, 60, 310, 10),
         "many": (100, 9000, 300, 300, 5),

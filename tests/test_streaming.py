@@ -135,7 +135,11 @@ def test_a_micro_batch_costs_what_it_changes(spark, tmp_path, follower, kept):
     scratch = Path(shared_folder(spark))
     before = set(scratch.glob("*/rows-*"))
     stream = FileStream(
-        spark, f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", files_per_batch=1, batches_per_compaction=5
+        spark,
+        f"{tmp_path}/inbox",
+        f"{tmp_path}/checkpoint",
+        files_per_batch=1,
+        batches_per_compaction=5,
     )
     follower(spark, str(tmp_path)).follow(stream).awaitTermination()
 

@@ -159,7 +159,9 @@ def test_a_load_writes_small_files_and_a_rewrite_fills_them(spark, tmp_path):
 def test_files_keep_to_their_size_when_narrow_rows_come_first(spark, tmp_path, distribution):
     draw, target = random.Random(1), 400_000
     rows = [record(sort_a=f"a{n:05d}") for n in range(3000)]
-    rows += [record(sort_a=f"z{n}", tval_1=[draw.random() for _ in range(150)]) for n in range(2000)]
+    rows += [
+        record(sort_a=f"z{n}", tval_1=[draw.random() for _ in range(150)]) for n in range(2000)
+    ]
     layout = replace(DAILY, distribution=distribution, target_file_bytes=target)
     table = store_records(frame(spark, rows).coalesce(1), str(tmp_path), layout)
     for _ in ("after the load", "after a rewrite"):
@@ -242,7 +244,8 @@ def test_a_commit_record_does_not_grow_with_history(pairs, tmp_path, monkeypatch
     assert len(sizes) == 110 and max(sizes) < 2 * sizes[0]
     assert sorted(table.version.file_lists.values()) == [0, 2]
     assert sorted(row.value for row in table.read().collect()) == list(range(10))
-    assert table.has_receipt("rows0") and table.has_receipt("empty99") and not table.has_receipt("x")
+    assert table.has_receipt("rows0") and table.has_receipt("empty99")
+    assert not table.has_receipt("never")
 
 
 def test_a_rewrite_leaves_the_lists_of_other_files_alone(pairs):
