@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 
 from tarnworks.llm.arrays import bounds_of, mixed, owners, run_bounds, slices_within
+from tarnworks.llm.tasks import text_slices
 from tarnworks.llm.words import ngrams, sequence_hashes, split_words
 
 HASHES, HASHES_PER_LOOK = 128, 32
@@ -79,6 +80,11 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer words is one shingle. So is a text without words, which matches only its copies.
     """
+    hashes, counts = zip(*[_block_shingles(texts[rows], size) for rows in text_slices(texts)])
+    return np.concatenate(hashes), bounds_of(np.concatenate(counts))
+
+
+def _block_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     hashes, _, bounds = ngrams(words, size)
     short, stand_ins = np.flatnonzero(np.diff(bounds) == 0), []
@@ -90,7 +96,7 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
             else xxhash.xxh64_intdigest(texts[text].as_py().encode()) >> 1
         )
     hashes = np.insert(hashes, bounds[short], np.array(stand_ins, np.int64))
-    return hashes, bounds_of(np.maximum(np.diff(bounds), 1))
+    return hashes, np.maximum(np.diff(bounds), 1)
 
 
 def signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:

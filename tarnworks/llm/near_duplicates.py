@@ -29,12 +29,14 @@ from tarnworks.llm.arrays import from_binaries, to_binaries
 from tarnworks.llm.components import connected_components, merge_roots
 from tarnworks.llm.minhash import HASHES, VALUE, ShingleSets, Similarity
 from tarnworks.llm.tasks import map_column, side_table, text_key, whole_text
-from tarnworks.llm.tiles import deal_into_tiles, tile_pairs, whole_tiles
+from tarnworks.llm.tiles import block_count, deal_into_tiles, tile_pairs, whole_tiles
 from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup
 from tarnworks.session import materialize
 
-BLOCK_NODES, BLOCK_SHINGLES = 512, 400_000
+BLOCK_NODES, BLOCK_SHINGLES = 128, 400_000
+# A block takes this many times more signatures than texts.
+SIGNATURES_PER_TEXT = 4
 
 
 def jaccard_join(
@@ -136,7 +138,7 @@ def _plausible_edges(nodes: DataFrame, similarity: Similarity, block_nodes: int)
         buckets.groupBy("group")
         .count()
         .where("count > 1")
-        .selectExpr("group", f"ceil(count / {block_nodes}) AS blocks")
+        .select("group", block_count(F.col("count"), SIGNATURES_PER_TEXT * block_nodes).alias("blocks"))
     )
     members = lookup(buckets, shared, ["group"], "inner").join(
         nodes.select("node", "signature"), "node"
@@ -151,8 +153,9 @@ def _cluster_texts(
     """The nodes in clusters, each with one copy of its text and its cluster's number of blocks."""
     in_cluster = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group")
     members = nodes.join(in_cluster, "node")
-    load = F.greatest(F.count("*") / block_nodes, F.sum("shingles") / BLOCK_SHINGLES)
-    blocks = members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
+    by_length = F.least(F.ceil(F.sum("shingles") / BLOCK_SHINGLES), F.count("*"))
+    needed = F.greatest(block_count(F.count("*"), block_nodes), by_length)
+    blocks = members.groupBy("group").agg(needed.alias("blocks"))
     wanted = side_table(lookup(members, blocks, ["group"]).drop("signature", "shingles"))
     return (
         lookup(texts, wanted.withColumnRenamed("first_id", "doc_id"), ["key", "doc_id"], "inner")

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tarnworks.llm.arrays import owners, ranges, run_bounds, slices_within
 from tarnworks.llm.tasks import shuffle_partitions
@@ -16,10 +17,23 @@ from tarnworks.operators.arrow import Batches
 
 TILE = ("group", "low_block", "high_block")
 PAIRS_AT_ONCE = 1 << 16
+# A row is shuffled once per block. So with this many blocks they grow, up to this many times over.
+BLOCKS_BEFORE_GROWTH, MOST_GROWTH = 16, 16
+
+
+def block_count(rows: Column, block_rows: int) -> Column:
+    """The blocks for a group of so many ``rows``: enough to share it out, and of bounded size."""
+    small = F.least(F.ceil(rows / block_rows), F.lit(BLOCKS_BEFORE_GROWTH))
+    return F.greatest(small, F.ceil(rows / (MOST_GROWTH * block_rows)))
 
 
 def deal_into_tiles(members: DataFrame) -> DataFrame:
-    """Copy each row (group, blocks, node, ...) to the tiles of its block, a tile's rows in a row."""
+    """Copy each row (group, blocks, node, ...) to the tiles of its block, a tile's rows in a row.
+
+    A group's tiles go to consecutive tasks, so that none gets two while another has none.
+    """
+    tasks = shuffle_partitions(members)
+    tile_no = "high_block * (high_block + 1) DIV 2 + low_block"
     return (
         members.selectExpr(
             "*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
@@ -30,7 +44,7 @@ def deal_into_tiles(members: DataFrame) -> DataFrame:
             "greatest(own, other) AS high_block",
             "int(own > other) AS side",
         )
-        .repartition(shuffle_partitions(members), *TILE)
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(group) + {tile_no}, {tasks}))"))
         .sortWithinPartitions(*TILE, "side")
     )
 
