@@ -8,7 +8,6 @@ are on the local clock. A job that stopped is finished by running the same comma
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -44,7 +43,7 @@ from tarnworks.plans.layout import TWO_SORT_KEYS
 from tarnworks.plans.registry import SETTINGS, with_settings
 from tarnworks.reports import packaged_queries
 from tarnworks.schemas import JOB, LANDING_ROW, LOOKUP_COLUMNS, REGISTERED_TABLE, STATUS_UPDATE
-from tarnworks.session import local_session
+from tarnworks.session import job_session
 from tarnworks.sources.landing import LandingFiles
 from tarnworks.streaming.records import append_records
 from tarnworks.streaming.runner import FileStream
@@ -398,7 +397,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     errors, package_log = _ErrorCount(logging.ERROR), logging.getLogger("tarnworks")
     package_log.addHandler(errors)
     try:
-        result = command(_session(), **options)
+        result = command(job_session(), **options)
     finally:
         package_log.removeHandler(errors)
     if result is not None:
@@ -430,13 +429,6 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(name, metavar=name.upper(), **ARGUMENTS[name])
 
 
-def _session() -> SparkSession:
-    """The cluster's session under spark-submit, and otherwise one on this machine."""
-    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.getOrCreate()
-    return local_session()
-
-
 def _registry(spark: SparkSession, home: str) -> DataFrame:
     entries = spark.read.csv(f"{home}/tables.csv", header=True, mode="FAILFAST")
     if unknown := set(entries.columns) - {*REGISTERED_TABLE.names, *SETTINGS}:

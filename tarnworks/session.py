@@ -1,5 +1,6 @@
 """Sessions, and the shared folder in which jobs keep what must outlive an executor."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -31,6 +32,13 @@ def local_session(
     return builder.config(map=LOCAL_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """The cluster's session under spark-submit, and otherwise one on this machine."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
