@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tarnworks.llm.arrays import bounds_of, mixed, ranges
+from tarnworks.llm.arrays import bounds_of, mixed, ranges, slices_within
 
 # Any large odd number serves as the base of the polynomial hashes.
 BASE = 0x5851F42D4C957F2D
 # What a character is to a word: no part of it, a part, or a word by itself.
 GAP, PART, WHOLE = 0, 1, 2
+# Characters are hashed 2 ** STRETCH_BITS at a time, so that a long text needs little memory.
+STRETCH_BITS = 16
 
 
 class Words(NamedTuple):
@@ -29,13 +31,13 @@ class Words(NamedTuple):
     bounds: np.ndarray
     characters: np.ndarray
     text_starts: np.ndarray
-    stems: np.ndarray | None
+    stems: np.ndarray
 
 
 def split_words(texts: pa.Array, stem_length: int | None = None) -> Words:
     """The words of texts that aren't null. ``bounds`` tells which belong to which text.
 
-    If asked for, ``stems`` has the hash of each word's first ``stem_length`` characters.
+    ``stems`` has the hash of each word's first ``stem_length`` characters, or else of all.
     """
     strings = texts.to_pylist()
     characters = _code_points("\n".join([*strings, ""]))
@@ -47,16 +49,10 @@ def split_words(texts: pa.Array, stem_length: int | None = None) -> Words:
     starts = np.flatnonzero((roles != GAP) & ~joined[:-1])
     ends = np.flatnonzero((roles != GAP) & ~joined[1:]) + 1
 
-    powers, inverse_powers = _powers(max(len(characters).bit_length(), 20))
-    sums = np.zeros(len(characters) + 1, np.uint64)
-    np.cumsum(folded * powers[: len(characters)], out=sums[1:])
-
-    def hashes_until(stops: np.ndarray) -> np.ndarray:
-        return mixed((sums[stops] - sums[starts]) * inverse_powers[starts])
-
-    stems = hashes_until(np.minimum(starts + stem_length, ends)) if stem_length else None
+    stops = [ends, np.minimum(starts + stem_length, ends)] if stem_length else [ends]
+    hashes = _span_hashes(folded, starts, stops)
     bounds = starts.searchsorted(text_starts)
-    return Words(hashes_until(ends), starts, ends, bounds, characters, text_starts, stems)
+    return Words(hashes[0], starts, ends, bounds, characters, text_starts, hashes[-1])
 
 
 def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,6 +72,20 @@ def sequence_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(combined)
 
 
+def _span_hashes(values: np.ndarray, starts: np.ndarray, stops: list[np.ndarray]) -> np.ndarray:
+    """For each array of ``stops``, the hashes from the starts to there, as differences of sums."""
+    hashes, ends = np.empty((len(stops), len(starts)), np.int64), stops[0]
+    for part in slices_within(np.diff(ends, prepend=0), 1 << STRETCH_BITS):
+        origin, first = starts[part.start], starts[part] - starts[part.start]
+        stretch = values[origin : ends[part.stop - 1]]
+        powers, inverse_powers = _powers(max((len(stretch) - 1).bit_length(), STRETCH_BITS))
+        sums = np.zeros(len(stretch) + 1, np.uint64)
+        np.cumsum(stretch * powers[: len(stretch)], out=sums[1:])
+        for row, stop in zip(hashes, stops):
+            row[part] = mixed((sums[stop[part] - origin] - sums[first]) * inverse_powers[first])
+    return hashes
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
