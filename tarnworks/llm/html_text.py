@@ -45,11 +45,11 @@ UNSEEN = set(
 # Page furniture, by tag and by the words of a class, id or role.
 FURNITURE_TAGS = set("nav menu header footer aside form dialog".split())
 FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar"
-    " widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs byline"
+    " comment comments complementary consent contentinfo cookie cookies copyright dialog discussion"
+    " disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
+    " pager pagination popup promo related replies reply share sharing side sidebar signup social"
+    " sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Words of a class, id or role that mark the article.
 ARTICLE_WORDS = set("article body content entry main post story text".split())
@@ -60,6 +60,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 # The shares of a paragraph's points that go to its parent, its grandparent and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE, LINK_LIST_DENSITY = 0.2, 0.5
+FRAME_SHARE, FRAME_PARAGRAPHS = 0.5, 3
 
 
 @dataclass(slots=True, eq=False)
@@ -83,7 +84,7 @@ class Element:
 
     @property
     def score(self) -> float:
-        """The points from paragraphs, less for links, and more where the markup names an article."""
+        """The points from paragraphs: less for links, more where the markup names an article."""
         boost = 3 if self.tag in ("article", "main") else 2 if self.words & ARTICLE_WORDS else 1
         return boost * self.points * (1 - self.link_density)
 
@@ -140,7 +141,10 @@ def _belongs(sibling: Element, best: Element, least_score: float) -> bool:
 
 
 class _Page(HTMLParser):
-    """A page's elements, parents first, and its runs of text between block boundaries."""
+    """A page's elements, parents first, and its runs of text between block boundaries.
+
+    ``leaves`` are the blocks without blocks inside, which count as paragraphs.
+    """
 
     def __init__(self, html: str):
         super().__init__()
@@ -155,13 +159,7 @@ class _Page(HTMLParser):
 
     def visible_blocks(self) -> list[tuple[Element, str, int]]:
         """The holder, text and linked characters of each run, without furniture."""
-        # Whatever its name, an element around the main part or the headline's article is a frame.
-        frames = set()
-        for element in self.elements:
-            frame = element if element.tag == "main" else element.tag == "h1" and element.article
-            while frame and frame not in frames:
-                frames.add(frame)
-                frame = frame.parent
+        frames = self._frames()
         for element in self.elements:
             element.unseen |= element.parent.unseen or (element.furniture and element not in frames)
         blocks = []
@@ -172,6 +170,24 @@ class _Page(HTMLParser):
                 blocks.append((holder, text, min(len(links), len(text))))
         return blocks
 
+    def _frames(self) -> set[Element]:
+        """The elements that frame the article, and so are no furniture whatever their names.
+
+        They lie around the main element, around an article's headline, or around a headline and
+        most of the page's paragraphs.
+        """
+        paragraphs, frames, around_headline = Counter(), set(), set()
+        for element in reversed(self.elements):
+            paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
+            if element.tag == "h1" or element in around_headline:
+                around_headline.add(element.parent)
+        most = max(FRAME_SHARE * paragraphs[self.root], FRAME_PARAGRAPHS)
+        for element in reversed(self.elements):
+            is_led = element in around_headline and (element.article or paragraphs[element] >= most)
+            if is_led or element in frames or element.tag == "main":
+                frames |= {element, element.parent}
+        return frames
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")

@@ -24,6 +24,15 @@ PAGES = {
         f'<div class="left_sidebar"><p>{OTHER}</p></div></div>',
         BLOCKS,
     ),
+    "frames with the names of furniture": (
+        f'<header><h1>Site</h1><p>{OTHER}</p></header><form><div class="content-sidebar-wrap">'
+        f'<div><h1>Title</h1>{STORY}</div><div class="sidebar"><p>{OTHER}</p></div></div></form>',
+        ["Title", *BLOCKS],
+    ),
+    "the article's own header": (
+        f'<article><header><h1>Title</h1><p class="byline">By someone</p></header>{STORY}</article>',
+        ["Title", *BLOCKS],
+    ),
     "no hints": (
         f"<div><ul>{LINKS}</ul></div><div>Buy now</div><div>{STORY}</div><div>© Someone</div>",
         BLOCKS,
