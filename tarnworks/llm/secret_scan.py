@@ -60,8 +60,9 @@ OPERAND = re.compile(
     rf"[rbfu]{{0,2}}(?P<string>{STRING})|\$\{{(?P<braced>{NAME})\}}|(?P<name>{NAME})"
 )
 JOINER = re.compile(r"""\s*(?:\+|\|\|)\s*|[ \t]+\.[ \t]+|[ \t]*(?=["'$])""")
-# An unquoted value is one only if it ends its line, statement or element. Else it is prose.
-BARE_VALUE = re.compile(r"""[^\s"'`,;<>()\[\]{}]+(?=[ \t]*(?:[\r\n;<]|\Z)|[ \t]+(?:#|--))""")
+# An unquoted value is one only if it ends its line, statement, element or parameter. Else it is
+# prose. It has = only as padding, so that a row of assignments isn't read again for each of them.
+BARE_VALUE = re.compile(r"""[^\s"'`,;:&=<>()\[\]{}]+=*(?=[ \t]*(?:[\r\n;<&]|\Z)|[ \t]+(?:#|--))""")
 INTERPOLATION = re.compile(rf"\$?\{{({NAME})\}}|\$([A-Za-z_]\w*)")
 
 SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
@@ -125,7 +126,8 @@ def _right_side(text: str, start: int, constants: dict) -> list[Constant]:
     while operand := OPERAND.match(text, place):
         if operand["string"]:
             quote = 3 if operand["string"].startswith('"""') else 1
-            parts += _template(text, operand.start("string") + quote, operand.end() - quote, constants)
+            inside = operand.start("string") + quote, operand.end() - quote
+            parts += _template(text, *inside, constants)
         elif (name := _bare_name(operand["name"] or operand["braced"])) in constants:
             parts.append(constants[name])
         if not (joiner := JOINER.match(text, operand.end())):
@@ -191,7 +193,8 @@ def _scan(texts: pa.Array, min_score: float) -> list[list[Span]]:
 
     def holding(pattern: str) -> Iterator[tuple[list[Span], str]]:
         matching = pc.match_substring_regex(texts, pattern.replace("(?ai:", "(?i:"))
-        return ((found[row], texts[row].as_py()) for row in pc.indices_nonzero(matching).to_pylist())
+        for row in pc.indices_nonzero(matching).to_pylist():
+            yield found[row], texts[row].as_py()
 
     for kind, (pattern, length) in PATTERNS.items():
         for spans, text in holding(pattern):

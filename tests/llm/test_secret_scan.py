@@ -19,6 +19,7 @@ FOUND = {
     "go": ('authToken := `t0k3n$value`', [("literal", "t0k3n$value")]),
     "php": ("$config['db.pwd'] = 'x9!kQ2#z';", [("literal", "x9!kQ2#z")]),
     "xml": ("<db><password>x9!kQ2#z</password></db>", [("literal", "x9!kQ2#z")]),
+    "address": ("https://host/x?user=ann&pwd=Zm9vYmFy==&page=2", [("literal", "Zm9vYmFy==")]),
     "argument": ('connect(host="db.local", password="x9!kQ2#z")', [("literal", "x9!kQ2#z")]),
     "several lines": ('private_key = """AB12\nCD34"""', [("literal", "AB12\nCD34")]),
     "escaped quote": (r'secret = "ab\"cd12"', [("literal", r"ab\"cd12")]),
@@ -60,7 +61,7 @@ def test_a_value_that_keeps_doubling_is_never_built():
     assert [(span.start, span.end) for span in sensitive_literals(text)] == [(5, 13)]
 
 
-@pytest.mark.parametrize("part", ["a=", "a:", "-", '"""', 'a="', "a.", "<a>", "a='b'+", " "])
+@pytest.mark.parametrize("part", ["a=", "a=1=", "a:", "-", '"""', 'a="', "a.", "<a>", "a='b'+", " "])
 def test_long_repetitive_texts_take_linear_time(part):
     assert not list(sensitive_literals("x=" + part * 100_000 + ","))
 
