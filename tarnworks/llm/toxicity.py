@@ -50,7 +50,8 @@ class Sentences(NamedTuple):
         """Every word, and the stem of every word long enough, with its sentence's number."""
         words, sentence = self.words, owners(self.bounds)
         has_stem = words.ends - words.starts >= STEM_LENGTH
-        return np.append(words.hashes, ~words.stems[has_stem]), np.append(sentence, sentence[has_stem])
+        hashes = np.append(words.hashes, ~words.stems[has_stem])
+        return hashes, np.append(sentence, sentence[has_stem])
 
 
 class Bags(NamedTuple):
@@ -170,13 +171,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """Distinct (text, label) in the order of their hashes, as far as both bounds allow."""
-    chosen = (
+    labelled, (count,) = materialize_measured(
         marks.groupBy("id")
         .agg(F.avg("label").alias("label"))
         .join(texts.select("id").distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_documents)
+        .withColumn("place", F.xxhash64("id") / 2.0**64 + 0.5),
+        F.count("*"),
     )
+    # Thinning first keeps the limit's one task small, however many labels there are.
+    thinned = labelled.where(F.col("place") * count <= 2 * max_documents)
+    chosen = thinned.orderBy("place", "id").limit(max_documents)
     examples = materialize(
         texts.join(F.broadcast(chosen), "id")
         .groupBy("text")
