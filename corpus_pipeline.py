@@ -1,20 +1,24 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: python corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents. A null or empty text passes every filter, and
 counts as a copy of the other empty texts.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnworks.llm import packing
+from tarnworks.llm.byte_pairs import default_tokenizer
 from tarnworks.llm.corpus import read_table, training_rows
 from tarnworks.llm.decontamination import drop_leaks
 from tarnworks.llm.near_duplicates import drop_near_duplicates
-from tarnworks.llm.queries import packed_sequences
+from tarnworks.llm.queries import SEQUENCE_LENGTH
 from tarnworks.llm.secret_scan import redact_secrets
 from tarnworks.llm.toxicity import train_toxicity_model
-from tarnworks.session import materialize
+from tarnworks.session import job_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +44,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all remaining documents in training sequences."""
-    return packed_sequences(spark, sf_dir, docs)
+    """Cut the remaining documents' tokens into pieces, and give each its place in a sequence."""
+    pieces = packing.cut_pieces(docs, default_tokenizer(), SEQUENCE_LENGTH)
+    return packing.pack(pieces, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -59,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write its padded sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder")
+    given = parser.parse_args()
+    pieces = run(job_session(), given.data_dir)
+    packing.assemble(pieces, SEQUENCE_LENGTH).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
