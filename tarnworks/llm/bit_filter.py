@@ -38,4 +38,5 @@ class BitFilter:
 
     def _is_set(self, bits: np.ndarray) -> np.ndarray:
         table = self._bytes.value
-        return (table.take(bits >> 3 & len(table) - 1) >> (bits.astype(np.uint8) & 7) & 1).view(bool)
+        found = table.take(bits >> 3 & len(table) - 1)
+        return (found >> (bits.astype(np.uint8) & 7) & 1).view(bool)

@@ -225,7 +225,8 @@ def _cut_passages(rows: pa.RecordBatch, seeds: BitFilter, size: int, reach: int)
 
     hit_bounds = np.append(np.flatnonzero(starts >= np.append(0, ends)[:-1]), len(places))
     first_hits, last_hits = hit_bounds[:-1], hit_bounds[1:] - 1
-    text, starts, lengths = text[first_hits], starts[first_hits], ends[last_hits] - starts[first_hits]
+    text, starts = text[first_hits], starts[first_hits]
+    lengths = ends[last_hits] - starts
     inside, bounds = ranges(starts, lengths), bounds_of(lengths)
     offsets = np.stack([words.starts[inside], words.ends[inside]], axis=1)
     offsets -= np.repeat(words.text_starts[text], lengths)[:, None]

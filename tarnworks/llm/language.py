@@ -84,7 +84,8 @@ class LanguageModel:
         by_input = (by_pooled[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
         read = runs[strongest].ravel()
         by_byte = np.stack([np.bincount(read, column, 256) for column in by_input.T], axis=1)
-        return [by_byte, by_filter, by_pooled.sum(axis=0), hidden.T @ by_logit, by_logit.sum(axis=0)]
+        by_output = hidden.T @ by_logit
+        return [by_byte, by_filter, by_pooled.sum(axis=0), by_output, by_logit.sum(axis=0)]
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         windows, filled, bounds = cut_windows(texts)

@@ -6,9 +6,9 @@
 3. Only the texts in clusters are shuffled. There the pairs that survive pruning are verified
    exactly, and the links are counted and connected into *classes*.
 
-Pairs are never rows: a task returns one count and one edge for each node (see `tiles`). Exact copies
-cost nothing extra. Counting the links among n different texts that are all alike takes n * n / 2
-comparisons, which are spread over tiles of bounded size.
+Pairs are never rows: a task returns one count and one edge for each node (see `tiles`). Exact
+copies cost nothing extra. Counting the links among n different texts that are all alike takes
+n * n / 2 comparisons, which are spread over tiles of bounded size.
 
 A null text is an empty one. Texts without words are linked only to their exact copies. Every row
 is a document, whether or not its id is null or repeated. Other columns play no part, whatever
@@ -134,12 +134,8 @@ def _plausible_edges(nodes: DataFrame, similarity: Similarity, block_nodes: int)
     buckets = nodes.selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
         "node", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS group"
     )
-    shared = side_table(
-        buckets.groupBy("group")
-        .count()
-        .where("count > 1")
-        .select("group", block_count(F.col("count"), SIGNATURES_PER_TEXT * block_nodes).alias("blocks"))
-    )
+    blocks = block_count(F.col("count"), SIGNATURES_PER_TEXT * block_nodes).alias("blocks")
+    shared = side_table(buckets.groupBy("group").count().where("count > 1").select("group", blocks))
     members = lookup(buckets, shared, ["group"], "inner").join(
         nodes.select("node", "signature"), "node"
     )

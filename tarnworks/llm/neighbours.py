@@ -90,7 +90,7 @@ def _in_parts(vectors: DataFrame, id_col: str, vector_col: str, numbers: int) ->
         .count()
         .selectExpr("dimension", f"ceil(count * dimension / {numbers}) AS parts")
     )
-    # Spark orders NaN above infinity, so the largest magnitude shows any component that isn't finite.
+    # Spark orders NaN above infinity, so the largest magnitude shows whether all are finite.
     largest = "greatest(abs(array_max(vector)), abs(array_min(vector)))"
     usable = (
         given.where(f"{largest} > 0 AND {largest} < double('inf')")
@@ -115,7 +115,9 @@ def _build(batches: Batches, leaf_size: int) -> Iterator[list]:
     for batch in batches:
         for dimension, shard, members in zip(*batch.columns):
             tree = VantageTree.build(*_matrix(members), leaf_size)
-            arrays = [array.astype(kind).tobytes() for array, kind in zip(tree, TREE_TYPES.values())]
+            arrays = [
+                array.astype(kind).tobytes() for array, kind in zip(tree, TREE_TYPES.values())
+            ]
             yield [[value] for value in (dimension, shard, *arrays)]
 
 
@@ -128,6 +130,7 @@ def _search(batches: Batches, k: int, factor: float) -> Iterator[tuple]:
                 yield tree.search(*_matrix(members), k, factor)
             else:
                 ids, points, vantages, radii = [
-                    np.frombuffer(batch[name][row].as_py(), kind) for name, kind in TREE_TYPES.items()
+                    np.frombuffer(batch[name][row].as_py(), kind)
+                    for name, kind in TREE_TYPES.items()
                 ]
                 tree = VantageTree(ids, points.reshape(len(ids), -1), vantages, radii)

@@ -100,13 +100,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_toxicity_model(docs, training_rows(read_table(spark, data_dir, "labels")))
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("found"))
     return scored.selectExpr(
-        "doc_id", "held_out", "found.score", "int(found.score >= 0.5) AS predicted", "found.sentences"
+        "doc_id",
+        "held_out",
+        "found.score",
+        "int(found.score >= 0.5) AS predicted",
+        "found.sentences",
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Where each piece of the documents, or of ``docs``, lies in sequences of 1024 tokens."""
-    docs = read_table(spark, data_dir, "documents") if docs is None else docs
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
+    docs = read_table(spark, data_dir, "documents")
     pieces = packing.cut_pieces(docs, default_tokenizer(), SEQUENCE_LENGTH).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )

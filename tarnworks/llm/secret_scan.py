@@ -173,7 +173,9 @@ def _is_reference(value: str) -> bool:
 @lru_cache(maxsize=4096)
 def _name_score(name: str) -> float:
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", name).lower()
-    fitting = (s for end, s in SENSITIVE_NAMES.items() if re.search(f"({end}){NAME_ENDINGS}", words))
+    fitting = (
+        s for end, s in SENSITIVE_NAMES.items() if re.search(f"({end}){NAME_ENDINGS}", words)
+    )
     return max(fitting, default=0.0)
 
 

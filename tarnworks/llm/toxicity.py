@@ -78,7 +78,9 @@ class ToxicityModel:
         """
         return map_column(partial(self._score, threshold=threshold), [whole_text(text)], RESULT)
 
-    def drop_toxic(self, docs: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    def drop_toxic(
+        self, docs: DataFrame, threshold: float = 0.5, text_col: str = "text"
+    ) -> DataFrame:
         """The rows that score below ``threshold``, unchanged."""
         return docs.where(self.score(text_col, threshold)["score"] < threshold)
 
@@ -211,7 +213,9 @@ def _screen(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     evidence = surprise(F.col("toxic"), share) + surprise(F.expr("holders - toxic"), 1 - share)
     best = (
-        counts.withColumns({"surplus": evidence - MIN_EVIDENCE, "purity": F.expr("toxic / holders")})
+        counts.withColumns(
+            {"surplus": evidence - MIN_EVIDENCE, "purity": F.expr("toxic / holders")}
+        )
         .where((F.col("purity") > share) & (F.col("surplus") > 0))
         .orderBy(F.desc("surplus"), "feature")
         .limit(MAX_FEATURES)
@@ -233,7 +237,9 @@ def _count_features(batches: Batches) -> Iterator[tuple]:
         hashes, sentence = sentences.features()
         text = owners(sentences.text_bounds)[sentence]
         _, once_each = np.unique(hashes + text, return_index=True)
-        features, place, holders = np.unique(hashes[once_each], return_inverse=True, return_counts=True)
+        features, place, holders = np.unique(
+            hashes[once_each], return_inverse=True, return_counts=True
+        )
         yield features, holders, np.bincount(place, rows["label"].to_numpy()[text[once_each]])
 
 

@@ -29,7 +29,9 @@ class VantageTree(NamedTuple):
     radii: np.ndarray
 
     @classmethod
-    def build(cls, ids: np.ndarray, points: np.ndarray, leaf_size: int = LEAF_SIZE) -> "VantageTree":
+    def build(
+        cls, ids: np.ndarray, points: np.ndarray, leaf_size: int = LEAF_SIZE
+    ) -> "VantageTree":
         """Halve the rows by rank, so that equal points can't unbalance the tree."""
         inner_nodes = 2 ** ((len(ids) - 1) // leaf_size).bit_length() - 1
         order, spans = ids.argsort(), [(0, len(ids))]
@@ -73,7 +75,8 @@ class VantageTree(NamedTuple):
                     pending.append((2 * node + 2, middle, end, active, outer))
                     pending.append((2 * node + 1, start, middle, active, inner))
         query, place = np.nonzero(nearest.rows >= 0)
-        return query_ids[query], self.ids[nearest.rows[query, place]], nearest.distances[query, place]
+        found = self.ids[nearest.rows[query, place]]
+        return query_ids[query], found, nearest.distances[query, place]
 
     def _bounds(self, node: int, queries: np.ndarray, bound: np.ndarray) -> list[np.ndarray]:
         """How far each query is at least from both halves. Negative: it has crossed no sphere."""
@@ -90,10 +93,11 @@ class _Nearest:
         self._tree, self._query_ids, self._queries = tree, query_ids, queries
         self._squares = np.square(tree.points).sum(axis=1) * (1 - ROUNDING)
         self._query_squares = np.square(queries).sum(axis=1, keepdims=True) * (1 - ROUNDING)
-        self.rows, self.distances = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
+        self.rows = np.full((len(queries), k), -1)
+        self.distances = np.full((len(queries), k), np.inf)
 
     def offer(self, active: np.ndarray, start: int, end: int) -> None:
-        """Take in a leaf. One matrix product rules out most pairs; the rest are measured exactly."""
+        """Take in a leaf. A matrix product rules out most pairs, and the rest are measured."""
         ids, points, k = self._tree.ids, self._tree.points, self.rows.shape[1]
         products = self._queries[active] @ points[start:end].T
         at_least = self._query_squares[active] + self._squares[start:end] - 2 * products

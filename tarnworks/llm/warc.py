@@ -7,6 +7,8 @@ After that any number of tasks can share an archive, or fetch single records fro
 Tasks write straight to a folder that all executors reach, on any file system that pyarrow opens.
 Every attempt writes under new names, and nothing is renamed or deleted. The returned *manifest*
 names the files of the attempts that succeeded, so a lost executor leaves only unlisted files.
+
+No rows give no archives, and columns other than those named play no part.
 """
 
 import gzip
@@ -34,7 +36,9 @@ from tarnworks.sources.storage import create_file, open_file
 
 REVISIT_BYTES, ARCHIVE_BYTES, SPLIT_BYTES = 1000, GIB, 32 * MIB
 # What a line of the sidecar index says about its record, besides where it lies.
-INDEXED_FIELDS = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
+INDEXED_FIELDS = {
+    "record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"
+}
 INDEX_LINE = "offset long, length long, size long, record_type string, record_id string, url string"
 
 
@@ -51,7 +55,7 @@ def write_pages(
     Of equal payloads of ``revisit_bytes`` or more, that with the largest id is the response, and
     the others revisit it. Rows that repeat that id, or whose copies all lack one, are responses
     too. A null html is empty, and a null url is about:blank. An archive is closed once it holds
-    ``archive_bytes`` before compression. Returns the manifest (archive, records), empty for no rows.
+    ``archive_bytes`` before compression. Returns the manifest: archive and records.
     """
     payloads = pages.select(
         F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload")
@@ -98,11 +102,9 @@ def normalise(manifest: DataFrame, folder: str, level: int = 6) -> DataFrame:
 
 
 def read_index(manifest: DataFrame) -> DataFrame:
-    """The sidecars' entries: archive, offset, length, size (inflated), record_type, record_id, url."""
-    lines = map_batches(manifest.select("archive", "index"), _index_lines, "archive string, line string")
-    return lines.select("archive", F.from_json("line", INDEX_LINE).alias("entry")).select(
-        "archive", "entry.*"
-    )
+    """The sidecars' entries: archive, offset, length, inflated size, and the indexed fields."""
+    lines = map_batches(manifest, _index_lines, "archive string, line string")
+    return lines.withColumn("entry", F.from_json("line", INDEX_LINE)).select("archive", "entry.*")
 
 
 def read_records(entries: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -69,7 +69,8 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
             fields[name.strip().lower()] = value.strip()
         if not line or not fields.get("content-length", "").isdecimal():
             raise ValueError("a record's header is cut off or gives no length")
-        yield Record(b"".join([*header, line]), fields, _read(stream, int(fields["content-length"])))
+        block = _read(stream, int(fields["content-length"]))
+        yield Record(b"".join([*header, line]), fields, block)
 
 
 def _read(stream: BinaryIO, length: int) -> bytes:

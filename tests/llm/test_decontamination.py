@@ -39,7 +39,9 @@ def best_alignment(item: list, passage: list) -> int:
 
 def paraphrased(item: list[str], share: float, draw: random.Random) -> list[str]:
     """The item with about ``share`` of its words replaced, dropped or followed by another."""
-    edits = [draw.choice([["other"], [], [w, "also"]]) if draw.random() < share else [w] for w in item]
+    edits = [
+        draw.choice([["other"], [], [w, "also"]]) if draw.random() < share else [w] for w in item
+    ]
     return [word for edit in edits for word in edit]
 
 
@@ -52,7 +54,9 @@ def test_alignment_matches_the_textbook_recurrence(item, passage):
 
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("is_huge", [False, True], ids=["small benchmark", "beyond broadcast"])
-def test_leaks_match_aligning_every_document_with_every_item(spark, monkeypatch, configure, is_huge):
+def test_leaks_match_aligning_every_document_with_every_item(
+    spark, monkeypatch, configure, is_huge
+):
     if is_huge:
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
         monkeypatch.setattr(tasks, "BROADCAST_BYTES", 0)

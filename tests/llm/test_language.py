@@ -57,7 +57,9 @@ def test_the_model_does_not_depend_on_partitioning(spark):
     rows = examples(range(40))
     first, second = (
         train_language_model(given, max_windows=50, steps=5)
-        for given in (table(spark, rows, LABELLED), table(spark, rows[::-1], LABELLED).repartition(3))
+        for given in (
+            table(spark, rows, LABELLED), table(spark, rows[::-1], LABELLED).repartition(3)
+        )
     )
     assert all(map(np.array_equal, first.weights(), second.weights()))
 

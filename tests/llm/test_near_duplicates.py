@@ -61,7 +61,9 @@ def brute_force(texts: list[str | None], size: int, threshold: float) -> dict[in
 def test_classes_and_links_match_all_pairs(spark, configure, size, threshold, block_nodes):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     texts = corpus()
-    found = jaccard_join(documents(spark, texts), Similarity(size, threshold), block_nodes=block_nodes)
+    found = jaccard_join(
+        documents(spark, texts), Similarity(size, threshold), block_nodes=block_nodes
+    )
     assert by_key(found, "doc_id") == brute_force(texts, size, threshold)
 
 

@@ -17,7 +17,9 @@ def brute_force(vectors: dict[int, list], query_ids, k: int) -> dict[tuple, tupl
     for query in query_ids:
         own = vectors[query]
         others = [(n, v) for n, v in vectors.items() if n != query and len(v) == len(own)]
-        ranked = sorted((math.sqrt(sum((a - b) ** 2 for a, b in zip(own, v))), n) for n, v in others)
+        ranked = sorted(
+            (math.sqrt(sum((a - b) ** 2 for a, b in zip(own, v))), n) for n, v in others
+        )
         found |= {(query, r): (n, pytest.approx(d)) for r, (d, n) in enumerate(ranked[:k], start=1)}
     return found
 
@@ -61,7 +63,9 @@ def test_shards_and_blocks_give_the_exact_neighbours(spark):
     assert index.count() == 6
     found = neighbours.search(index, vectors.where("vec_id % 3 = 0"), k=7, block_numbers=200)
     assert by_key(found, "query_id", "rank") == brute_force(usable, range(0, 452, 3), 7)
-    assert neighbours.recall(found.where("rank > 1 AND query_id = 0"), found.where("query_id = 0")) == 6 / 7
+    assert neighbours.recall(
+        found.where("rank > 1 AND query_id = 0"), found.where("query_id = 0")
+    ) == 6 / 7
 
 
 @pytest.mark.parametrize("settings", [{"k": 0}, {"factor": 0.9}])

@@ -39,7 +39,9 @@ def sequence_lengths(pieces: list[dict]) -> list[int]:
 def test_the_histogram_gives_the_packs_of_placing_one_by_one(lengths):
     patterns = packing.shortest_pack_first(Counter(lengths), 20)
     assert sorted(p.filled for p in patterns for _ in range(p.packs)) == one_by_one(lengths, 20)
-    placed = [length for p in patterns for length, repeats in p.runs for _ in range(repeats * p.packs)]
+    placed = [
+        length for p in patterns for length, repeats in p.runs for _ in range(repeats * p.packs)
+    ]
     assert sorted(placed) == sorted(lengths)
     assert len(patterns) <= 3 * len(set(lengths))
 

@@ -22,12 +22,14 @@ from tests.llm.test_packing import sequence_lengths
 from tests.plain import grouped
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
-QUERIES = queries_in(queries)
+QUERIES = {"pipeline": corpus_pipeline.run} | queries_in(queries)
 
 
 @pytest.fixture(scope="module")
 def tables() -> dict[str, pa.Table]:
-    return {name: pq.read_table(f"{sql_check.data_dir('sf0.01')}/{name}.parquet") for name in TABLES}
+    return {
+        name: pq.read_table(f"{sql_check.data_dir('sf0.01')}/{name}.parquet") for name in TABLES
+    }
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +72,9 @@ def test_the_documents_that_quote_an_item_leak(results, docs, tables):
     items = {row["item_id"]: plain(row["text"]) for row in tables["benchmark"].to_pylist()}
     texts = {doc_id: plain(doc["text"]) for doc_id, doc in docs.items()}
     quoted = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
-    assert quoted == {(row["doc_id"], row["item_id"]) for row in rows_of(results["benchmark_leaks"])}
+    assert quoted == {
+        (row["doc_id"], row["item_id"]) for row in rows_of(results["benchmark_leaks"])
+    }
     assert quoted
 
 
@@ -92,12 +96,16 @@ def test_held_out_languages_are_right(results, docs):
 
 
 def test_archived_pages_match_sql(results, tables):
-    sql_check.assert_same_table(results["archived_pages"].result(), run_sql("archived_pages", tables))
+    sql_check.assert_same_table(
+        results["archived_pages"].result(), run_sql("archived_pages", tables)
+    )
 
 
 def test_held_out_toxicity_is_mostly_right(results, tables):
     labels = {row["doc_id"]: row["toxic"] for row in tables["labels"].to_pylist()}
-    rows = [r for r in rows_of(results["toxicity_scores"]) if r["held_out"] and r["doc_id"] in labels]
+    rows = [
+        r for r in rows_of(results["toxicity_scores"]) if r["held_out"] and r["doc_id"] in labels
+    ]
     verdicts = grouped(rows, lambda row: labels[row["doc_id"]])
     assert np.mean([row["predicted"] for row in verdicts[1]]) >= 0.6
     assert np.mean([row["predicted"] for row in verdicts[0]]) <= 0.02
@@ -110,7 +118,9 @@ def test_sequences_hold_every_token_once_with_little_padding(results, docs, enco
     by_document = grouped(pieces, lambda piece: piece["doc_id"])
     for doc_id, doc in docs.items():
         ids = np.array([*encode(doc["text"]), 0], "<u4")
-        assert sorted((p["start"], p["ids_crc32"], p["doc_tokens"]) for p in by_document[doc_id]) == [
+        assert sorted(
+            (p["start"], p["ids_crc32"], p["doc_tokens"]) for p in by_document[doc_id]
+        ) == [
             (start, zlib.crc32(ids[start : start + 1024]), len(ids))
             for start in range(0, len(ids), 1024)
         ]
@@ -122,7 +132,9 @@ def test_page_texts_are_their_article_elements(results, tables):
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page["page_id"]] = [page["page_id"], page["url"], text, len(text)]
-    assert {row["page_id"]: list(row.values()) for row in rows_of(results["page_texts"])} == expected
+    assert {
+        row["page_id"]: list(row.values()) for row in rows_of(results["page_texts"])
+    } == expected
 
 
 def test_similar_documents_match_sql(results, tables, docs):
@@ -161,13 +173,11 @@ def test_every_query_keeps_its_columns_on_odd_and_empty_tables(
     given = {name: change(rows) for name, rows in tables.items()}
     for name, rows in given.items():
         pq.write_table(rows, tmp_path / f"{name}.parquet")
-    everything = {"pipeline": corpus_pipeline.run} | QUERIES
-    with sql_check.results_of(spark, everything, str(tmp_path)) as running:
+    with sql_check.results_of(spark, QUERIES, str(tmp_path)) as running:
         found = {name: result.result() for name, result in running.items()}
 
     for name, rows in found.items():
-        usual = results.get(name, results["packed_sequences"]).result()
-        assert rows.schema.types == usual.schema.types
+        assert rows.schema.types == results[name].result().schema.types
         assert bool(len(rows)) == bool(len(given["documents"]))
     per_document = "token_counts secret_spans document_languages toxicity_scores similar_documents"
     assert {len(found[name]) for name in per_document.split()} == {len(given["documents"])}

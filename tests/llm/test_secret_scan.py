@@ -14,7 +14,9 @@ ACCESS, HEX = "AKIA" + "MADEUP00" * 2, "0123456789abcdef" * 2
 FOUND = {
     "python": ('db_pass: str = "hunter two!"', [("literal", "hunter two!")]),
     "json": ('{"user": "ann", "clientSecret": "p@ss:w0rd"}', [("literal", "p@ss:w0rd")]),
-    "yaml": ("db:\n  passphrase: c0rrect#horse  # old\n  port: 543210", [("literal", "c0rrect#horse")]),
+    "yaml": (
+        "db:\n  passphrase: c0rrect#horse  # old\n  port: 543210", [("literal", "c0rrect#horse")]
+    ),
     "shell": ("export SIGNING_KEY=Zm9v!YmFy;", [("literal", "Zm9v!YmFy")]),
     "go": ('authToken := `t0k3n$value`', [("literal", "t0k3n$value")]),
     "php": ("$config['db.pwd'] = 'x9!kQ2#z';", [("literal", "x9!kQ2#z")]),
@@ -61,7 +63,9 @@ def test_a_value_that_keeps_doubling_is_never_built():
     assert [(span.start, span.end) for span in sensitive_literals(text)] == [(5, 13)]
 
 
-@pytest.mark.parametrize("part", ["a=", "a=1=", "a:", "-", '"""', 'a="', "a.", "<a>", "a='b'+", " "])
+@pytest.mark.parametrize(
+    "part", ["a=", "a=1=", "a:", "-", '"""', 'a="', "a.", "<a>", "a='b'+", " "]
+)
 def test_long_repetitive_texts_take_linear_time(part):
     assert not list(sensitive_literals("x=" + part * 100_000 + ","))
 

@@ -17,7 +17,9 @@ def example(number: int) -> tuple[str, str | None]:
     """A text and, for every fifth number, its one offending sentence."""
     draw = random.Random(number)
     sentences = [prose(draw.randint(3, 8), 100 * number + n) for n in range(draw.randint(1, 12))]
-    offending = None if number % 5 else f"You {draw.choice(INSULTS)} {prose(3, number)[:-1].lower()}"
+    offending = (
+        None if number % 5 else f"You {draw.choice(INSULTS)} {prose(3, number)[:-1].lower()}"
+    )
     if offending:
         sentences.insert(draw.randrange(len(sentences)), f"{offending}!")
     return " ".join(sentences), offending
@@ -91,6 +93,10 @@ def test_gradients_match_finite_differences():
         hazards = ToxicityModel(features, point[:-1], point[-1:]).hazards(bags)[1] + 1e-30
         return np.sum((1 - labels) * hazards - labels * np.log(-np.expm1(-hazards)))
 
-    gradient = np.concatenate(ToxicityModel(features, start[:-1], start[-1:]).gradients(bags, labels))
-    slopes = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(len(start))]
+    gradient = np.concatenate(
+        ToxicityModel(features, start[:-1], start[-1:]).gradients(bags, labels)
+    )
+    slopes = [
+        (loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(len(start))
+    ]
     assert gradient == pytest.approx(slopes, rel=1e-5)

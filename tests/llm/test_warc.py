@@ -45,13 +45,17 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
         "empty": (gzip.compress(b""), 0),
         "bad: ends in a record": (gzip.compress(whole[:-50]), 39),
         "bad: no archive": (gzip.compress(records[0] + b"<html>"), 1),
-        "bad: wrong length": (gzip.compress(b"WARC/1.0\r\nContent-Length: 99999999999999\r\n\r\n"), 0),
+        "bad: wrong length": (
+            gzip.compress(b"WARC/1.0\r\nContent-Length: 99999999999999\r\n\r\n"), 0
+        ),
         "bad: not gzip": (whole, 0),
     }
     for name, (data, _) in sources.items():
         (tmp_path / name).write_bytes(data)
     paths = [f"{tmp_path}/{name}" for name in (*sources, "one stream", "bad: missing")]
-    manifest = warc.normalise(table(spark, zip([*paths, None]), "archive string"), f"{tmp_path}/a b%")
+    manifest = warc.normalise(
+        table(spark, zip([*paths, None]), "archive string"), f"{tmp_path}/a b%"
+    )
 
     rows = {Path(row["source"]).name: row for row in dicts(manifest)}
     assert manifest.count() == len(sources) + 1
@@ -60,7 +64,9 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
         assert (row["records"], bool(row["error"])) == (count, name.startswith("bad"))
         assert members(data) == records[:count]
         entries = map(json.loads, content(row["index"]).splitlines())
-        assert [gzip.decompress(data[e["offset"] :][: e["length"]]) for e in entries] == records[:count]
+        assert [
+            gzip.decompress(data[e["offset"] :][: e["length"]]) for e in entries
+        ] == records[:count]
 
     wanted = warc.read_index(manifest).where("record_id = '<urn:x:39>'")
     payloads = [row["payload"] for row in dicts(warc.read_records(wanted))]

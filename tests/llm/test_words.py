@@ -43,5 +43,7 @@ def test_lists_survive_as_binary_values():
 
 def test_a_bit_filter_admits_all_members_and_few_others(spark):
     hashes = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
-    admitted = BitFilter(hashes.where("id < 500"), "hash").admits(hashes.toArrow()["hash"].to_numpy())
+    admitted = BitFilter(hashes.where("id < 500"), "hash").admits(
+        hashes.toArrow()["hash"].to_numpy()
+    )
     assert admitted[:500].all() and admitted[500:].mean() < 0.005
