@@ -20,7 +20,6 @@ from datetime import datetime, timezone
 from functools import partial
 from itertools import chain, groupby
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

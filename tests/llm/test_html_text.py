@@ -30,7 +30,7 @@ PAGES = {
         ["Title", *BLOCKS],
     ),
     "the article's own header": (
-        f'<article><header><h1>Title</h1><p class="byline">By someone</p></header>{STORY}</article>',
+        f'<article><header><h1>Title</h1><p class="byline">By us</p></header>{STORY}</article>',
         ["Title", *BLOCKS],
     ),
     "no hints": (

@@ -77,7 +77,8 @@ def test_pattern_matches_are_those_of_the_plain_expressions(spark):
     texts = ["".join(draw.choices(parts, k=14)) for _ in range(1500)]
     texts += [*ODD_TEXTS, f"{prose(200_000, 1)} secret={HEX}"]
     plain = {
-        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)"""
+        r"""["']? *[:=] *["']?([\w+/.=-]+)""",
         "access": r"(AKIA[A-Z0-9]+)",
         "hex": r"([0-9a-f]+)",
     }
