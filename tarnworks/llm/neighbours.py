@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnworks.llm.arrays import from_lists
+from tarnworks.llm.arrays import from_lists, mixed
 from tarnworks.llm.tasks import shuffle_partitions, side_table
 from tarnworks.llm.vantage_tree import LEAF_SIZE, VantageTree
 from tarnworks.operators.arrow import Batches, map_batches
@@ -24,6 +24,7 @@ from tarnworks.operators.joins import lookup, union_all
 from tarnworks.session import materialize
 
 SHARD_NUMBERS, QUERY_BLOCK_NUMBERS = 1 << 20, 1 << 16
+FACTORS, TUNING_SHARDS, TUNING_QUERIES = [1.25, 1.5, 2, 3, 4, 5, 6, 8], 8, 100
 TREE_TYPES = {"ids": "<i8", "points": "<f8", "vantages": "<i8", "radii": "<f8"}
 
 
@@ -73,11 +74,20 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``exact`` neighbours that were ``found``, for choosing a factor."""
-    pairs = ["query_id", "vec_id"]
-    marked = exact.select(pairs).join(found.select(*pairs, F.lit(1).alias("hit")), pairs, "left")
-    return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
+def tuned_factor(index: DataFrame, k: int = 10, recall: float = 0.97) -> float:
+    """The largest of `FACTORS` that still finds this share of the exact neighbours.
+
+    How much pruning the vectors bear depends on how they are spread, so it is measured: at most
+    `TUNING_SHARDS` shards are each searched for `TUNING_QUERIES` of their own vectors.
+    """
+    chosen = index.select("dimension", "shard").orderBy("shard", "dimension").limit(TUNING_SHARDS)
+    trials = map_batches(
+        index.join(F.broadcast(chosen), chosen.columns),
+        partial(_try_factors, k=k),
+        "factor double, found long, exact long",
+    )
+    totals = trials.groupBy("factor").agg(F.sum("found"), F.sum("exact")).collect()
+    return max((factor for factor, found, exact in totals if found >= recall * exact), default=1.0)
 
 
 def _in_parts(vectors: DataFrame, id_col: str, vector_col: str, numbers: int) -> DataFrame:
@@ -121,6 +131,12 @@ def _build(batches: Batches, leaf_size: int) -> Iterator[list]:
             yield [[value] for value in (dimension, shard, *arrays)]
 
 
+def _tree(batch: pa.RecordBatch, row: int) -> VantageTree:
+    arrays = [np.frombuffer(batch[name][row].as_py(), kind) for name, kind in TREE_TYPES.items()]
+    ids, points, vantages, radii = arrays
+    return VantageTree(ids, points.reshape(len(ids), -1), vantages, radii)
+
+
 def _search(batches: Batches, k: int, factor: float) -> Iterator[tuple]:
     """Each tree comes before its blocks of queries, so a task holds only one of each."""
     tree = None
@@ -129,8 +145,12 @@ def _search(batches: Batches, k: int, factor: float) -> Iterator[tuple]:
             if members.is_valid:
                 yield tree.search(*_matrix(members), k, factor)
             else:
-                ids, points, vantages, radii = [
-                    np.frombuffer(batch[name][row].as_py(), kind)
-                    for name, kind in TREE_TYPES.items()
-                ]
-                tree = VantageTree(ids, points.reshape(len(ids), -1), vantages, radii)
+                tree = _tree(batch, row)
+
+
+def _try_factors(batches: Batches, k: int) -> Iterator[tuple]:
+    for tree in (_tree(batch, row) for batch in batches for row in range(len(batch))):
+        rows = mixed(tree.ids).argsort()[:TUNING_QUERIES]
+        searches = (tree.search(tree.ids[rows], tree.points[rows], k, f) for f in (1, *FACTORS))
+        exact, *relaxed = [set(zip(query_ids, ids)) for query_ids, ids, _ in searches]
+        yield FACTORS, [len(found & exact) for found in relaxed], [len(exact)] * len(FACTORS)

@@ -17,7 +17,7 @@ from tarnworks.llm.warc_format import PAGE_ID
 from tarnworks.session import materialize, scratch_folder
 
 TOKEN_LIMIT, SEQUENCE_LENGTH = 512, 1024
-NEIGHBOURS, QUERY_SPACING, PRUNING_FACTOR = 10, 100, 3.0
+NEIGHBOURS, QUERY_SPACING = 10, 100
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +135,5 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
-    return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS, PRUNING_FACTOR)
+    index = neighbours.build_index(vectors)
+    return neighbours.search(index, queries, NEIGHBOURS, neighbours.tuned_factor(index, NEIGHBOURS))

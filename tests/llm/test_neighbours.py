@@ -63,9 +63,22 @@ def test_shards_and_blocks_give_the_exact_neighbours(spark):
     assert index.count() == 6
     found = neighbours.search(index, vectors.where("vec_id % 3 = 0"), k=7, block_numbers=200)
     assert by_key(found, "query_id", "rank") == brute_force(usable, range(0, 452, 3), 7)
-    assert neighbours.recall(
-        found.where("rank > 1 AND query_id = 0"), found.where("query_id = 0")
-    ) == 6 / 7
+
+
+@pytest.mark.parametrize(("dimension", "least", "most"), [(8, 1.25, 2), (64, 4, 8)])
+def test_the_tuned_factor_suits_the_vectors(spark, dimension, least, most):
+    points = np.random.default_rng(4).standard_normal((3000, dimension))
+    vectors = table(spark, enumerate(points.tolist()), VECTORS)
+    index = neighbours.build_index(vectors)
+    factor = neighbours.tuned_factor(index)
+    found = neighbours.search(index, vectors.where("vec_id % 100 = 0"), factor=factor)
+    exact = {
+        (query, other)
+        for query in range(0, 3000, 100)
+        for other in np.linalg.norm(points - points[query], axis=1).argsort()[1:11]
+    }
+    assert least <= factor <= most
+    assert len(exact & set(found.select("query_id", "vec_id").collect())) >= 0.93 * len(exact)
 
 
 @pytest.mark.parametrize("settings", [{"k": 0}, {"factor": 0.9}])
