@@ -43,7 +43,7 @@ from tarnworks.plans.layout import TWO_SORT_KEYS
 from tarnworks.plans.registry import SETTINGS, with_settings
 from tarnworks.reports import packaged_queries
 from tarnworks.schemas import JOB, LANDING_ROW, LOOKUP_COLUMNS, REGISTERED_TABLE, STATUS_UPDATE
-from tarnworks.session import job_session
+from tarnworks.session import job_session, scratch_scope
 from tarnworks.sources.landing import LandingFiles
 from tarnworks.streaming.records import append_records
 from tarnworks.streaming.runner import FileStream
@@ -270,7 +270,7 @@ def repair(
 def night(
     spark: SparkSession, home: str, *, day: date | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Run daily compaction, snapshot expiry, recovery and the search for orphans, in that order."""
+    """Run daily compaction and recovery, then list the files that may be deleted."""
     return nightly.run_night(_loader(spark, home, file_format), day or local_now().date())
 
 
@@ -397,11 +397,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     errors, package_log = _ErrorCount(logging.ERROR), logging.getLogger("tarnworks")
     package_log.addHandler(errors)
     try:
-        result = command(job_session(), **options)
+        with scratch_scope(spark := job_session()):
+            if (result := command(spark, **options)) is not None:
+                result.show(SHOWN_ROWS, truncate=False)
     finally:
         package_log.removeHandler(errors)
-    if result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
     if errors.count:
         raise SystemExit(f"finished with {errors.count} logged error(s)")
 

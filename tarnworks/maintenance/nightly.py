@@ -16,7 +16,7 @@ from tarnworks.functions.clock import DAY, HOUR, hour_number, midnight, moment
 from tarnworks.loading.loader import Loader
 from tarnworks.loading.quarantine import quarantine_table
 from tarnworks.loading.recovery import Recovery
-from tarnworks.maintenance.compaction import compact_day
+from tarnworks.maintenance.compaction import binpack, compact_day, compact_range
 from tarnworks.maintenance.expiry import with_expiry
 from tarnworks.maintenance.orphans import orphan_files, sweep_orphans
 from tarnworks.maintenance.requests import RequestQueue
@@ -78,6 +78,8 @@ def run_night(loader: Loader, run_date: date) -> DataFrame:
         "compaction": lambda: compact_day(lake, None, (run_date - DAY).isoformat()),
         "recovery": lambda: Recovery.prepare(loader, run_date).run_in_loops(),
         "compaction_of_recovered": lambda: RequestQueue(spark, loader.folder).work_off(lake),
+        "ledger": lambda: compact_range(loader.ledger.table, None, None, rewrite_all=False),
+        "quarantine": lambda: binpack(quarantine_table(lake)),
     }
     finished = Folder(spark, f"{loader.folder}/nights/{run_date}")
     for name, step in steps.items():

@@ -142,7 +142,7 @@ class Table:
 
     def partition_of_files(self) -> Column:
         """Like `partition_of_rows`, for those `files` that are partitioned as now."""
-        return F.struct(*[f"partition.{field.name}" for field in self.layout.partition_by])
+        return F.struct([f"partition.{f.name}" for f in self.layout.partition_by] or F.lit("all"))
 
     def files_near(self, rows: DataFrame, **stretches: Column) -> DataFrame:
         """The live files that may hold rows of the same partitions as ``rows``.
