@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ from tarnworks.llm.tasks import map_column, whole_text
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # What a Python worker remembers, in chunks and in bytes, and the text that it takes on at once.
 KNOWN_CHUNKS, KNOWN_BYTES = 800_000, 48 * MIB
-BLOCK_BYTES = 4 * MIB
+BLOCK_BYTES = 5 * MIB
 
 ChunkFunction = Callable[[list[str]], pa.ListArray]
 
@@ -90,15 +91,23 @@ class ChunkMemory:
 
     def _look_up(self, chunks: pa.Array) -> pa.ListArray:
         local, known = chunks.dictionary_encode(), len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, local.dictionary]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.large_string())
-        parts = [self._function(new[at : at + 4096].to_pylist()) for at in range(0, len(new), 4096)]
-        results = pa.concat_arrays([self._results, *parts])
-        # Frequent chunks are met early, so the older half is the one to keep.
-        size = coded.dictionary.nbytes + results.nbytes
-        kept = len(results) if len(results) <= KNOWN_CHUNKS and size <= KNOWN_BYTES else known // 2
-        self._chunks, self._results = coded.dictionary[:kept], results[:kept]
-        return results.take(coded.indices[known:]).take(local.indices)
+        # The known chunks probe a table of the block's, which is the far smaller of the two.
+        met = pc.index_in(self._chunks, value_set=local.dictionary)
+        rows = np.full(len(local.dictionary), -1)
+        rows[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = local.dictionary.filter(rows < 0)
+        rows[rows < 0] = known + np.arange(len(new))
+
+        texts = new.cast(pa.large_string())
+        parts = [self._function(texts[at:][:4096].to_pylist()) for at in range(0, len(new), 4096)]
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, *parts])
+        found = self._results.take(rows).take(local.indices)
+        size = self._chunks.nbytes + self._results.nbytes
+        if len(self._chunks) > KNOWN_CHUNKS or size > KNOWN_BYTES:
+            # Frequent chunks are met early, so the older half is the one to keep.
+            self._chunks, self._results = self._chunks[: known // 2], self._results[: known // 2]
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -17,7 +17,8 @@ from tarnworks.llm.arrays import bounds_of, mixed, owners, run_bounds, slices_wi
 from tarnworks.llm.tasks import text_slices
 from tarnworks.llm.words import ngrams, sequence_hashes, split_words
 
-HASHES, HASHES_PER_LOOK = 128, 32
+LOOKS, HASHES_PER_LOOK = 4, 32
+HASHES = LOOKS * HASHES_PER_LOOK
 VALUE = np.dtype("<u2")
 MULTIPLIERS = mixed(np.arange(1, HASHES + 1)).astype(np.uint32) | 1
 
@@ -66,10 +67,11 @@ class Similarity:
         self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that may still be linked. Most others go after the first look."""
-        matches = np.zeros(len(left), np.int64)
+        looks, matches = signatures.reshape(-1, HASHES_PER_LOOK), np.zeros(len(left), np.int64)
         for compared, required in self.required_matches.items():
-            values = signatures[:, compared - HASHES_PER_LOOK : compared]
-            matches += np.count_nonzero(values[left] == values[right], axis=1)
+            look = compared // HASHES_PER_LOOK - 1
+            one, other = [looks.take(rows * LOOKS + look, axis=0) for rows in (left, right)]
+            matches += _set_bits((one == other).view(np.uint64))
             alive = matches >= required
             left, right, matches = left[alive], right[alive], matches[alive]
         return left, right
@@ -128,6 +130,10 @@ class ShingleSets:
         """The exact similarity of each pair of texts."""
         common = np.zeros(len(left), np.int64)
         for part in slices_within(np.full(len(left), self._bits.shape[1]), 1 << 18):
-            both = self._bits[left[part]] & self._bits[right[part]]
-            common[part] = np.bitwise_count(both).sum(axis=1)
+            one, other = [self._bits.take(texts[part], axis=0) for texts in (left, right)]
+            common[part] = _set_bits(one & other)
         return common / (self._sizes[left] + self._sizes[right] - common)
+
+
+def _set_bits(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij->i", np.bitwise_count(rows), dtype=np.int32)

@@ -140,7 +140,8 @@ def _plausible_edges(nodes: DataFrame, similarity: Similarity, block_nodes: int)
         nodes.select("node", "signature"), "node"
     )
     connect = partial(_connect, similarity=similarity)
-    return materialize(map_batches(deal_into_tiles(members), connect, "node long, root long"))
+    edges = map_batches(deal_into_tiles(members), connect, "node long, root long")
+    return materialize(edges.distinct())
 
 
 def _cluster_texts(
@@ -171,10 +172,8 @@ def _connect(batches: Batches, similarity: Similarity) -> Iterator[tuple]:
         nodes, first, place = np.unique(rows["node"], return_index=True, return_inverse=True)
         signatures = from_binaries(rows["signature"], VALUE)[0].reshape(-1, HASHES)[first]
         roots = np.arange(len(nodes))
-        for left, right in tile_pairs(rows, bounds):
-            left, right = place[left], place[right]
-            apart = roots[left] != roots[right]
-            merge_roots(roots, *similarity.prune(signatures, left[apart], right[apart]))
+        for left, right in tile_pairs(rows, bounds, labels=partial(roots.take, place)):
+            merge_roots(roots, *similarity.prune(signatures, place[left], place[right]))
         joined = nodes != nodes[roots]
         yield nodes[joined], nodes[roots][joined]
 

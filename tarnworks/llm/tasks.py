@@ -16,6 +16,7 @@ from tarnworks.operators.joins import lookup_table
 
 BLOCK_BYTES = MIB // 2
 BROADCAST_BYTES = 32 * MIB
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * MIB
 
 
 def whole_text(text: Column | str) -> Column:
@@ -51,7 +52,7 @@ def map_column(
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """``function`` of Arrow arrays as a column, in blocks sized by the first of ``columns``."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
@@ -61,3 +62,13 @@ def map_column(
         return pa.chunked_array(parts, arrow_kind).combine_chunks()
 
     return F.arrow_udf(by_blocks, kind)(*columns)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and ask for small Arrow batches unless the session has chosen a size.
+
+    Spark's usual 10,000 rows are tens of megabytes of text, held several times over by each task.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -4,7 +4,7 @@ A group is dealt into blocks, and a *tile* is one block or two. Every two rows o
 exactly one tile. Pairs exist only as bounded slices in a task's memory, and never as Spark's rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tarnworks.llm.tasks import shuffle_partitions
 from tarnworks.operators.arrow import Batches
 
 TILE = ("group", "low_block", "high_block")
-PAIRS_AT_ONCE = 1 << 16
+PAIRS_AT_ONCE = 1 << 14
 # A row is shuffled once per block. So with this many blocks they grow, up to this many times over.
 BLOCKS_BEFORE_GROWTH, MOST_GROWTH = 16, 16
 
@@ -62,13 +62,25 @@ def whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]
         yield rows, np.array([0, len(rows)])
 
 
-def tile_pairs(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slices of the pairs of row numbers that meet in these tiles."""
+def tile_pairs(
+    rows: pa.RecordBatch, bounds: np.ndarray, labels: Callable[[], np.ndarray] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slices of the pairs of row numbers that meet in these tiles.
+
+    Pairs whose ``labels`` are equal by then are left out. Once all rows of a tile have one label,
+    its remaining pairs aren't even formed.
+    """
     tile, side, place = owners(bounds), rows["side"].to_numpy(), np.arange(len(rows))
-    end = bounds[1:][tile]
+    starts, end = bounds[:-1], bounds[1:][tile]
     one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
-    across = (1 - side) * np.add.reduceat(side, bounds[:-1])[tile]
-    partners = np.where(one_block, end - place - 1, across)
-    for part in slices_within(partners, PAIRS_AT_ONCE):
-        counts = partners[part]
-        yield np.repeat(place[part], counts), ranges(end[part] - counts, counts)
+    partners = np.where(one_block, end - place - 1, (1 - side) * np.add.reduceat(side, starts)[tile])
+    while partners.any():
+        part = next(slices_within(partners, PAIRS_AT_ONCE))
+        counts, partners[part] = partners[part].copy(), 0
+        left, right = np.repeat(place[part], counts), ranges(end[part] - counts, counts)
+        if labels is None:
+            yield left, right
+            continue
+        apart = (now := labels())[left] != now[right]
+        yield left[apart], right[apart]
+        partners *= np.logical_or.reduceat((now := labels()) != now[starts][tile], starts)[tile]
