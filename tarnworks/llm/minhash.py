@@ -76,6 +76,17 @@ class Similarity:
             left, right, matches = left[alive], right[alive], matches[alive]
         return left, right
 
+    def is_sure_link(self, own: np.ndarray, centre: np.ndarray) -> bool:
+        """Whether a set of shingles is linked to every other set that passes this test.
+
+        Two sets that lack m and n of the centre's c shingles, and have x and y others, have a
+        similarity of at least (c - m - n) / (c + x + y). That lies between the two fractions
+        which each set gives with its own numbers taken twice.
+        """
+        common = len(np.intersect1d(own, centre, assume_unique=True))
+        lacking, others = len(centre) - common, len(own) - common
+        return (len(centre) - 2 * lacking) / (len(centre) + 2 * others) >= self.threshold
+
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of each text's shingles, with repeats, and their bounds.
@@ -86,6 +97,12 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), bounds_of(np.concatenate(counts))
 
 
+def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The distinct `shingles` of each text."""
+    hashes, bounds = shingles(texts, size)
+    return [np.unique(own) for own in np.split(hashes, bounds[1:-1])]
+
+
 def _block_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     hashes, _, bounds = ngrams(words, size)

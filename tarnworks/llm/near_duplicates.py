@@ -7,8 +7,8 @@
    exactly, and the links are counted and connected into *classes*.
 
 Pairs are never rows: a task returns one count and one edge for each node (see `tiles`). Exact
-copies cost nothing extra. Counting the links among n different texts that are all alike takes
-n * n / 2 comparisons, which are spread over tiles of bounded size.
+copies cost nothing extra, and any number of slight variants of one text cost a comparison each
+(see `cores`). Only a variant further out is compared with all the others, in tiles of bounded size.
 
 A null text is an empty one. Texts without words are linked only to their exact copies. Every row
 is a document, whether or not its id is null or repeated. Other columns play no part, whatever
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tarnworks.llm import minhash
 from tarnworks.llm.arrays import from_binaries, to_binaries
 from tarnworks.llm.components import connected_components, merge_roots
+from tarnworks.llm.cores import core_links, with_cores
 from tarnworks.llm.minhash import HASHES, VALUE, ShingleSets, Similarity
 from tarnworks.llm.tasks import map_column, side_table, text_key, whole_text
 from tarnworks.llm.tiles import block_count, deal_into_tiles, tile_pairs, whole_tiles
@@ -85,13 +86,7 @@ def _classes(texts: DataFrame, similarity: Similarity, block_nodes: int) -> Data
     """key, class_id, n_links and whether it leads its class, for each text with a copy or link."""
     nodes = _nodes(texts, similarity)
     clusters = connected_components(_plausible_edges(nodes, similarity, block_nodes))
-    verified = materialize(
-        map_batches(
-            deal_into_tiles(_cluster_texts(texts, nodes, clusters, block_nodes)),
-            partial(_verify, similarity=similarity),
-            "node long, root long, links long",
-        )
-    )
+    verified = _verified_links(texts, nodes, clusters, similarity, block_nodes)
     roots = connected_components(verified.where("node != root").drop("links"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = materialize(
@@ -134,31 +129,47 @@ def _plausible_edges(nodes: DataFrame, similarity: Similarity, block_nodes: int)
     buckets = nodes.selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band").selectExpr(
         "node", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS group"
     )
-    blocks = block_count(F.col("count"), SIGNATURES_PER_TEXT * block_nodes).alias("blocks")
-    shared = side_table(buckets.groupBy("group").count().where("count > 1").select("group", blocks))
-    members = lookup(buckets, shared, ["group"], "inner").join(
-        nodes.select("node", "signature"), "node"
+    blocks = block_count(F.count("*"), SIGNATURES_PER_TEXT * block_nodes)
+    sizes = buckets.groupBy("group").agg(F.count("*").alias("nodes"), blocks.alias("blocks"))
+    shared = lookup(buckets, side_table(sizes.where("nodes > 1").drop("nodes")), ["group"], "inner")
+    members = with_cores(
+        shared.join(nodes.select("node", "copies", "signature"), "node"),
+        "signature",
+        _usual_signature,
+        partial(_survives_pruning, similarity=similarity),
+        blocks,
     )
     connect = partial(_connect, similarity=similarity)
     edges = map_batches(deal_into_tiles(members), connect, "node long, root long")
-    return materialize(edges.distinct())
+    in_cores = core_links(members).where("node != root").drop("links")
+    return materialize(edges.union(in_cores).distinct())
 
 
-def _cluster_texts(
-    texts: DataFrame, nodes: DataFrame, clusters: DataFrame, block_nodes: int
+def _verified_links(
+    texts: DataFrame,
+    nodes: DataFrame,
+    clusters: DataFrame,
+    similarity: Similarity,
+    block_nodes: int,
 ) -> DataFrame:
-    """The nodes in clusters, each with one copy of its text and its cluster's number of blocks."""
+    """Rows (node, root, links), whose edges connect the classes and whose links add up by node."""
     in_cluster = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group")
-    members = nodes.join(in_cluster, "node")
+    clustered = nodes.drop("signature").join(in_cluster, "node")
     by_length = F.least(F.ceil(F.sum("shingles") / BLOCK_SHINGLES), F.count("*"))
-    needed = F.greatest(block_count(F.count("*"), block_nodes), by_length)
-    blocks = members.groupBy("group").agg(needed.alias("blocks"))
-    wanted = side_table(lookup(members, blocks, ["group"]).drop("signature", "shingles"))
-    return (
-        lookup(texts, wanted.withColumnRenamed("first_id", "doc_id"), ["key", "doc_id"], "inner")
-        .dropDuplicates(["node"])
-        .select("group", "blocks", "node", "copies", "text")
+    blocks = F.greatest(block_count(F.count("*"), block_nodes), by_length)
+    sized = lookup(clustered, clustered.groupBy("group").agg(blocks.alias("blocks")), ["group"])
+    wanted = side_table(sized.withColumnRenamed("first_id", "doc_id"))
+    one_copy_each = lookup(texts, wanted, ["key", "doc_id"], "inner").dropDuplicates(["node"])
+    members = with_cores(
+        one_copy_each.drop("key", "doc_id"),
+        "text",
+        partial(_usual_shingles, words=similarity.words),
+        partial(_is_sure_link, similarity=similarity),
+        blocks,
     )
+    verify = partial(_verify, similarity=similarity)
+    links = map_batches(deal_into_tiles(members), verify, "node long, root long, links long")
+    return materialize(links.union(core_links(members)))
 
 
 def _sketch(texts: pa.Array, words: int) -> pa.Array:
@@ -167,10 +178,36 @@ def _sketch(texts: pa.Array, words: int) -> pa.Array:
     return pa.StructArray.from_arrays([signatures, np.diff(bounds)], ["signature", "shingles"])
 
 
+def _signatures(binaries: pa.Array) -> np.ndarray:
+    return from_binaries(binaries, VALUE)[0].reshape(-1, HASHES)
+
+
+def _usual_signature(voters: pa.Array) -> np.ndarray:
+    """The median at each place, which is the value of the majority wherever there is one."""
+    return np.sort(_signatures(voters), axis=0)[len(voters) // 2]
+
+
+def _usual_shingles(voters: pa.Array, words: int) -> np.ndarray:
+    held, holders = np.unique(np.hstack(minhash.shingle_sets(voters, words)), return_counts=True)
+    return held[2 * holders > len(voters)]
+
+
+def _survives_pruning(signatures: pa.Array, centres: pa.Array, similarity: Similarity) -> pa.Array:
+    both, rows = np.vstack([_signatures(signatures), _signatures(centres)]), np.arange(len(centres))
+    survivors, _ = similarity.prune(both, rows, rows + len(rows))
+    return pa.array(np.isin(rows, survivors))
+
+
+def _is_sure_link(texts: pa.Array, centres: pa.Array, similarity: Similarity) -> pa.Array:
+    sets = minhash.shingle_sets(texts, similarity.words)
+    usual = (np.frombuffer(centre.as_buffer(), np.int64) for centre in centres)
+    return pa.array(map(similarity.is_sure_link, sets, usual))
+
+
 def _connect(batches: Batches, similarity: Similarity) -> Iterator[tuple]:
     for rows, bounds in whole_tiles(batches):
         nodes, first, place = np.unique(rows["node"], return_index=True, return_inverse=True)
-        signatures = from_binaries(rows["signature"], VALUE)[0].reshape(-1, HASHES)[first]
+        signatures = _signatures(rows["signature"])[first]
         roots = np.arange(len(nodes))
         for left, right in tile_pairs(rows, bounds, labels=partial(roots.take, place)):
             merge_roots(roots, *similarity.prune(signatures, place[left], place[right]))

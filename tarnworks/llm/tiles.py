@@ -1,7 +1,8 @@
 """Comparing the rows of a group with each other inside tasks, however large the group is.
 
 A group is dealt into blocks, and a *tile* is one block or two. Every two rows of a group meet in
-exactly one tile. Pairs exist only as bounded slices in a task's memory, and never as Spark's rows.
+exactly one tile, unless both are in its core (see `cores`). Pairs exist only as bounded slices in a
+task's memory, and never as Spark's rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,18 +29,22 @@ def block_count(rows: Column, block_rows: int) -> Column:
 
 
 def deal_into_tiles(members: DataFrame) -> DataFrame:
-    """Copy each row (group, blocks, node, ...) to the tiles of its block, a tile's rows in a row.
+    """Copy each row from `cores.with_cores` to the tiles of its block, a tile's rows in a row.
 
-    A group's tiles go to consecutive tasks, so that none gets two while another has none.
+    The blocks of a core come last, and meet only the others. A group's tiles go to consecutive
+    tasks, so that none gets two while another has none.
     """
     tasks = shuffle_partitions(members)
-    tile_no = "high_block * (high_block + 1) DIV 2 + low_block"
+    own = "if(in_core, blocks + pmod(xxhash64(node), core.blocks), pmod(xxhash64(node), blocks))"
+    partners = "if(in_core, blocks, blocks + coalesce(core.blocks, 0))"
+    # The tiles form a triangle, and those with a block of the core a rectangle below it.
+    triangle = "least(high_block, blocks) * (least(high_block, blocks) + 1) DIV 2"
+    tile_no = f"{triangle} + greatest(high_block - blocks, 0) * blocks + low_block"
     return (
-        members.selectExpr(
-            "*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other"
-        )
+        members.where("blocks > 0")
+        .selectExpr("*", f"{own} AS own", f"explode(sequence(0L, {partners} - 1)) AS other")
         .selectExpr(
-            "* EXCEPT (blocks, own, other)",
+            "* EXCEPT (in_core, core, own, other)",
             "least(own, other) AS low_block",
             "greatest(own, other) AS high_block",
             "int(own > other) AS side",
@@ -73,7 +78,8 @@ def tile_pairs(
     tile, side, place = owners(bounds), rows["side"].to_numpy(), np.arange(len(rows))
     starts, end = bounds[:-1], bounds[1:][tile]
     one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
-    partners = np.where(one_block, end - place - 1, (1 - side) * np.add.reduceat(side, starts)[tile])
+    across = (1 - side) * np.add.reduceat(side, starts)[tile]
+    partners = np.where(one_block, end - place - 1, across)
     while partners.any():
         part = next(slices_within(partners, PAIRS_AT_ONCE))
         counts, partners[part] = partners[part].copy(), 0
@@ -81,6 +87,9 @@ def tile_pairs(
         if labels is None:
             yield left, right
             continue
-        apart = (now := labels())[left] != now[right]
+        before = labels()
+        apart = before[left] != before[right]
         yield left[apart], right[apart]
-        partners *= np.logical_or.reduceat((now := labels()) != now[starts][tile], starts)[tile]
+        after = labels()
+        is_mixed = np.logical_or.reduceat(after != after[starts][tile], starts)
+        partners *= is_mixed[tile]

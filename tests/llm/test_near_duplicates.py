@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnworks.llm import minhash, tiles
+from tarnworks.llm import minhash, near_duplicates, tiles
 from tarnworks.llm.components import connected_components
 from tarnworks.llm.minhash import Similarity
 from tarnworks.llm.near_duplicates import drop_near_duplicates, jaccard_join
@@ -67,6 +69,33 @@ def test_classes_and_links_match_all_pairs(spark, configure, size, threshold, bl
     assert by_key(found, "doc_id") == brute_force(texts, size, threshold)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_slight_variants_of_one_text_are_linked_without_any_tile(spark, monkeypatch):
+    dealt = []
+
+    def counting(members):
+        dealt.append((rows := tiles.deal_into_tiles(members)).count())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", counting)
+    original = words(150, 11)
+    texts = [edited(original, [n % 150], str(n)) for n in range(900)]
+    found = jaccard_join(documents(spark, texts + texts[:100]), block_nodes=16)
+    assert by_key(found, "doc_id") == dict.fromkeys(range(1000), (0, 999))
+    signatures, whole_texts = dealt
+    assert signatures < 5 * len(texts) and whole_texts == 0
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sets(st.integers(0, 29), max_size=5), min_size=2, max_size=6))
+def test_sets_close_to_one_centre_are_all_linked(changes):
+    similarity, centre = Similarity(threshold=0.6), set(range(20))
+    sets = [centre ^ change for change in changes]
+    core = [own for own in sets if similarity.is_sure_link(np.array([*own]), np.arange(20))]
+    assert all(len(a & b) / len(a | b) >= 0.6 for a, b in combinations(core, 2))
+    assert all(centre ^ change in core for change in changes if len(change) <= 4)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
     base, other = words(14, 7), prose(30, 8)
     rows = [
@@ -110,23 +139,30 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shift, jacc
     assert len(Similarity().prune(signatures, np.arange(300), np.arange(300, 600))[0]) == survivors
 
 
-@pytest.mark.parametrize("settings", [{"words": 0}, {"threshold": 0.05}, {"tolerance": 0}])
-def test_unworkable_settings_are_refused(settings):
+@pytest.mark.parametrize("choice", [{"words": 0}, {"threshold": 0.05}, {"tolerance": 0}])
+def test_unworkable_settings_are_refused(choice):
     with pytest.raises(ValueError):
-        Similarity(**settings)
+        Similarity(**choice)
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_each_pair_of_a_group_meets_in_one_small_tile(spark):
+@pytest.mark.parametrize("core", [0, 40])
+def test_each_pair_of_a_group_meets_in_one_small_tile_unless_both_are_in_its_core(spark, core):
     members = spark.range(100).selectExpr(
-        "id AS node", "id DIV 90 AS group", "if(id < 90, 9L, 1L) AS blocks"
+        "id AS node",
+        "id DIV 90 AS group",
+        "if(id < 90, 9L, 1L) AS blocks",
+        f"id < {core} AS in_core",
+        f"if(id < 90 AND {core} > 0, named_struct('blocks', 4L), NULL) AS core",
     )
     batches, pairs = tiles.deal_into_tiles(members).toArrow().to_batches(13), []
     for rows, bounds in tiles.whole_tiles(iter(batches)):
         assert np.diff(bounds).max() < 40
         for left, right in tiles.tile_pairs(rows, bounds):
             pairs += map(sorted, zip(*[rows["node"].take(n).to_pylist() for n in (left, right)]))
-    assert sorted(pairs) == [[a, b] for a, b in combinations(range(100), 2) if a // 90 == b // 90]
+    assert sorted(pairs) == [
+        [a, b] for a, b in combinations(range(100), 2) if a // 90 == b // 90 and b >= core
+    ]
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):
