@@ -1,9 +1,12 @@
 """Toxic sentences, learned from labels on whole documents.
 
-A sentence is toxic with the probability sigmoid(bias + the weights of its words and their stems),
-and a document is toxic unless all its sentences are clean: the noisy-or of multiple-instance
-learning. Training maximises the likelihood of the documents' labels under that rule, which pins the
-blame on sentences although none of them is labelled.
+A sentence is toxic with the probability sigmoid(bias + the weights of its words), and a document is
+toxic unless all its sentences are clean: the noisy-or of multiple-instance learning. Training
+maximises the likelihood of the documents' labels under that rule, which pins the blame on sentences
+although none of them is labelled.
+
+A word weighs as its most telling *feature*, which is the word itself or one of its stems. So an
+insult is known in forms that no labelled text has.
 
 Scoring reads whole texts one by one, without a shuffle. A text that is null, empty or without words
 has no sentence and scores 0.
@@ -29,13 +32,15 @@ from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.session import materialize, materialize_measured
 
 SENTENCE_ENDS = np.array([ord(mark) for mark in "\n.!?。！？"], np.uint32)
-STEM_LENGTH, MAX_SENTENCE_WORDS = 5, 64
+STEM_LENGTHS, MAX_SENTENCE_WORDS = np.arange(3, 9), 64
 RESULT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
 # A feature needs this log-likelihood ratio between toxic and clean documents to get a weight.
-MIN_EVIDENCE, MAX_FEATURES = 4.0, 20_000
+MIN_EVIDENCE, MAX_FEATURES = 6.0, 20_000
+# A text votes for a stem once with each of its forms, up to this many times.
+MAX_VOTES = 3
 # The Gaussian priors of the weights and of the bias.
-MAX_PRIOR_WEIGHT, WEIGHT_PRECISION = 10.0, 0.02
+MAX_PRIOR_WEIGHT, WEIGHT_PRECISION = 12.0, 0.1
 PRIOR_BIAS, BIAS_PRECISION = -9.0, 0.1
 
 
@@ -46,12 +51,10 @@ class Sentences(NamedTuple):
     bounds: np.ndarray
     text_bounds: np.ndarray
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every word, and the stem of every word long enough, with its sentence's number."""
-        words, sentence = self.words, owners(self.bounds)
-        has_stem = words.ends - words.starts >= STEM_LENGTH
-        hashes = np.append(words.hashes, ~words.stems[has_stem])
-        return hashes, np.append(sentence, sentence[has_stem])
+    def features(self) -> np.ndarray:
+        """A column for each word: its own hash and those of its stems, or 0 if it is too short."""
+        fits = self.words.ends - self.words.starts >= STEM_LENGTHS[:, None]
+        return np.vstack([self.words.hashes, ~self.words.stems * fits])
 
 
 class Bags(NamedTuple):
@@ -64,7 +67,7 @@ class Bags(NamedTuple):
 
 @dataclass
 class ToxicityModel:
-    """The hashes of the features that have a weight, their weights, and the sentences' bias."""
+    """The features' hashes, the most telling first, their weights, and the sentences' bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -85,10 +88,12 @@ class ToxicityModel:
         return docs.where(self.score(text_col, threshold)["score"] < threshold)
 
     def bags(self, sentences: Sentences) -> Bags:
-        """Where the model's features occur."""
-        hashes, sentence = sentences.features()
-        feature = pc.index_in(hashes, value_set=pa.array(self.features)).fill_null(-1).to_numpy()
-        return Bags(feature[feature >= 0], sentence[feature >= 0], np.diff(sentences.text_bounds))
+        """The most telling feature of each word that has any, in the order of the words."""
+        hashes, unknown = sentences.features(), len(self.features)
+        ranks = pc.index_in(hashes.ravel(), value_set=pa.array(self.features)).fill_null(unknown)
+        feature = ranks.to_numpy().reshape(hashes.shape).min(axis=0)
+        known = feature != unknown
+        return Bags(feature[known], owners(sentences.bounds)[known], np.diff(sentences.text_bounds))
 
     def hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """-log P(clean) of each sentence and of each text. Under noisy-or, the former add up."""
@@ -162,7 +167,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     A run-on sentence counts as several, or harmless words would add up to an insult.
     """
-    words = split_words(texts, STEM_LENGTH)
+    words = split_words(texts, STEM_LENGTHS)
     ends = np.flatnonzero(np.isin(words.characters, SENTENCE_ENDS, kind="sort"))
     bounds = np.unique(np.append(0, words.starts.searchsorted(ends)))
     cuts = (np.diff(bounds) - 1) // MAX_SENTENCE_WORDS
@@ -202,20 +207,18 @@ def _screen(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     explain all labels, and the others would learn nothing.
     """
     counts, (share,) = materialize_measured(
-        map_batches(examples, _count_features, "feature long, holders long, toxic double")
+        map_batches(examples, _count_votes, "feature long, votes double, toxic double")
         .groupBy("feature")
-        .agg(F.sum("holders").alias("holders"), F.round(F.sum("toxic"), 6).alias("toxic")),
-        F.expr("round(coalesce(sum(toxic) / sum(holders), 0), 9)"),
+        .agg(F.sum("votes").alias("votes"), F.round(F.sum("toxic"), 6).alias("toxic")),
+        F.expr("round(coalesce(sum(toxic) / sum(votes), 0), 9)"),
     )
 
     def surprise(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / F.col("holders") / expected_share)).otherwise(0)
+        return F.when(seen > 0, seen * F.log(seen / F.col("votes") / expected_share)).otherwise(0)
 
-    evidence = surprise(F.col("toxic"), share) + surprise(F.expr("holders - toxic"), 1 - share)
+    evidence = surprise(F.col("toxic"), share) + surprise(F.expr("votes - toxic"), 1 - share)
     best = (
-        counts.withColumns(
-            {"surplus": evidence - MIN_EVIDENCE, "purity": F.expr("toxic / holders")}
-        )
+        counts.withColumns({"surplus": evidence - MIN_EVIDENCE, "purity": F.expr("toxic / votes")})
         .where((F.col("purity") > share) & (F.col("surplus") > 0))
         .orderBy(F.desc("surplus"), "feature")
         .limit(MAX_FEATURES)
@@ -231,16 +234,17 @@ def _labelled_sentences(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Sent
             yield batch[rows], split_sentences(batch["text"][rows])
 
 
-def _count_features(batches: Batches) -> Iterator[tuple]:
-    """The texts that hold each feature, and the sum of their labels."""
+def _count_votes(batches: Batches) -> Iterator[tuple]:
+    """The votes for each feature: of all texts, and weighted by their labels."""
     for rows, sentences in _labelled_sentences(batches):
-        hashes, sentence = sentences.features()
-        text = owners(sentences.text_bounds)[sentence]
-        _, once_each = np.unique(hashes + text, return_index=True)
-        features, place, holders = np.unique(
-            hashes[once_each], return_inverse=True, return_counts=True
-        )
-        yield features, holders, np.bincount(place, rows["label"].to_numpy()[text[once_each]])
+        text = owners(sentences.words.bounds)
+        _, distinct_words = np.unique(sentences.words.hashes + text, return_index=True)
+        by_word = sentences.features()[:, distinct_words]
+        hashes, text = by_word[by_word != 0], text[distinct_words[by_word.nonzero()[1]]]
+        _, once_each, forms = np.unique(hashes + text, return_index=True, return_counts=True)
+        features, place = np.unique(hashes[once_each], return_inverse=True)
+        votes, labels = np.minimum(forms, MAX_VOTES), rows["label"].to_numpy()[text[once_each]]
+        yield features, np.bincount(place, votes), np.bincount(place, votes * labels)
 
 
 def _collect_bags(examples: DataFrame, model: ToxicityModel) -> tuple[Bags, np.ndarray]:
@@ -249,10 +253,9 @@ def _collect_bags(examples: DataFrame, model: ToxicityModel) -> tuple[Bags, np.n
     def locate(batches: Batches) -> Iterator[tuple]:
         for rows, sentences in _labelled_sentences(batches):
             feature, sentence, sizes = model.bags(sentences)
-            order, text = sentence.argsort(kind="stable"), owners(sentences.text_bounds)[sentence]
-            bounds = sentence[order].searchsorted(sentences.text_bounds)
-            in_text = sentence - sentences.text_bounds[text]
-            places = [to_lists(values[order], bounds) for values in (feature, in_text)]
+            bounds = sentence.searchsorted(sentences.text_bounds)
+            in_text = sentence - sentences.text_bounds[owners(bounds)]
+            places = [to_lists(values, bounds) for values in (feature, in_text)]
             yield rows["draw"], rows["label"], sizes, *places
 
     schema = "draw long, label double, size long, features array<int>, sentences array<long>"

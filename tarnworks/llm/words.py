@@ -5,6 +5,7 @@ Japanese, which put no spaces between words, every character is a word.
 """
 
 import sys
+from collections.abc import Sequence
 from functools import cache, lru_cache
 from typing import NamedTuple
 
@@ -34,10 +35,10 @@ class Words(NamedTuple):
     stems: np.ndarray
 
 
-def split_words(texts: pa.Array, stem_length: int | None = None) -> Words:
+def split_words(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> Words:
     """The words of texts that aren't null. ``bounds`` tells which belong to which text.
 
-    ``stems`` has the hash of each word's first ``stem_length`` characters, or else of all.
+    ``stems`` has a row for each of ``stem_lengths``: the hashes of the words cut to that length.
     """
     strings = texts.to_pylist()
     characters = _code_points("\n".join([*strings, ""]))
@@ -49,10 +50,10 @@ def split_words(texts: pa.Array, stem_length: int | None = None) -> Words:
     starts = np.flatnonzero((roles != GAP) & ~joined[:-1])
     ends = np.flatnonzero((roles != GAP) & ~joined[1:]) + 1
 
-    stops = [ends, np.minimum(starts + stem_length, ends)] if stem_length else [ends]
+    stops = [ends, *[np.minimum(starts + length, ends) for length in stem_lengths]]
     hashes = _span_hashes(folded, starts, stops)
     bounds = starts.searchsorted(text_starts)
-    return Words(hashes[0], starts, ends, bounds, characters, text_starts, hashes[-1])
+    return Words(hashes[0], starts, ends, bounds, characters, text_starts, hashes[1:])
 
 
 def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -46,6 +46,17 @@ def test_held_out_documents_are_judged_and_their_sentences_located(spark, model)
         assert located == ([sentence] if sentence else [])
 
 
+@pytest.mark.parametrize("stem", ["zlo", "badefigo"])
+def test_forms_of_an_insult_that_no_labelled_text_has_are_known_by_their_stem(spark, stem):
+    def text(number: int) -> str:
+        return prose(40, number) + ("" if number % 5 else f" {stem}{number}!")
+
+    labels = table(spark, [(number, int(number % 5 == 0)) for number in range(200)], LABELS)
+    trained = train_toxicity_model(documents(spark, map(text, range(200))), labels)
+    scores = each(spark, map(text, range(900, 950)), trained.score("text")["score"])
+    assert [score >= 0.5 for score in scores] == [number % 5 == 0 for number in range(900, 950)]
+
+
 def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark, model):
     sentences = ["You bade", "Figo huka lemi", "Nopu"]
     whole, *parts = each(spark, ["\n".join(sentences), *sentences], model.score("text")["score"])
