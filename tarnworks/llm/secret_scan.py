@@ -50,12 +50,28 @@ PLACEHOLDER = re.compile(
 )
 
 NAME = r"\$?[A-Za-z_][\w.-]*"
-STRING = r'''"""[\s\S]*?"""|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`[^`\n]*`'''
-# A name, perhaps quoted, indexed or typed, and its assignment sign; or an opening XML tag.
-TARGET = re.compile(
-    rf"""(?<![\w.$-])-*(?P<name>{NAME})["']?\]?(?:[ \t]*:[ \t]*&?\w+[ \t]+(?==))?[ \t]*"""
-    rf"(?P<sign>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*(?:\(\s*)?|<(?P<tag>{NAME})>"
+STRING = (
+    r'''"""[\s\S]*?"""|"(?:[^"\\\n]|\\.)*"|`[^`\n]*`'''
+    r"""|'''[\s\S]*?'''|'(?:[^'\\\n]|\\.)*'"""
 )
+# The ways in which a name is given a value. Each has the name as its one group.
+TARGETS = (
+    # A name and a value side by side, as XML attributes or fields of YAML or JSON.
+    rf"""\b(?:name|key)["']? ?[:=] ?["']?({NAME})["']?,?\s+["']?value["']? ?[:=][ \t]*""",
+    # A call that sets its first argument or gives it a default, and a setter.
+    rf"""(?:define|put|set|[Ee]nv|default|Property|Header)\(["']({NAME})["'],\s*""",
+    r"\b(?:set|with)(?:_|(?=[A-Z]))(\w+)\(\s*",
+    # A directive of the C preprocessor or a Dockerfile.
+    rf"(?m:^)(?:#define|ENV)[ \t]+({NAME})[ \t]+",
+    # A name, perhaps quoted, indexed or typed, and its assignment sign.
+    rf"""(?<![\w.$-])-*({NAME})["']?\]?(?:[ \t]*:[ \t]*&?\w+[ \t]+(?==))?[ \t]*"""
+    r"(?::=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*(?:\(\s*)?",
+    # An opening XML tag.
+    rf"<({NAME})>",
+)
+TARGET = re.compile("|".join(TARGETS))
+# Every target has one of these, so the lexer needn't read a text without any.
+TARGET_MARK = r"[:=>(]|#define|ENV"
 OPERAND = re.compile(
     rf"[rbfu]{{0,2}}(?P<string>{STRING})|\$\{{(?P<braced>{NAME})\}}|(?P<name>{NAME})"
 )
@@ -104,9 +120,9 @@ def sensitive_literals(text: str, min_score: float = MIN_SCORE) -> Iterator[Span
     constants: dict[str, Constant | None] = {}
     reported: dict[int, Constant] = {}
     for target in TARGET.finditer(text):
-        name = _bare_name(target["name"] or target["tag"])
+        name = _bare_name(target[target.lastindex])
         parts = _right_side(text, target.end(), constants)
-        if target["sign"] == "+=" and constants.get(name):
+        if "+=" in target[0] and constants.get(name):
             parts.insert(0, constants[name])
         constants[name] = value = _joined(parts) if parts else None
         if not value or (score := _name_score(name) * _value_score(value)) < min_score:
@@ -125,7 +141,7 @@ def _right_side(text: str, start: int, constants: dict) -> list[Constant]:
     parts, place = [], start
     while operand := OPERAND.match(text, place):
         if operand["string"]:
-            quote = 3 if operand["string"].startswith('"""') else 1
+            quote = 3 if operand["string"].startswith(('"""', "'''")) else 1
             inside = operand.start("string") + quote, operand.end() - quote
             parts += _template(text, *inside, constants)
         elif (name := _bare_name(operand["name"] or operand["braced"])) in constants:
@@ -202,7 +218,7 @@ def _scan(texts: pa.Array, min_score: float) -> list[list[Span]]:
         for spans, text in holding(pattern):
             matches = re.finditer(pattern, text)
             spans += [Span(kind, *m.span(1), 1.0) for m in matches if len(m[1]) >= length]
-    for spans, text in holding("[:=>]"):
+    for spans, text in holding(TARGET_MARK):
         taken = {(span.start, span.end) for span in spans}
         spans += [s for s in sensitive_literals(text, min_score) if (s.start, s.end) not in taken]
     return [sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end)) for spans in found]

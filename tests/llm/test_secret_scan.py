@@ -24,6 +24,13 @@ FOUND = {
     "address": ("https://host/x?user=ann&pwd=Zm9vYmFy==&page=2", [("literal", "Zm9vYmFy==")]),
     "argument": ('connect(host="db.local", password="x9!kQ2#z")', [("literal", "x9!kQ2#z")]),
     "several lines": ('private_key = """AB12\nCD34"""', [("literal", "AB12\nCD34")]),
+    "single quotes thrice": ("signing_key = '''AB12\nCD34'''", [("literal", "AB12\nCD34")]),
+    "attributes": ('<add key="DbPassword" value="x9!kQ2#z"/>', [("literal", "x9!kQ2#z")]),
+    "named entry": ("- name: DB_PASS\n  value: x9!kQ2#z\n", [("literal", "x9!kQ2#z")]),
+    "first argument": ("define('AUTH_KEY', 'x9!kQ2#z');", [("literal", "x9!kQ2#z")]),
+    "setter": ('String p = "x9!kQ2#z"; db.setPassword(p);', [("flow", "x9!kQ2#z")]),
+    "macro": ('#define WIFI_PASS "x9!kQ2#z"', [("literal", "x9!kQ2#z")]),
+    "dockerfile": ("FROM base\nENV API_TOKEN x9!kQ2#z\n", [("literal", "x9!kQ2#z")]),
     "escaped quote": (r'secret = "ab\"cd12"', [("literal", r"ab\"cd12")]),
     "chain": ('a = "x9!kQ2#z"\nb = a\nself.password = b', [("flow", "x9!kQ2#z")]),
     "joined": ('a = "k3J"; b = a + "x9Q"; db_pass = b', [("flow", "k3J"), ("flow", "x9Q")]),
@@ -42,6 +49,9 @@ CLEAN = [
     "The secret: nobody knows what it is.",
     'compass = "north-north-west"',
     'pwd = "abc"',
+    '<add key="Greeting" value="x9!kQ2#z"/>',
+    'columns = ("password", "created_at")',
+    "db.setPassword(prompt.read())",
 ]
 
 
@@ -64,7 +74,8 @@ def test_a_value_that_keeps_doubling_is_never_built():
 
 
 @pytest.mark.parametrize(
-    "part", ["a=", "a=1=", "a:", "-", '"""', 'a="', "a.", "<a>", "a='b'+", " "]
+    "part",
+    ["a=", "a=1=", "a:", "-", '"""', 'a="', "a.", "<a>", "a='b'+", " ", "set_", "key=", "put('a',"],
 )
 def test_long_repetitive_texts_take_linear_time(part):
     assert not list(sensitive_literals("x=" + part * 100_000 + ","))
