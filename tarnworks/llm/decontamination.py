@@ -31,6 +31,7 @@ from tarnworks.operators.joins import lookup
 from tarnworks.session import materialize, materialize_measured
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+HASH_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class LeakRule:
     least ``min_words`` of them, or all of a shorter item.
 
     Seeds have ``seed_words`` words. An item keeps those with a chance under ``2 ** -seed_bits`` at
-    any one place, and in any case its rarer half.
+    any one place, and in any case the rarest of every ``seed_spacing`` in a row. So by default, a
+    copy is sure to be aligned if it has five words in a row unchanged.
     """
 
     share: float = 0.5
@@ -50,6 +52,7 @@ class LeakRule:
     sure_words: int = 13
     seed_words: int = 3
     seed_bits: float = 24
+    seed_spacing: int = 3
 
     def required_score(self, item_words: Column) -> Column:
         """The least score of a copy of an item of that length."""
@@ -78,9 +81,15 @@ def find_leaks(
     candidates = (
         hits.join(seeds, "seed")
         .groupBy("passage", "item")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .agg(
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+            F.min("item_first").alias("item_first"),
+            F.max("item_last").alias("item_last"),
+        )
         .join(items.select("item", "item_id", "item_words", "item_hashes"), "item")
         .join(passages, "passage")
+        .withColumn("item_hashes", _within_reach_of_passage())
     )
     alignment = map_column(
         _align,
@@ -164,21 +173,24 @@ def _seeds(items: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
         .agg(F.sum("uses").alias("uses")),
         total("uses"),
     )
-    by_item = Window.partitionBy("item")
+    in_item = Window.partitionBy("item").orderBy("place")
     word_bits = F.expr(f"log2({corpus_words + 1} / (coalesce(uses, 0) + 1))")
-    gram_bits = F.sum(word_bits).over(by_item.orderBy("place").rowsBetween(0, rule.seed_words - 1))
+    gram_bits = F.sum(word_bits).over(in_item.rowsBetween(0, rule.seed_words - 1))
+    rarest_ahead = F.max("bits").over(in_item.rowsBetween(0, rule.seed_spacing - 1))
+    local_bar = F.min("rarest_ahead").over(in_item.rowsBetween(1 - rule.seed_spacing, 0))
     grams = (
         lookup(words, uses, ["word"])
-        .select("item", "seed", gram_bits.alias("bits"))
+        .select("item", "seed", "place", gram_bits.alias("bits"))
         .where("seed IS NOT NULL")
     )
     return side_table(
         lookup(grams, words.groupBy("seed").count(), ["seed"])
         .withColumn("bits", F.expr("bits - log2(count)"))
-        .withColumn("share", F.percent_rank().over(by_item.orderBy(F.desc("bits"))))
-        .where(f"bits >= {rule.seed_bits} OR share <= 0.5")
-        .select("item", "seed")
-        .distinct()
+        .withColumn("rarest_ahead", rarest_ahead)
+        .withColumn("local_bar", local_bar)
+        .where(f"bits >= least({rule.seed_bits}, local_bar)")
+        .groupBy("item", "seed")
+        .agg(F.min("place").alias("item_first"), F.max("place").alias("item_last"))
     )
 
 
@@ -198,6 +210,17 @@ def _passages(texts: DataFrame, seeds: BitFilter, rule: LeakRule, reach: int) ->
     return materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
 
+def _within_reach_of_passage() -> Column:
+    """The words of an item that an alignment through a passage's seeds can reach.
+
+    Its gaps cost less than its matches earn, so a short passage never needs all of a long item.
+    """
+    reach = f"{1 + MATCH // -GAP}L * octet_length(hashes)"
+    start = f"greatest({HASH_BYTES} * item_first - {reach}, 0)"
+    end = f"least({HASH_BYTES} * item_last + {reach}, octet_length(item_hashes))"
+    return F.expr(f"substring(item_hashes, {start} + 1, {end} - {start})")
+
+
 def _split_items(texts: pa.Array, size: int) -> pa.Array:
     words = split_words(texts)
     grams, _, gram_bounds = ngrams(words, size)

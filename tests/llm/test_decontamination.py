@@ -89,6 +89,18 @@ def test_the_place_of_a_copy_is_reported_in_odd_and_long_texts(spark):
     }
 
 
+def test_excerpts_from_anywhere_in_a_very_long_item_are_found(spark):
+    item, starts = words(30_000, 4), (0, 17_000, 29_970)
+    excerpts = [item[at : at + 15] + item[at + 20 : at + 30] for at in starts]
+    found = find_leaks(
+        documents(spark, [*map(" ".join, excerpts), prose(300, 5)]),
+        benchmark(spark, (7, " ".join(item))),
+    )
+    assert by_key(found.select("doc_id", "item_id", "score"), "doc_id") == dict.fromkeys(
+        range(3), (7, 25 * MATCH + 5 * GAP)
+    )
+
+
 def test_only_rows_whose_own_text_leaks_are_dropped(spark):
     leak, clean = " ".join(ITEMS[0]), prose(50, 3)
     rows = [(1, leak), (1, clean), (1, clean), (None, leak), (None, clean), (2, None)]
