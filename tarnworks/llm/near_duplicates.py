@@ -69,11 +69,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, one with its smallest id, unchanged."""
     classes = side_table(_classes(_keyed(docs, id_col, text_col), similarity, block_nodes))
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), text_key(text_col).alias("key")
-    )
+    rows = docs.select(F.struct("*").alias("row"), text_key(text_col).alias("key"))
+    # An equality would become a key of its join, and the two joins would no longer share a shuffle.
+    is_first = (F.col("row")[id_col] <= F.col("class_id")) | F.isnull("class_id")
     alone = lookup(rows, classes, ["key"], "left_anti")
-    firsts = lookup(rows, classes.where("leads"), ["key"], "inner").where("doc_id <=> class_id")
+    firsts = lookup(rows, classes.where("leads"), ["key"], "inner").where(is_first)
     return alone.select("row.*").union(firsts.dropDuplicates(["key"]).select("row.*"))
 
 

@@ -1,6 +1,8 @@
+import io
 import random
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnworks.llm import minhash, near_duplicates, tiles
+from tarnworks.llm import minhash, near_duplicates, tasks, tiles
 from tarnworks.llm.components import connected_components
 from tarnworks.llm.minhash import Similarity
 from tarnworks.llm.near_duplicates import drop_near_duplicates, jaccard_join
@@ -117,6 +119,18 @@ def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
     )
 
 
+def test_without_broadcasts_the_same_rows_stay_and_are_shuffled_once(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tasks, "BROADCAST_BYTES", 0)
+    texts = corpus()
+    kept = drop_near_duplicates(documents(spark, texts), block_nodes=7)
+    classes = {root for root, _ in brute_force(texts, 5, 0.8).values()}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(classes)
+    with redirect_stdout(io.StringIO()) as plan:
+        kept.explain()
+    assert "ReusedExchange [row" in plan.getvalue()
+
+
 def test_required_matches_follow_the_posterior():
     similarity, grid = Similarity(tolerance=1e-3), np.linspace(0, 1, 200_001)
 
