@@ -101,8 +101,10 @@ class _Nearest:
         ids, points, k = self._tree.ids, self._tree.points, self.rows.shape[1]
         products = self._queries[active] @ points[start:end].T
         at_least = self._query_squares[active] + self._squares[start:end] - 2 * products
-        too_far = at_least > np.square(self.distances[active, -1:])
-        query, row = np.nonzero(~too_far & (self._query_ids[active, None] != ids[start:end]))
+        last, last_id = self.distances[active, -1:], ids[self.rows[active, -1:]]
+        # A query that has found k copies of itself has room only for copies with smaller ids.
+        beaten = (at_least > np.square(last)) | ((last == 0) & (ids[start:end] > last_id))
+        query, row = np.nonzero(~beaten & (self._query_ids[active, None] != ids[start:end]))
         query, row, exact = active[query], row + start, np.zeros(len(row))
         for part in slices_within(np.full(len(row), points.shape[1]), 1 << 20):
             exact[part] = distances(self._queries[query[part]], points[row[part]])
