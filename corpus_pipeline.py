@@ -18,7 +18,8 @@ from tarnworks.llm.near_duplicates import drop_near_duplicates
 from tarnworks.llm.queries import SEQUENCE_LENGTH
 from tarnworks.llm.secret_scan import redact_secrets
 from tarnworks.llm.toxicity import train_toxicity_model
-from tarnworks.session import job_session, materialize
+from tarnworks.session import job_session, scratch_folder, scratch_scope
+from tarnworks.sources.outputs import is_finished, read_saved, save_once
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +59,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, storing each result below ``folder``.
+
+    A run that stopped goes on at its first unfinished stage if it is given the same folder again.
+    By default that is a new one in the shared folder. A stage's intermediate tables end with it.
+    """
+    folder = folder or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = f"{folder}/{name}"
+        if not is_finished(spark, result):
+            with scratch_scope(spark):
+                save_once(stage(spark, docs, sf_dir), result)
+        docs = read_saved(spark, result)
     return docs
 
 
@@ -71,8 +81,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder")
+    parser.add_argument("--stages", help="where to keep each stage's result, for a restart")
     given = parser.parse_args()
-    pieces = run(job_session(), given.data_dir)
+    pieces = run(job_session(), given.data_dir, given.stages)
     packing.assemble(pieces, SEQUENCE_LENGTH).write.parquet(given.output)
 
 

@@ -1,3 +1,8 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
+
 import corpus_pipeline
 from tarnworks.session import materialize
 from tests.llm.test_toxicity import LABELS, example
@@ -51,3 +56,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, encode):
     assert by_key(pieces.groupBy("doc_id").sum("length"), "doc_id") == {
         doc_id: (len(encode(text)) + 1,) for doc_id, (text, *_) in kept.items()
     }
+
+
+def test_a_stopped_run_goes_on_at_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    intermediate = []
+
+    def drop_smallest(spark, docs, data_dir):
+        intermediate.append(stored := materialize(docs))
+        if len(intermediate) == 2:
+            raise KeyboardInterrupt
+        return stored.orderBy("id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", drop_smallest), ("b", drop_smallest)])
+    spark.range(3).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(KeyboardInterrupt):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").collect() == [(2,)]
+    assert len(intermediate) == 3
+    files = [Path(urlparse(file).path) for rows in intermediate for file in rows.inputFiles()]
+    assert files and not any(map(Path.exists, files))
