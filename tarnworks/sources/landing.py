@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup, lookup_table
-from tarnworks.schemas import RECORD
+from tarnworks.schemas import RECORD, STRING, struct
+from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.paths import decoded_path, qualified_path, read_files
 from tarnworks.sources.storage import open_file
 from tarnworks.tables.distribution import with_source_row_ids
 
 MISSING, CORRUPT = "missing_file", "corrupt_file"
+FAULT = struct(_path=STRING, reason=STRING, error=STRING)
 # The bytes with which files of each format begin.
 SIGNATURES = {"parquet": b"PAR1", "orc": b"ORC", "avro": b"Obj\x01"}
+# Spark skips the files at such paths, or reports their rows under another path.
+UNUSABLE_PATH = re.compile(r"^(?!\w+:/)|/\.\./|/[._][^/]*\Z|\._COPYING_\Z")
 READ_FAILURE = re.compile(r"\[FAILED_READ_FILE.*? reading file (\S+)\. .*")
 
 
@@ -35,7 +39,7 @@ class Landing(Protocol):
         """The ``listed`` rows whose files are unreadable, with ``reason`` and ``error``.
 
         These are the files that a look at each shows to be broken or, given the ``failure`` of a
-        read, the file that caused it. None if no file can be at fault.
+        read, those that can have caused it. None if no file can be at fault.
         """
 
 
@@ -69,41 +73,43 @@ class LandingFiles:
         located = lookup_table(self._located(listed))
         records = read_files(located.selectExpr("_path AS file_path"), RECORD, self.file_format)
         named = with_source_row_ids(records).withColumn("_path", decoded_path())
-        return lookup(named, located, ["_path"], "inner").drop("_path")
+        unlisted = F.raise_error(F.concat(F.lit("no job lists a file as "), "_path"))
+        joined = lookup(named, located, ["_path"])
+        return joined.withColumn("file_path", F.coalesce("file_path", unlisted)).drop("_path")
 
     def faults(self, listed: DataFrame, failure: Exception | None = None) -> DataFrame | None:
-        """The executors open every file. Damage deep inside one shows only in a failed read."""
-        spark, located = listed.sparkSession, self._located(listed)
-        if failure is None:
-            cores = spark.sparkContext.defaultParallelism
-            paths = located.select("_path").repartition(cores, "_path").distinct()
-            inspect = partial(_inspect, file_format=self.file_format)
-            found = map_batches(paths, inspect, "_path string, reason string, error string")
-            return located.join(found, "_path").drop("_path")
-        if not (message := READ_FAILURE.search(str(failure))):
+        """The executors open every file. Only after a failed read do they look deep inside."""
+        message = READ_FAILURE.search(str(failure))
+        if failure and not message:
             return None
-        blamed = located.where(F.col("_path") == qualified_path(spark, F.lit(unquote(message[1]))))
-        verdict = {"reason": F.lit(CORRUPT), "error": F.lit(message[0])}
-        return blamed.withColumns(verdict).drop("_path")
+        spark, located = listed.sparkSession, self._located(listed)
+        paths = located.select("_path").repartition(spark.sparkContext.defaultParallelism, "_path")
+        inspect = partial(_inspect, file_format=self.file_format, deeply=bool(message))
+        found = map_batches(paths.distinct(), inspect, FAULT)
+        if message:
+            blamed = literal_rows(spark, [(unquote(message[1]), CORRUPT, message[0])], FAULT)
+            blamed = blamed.withColumn("_path", qualified_path(spark, F.col("_path")))
+            found = found.union(blamed).dropDuplicates(["_path"])
+        return located.join(found, "_path").drop("_path")
 
     def _located(self, listed: DataFrame) -> DataFrame:
         path = self.locate(F.col("file_path")) if self.locate else F.col("file_path")
         return listed.withColumn("_path", qualified_path(listed.sparkSession, path))
 
 
-def _inspect(batches: Batches, file_format: str) -> Iterator[Iterator]:
+def _inspect(batches: Batches, file_format: str, deeply: bool) -> Iterator[Iterator]:
     for batch in batches:
-        found = [(path, _fault(path, file_format)) for path in batch["_path"].to_pylist()]
+        found = [(path, _fault(path, file_format, deeply)) for path in batch["_path"].to_pylist()]
         if faults := [(path, *fault) for path, fault in found if fault]:
             yield map(list, zip(*faults))
 
 
-def _fault(path: str, file_format: str) -> tuple[str, str] | None:
-    if path.rpartition("/")[2].startswith(("_", ".")):
-        return MISSING, "Spark doesn't see files whose names begin with _ or ."
+def _fault(path: str, file_format: str, deeply: bool) -> tuple[str, str] | None:
+    if UNUSABLE_PATH.search(path):
+        return MISSING, "the path is relative, contains .., or names a file that Spark ignores"
     try:
         file = open_file(path)
-    except OSError as error:
+    except (OSError, pa.ArrowException) as error:
         return MISSING, str(error)
     with file:
         signature = SIGNATURES.get(file_format, b"")
@@ -111,7 +117,9 @@ def _fault(path: str, file_format: str) -> tuple[str, str] | None:
             return CORRUPT, f"the file doesn't begin like {file_format}"
         try:
             if file_format == "parquet":
-                pq.read_metadata(file)
-        except (OSError, pa.ArrowInvalid) as error:
+                parquet = pq.ParquetFile(file)
+                if deeply:
+                    parquet.scan_contents()
+        except (OSError, pa.ArrowException) as error:
             return CORRUPT, str(error)
     return None

@@ -47,11 +47,11 @@ def decoded_path(uri: str = "_metadata.file_path") -> Column:
 
 
 def qualified_path(spark: SparkSession, path: Column) -> Column:
-    """An absolute path in the spelling of `decoded_path`, with its file system in front."""
-    default = re.sub("/+$", "", spark._jsc.hadoopConfiguration().get("fs.defaultFS"))
-    return _one_spelling(
-        F.when(path.startswith("/"), F.concat(F.lit(default), path)).otherwise(path)
-    )
+    """An absolute path as `decoded_path` spells it: its file system in front, no // and no /./."""
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS").rstrip("/")
+    without_host = f"^({default.partition(':')[0]}:(//)?)?/(?!/)"
+    qualified = _one_spelling(F.regexp_replace(path, without_host, f"{default}/"))
+    return F.regexp_replace(qualified, r"(?<![:/])/(\.?/)+", "/")
 
 
 def write_path_lists(
@@ -59,16 +59,21 @@ def write_path_lists(
 ) -> str:
     """Write ``file_path`` as text, one list per value of ``by``; return where the lists are.
 
-    A list may be several files, which are in ``order`` when read by name.
+    A list may be several files, which are in ``order`` when read by name. A path that no plain line
+    can hold is written as a JSON array of one text.
     """
-    lines = files.where("file_path IS NOT NULL").orderBy(*by, *order).select(*by, "file_path")
+    is_awkward = F.col("file_path").rlike(r'^$|^\["|[\r\n]')
+    line = F.when(is_awkward, F.to_json(F.array("file_path"))).otherwise(F.col("file_path"))
+    lines = files.where("file_path IS NOT NULL").orderBy(*by, *order).select(*by, line)
     return write_once(files.sparkSession, folder, lines.write.partitionBy(*by).text)
 
 
 def read_path_lists(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """The non-empty lines of the path lists at ``path``, as ``file_path`` and ``by``."""
     schema = struct(file_path=STRING, **dict.fromkeys(by, STRING))
-    return load(spark, [path], schema, "text").where("file_path != ''")
+    lines = load(spark, [path], schema, "text").where("file_path != ''")
+    quoted = F.when(F.col("file_path").startswith('["'), F.get_json_object("file_path", "$[0]"))
+    return lines.withColumn("file_path", F.coalesce(quoted, "file_path"))
 
 
 def read_listed(

@@ -152,6 +152,33 @@ def test_broken_files_fail_only_their_own_jobs(spark, loader_of, land, tmp_path,
     assert stored_ids(loader.lake.table("table_a")) == {"good": 1, "shared": 1, "late": 1}
 
 
+def test_an_oddly_spelled_path_loads_its_file_or_fails_its_own_job(loader_of, land, tmp_path):
+    folder = Path(land("a.parquet", record(id_1="a"))).parent
+    # Made-up spellings.
+    usable = [f"{folder}//a.parquet", f"{folder}/./a.parquet", f"file://{folder}/.//a.parquet"]
+    usable += [land("two\nlines.parquet", record(id_1="a"))]
+    refused = [f"{folder}/../landing/a.parquet", "a.parquet", "nowhere://host/a", f"{folder}/\x00"]
+    loader = loader_of(*[job(n, FRESH, [path]) for n, path in enumerate(usable + refused)])
+    outcomes = append_waiting_jobs(loader, RUN_AT).orderBy("k_1")
+    assert outcomes.select("rows_loaded", "bad_files").collect() == [
+        *[(1, [])] * len(usable),
+        *[(0, [path]) for path in refused],
+    ]
+    assert stored_ids(loader.lake.table("table_a")) == {"a": len(usable)}
+
+
+def test_one_failed_read_uncovers_all_deeply_damaged_files(loader_of, land, monkeypatch):
+    paths = [land(f"{n}.parquet", record(id_1=str(n))) for n in range(6)]
+    for path in map(Path, paths[1:]):
+        # Made-up damage to the first page.
+        path.write_bytes(b"PAR1" + bytes(40) + path.read_bytes()[44:])
+    read, scans = LandingFiles.read, []
+    monkeypatch.setattr(LandingFiles, "read", lambda *given: scans.append(given) or read(*given))
+    loader = loader_of(*[job(n, FRESH, [path]) for n, path in enumerate(paths)])
+    reasons = Counter(row.reason for row in append_waiting_jobs(loader, RUN_AT).collect())
+    assert reasons == {None: 1, "corrupt_file": 5} and len(scans) == 2
+
+
 def test_a_tables_batches_are_read_one_at_a_time_and_fail_alone(loader_of, land, monkeypatch):
     read, scans = LandingFiles.read, []
 
