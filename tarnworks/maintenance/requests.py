@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tarnworks.functions.clock import HOUR, LOCAL_OFFSET, local_time, stamp_hour
-from tarnworks.maintenance.compaction import compact_day, compact_hours
+from tarnworks.functions.clock import DAY, HOUR, LOCAL_OFFSET, local_time, midnight, stamp_hour
+from tarnworks.maintenance.compaction import compact_tables
 from tarnworks.operators.joins import union_all
 from tarnworks.schemas import DATE, STRING, struct
 from tarnworks.sources.folders import Folder
@@ -71,13 +71,12 @@ class RequestQueue:
         return self._read(self._submitted)
 
     def work_off(self, lake: Lake) -> None:
-        """Run the requests that aren't done, one after the other."""
+        """Run the requests that aren't done in turn, however their tables are partitioned now."""
         waiting = self.requests().join(self._read(self._done), "run_name", "left_anti")
         for name, day, start, end, tables in waiting.orderBy("run_name").collect():
-            if day:
-                compact_day(lake, tables, day.isoformat(), run_name=name)
-            else:
-                compact_hours(lake, tables, local_time(start), local_time(end), run_name=name)
+            span = (midnight(day), midnight(day) + DAY) if day else map(local_time, (start, end))
+            registered = [table for table in tables if table in lake.layouts]
+            compact_tables(lake, registered, *span, run_name=name)
             self._done.settle(f"{name}.json", {"run_name": name})
 
     def _read(self, folder: Folder) -> DataFrame:

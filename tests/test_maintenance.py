@@ -8,6 +8,7 @@ import pytest
 
 from tarnworks.functions.numbers import GIB
 from tarnworks.maintenance import compaction, expiry, nightly, orphans, planning
+from tarnworks.maintenance.requests import REQUEST, RequestQueue
 from tarnworks.maintenance.zorder import compact_in_z_order
 from tarnworks.migration.create import store_records
 from tarnworks.migration.evolution import change_layout
@@ -184,6 +185,16 @@ def test_compaction_moves_the_ranges_files_of_an_earlier_partitioning(lake, comp
     assert bag(table.read()) == bag(rows)
 
 
+def test_a_request_is_served_after_its_tables_have_changed(spark, lake, tmp_path):
+    table = append_in_parts(lake, "days", [record()] * 3, 3)
+    queue = RequestQueue(spark, str(tmp_path))
+    request = {"run_name": "old", "target_dt": NOON.date(), "table_names": ["gone", "days"]}
+    queue.submit(frame(spark, [request], REQUEST))
+    change_layout(table, HOURLY)
+    queue.work_off(lake)
+    assert table.refresh().files().select("layout_no", "record_count").collect() == [(1, 3)]
+
+
 def test_binpack_fills_several_files_evenly(lake):
     rows = random_keys(1000) + [record()] * 500
     table = append_in_parts(lake, "days", rows, 6)
