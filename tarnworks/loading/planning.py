@@ -8,7 +8,7 @@ from tarnworks.functions.numbers import MIB, ceil_div, total
 from tarnworks.loading.selection import RECOVERY_LIMIT, oldest_jobs, receipt, with_action
 from tarnworks.operators.running import numbered
 from tarnworks.schemas import JOB_KEY, OLDEST_JOB_FIRST
-from tarnworks.session import checkpoint
+from tarnworks.session import materialize
 from tarnworks.sources.outputs import save_once
 from tarnworks.sources.paths import write_path_lists
 from tarnworks.steps import side_by_side
@@ -37,7 +37,7 @@ def list_job_files(jobs: DataFrame, folder: str) -> DataFrame:
 
     Jobs whose file list is unreadable are saved to ``folder/unreadable_jobs``.
     """
-    parsed = checkpoint(jobs.select(*JOB_KEY, "table_name", job_files().alias("files")))
+    parsed = materialize(jobs.select(*JOB_KEY, "table_name", job_files().alias("files")))
     entries = file_entries(parsed)
     unreadable = parsed.where("files IS NULL").drop("files")
     placed, *_ = side_by_side(
@@ -58,7 +58,7 @@ def plan_recovery_loop(
 
     ``has_more`` is judged before the receipt check, since corrected jobs use up the limit too.
     """
-    taken = checkpoint(with_action(oldest_jobs(backlog, limit), snapshots).drop("param"))
+    taken = materialize(with_action(oldest_jobs(backlog, limit), snapshots).drop("param"))
     to_load = taken.where("action = 'loaded'")
     to_correct = taken.where("action = 'corrected'").select(*JOB_KEY, "table_name")
     entries = file_entries(to_load)

@@ -9,7 +9,7 @@ from tarnworks.functions.clock import moment
 from tarnworks.ledger.receipts import RECEIPT, snapshot_receipt
 from tarnworks.operators.joins import lookup
 from tarnworks.plans.bounds import SNAPSHOT_RETENTION, check_retention
-from tarnworks.session import checkpoint
+from tarnworks.session import materialize
 from tarnworks.sources.outputs import save_once
 from tarnworks.steps import side_by_side
 
@@ -44,7 +44,7 @@ def expire_snapshots(
     retention: timedelta = SNAPSHOT_RETENTION,
 ) -> DataFrame:
     """Write the kept snapshots and the freed files to ``folder``, and sum up per table."""
-    judged = checkpoint(with_expiry(snapshots, run_at, retention))
+    judged = materialize(with_expiry(snapshots, run_at, retention))
     freeing = judged.where("frees").selectExpr("table_name", "snapshot_id AS removed_snapshot_id")
     unneeded = lookup(
         files.where("removed_snapshot_id IS NOT NULL"), freeing, freeing.columns, "left_semi"

@@ -14,7 +14,7 @@ from tarnworks.operators.running import Over, running
 from tarnworks.plans.file_sizes import MIN_INPUT_FILES, SMALL_SHARE, is_oversized, is_small
 from tarnworks.plans.layout import TARGET_FILE_BYTES
 from tarnworks.schemas import INT, LONG, STRING, struct
-from tarnworks.session import checkpoint
+from tarnworks.session import materialize
 from tarnworks.sources.inputs import literal_rows
 from tarnworks.steps import together_or_alone
 
@@ -93,7 +93,7 @@ def size_compactions(
     tables = registry.where("table_group = 'hourly'")
     names = [name for (name,) in tables.select("table_name").collect()]
     no_sizes = struct(table_name=STRING, ts_hour=INT, total_bytes=LONG)
-    found = together_or_alone(names, lambda some: checkpoint(hourly_bytes(some)))
+    found = together_or_alone(names, lambda some: materialize(hourly_bytes(some)))
     sizes = union_all([literal_rows(registry.sparkSession, [], no_sizes), *found])
 
     bounds = ", ".join(f"{start}, {stop}" for start, stop in ranges)
@@ -113,7 +113,7 @@ def size_compactions(
     basis = (
         F.when(implausible, "fallback").when(wanted > MAX_EXECUTORS, "capped").otherwise("sized")
     )
-    sized = checkpoint(
+    sized = materialize(
         totals.withColumns({"executors": executors, "basis": basis}).drop("com_num_executor")
     )
     exceptions = sized.where("basis != 'sized'").groupBy("table_name", "basis").count()

@@ -76,16 +76,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Evaluate ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that Spark knows the size when it plans a join.
+    """Evaluate ``rows`` once into a table in the shared folder, which cuts their lineage.
 
-    Spark then broadcasts the result if it is small enough, without shuffling the other side first.
+    Spark knows a table's size when it plans a join, so it broadcasts a small one without shuffling
+    the other side first.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     if (made := _scope.get()) is not None:

@@ -62,11 +62,11 @@ class FilePlanner:
         ``sizes`` may even give each partition's ``_rows`` and stored ``_bytes``.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        all_bytes = self._survey[1] if stored_bytes is None else stored_bytes
+        all_bytes = self._census[1] if stored_bytes is None else stored_bytes
         if all_bytes <= self.file_bytes:
             return FilePlan(cores)
         if sizes is None:
-            measured, row_bytes = self._survey
+            measured, row_bytes = self._census
             sizes = measured.groupBy(*self.key).agg(
                 F.sum("_rows").alias("_rows"),
                 (F.sum("_bytes") * (all_bytes / row_bytes)).alias("_bytes"),
@@ -83,7 +83,7 @@ class FilePlanner:
         return FilePlan(max(min(small_partitions, wanted), 1), large, large_files, most_files)
 
     @cached_property
-    def _survey(self) -> tuple[DataFrame, int]:
+    def _census(self) -> tuple[DataFrame, int]:
         """One pass that adds up each partition, and draws keys by the widths of their rows."""
         step = math.ceil(self.file_bytes / SAMPLED_KEYS_PER_FILE)
         row_id = ROW_ID if ROW_ID in self.rows.columns else F.xxhash64(F.rand(2)).alias(ROW_ID)
@@ -106,7 +106,7 @@ class FilePlanner:
         tasks = running(large, [], self.key, _first_task=Over("before", "sum", "_files"))
         tasks = tasks.selectExpr(*self.key, "_files", "int(_first_task) AS _first_task")
         if self.range_by:
-            measured, _ = self._survey
+            measured, _ = self._census
             drawn = measured.where("_place IS NOT NULL").select(*self.key, "_place", "_weight")
             heaviest = drawn.groupBy(*self.key).agg(F.expr("max(_weight) / sum(_weight) AS _share"))
             places = lookup(lookup(drawn, large, self.key, "inner"), heaviest, self.key)
