@@ -1,10 +1,9 @@
-"""Byte-level BPE over a corpus, working out each distinct word only once.
+"""BPE over a corpus, working out each distinct word only once.
 
-Texts are cut into *chunks* at places where the tokenizer's own splitting cuts whatever follows.
-The tokens of a text, and those of each of its prefixes, are therefore those of its chunks in order.
+Texts are cut into *chunks* at places that no token spans, whatever follows. The tokens of a text,
+and those of each of its prefixes, are therefore those of its chunks in order.
 """
 
-import json
 import os
 import string
 from collections.abc import Callable
@@ -15,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from pyspark.sql import functions as F
 
 from tarnworks.functions.numbers import MIB
-from tarnworks.llm.arrays import from_binaries, from_lists, to_binaries, to_lists
+from tarnworks.llm.arrays import from_binaries, from_lists, to_binaries
 from tarnworks.llm.tasks import map_column, whole_text
+from tarnworks.llm.vocabularies import Vocabulary, read_definition, vocabulary_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # What a Python worker remembers, in chunks and in bytes, and the text that it takes on at once.
@@ -39,36 +39,33 @@ def default_tokenizer() -> str:
 def token_ids(text: Column | str, tokenizer: str) -> Column:
     """A text's tokens as little-endian unsigned 32-bit numbers; none for a null text.
 
-    No special token is added, and one that the text spells out counts as that token.
+    No special token is added. The file at ``tokenizer`` is read here and broadcast, so executors
+    needn't have it.
     """
-    return by_chunks(text, tokenizer, _encoder)
+    return by_chunks(text, read_definition(tokenizer), _encoder)
 
 
 def by_chunks(
-    text: Column | str, tokenizer: str, prepare: Callable[[Tokenizer], ChunkFunction]
+    text: Column | str, definition: bytes, prepare: Callable[[Vocabulary], ChunkFunction]
 ) -> Column:
-    """The bytes of the lists that ``prepare(tokenizer)`` gives for a text's chunks, end to end.
-
-    The file at ``tokenizer`` is read here and broadcast, so executors needn't have it.
-    """
-    definition = Path(tokenizer).read_bytes()
-    _require_plain_byte_pairs(definition, tokenizer)
-    shared = SparkSession.active().sparkContext.broadcast(definition)
+    """The bytes of the lists that ``prepare(vocabulary)`` gives for a text's chunks, end to end."""
+    shared, whole = SparkSession.active().sparkContext.broadcast(definition), whole_text(text)
+    if opening := vocabulary_of(definition).opening:
+        whole = F.concat(F.when(whole != "", opening).otherwise(""), whole)
 
     def apply(texts: pa.Array) -> pa.Array:
         return _chunk_memory(shared.value, prepare).apply(texts)
 
-    return map_column(apply, [whole_text(text)], "binary", BLOCK_BYTES)
+    return map_column(apply, [whole], "binary", BLOCK_BYTES)
 
 
 class ChunkMemory:
     """The results of a chunk function for the chunks met so far."""
 
-    def __init__(self, tokenizer: Tokenizer, function: ChunkFunction):
+    def __init__(self, vocabulary: Vocabulary, function: ChunkFunction):
         self._function = function
         self._chunks, self._results = pa.array([], pa.large_binary()), function([])
-        special = {c for token in tokenizer.get_added_tokens_decoder().values() for c in str(token)}
-        self._opens = _byte_table(set(string.punctuation + " \t\r\n") - special)
+        self._opens = _byte_table(set(string.punctuation + " \t\r\n") - vocabulary.joining())
         self._in_word = _byte_table(set(string.ascii_letters + string.digits))
 
     def apply(self, texts: pa.Array) -> pa.Array:
@@ -111,38 +108,14 @@ class ChunkMemory:
 
 
 @lru_cache(maxsize=1)
-def _chunk_memory(definition: bytes, prepare: Callable[[Tokenizer], ChunkFunction]) -> ChunkMemory:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return ChunkMemory(tokenizer, prepare(tokenizer))
-
+def _chunk_memory(definition: bytes, prepare: Callable[[Vocabulary], ChunkFunction]) -> ChunkMemory:
+    vocabulary = vocabulary_of(definition)
+    return ChunkMemory(vocabulary, prepare(vocabulary))
 
-def _encoder(tokenizer: Tokenizer) -> ChunkFunction:
-    def encode(chunks: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-        return to_lists(np.array(encoding.ids, "<u4"), bounds)
 
-    return encode
+def _encoder(vocabulary: Vocabulary) -> ChunkFunction:
+    return vocabulary.encode
 
 
 def _byte_table(members: set[str]) -> np.ndarray:
     return np.array([chr(byte) in members for byte in range(256)])
-
-
-def _require_plain_byte_pairs(definition: bytes, path: str) -> None:
-    """Refuse tokenizers for which a text's tokens might differ from those of its chunks."""
-    parts = json.loads(definition) if definition.lstrip().startswith(b"{") else {}
-    model, splitter = parts.get("model") or {}, parts.get("pre_tokenizer") or {}
-    variants = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
-    added = parts.get("added_tokens", [])
-    if (
-        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
-        or parts.get("normalizer")
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or any(model.get(variant) for variant in variants)
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    ):
-        raise ValueError(f"{path} is not a plain byte-level BPE in the format of `tokenizers`")

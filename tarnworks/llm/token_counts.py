@@ -10,18 +10,19 @@ independent of each other.
 """
 
 import re
+from abc import ABC, abstractmethod
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tarnworks.llm.arrays import bounds_of, from_binaries, to_lists
+from tarnworks.llm.arrays import bounds_of, from_binaries, to_binaries, to_lists
 from tarnworks.llm.byte_pairs import by_chunks
 from tarnworks.llm.tasks import map_column, whole_text
+from tarnworks.llm.vocabularies import SPACE, ByteLevel, Vocabulary, read_definition, vocabulary_of
 
 # The tokenizer keeps these in one piece only when they are complete.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -31,8 +32,11 @@ KNOWN_TOKEN_PAIRS = 1 << 17
 
 
 def prefix_table(text: Column | str, tokenizer: str) -> Column:
-    """The prefix table of a text under the byte-level BPE at the path ``tokenizer``."""
-    return by_chunks(text, tokenizer, PrefixCounter)
+    """The prefix table of a text under the BPE at the path ``tokenizer`` (see `vocabularies`)."""
+    definition = read_definition(tokenizer)
+    table = by_chunks(text, definition, prefix_counter)
+    has_opening = vocabulary_of(definition).opening
+    return map_column(_fold_opening, [table], "binary") if has_opening else table
 
 
 def tokens_in_prefix(table: Column, characters: Column) -> Column:
@@ -56,18 +60,16 @@ def truncate(text: Column | str, table: Column, budget: int) -> Column:
     return F.left(whole_text(text), fit_budget(table, budget)["kept_chars"].cast("int"))
 
 
-class PrefixCounter:
+class PrefixCounter(ABC):
     """The prefix tables of chunks, by dynamic programming.
 
-    Tokens are the encoding of their bytes exactly if every two neighbours encode to themselves.
+    Tokens are the encoding of their letters exactly if every two neighbours encode to themselves.
     So just one of the tokens that end a prefix can follow the last token of the shorter prefix
     before it, and the count is that shorter prefix's plus one.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._split, self._model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-        special = sorted(map(str, tokenizer.get_added_tokens_decoder().values()), key=len)
-        self._special = re.compile("|".join(map(re.escape, reversed(special))) or "(?!)")
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self._follows = lru_cache(KNOWN_TOKEN_PAIRS)(self._encodes_to_itself)
 
     def __call__(self, chunks: list[str]) -> pa.ListArray:
@@ -77,8 +79,52 @@ class PrefixCounter:
         steps = pa.array(np.diff(counts), pa.int8())
         return to_lists(steps, bounds_of([len(chunk) for chunk in chunks]))
 
+    @abstractmethod
     def _count(self, text: str, counts: list[int]) -> None:
         """Extend the running ``counts`` by one entry for each character."""
+
+    def _count_letters(self, piece: str, before: int) -> list[int]:
+        """The count at every prefix of a piece in the vocabulary's own letters."""
+        last_tokens, counts, follows = [""], [before], self._follows
+        for start in range(len(piece)):
+            end = start + 1
+            while not follows(last_tokens[start], token := piece[start:end]):
+                start -= 1
+            last_tokens.append(token)
+            counts.append(counts[start] + 1)
+        return counts
+
+    def _encodes_to_itself(self, first: str, second: str) -> bool:
+        if not self._vocabulary.has(second):
+            return False
+        return self._vocabulary.tokens(first + second) == ([first, second] if first else [second])
+
+
+def prefix_counter(vocabulary: Vocabulary) -> PrefixCounter:
+    """The counter that splits texts into pieces as this kind of tokenizer does."""
+    return (_ByteCounter if isinstance(vocabulary, ByteLevel) else _CharacterCounter)(vocabulary)
+
+
+class _CharacterCounter(PrefixCounter):
+    """A character that is no token falls back on one token for each of its bytes."""
+
+    def _count(self, text: str, counts: list[int]) -> None:
+        for is_known, run in groupby(text.replace(" ", SPACE), self._vocabulary.has):
+            if is_known:
+                counts += self._count_letters("".join(run), counts.pop())
+            else:
+                counts += accumulate((len(c.encode()) for c in run), initial=counts.pop())
+
+
+class _ByteCounter(PrefixCounter):
+    """Pieces come from the tokenizer's pattern, which may split a prefix unlike its whole text."""
+
+    def __init__(self, vocabulary: ByteLevel):
+        super().__init__(vocabulary)
+        longest_first = sorted(vocabulary.special, key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+
+    def _count(self, text: str, counts: list[int]) -> None:
         origin, done = len(counts) - 1, 0
         for special in self._special.finditer(text):
             # Until its last character, a special token is ordinary text.
@@ -88,9 +134,9 @@ class PrefixCounter:
         self._count_ordinary(text[done:], counts)
 
     def _count_ordinary(self, text: str, counts: list[int]) -> None:
-        origin, pieces = len(counts) - 1, self._split(text)
+        origin, pieces = len(counts) - 1, self._vocabulary.split(text)
         for piece, (start, end) in pieces:
-            by_byte = self._count_bytes(piece, counts[-1])
+            by_byte = self._count_letters(piece, counts[-1])
             if piece in LONG_CONTRACTIONS:
                 by_byte[2] = by_byte[1] + 1
             if len(piece) == end - start:
@@ -104,22 +150,13 @@ class PrefixCounter:
                 self._count_ordinary(run[0], alone)
                 counts[origin + run.end()] = alone[-1]
 
-    def _count_bytes(self, piece: str, before: int) -> list[int]:
-        """The count at every prefix of a piece, which has one letter for each byte."""
-        last_tokens, counts, follows = [""], [before], self._follows
-        for start in range(len(piece)):
-            end = start + 1
-            while not follows(last_tokens[start], token := piece[start:end]):
-                start -= 1
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        return counts
 
-    def _encodes_to_itself(self, first: str, second: str) -> bool:
-        if self._model.token_to_id(second) is None:
-            return False
-        tokens = [token.value for token in self._model.tokenize(first + second)]
-        return tokens == ([first, second] if first else [second])
+def _fold_opening(tables: pa.Array) -> pa.Array:
+    """Count the space that the tokenizer puts in front with the text's own first character."""
+    steps, bounds = from_binaries(tables, np.int8)
+    openings, folded = bounds[:-1][np.diff(bounds) > 0], steps.copy()
+    folded[openings + 1] += steps[openings]
+    return to_binaries(np.delete(folded, openings), bounds - openings.searchsorted(bounds))
 
 
 def _tokens_in_prefixes(tables: pa.Array, characters: pa.Array) -> pa.Array:

@@ -1,20 +1,26 @@
+import base64
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
 
 from tarnworks.llm import byte_pairs, token_counts
 from tarnworks.llm.byte_pairs import ChunkMemory, default_tokenizer, token_ids
+from tarnworks.llm.vocabularies import read_definition, vocabulary_of
 from tests.llm.texts import ODD_TEXTS, documents, each, prose
 
 # The places where a prefix splits differently from its text: white space, contractions, specials.
 PARTS = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", " ", "　", "'", "'re"]
 PARTS += ["'ll", "'s", "a", "the", "ing", "é", "漢字", "😀", "12", ".", ",", "----", "\x00"]
-PARTS += ["<|", "<|endoftext|>"]
+PARTS += ["<|", "<|endoftext|>", "<s>", "▁", ";\r", "\U000f0000"]
+# How GPT-2 splits a text before merging.
+SPLITTING = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def tricky_texts(count: int) -> list[str]:
@@ -31,16 +37,33 @@ def prefix_table(spark):
     return token_counts.prefix_table("text", default_tokenizer())
 
 
-def test_every_prefix_has_the_count_of_its_own_encoding(spark, prefix_table, encode):
+@pytest.fixture(params=["byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"])
+def library(request, encode) -> tuple[str, Callable[[str], list[int]]]:
+    """The path of each kind of tokenizer, and how its own library encodes a text."""
+    path = Path(default_tokenizer()).with_name(request.param)
+    if path.suffix == ".model":
+        encode = SentencePieceProcessor(model_file=str(path)).encode
+    elif path.suffix == ".tiktoken":
+        lines = map(bytes.split, path.read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        own = tiktoken.Encoding("own", pat_str=SPLITTING, mergeable_ranks=ranks, special_tokens={})
+        encode = own.encode_ordinary
+    return str(path), encode
+
+
+def test_every_prefix_has_the_count_of_its_own_encoding(spark, library):
+    path, encode = library
     texts = [*ODD_TEXTS, *tricky_texts(800), prose(40, 1), "internationalisation " * 2, "=" * 200]
-    for text, table in zip(texts, each(spark, texts, prefix_table), strict=True):
+    tables = each(spark, texts, token_counts.prefix_table("text", path))
+    for text, table in zip(texts, tables, strict=True):
         assert counts_of(table) == [len(encode(text[: n + 1])) for n in range(len(text or ""))]
 
 
-def test_ids_are_the_librarys(spark, encode):
+def test_ids_are_the_librarys(spark, library):
+    path, encode = library
     texts = [*ODD_TEXTS, *tricky_texts(800), prose(2000, 2)]
-    found = each(spark, texts, token_ids("text", default_tokenizer()))
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == list(map(encode, texts))
+    for text, ids in zip(texts, each(spark, texts, token_ids("text", path)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encode(text or "")
 
 
 def test_very_long_texts_are_counted_whole(spark, prefix_table, encode):
@@ -72,8 +95,8 @@ def test_a_stored_table_answers_without_the_text(spark, prefix_table, encode, tm
 
 def test_a_full_memory_forgets_chunks_but_no_tokens(monkeypatch, encode):
     monkeypatch.setattr(byte_pairs, "KNOWN_CHUNKS", 50)
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    memory = ChunkMemory(tokenizer, token_counts.PrefixCounter(tokenizer))
+    vocabulary = vocabulary_of(read_definition(default_tokenizer()))
+    memory = ChunkMemory(vocabulary, token_counts.prefix_counter(vocabulary))
     for text in [prose(30, seed % 3) for seed in range(8)]:
         assert counts_of(memory.apply(pa.array([text]))[0].as_py())[-1] == len(encode(text))
 
@@ -86,7 +109,7 @@ def test_no_rows_and_broken_utf8(spark, prefix_table, encode):
     assert broken.select(total).first()[0] == len(encode("ab�"))
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_other_kinds_of_tokenizer_are_refused(name):
+def test_a_tokenizer_that_normalises_texts_is_refused():
+    lower_casing = Path(default_tokenizer()).with_name("word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level BPE"):
-        token_counts.prefix_table("text", str(Path(default_tokenizer()).with_name(name)))
+        token_counts.prefix_table("text", str(lower_casing))
