@@ -24,7 +24,7 @@ from tarnworks.llm.vocabularies import Vocabulary, read_definition, vocabulary_o
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # What a Python worker remembers, in chunks and in bytes, and the text that it takes on at once.
 KNOWN_CHUNKS, KNOWN_BYTES = 800_000, 48 * MIB
-BLOCK_BYTES = 5 * MIB
+BLOCK_BYTES = 5 * MIB // 2
 
 ChunkFunction = Callable[[list[str]], pa.ListArray]
 

@@ -59,6 +59,7 @@ def map_column(
     def by_blocks(*arrays: pa.Array) -> pa.Array:
         blocks = text_slices(arrays[0], block_bytes)
         parts = [function(*[array[rows] for array in arrays]).cast(arrow_kind) for rows in blocks]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, arrow_kind).combine_chunks()
 
     return F.arrow_udf(by_blocks, kind)(*columns)
