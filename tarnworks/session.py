@@ -21,6 +21,12 @@ LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet pages carry checksums, so local and mounted folders need no checksum file per data file.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _scope: ContextVar[list[str] | None] = ContextVar("scope", default=None)
 
 
@@ -85,7 +91,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "rows")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,7 +10,7 @@ from tarnworks.functions.text import NULL_LABEL, folder_label
 from tarnworks.plans.key_hashes import with_key_hashes
 from tarnworks.plans.layout import Layout
 from tarnworks.schemas import STRING
-from tarnworks.session import scratch_scope
+from tarnworks.session import NO_CHECKSUM_FILES, scratch_scope
 from tarnworks.sources.paths import list_files
 from tarnworks.tables import footers
 from tarnworks.tables.distribution import ROW_ID, FilePlanner, distribute
@@ -19,12 +19,6 @@ from tarnworks.tables.statistics import kept_statistics, metrics_modes
 # Each partition has one folder, such as part=485688@NORD. Nested folders would only add listings.
 FOLDER = "part"
 
-# Parquet pages carry checksums, so local and mounted folders need no checksum file per data file.
-NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def write_files(
     rows: DataFrame,
