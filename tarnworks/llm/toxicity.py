@@ -5,8 +5,8 @@ toxic unless all its sentences are clean: the noisy-or of multiple-instance lear
 maximises the likelihood of the documents' labels under that rule, which pins the blame on sentences
 although none of them is labelled.
 
-A word weighs as its most telling *feature*, which is the word itself or one of its stems. So an
-insult is known in forms that no labelled text has.
+Words and their stems are *features*. A word weighs as its most telling one, so an insult is known
+in forms that no labelled text has. A form that the labels do speak against adds its own weight.
 
 Scoring reads whole texts one by one, without a shuffle. A text that is null, empty or without words
 has no sentence and scores 0.
@@ -40,7 +40,7 @@ MIN_EVIDENCE, MAX_FEATURES = 6.0, 20_000
 # A text votes for a stem once with each of its forms, up to this many times.
 MAX_VOTES = 3
 # The Gaussian priors of the weights and of the bias.
-MAX_PRIOR_WEIGHT, WEIGHT_PRECISION = 12.0, 0.1
+MAX_PRIOR_WEIGHT, WEIGHT_PRECISION = 12.0, 0.03
 PRIOR_BIAS, BIAS_PRECISION = -9.0, 0.1
 
 
@@ -88,12 +88,15 @@ class ToxicityModel:
         return docs.where(self.score(text_col, threshold)["score"] < threshold)
 
     def bags(self, sentences: Sentences) -> Bags:
-        """The most telling feature of each word that has any, in the order of the words."""
+        """Each word's most telling feature and, if that is a stem, its own, in the words' order."""
         hashes, unknown = sentences.features(), len(self.features)
-        ranks = pc.index_in(hashes.ravel(), value_set=pa.array(self.features)).fill_null(unknown)
-        feature = ranks.to_numpy().reshape(hashes.shape).min(axis=0)
-        known = feature != unknown
-        return Bags(feature[known], owners(sentences.bounds)[known], np.diff(sentences.text_bounds))
+        found = pc.index_in(hashes.ravel(), value_set=pa.array(self.features))
+        ranks = found.fill_null(unknown).to_numpy().reshape(hashes.shape)
+        own, best = ranks[0], ranks.min(axis=0)
+        chosen = np.column_stack([best, np.where(own == best, unknown, own)])
+        word, kind = np.nonzero(chosen != unknown)
+        sentence = owners(sentences.bounds)[word]
+        return Bags(chosen[word, kind], sentence, np.diff(sentences.text_bounds))
 
     def hazards(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
         """-log P(clean) of each sentence and of each text. Under noisy-or, the former add up."""
