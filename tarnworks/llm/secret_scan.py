@@ -9,8 +9,9 @@ Texts are scanned whole and one by one, without a shuffle. A null or empty text
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -76,9 +77,18 @@ OPERAND = re.compile(
     rf"[rbfu]{{0,2}}(?P<string>{STRING})|\$\{{(?P<braced>{NAME})\}}|(?P<name>{NAME})"
 )
 JOINER = re.compile(r"""\s*(?:\+|\|\|)\s*|[ \t]+\.[ \t]+|[ \t]*(?=["'$])""")
-# An unquoted value is one only if it ends its line, statement, element or parameter. Else it is
-# prose. It has = only as padding, so that a row of assignments isn't read again for each of them.
-BARE_VALUE = re.compile(r"""[^\s"'`,;:&=<>()\[\]{}]+=*(?=[ \t]*(?:[\r\n;<&]|\Z)|[ \t]+(?:#|--))""")
+# Unquoted text, and whether it ends its line, statement or element.
+BARE_RUN = re.compile(
+    r"""[^\s"'`,;<>()\[\]{}]*(?=(?P<closed>[ \t]*(?:[\r\n;<&]|\Z)|[ \t]+(?:#|--))?)"""
+)
+# What precedes the name of a parameter in a URL.
+IN_QUERY = re.compile(r"(?<=\?)|(?<=[^&\s]&)|(?<=&amp;)|(?<=[\w/]#)")
+# Text up to an ampersand, and whether a parameter follows that.
+UP_TO_AMPERSAND = re.compile(r"[^&]*(?=(?P<parameter>&(?:amp;)?[\w.%-]+=)?)")
+# Only a value without an inner assignment sign can be a name or a placeholder.
+ONE_PIECE = re.compile(r"[^:=]*[:=]*")
+# Values with the same end share their character counts in blocks of this length.
+COUNT_BLOCK = 256
 INTERPOLATION = re.compile(rf"\$?\{{({NAME})\}}|\$([A-Za-z_]\w*)")
 
 SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
@@ -93,13 +103,63 @@ class Span(NamedTuple):
     score: float
 
 
-class Constant(NamedTuple):
-    """A known value: how often it has each character, and the literals or constants it joins."""
+@dataclass(eq=False)
+class Constant:
+    """A known value: a way to count its characters, and the literals or constants it joins."""
 
-    characters: Counter
+    count: Callable[[], Counter]
     span: tuple[int, int] | None = None
     parts: tuple["Constant", ...] = ()
 
+    @cached_property
+    def characters(self) -> Counter:
+        """How often the value has each character."""
+        return self.count()
+
+
+class BareValues:
+    """The unquoted values of a text, to be asked for from left to right.
+
+    In a row like ``a=b=c:d`` each value holds all later ones. Their common end is found once and
+    their counts are shared, so the row takes linear time.
+    """
+
+    def __init__(self, text: str):
+        self._text = text
+        self._stretches: dict[re.Pattern, re.Match] = {}
+        self._tails: dict[int, list[Counter]] = {}
+
+    def after(self, target: re.Match) -> Constant | None:
+        """The target's value, unless that is prose, a placeholder or the name of something."""
+        start, end = target.end(), self._end(target)
+        if not ONE_PIECE.fullmatch(self._text, start, end):
+            return Constant(partial(self._count, start, end), (start, end))
+        is_reference = _is_reference(self._text[start:end].removesuffix(":"))
+        return None if is_reference else _literal(self._text, start, end)
+
+    def _end(self, target: re.Match) -> int:
+        """A value ends with its line, statement, element or parameter. Prose ends at its start."""
+        start = target.end()
+        run, piece = self._stretch(BARE_RUN, start), self._stretch(UP_TO_AMPERSAND, start)
+        is_closed = run.start("closed") >= 0
+        if piece.end() >= run.end():
+            return run.end() if is_closed else start
+        in_query = target[0].endswith("=") and IN_QUERY.match(self._text, target.start())
+        in_form = not is_closed and piece.start("parameter") >= 0
+        return piece.end() if in_query or in_form else run.end()
+
+    def _stretch(self, pattern: re.Pattern, start: int) -> re.Match:
+        if pattern not in self._stretches or self._stretches[pattern].end() < start:
+            self._stretches[pattern] = pattern.match(self._text, start)
+        return self._stretches[pattern]
+
+    def _count(self, start: int, end: int) -> Counter:
+        tails, blocks = self._tails.setdefault(end, [Counter()]), (end - start) // COUNT_BLOCK
+        while len(tails) <= blocks:
+            first = end - len(tails) * COUNT_BLOCK
+            tails.append(tails[-1] + Counter(self._text[first : first + COUNT_BLOCK]))
+        return tails[blocks] + Counter(self._text[start : end - blocks * COUNT_BLOCK])
+
 
 def find_secrets(text: Column | str, min_score: float = MIN_SCORE) -> Column:
     """The text's secrets as (kind, start, end, score), by start and then in the order of `KINDS`.
@@ -119,13 +179,16 @@ def sensitive_literals(text: str, min_score: float = MIN_SCORE) -> Iterator[Span
     """Follow the assignments in order, and yield the literals of what reaches a sensitive name."""
     constants: dict[str, Constant | None] = {}
     reported: dict[int, Constant] = {}
+    bare_values = BareValues(text)
     for target in TARGET.finditer(text):
         name = _bare_name(target[target.lastindex])
-        parts = _right_side(text, target.end(), constants)
+        parts = _right_side(text, target.end(), constants, bare_values.after(target))
         if "+=" in target[0] and constants.get(name):
             parts.insert(0, constants[name])
         constants[name] = value = _joined(parts) if parts else None
-        if not value or (score := _name_score(name) * _value_score(value)) < min_score:
+        if not value or (name_score := _name_score(name)) < min_score:
+            continue
+        if (score := name_score * _value_score(value)) < min_score:
             continue
         while parts:
             if id(part := parts.pop()) not in reported:
@@ -136,10 +199,14 @@ def sensitive_literals(text: str, min_score: float = MIN_SCORE) -> Iterator[Span
                     yield Span(kind, *part.span, score)
 
 
-def _right_side(text: str, start: int, constants: dict) -> list[Constant]:
-    """The literals and known names that are joined into one value at ``start``."""
-    parts, place = [], start
+def _right_side(text: str, start: int, constants: dict, bare: Constant | None) -> list[Constant]:
+    """The literals and known names that are joined into one value at ``start``.
+
+    ``bare`` is the same place read as an unquoted value. It counts if it is more than those names.
+    """
+    parts, place, end = [], start, start
     while operand := OPERAND.match(text, place):
+        end = operand.end()
         if operand["string"]:
             quote = 3 if operand["string"].startswith(('"""', "'''")) else 1
             inside = operand.start("string") + quote, operand.end() - quote
@@ -149,8 +216,8 @@ def _right_side(text: str, start: int, constants: dict) -> list[Constant]:
         if not (joiner := JOINER.match(text, operand.end())):
             break
         place = joiner.end()
-    if not parts and (bare := BARE_VALUE.match(text, start)) and not _is_reference(bare[0]):
-        parts.append(_literal(text, *bare.span()))
+    if bare and (not parts or bare.span[1] > end):
+        parts.append(bare)
     return [part for part in parts if part]
 
 
@@ -166,13 +233,14 @@ def _template(text: str, start: int, end: int, constants: dict) -> Iterator[Cons
 def _literal(text: str, start: int, end: int) -> Constant | None:
     value = text[start:end]
     is_blank = not value or (len(value) > 2 and PLACEHOLDER.fullmatch(value))
-    return None if is_blank else Constant(Counter(value), (start, end))
+    return None if is_blank else Constant(partial(Counter, value), (start, end))
 
 
 def _joined(parts: list[Constant]) -> Constant:
     if len(parts) == 1:
         return parts[0]
-    return Constant(sum((part.characters for part in parts), Counter()), parts=tuple(parts))
+    characters = sum((part.characters for part in parts), Counter())
+    return Constant(lambda: characters, parts=tuple(parts))
 
 
 def _bare_name(name: str) -> str:

@@ -37,6 +37,23 @@ FOUND = {
     "appended": ('token = "k3J"\ntoken += "x9Q7"', [("flow", "k3J"), ("literal", "x9Q7")]),
     "interpolated": ('A=k3Jx9Q7\nAPI_KEY="${A}-eu"', [("flow", "k3Jx9Q7"), ("literal", "-eu")]),
     "reassigned": ('a = "first-one"\na = "second-1"\nsecret = a', [("flow", "second-1")]),
+    "colon": ("DB_PASS=p@ss:w0rd", [("literal", "p@ss:w0rd")]),
+    "address as value": (
+        "DSN=postgres://ann:x9kQ2z@host/db", [("literal", "postgres://ann:x9kQ2z@host/db")]
+    ),
+    "number first": ("BOT_TOKEN=123456789:AAHk3Jx9Q", [("literal", "123456789:AAHk3Jx9Q")]),
+    "ampersand": ("DB_PASS=x9kQ2z&Lm4\nPORT=1", [("literal", "x9kQ2z&Lm4")]),
+    "equals sign": ("[db]\npwd = x9=kQ&2z=Lm4 ; old", [("literal", "x9=kQ&2z=Lm4")]),
+    "query in a value": ("dsn: db://host?u=ann&p=x9kQ", [("literal", "db://host?u=ann&p=x9kQ")]),
+    "unquoted chain": ("A=p@ss:w0rd&1\nDB_PASS=$A", [("flow", "p@ss:w0rd&1")]),
+    "starts like a name": (
+        "postgres:\n  dsn: postgres://ann:x9kQ2z@db", [("literal", "postgres://ann:x9kQ2z@db")]
+    ),
+    "first parameter": ("https://host/x?pwd=p@ss:w0rd&page=2", [("literal", "p@ss:w0rd")]),
+    "escaped address": ("/x?a=1&amp;pwd=x9kQ2z&amp;b=2", [("literal", "x9kQ2z")]),
+    "form": ('curl -d "pwd=x9kQ2z&page=2" host', [("literal", "x9kQ2z")]),
+    "before a command": ("DB_PASS=x9kQ2z&Lm4 ./run", [("literal", "x9kQ2z&Lm4")]),
+    "commands": ("export DB_PASS=p@ss:w0rd && ./run", [("literal", "p@ss:w0rd")]),
 }
 CLEAN = [
     'greeting = "x9!kQ2#z"',
@@ -52,6 +69,8 @@ CLEAN = [
     '<add key="Greeting" value="x9!kQ2#z"/>',
     'columns = ("password", "created_at")',
     "db.setPassword(prompt.read())",
+    "if token := args.token:",
+    "The secret: 12:30:45 is when it starts.",
 ]
 
 
@@ -81,6 +100,16 @@ def test_long_repetitive_texts_take_linear_time(part):
     assert not list(sensitive_literals("x=" + part * 100_000 + ","))
 
 
+@pytest.mark.parametrize("part", ["a=", "a:", "a=1&", "?a=", "a=my_"])
+def test_a_long_row_of_assignments_is_one_whole_value(part):
+    text = "pwd=" + part * 100_000 + "x9kQ2z"
+    assert [(span.start, span.end) for span in sensitive_literals(text)] == [(4, len(text))]
+
+
+def test_a_long_row_of_sensitive_names_takes_linear_time():
+    assert not list(sensitive_literals("key=" * 20_000 + "0" * 2_000_000))
+
+
 def test_pattern_matches_are_those_of_the_plain_expressions(spark):
     draw = random.Random(4)
     parts = ["password", "API_key", "apikey", "Token", "toKen", "=", ":", " ", '"', "'", "\n"]
@@ -109,6 +138,7 @@ def test_redaction_masks_overlapping_secrets_once(spark):
         f'é token = "{HEX}" and {ACCESS}': 'é token = "***" and ***',
         f"{HEX}\na = 'x9!kQ2#z'\npwd = a": "***\na = '***'\npwd = a",
         'password = "abcdef!gh"': 'password = "***"',
+        "BOT_TOKEN=123456789:AAHk3Jx9Q\nDB_PASS=x9kQ2z&Lm4": "BOT_TOKEN=***\nDB_PASS=***",
         **{text: text for text in ODD_TEXTS},
     }
     assert each(spark, cases, redact_secrets(F.col("text"), "***")) == list(cases.values())
