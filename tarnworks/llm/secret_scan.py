@@ -33,6 +33,10 @@ PATTERNS = {
 # A literal is assigned to its sensitive name directly, or flows there through other names.
 KINDS = (*PATTERNS, "literal", "flow")
 MIN_SCORE, MIN_LENGTH = 0.5, 6
+# A value reads as prose if spaces make up more than this share of it. A few alone never do.
+PROSE_SPACE_SHARE, FEW_SPACES = 0.1, 3
+# What prose keeps of its score: enough for varied words under a strong name, as in a passphrase.
+PROSE_WEIGHT = 0.6
 
 # How strongly a name suggests a credential, by its last words.
 SENSITIVE_NAMES = {
@@ -47,7 +51,8 @@ NAME_ENDINGS = r"(_?\d+|_(value|string|str|hex|b64|base64|prod|dev|test|old|new)
 # Values that stand in for a credential.
 PLACEHOLDER = re.compile(
     r"\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|%\(?\w+[%)]s?|(.)\1*"
-    r"|(?i:change_?me|example|redacted|undefined|required|string|(your|my)[-_ ].*)"
+    r"|(?i:change_?me|example|redacted|undefined|required|string|(your|my)[-_].*"
+    r"|(your|my) (?=.*\b(pass(word|phrase)?|pwd|secret|credential|token|key|here)s?\b).*)"
 )
 
 NAME = r"\$?[A-Za-z_][\w.-]*"
@@ -77,6 +82,11 @@ OPERAND = re.compile(
     rf"[rbfu]{{0,2}}(?P<string>{STRING})|\$\{{(?P<braced>{NAME})\}}|(?P<name>{NAME})"
 )
 JOINER = re.compile(r"""\s*(?:\+|\|\|)\s*|[ \t]+\.[ \t]+|[ \t]*(?=["'$])""")
+# A PEM block marks its own end, so it may span lines in any quotes, as a YAML block, or bare.
+PEM_BLOCK = re.compile(
+    r"""(?:["'`]|[|>][+-]?)?\s*"""
+    r"(-----BEGIN [A-Z0-9 ]+-----[^-]*(?:-(?!----)[^-]*)*-----END [A-Z0-9 ]+-----)"
+)
 # Unquoted text, and whether it ends its line, statement or element.
 BARE_RUN = re.compile(
     r"""[^\s"'`,;<>()\[\]{}]*(?=(?P<closed>[ \t]*(?:[\r\n;<&]|\Z)|[ \t]+(?:#|--))?)"""
@@ -131,6 +141,8 @@ class BareValues:
 
     def after(self, target: re.Match) -> Constant | None:
         """The target's value, unless that is prose, a placeholder or the name of something."""
+        if block := PEM_BLOCK.match(self._text, target.end()):
+            return _literal(self._text, *block.span(1))
         start, end = target.end(), self._end(target)
         if not ONE_PIECE.fullmatch(self._text, start, end):
             return Constant(partial(self._count, start, end), (start, end))
@@ -264,13 +276,15 @@ def _name_score(name: str) -> float:
 
 
 def _value_score(value: Constant) -> float:
-    """From 0.5 for a monotonous value to 1 for 64 bits of entropy. Sentences get half of that."""
+    """From 0.5 for a monotonous value to 1 for 64 bits of entropy. Prose gets a part of that."""
     length = value.characters.total()
     if length < MIN_LENGTH:
         return 0.0
     shares = [count / length for count in value.characters.values()]
     bits = -sum(share * math.log2(share) for share in shares if share) * min(length, 64)
-    return (0.5 + min(bits / 128, 0.5)) * (0.49 if value.characters[" "] > 3 else 1.0)
+    spaces = value.characters[" "]
+    is_prose = spaces > FEW_SPACES and spaces / length > PROSE_SPACE_SHARE
+    return (0.5 + min(bits / 128, 0.5)) * (PROSE_WEIGHT if is_prose else 1.0)
 
 
 def _scan(texts: pa.Array, min_score: float) -> list[list[Span]]:

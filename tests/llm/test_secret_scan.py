@@ -1,7 +1,10 @@
 """Every credential in this file is made up for the tests."""
 
+import base64
+import json
 import random
 import re
+from textwrap import indent
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,10 @@ from tarnworks.llm.secret_scan import PATTERNS, find_secrets, redact_secrets, se
 from tests.llm.texts import ODD_TEXTS, each, prose
 
 ACCESS, HEX = "AKIA" + "MADEUP00" * 2, "0123456789abcdef" * 2
+# Made up for the tests: random bytes that are no key, and words that unlock nothing.
+PEM_BODY = base64.encodebytes(random.Random(2).randbytes(300)).decode()
+PEM = f"-----BEGIN PRIVATE KEY-----\n{PEM_BODY}-----END PRIVATE KEY-----"
+PHRASE = "maple orbit velvet canyon thimble"
 
 FOUND = {
     "python": ('db_pass: str = "hunter two!"', [("literal", "hunter two!")]),
@@ -54,6 +61,21 @@ FOUND = {
     "form": ('curl -d "pwd=x9kQ2z&page=2" host', [("literal", "x9kQ2z")]),
     "before a command": ("DB_PASS=x9kQ2z&Lm4 ./run", [("literal", "x9kQ2z&Lm4")]),
     "commands": ("export DB_PASS=p@ss:w0rd && ./run", [("literal", "p@ss:w0rd")]),
+    "pem in json": (
+        json.dumps({"type": "service_account", "private_key": PEM}),
+        [("literal", json.dumps(PEM)[1:-1])],
+    ),
+    "pem in python": (f'signing_key = """{PEM}"""', [("literal", PEM)]),
+    "pem under a weak name": (f'key = """{PEM}"""', [("literal", PEM)]),
+    "pem in an env file": (f'PRIVATE_KEY="{PEM}"\nPORT=1', [("literal", PEM)]),
+    "pem in go": (f"privateKey := `\n{PEM}\n`", [("literal", PEM)]),
+    "pem in yaml": (
+        f"private_key: |\n{indent(PEM, ' ' * 8)}\n", [("literal", indent(PEM, " " * 8).lstrip())]
+    ),
+    "five words": (f'passphrase = "{PHRASE}"', [("literal", PHRASE)]),
+    "five short words": ('WIFI_PASS="red fox ate my hat"', [("literal", "red fox ate my hat")]),
+    "own words": ('passphrase = "my dog has five legs"', [("literal", "my dog has five legs")]),
+    "few spaces": ('auth = "x9! kQ2 #zL m4"', [("literal", "x9! kQ2 #zL m4")]),
 }
 CLEAN = [
     'greeting = "x9!kQ2#z"',
@@ -70,6 +92,10 @@ CLEAN = [
     'columns = ("password", "created_at")',
     "db.setPassword(prompt.read())",
     "if token := args.token:",
+    'key = "the name under which a row is stored"',
+    'auth = "ask the front desk for a visitor badge"',
+    'secret = "no no no no no no"',
+    'api_key = "your API key goes in this place"',
     "The secret: 12:30:45 is when it starts.",
 ]
 
@@ -110,6 +136,10 @@ def test_a_long_row_of_sensitive_names_takes_linear_time():
     assert not list(sensitive_literals("key=" * 20_000 + "0" * 2_000_000))
 
 
+def test_pem_blocks_without_an_end_take_linear_time():
+    assert not list(sensitive_literals("key: |\n-----BEGIN PRIVATE KEY-----\nAB12\n" * 50_000))
+
+
 def test_pattern_matches_are_those_of_the_plain_expressions(spark):
     draw = random.Random(4)
     parts = ["password", "API_key", "apikey", "Token", "toKen", "=", ":", " ", '"', "'", "\n"]
