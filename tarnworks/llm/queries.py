@@ -55,7 +55,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         read_table(spark, data_dir, "documents")
-        .select("doc_id", find_secrets("text").alias("found"))
+        .select("doc_id", find_secrets("text", whole_matches=True).alias("found"))
         .select(
             "doc_id",
             *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],

@@ -173,12 +173,16 @@ class BareValues:
         return tails[blocks] + Counter(self._text[start : end - blocks * COUNT_BLOCK])
 
 
-def find_secrets(text: Column | str, min_score: float = MIN_SCORE) -> Column:
+def find_secrets(
+    text: Column | str, min_score: float = MIN_SCORE, whole_matches: bool = False
+) -> Column:
     """The text's secrets as (kind, start, end, score), by start and then in the order of `KINDS`.
 
     Matches of the patterns score 1. A literal in the very place of such a match isn't listed again.
+    With ``whole_matches``, an 'assign' span begins at its keyword instead of its value.
     """
-    return map_column(partial(_find, min_score=min_score), [whole_text(text)], SPANS)
+    find = partial(_find, min_score=min_score, whole_matches=whole_matches)
+    return map_column(find, [whole_text(text)], SPANS)
 
 
 def redact_secrets(text: Column, mask: str = "[SECRET]", min_score: float = MIN_SCORE) -> Column:
@@ -287,28 +291,31 @@ def _value_score(value: Constant) -> float:
     return (0.5 + min(bits / 128, 0.5)) * (PROSE_WEIGHT if is_prose else 1.0)
 
 
-def _scan(texts: pa.Array, min_score: float) -> list[list[Span]]:
+def _scan(texts: pa.Array, min_score: float, whole_matches: bool = False) -> list[list[Span]]:
     """Each text's spans. Arrow's faster engine first tells which texts have any match at all."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
+    taken: set[tuple[int, int, int]] = set()
 
-    def holding(pattern: str) -> Iterator[tuple[list[Span], str]]:
+    def holding(pattern: str) -> Iterator[tuple[int, str]]:
         matching = pc.match_substring_regex(texts, pattern.replace("(?ai:", "(?i:"))
         for row in pc.indices_nonzero(matching).to_pylist():
-            yield found[row], texts[row].as_py()
+            yield row, texts[row].as_py()
 
     for kind, (pattern, length) in PATTERNS.items():
-        for spans, text in holding(pattern):
-            matches = re.finditer(pattern, text)
-            spans += [Span(kind, *m.span(1), 1.0) for m in matches if len(m[1]) >= length]
-    for spans, text in holding(TARGET_MARK):
-        taken = {(span.start, span.end) for span in spans}
-        spans += [s for s in sensitive_literals(text, min_score) if (s.start, s.end) not in taken]
+        for row, text in holding(pattern):
+            for match in re.finditer(pattern, text):
+                if len(match[1]) >= length:
+                    found[row].append(Span(kind, *match.span(0 if whole_matches else 1), 1.0))
+                    taken.add((row, *match.span(1)))
+    for row, text in holding(TARGET_MARK):
+        literals = sensitive_literals(text, min_score)
+        found[row] += [span for span in literals if (row, span.start, span.end) not in taken]
     return [sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end)) for spans in found]
 
 
-def _find(texts: pa.Array, min_score: float) -> pa.Array:
+def _find(texts: pa.Array, min_score: float, whole_matches: bool) -> pa.Array:
     fields = zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64()))
-    return pa.array(_scan(texts, min_score), pa.list_(pa.struct(fields)))
+    return pa.array(_scan(texts, min_score, whole_matches), pa.list_(pa.struct(fields)))
 
 
 def _redact(texts: pa.Array, mask: str, min_score: float) -> pa.Array:

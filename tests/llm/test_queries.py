@@ -86,6 +86,24 @@ def test_secret_counts_match_sql(results, tables):
         assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
 
 
+def test_the_secret_digest_covers_whole_matches_in_order_of_their_starts(spark, tmp_path):
+    # Every credential here is made up for the test.
+    cases = {
+        f"😀 token = {'ab' * 12}": ("assign:2:34,hex:10:34", ""),
+        f"my_API_key': 'AKIA{'MADEUP00' * 2}'": ("assign:3:34,access:14:34", ""),
+        f"{'0' * 23}apikey=abcdef": ("hex:0:24,assign:23:36", ""),
+        'secret="abc123"\npwd="x9!kQ2#z"': ("assign:0:14", ",literal:21:29"),
+        "password=abc12": ("", ""),
+        None: ("", ""),
+    }
+    texts = pa.table({"doc_id": range(len(cases)), "text": list(cases)})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id")
+    assert found.select("base_sha256", "spans").collect() == [
+        (hashlib.sha256(base.encode()).hexdigest(), base + added) for base, added in cases.values()
+    ]
+
+
 def test_held_out_languages_are_right(results, docs):
     rows = rows_of(results["document_languages"])
     assert {row["doc_id"]: row["held_out"] for row in rows} == {
