@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +114,9 @@ class _Run:
     def _load_claims(self) -> list[str]:
         """Mark the jobs and load each batch without a receipt; return the committed batches.
 
-        Each table loads one batch at a time, in order, and the tables do so together.
+        The tables' oldest batches go first, so that none waits for another table's backlog. All
+        later ones then share one read and one write, and are committed one by one, in order. A
+        pass for each would read the path lists, the ledger and a landing table again every time.
         """
         batches, _ = side_by_side(self.loader.spark, [self._mark, lambda: self._path_lists])
         table_names = {batch.batch_id: batch.table_name for batch in batches}
@@ -133,8 +134,8 @@ class _Run:
                 queues[table_name].append(batch_id)
             elif not is_committed(batch_id):
                 log.error("%s fails, since some of its jobs were taken from it", batch_id)
-        for turn in zip_longest(*queues.values()):
-            together_or_alone([batch_id for batch_id in turn if batch_id], attempt)
+        together_or_alone([queue[0] for queue in queues.values()], attempt)
+        together_or_alone([later for queue in queues.values() for later in queue[1:]], attempt)
         return [batch_id for batch_id in tables if is_committed(batch_id)]
 
     def _mark(self) -> list[Row]:

@@ -29,7 +29,7 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
 def together_or_alone(
     names: Sequence[str], attempt: Callable[[Sequence[str]], Result]
 ) -> list[Result]:
-    """Attempt all named tables or batches in one go and, if that fails, each on its own.
+    """Attempt all named tables or batches in one go and, if that fails, each half in turn.
 
     Returns the results of the attempts that succeeded, so a broken one never stops the others.
     ``attempt`` must be safe to repeat.
@@ -42,5 +42,6 @@ def together_or_alone(
         if len(names) == 1:
             log.error("%s failed: %s", names[0], error)
             return []
-        log.warning("%s failed together; trying each on its own", ", ".join(names))
-    return [result for name in names for result in together_or_alone([name], attempt)]
+        log.warning("%s to %s failed together; trying them in halves", names[0], names[-1])
+    halves = names[: len(names) // 2], names[len(names) // 2 :]
+    return [result for half in halves for result in together_or_alone(half, attempt)]

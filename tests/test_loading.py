@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -18,9 +19,10 @@ from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.plans.bounds import RecoveryBounds, due_for_append
 from tarnworks.plans.layout import DAILY, HOURLY
 from tarnworks.schemas import JOB, LANDING_ROW, RECORD, STRING, struct
-from tarnworks.sources.landing import LandingFiles
+from tarnworks.sources.landing import LandingFiles, LandingTable
 from tarnworks.sources.outputs import read_saved
 from tarnworks.sources.paths import read_listed
+from tarnworks.steps import together_or_alone
 from tarnworks.tables.lake import Lake
 from tarnworks.tables.table import Table
 from tests import plain
@@ -197,6 +199,36 @@ def test_a_tables_batches_are_read_one_at_a_time_and_fail_alone(loader_of, land,
     assert by_key(outcomes.select("k_1", "reason"), "k_1") == {0: ("batch_failed",), 1: (None,)}
 
 
+def test_a_backlog_is_read_once_and_committed_batch_by_batch(spark, loader_of, monkeypatch):
+    rows = [record(file_path=str(n), cnt_1=n, par_b=b) for n in range(5) for b in ("M", None)]
+    loader = loader_of(*[job(n, FRESH, [str(n), "0"]) for n in range(5)])
+    loader = replace(loader, landing=LandingTable(frame(spark, rows, LANDING_ROW)))
+    read, scans = LandingTable.read, []
+    monkeypatch.setattr(LandingTable, "read", lambda *given: scans.append(given) or read(*given))
+    append_waiting_jobs(loader, RUN_AT, jobs_per_batch=1)
+
+    assert len(scans) == 2
+    receipts = [f"append_202506100400_{n:04d}_table_a" for n in range(1, 6)]
+    assert [each.batch_id for each in plain.commits(loader.lake.table("table_a"))] == receipts
+    assert by_key(stored_batches(loader.lake, "table_a"), "batch_id") == {
+        receipt: (1, 2 if n else 1, n) for n, receipt in enumerate(receipts)
+    }
+    assert quarantine_table(loader.lake).read().count() == 9
+
+
+def test_one_broken_batch_among_many_is_found_in_few_attempts():
+    names, attempts = [f"{n:03d}" for n in range(256)], []
+
+    def attempt(some):
+        attempts.append(some)
+        if "100" in some:
+            raise OSError("the store is down")
+        return some
+
+    done = [name for some in together_or_alone(names, attempt) for name in some]
+    assert done == names[:100] + names[101:] and len(attempts) == 17
+
+
 def test_a_restart_leaves_jobs_to_the_run_that_took_them_meanwhile(loader_of, land, monkeypatch):
     jobs = [job(n, FRESH, [land(f"{n}.parquet", record(id_1=str(n)))]) for n in (1, 2)]
     loader = loader_of(*jobs)
