@@ -11,10 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tarnworks.functions.numbers import MIB
 from tarnworks.operators.arrow import Batches, map_batches
 from tarnworks.operators.joins import lookup, lookup_table
-from tarnworks.schemas import RECORD, STRING, struct
+from tarnworks.schemas import BOOLEAN, RECORD, STRING, struct
+from tarnworks.session import materialize_measured
 from tarnworks.sources.inputs import literal_rows
 from tarnworks.sources.paths import decoded_path, qualified_path, read_files
 from tarnworks.sources.storage import open_file
@@ -28,6 +31,12 @@ SIGNATURES = {"parquet": b"PAR1", "orc": b"ORC", "avro": b"Obj\x01"}
 UNUSABLE_PATH = re.compile(r"^(?!\w+:/)|/\.\./|/[._][^/]*\Z|\._COPYING_\Z")
 READ_FAILURE = re.compile(r"\[FAILED_READ_FILE.*? reading file (\S+)\. .*")
 
+# Up to this size, setting up Spark's reader for a file takes longer than reading it.
+SMALL_FILE_BYTES, SMALL_FILE_ROWS = MIB // 4, 1000
+# A task hands on the records of small files once it holds this many files or bytes.
+BLOCK_FILES, BLOCK_BYTES = 256, 8 * MIB
+ARROW_RECORD = to_arrow_schema(RECORD)
+
 
 class Landing(Protocol):
     """A source of records by ``file_path``."""
@@ -69,13 +78,22 @@ class LandingFiles:
     locate: Callable[[Column], Column] | None = None
 
     def read(self, listed: DataFrame) -> DataFrame:
-        """Join each ``listed`` row to the records of its file."""
-        located = lookup_table(self._located(listed))
-        records = read_files(located.selectExpr("_path AS file_path"), RECORD, self.file_format)
-        named = with_source_row_ids(records).withColumn("_path", decoded_path())
-        unlisted = F.raise_error(F.concat(F.lit("no job lists a file as "), "_path"))
-        joined = lookup(named, located, ["_path"])
-        return joined.withColumn("file_path", F.coalesce("file_path", unlisted)).drop("_path")
+        """Join each ``listed`` row to the records of its file.
+
+        A file scan takes every path through the driver. So small Parquet files of just the record's
+        columns are read by the tasks that hold their paths, and only the others are scanned.
+        """
+        located = self._located(listed)
+        if self.file_format != "parquet":
+            return self._scanned(located)
+        columns = struct(located.schema, RECORD, _is_read=BOOLEAN)
+        found, (unread,) = materialize_measured(
+            map_batches(_spread(located), _read_small_files, columns),
+            F.expr("count_if(NOT _is_read)"),
+        )
+        records = with_source_row_ids(found).where("_is_read").drop("_path", "_is_read")
+        others = found.where("NOT _is_read").select(located.columns)
+        return records.unionByName(self._scanned(others)) if unread else records
 
     def faults(self, listed: DataFrame, failure: Exception | None = None) -> DataFrame | None:
         """The executors open every file. Only after a failed read do they look deep inside."""
@@ -83,7 +101,7 @@ class LandingFiles:
         if failure and not message:
             return None
         spark, located = listed.sparkSession, self._located(listed)
-        paths = located.select("_path").repartition(spark.sparkContext.defaultParallelism, "_path")
+        paths = _spread(located.select("_path"))
         inspect = partial(_inspect, file_format=self.file_format, deeply=bool(message))
         found = map_batches(paths.distinct(), inspect, FAULT)
         if message:
@@ -96,6 +114,54 @@ class LandingFiles:
         path = self.locate(F.col("file_path")) if self.locate else F.col("file_path")
         return listed.withColumn("_path", qualified_path(listed.sparkSession, path))
 
+    def _scanned(self, located: DataFrame) -> DataFrame:
+        located = lookup_table(located)
+        records = read_files(located.selectExpr("_path AS file_path"), RECORD, self.file_format)
+        named = with_source_row_ids(records).withColumn("_path", decoded_path())
+        unlisted = F.raise_error(F.concat(F.lit("no job lists a file as "), "_path"))
+        joined = lookup(named, located, ["_path"])
+        return joined.withColumn("file_path", F.coalesce("file_path", unlisted)).drop("_path")
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Paths are short, so Spark would otherwise leave all their files to a few tasks."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "_path")
+
+
+def _read_small_files(batches: Batches) -> Iterator[list]:
+    """Each row beside every record of its file, or once beside nulls if the file wasn't read."""
+    nulls = pa.Table.from_pylist([{}], ARROW_RECORD)
+    for batch in batches:
+        parts, rows, is_read, held = [], [], [], 0
+        for row, path in enumerate(batch["_path"].to_pylist()):
+            records = _small_file(path)
+            parts.append(part := nulls if records is None else records)
+            rows += [row] * len(part)
+            is_read += [records is not None] * len(part)
+            held += part.get_total_buffer_size()
+            if len(parts) == BLOCK_FILES or held >= BLOCK_BYTES or row + 1 == len(batch):
+                listing = batch.take(pa.array(rows, pa.int64()))
+                values = [column.combine_chunks() for column in pa.concat_tables(parts).columns]
+                yield [*listing.columns, *values, is_read]
+                parts, rows, is_read, held = [], [], [], 0
+
+
+def _small_file(path: str) -> pa.Table | None:
+    """None if the file is large, has other columns or can't be read: Spark's reader judges it."""
+    try:
+        with open_file(path) as file:
+            if file.size() > SMALL_FILE_BYTES:
+                return None
+            content = pa.BufferReader(file.read())
+        parquet = pq.ParquetFile(content, page_checksum_verification=True)
+        if parquet.metadata.num_rows > SMALL_FILE_ROWS:
+            return None
+        records = parquet.read(use_threads=False)
+    except (OSError, pa.ArrowException):
+        return None
+    is_whole = len(records) == parquet.metadata.num_rows
+    return records if is_whole and records.schema == ARROW_RECORD else None
+
 
 def _inspect(batches: Batches, file_format: str, deeply: bool) -> Iterator[Iterator]:
     for batch in batches:

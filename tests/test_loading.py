@@ -19,14 +19,25 @@ from tarnworks.maintenance.requests import RequestQueue
 from tarnworks.plans.bounds import RecoveryBounds, due_for_append
 from tarnworks.plans.layout import DAILY, HOURLY
 from tarnworks.schemas import JOB, LANDING_ROW, RECORD, STRING, struct
-from tarnworks.sources.landing import LandingFiles, LandingTable
+from tarnworks.sources.landing import SMALL_FILE_ROWS, LandingFiles, LandingTable
 from tarnworks.sources.outputs import read_saved
-from tarnworks.sources.paths import read_listed
+from tarnworks.sources.paths import file_paths, read_files, read_listed
 from tarnworks.steps import together_or_alone
 from tarnworks.tables.lake import Lake
 from tarnworks.tables.table import Table
 from tests import plain
-from tests.rows import NOON, Stopped, bag, by_key, dicts, frame, job, record, write_file
+from tests.rows import (
+    NOON,
+    Stopped,
+    bag,
+    by_key,
+    dicts,
+    frame,
+    job,
+    odd_records,
+    record,
+    write_file,
+)
 
 RUN_AT = datetime(2025, 6, 10, 4)
 FRESH, LEFT_BEHIND = "20250609120000000", "20250608120000000"
@@ -169,6 +180,28 @@ def test_an_oddly_spelled_path_loads_its_file_or_fails_its_own_job(loader_of, la
     assert stored_ids(loader.lake.table("table_a")) == {"a": len(usable)}
 
 
+def test_only_large_or_unusual_landing_files_need_a_file_scan(spark, land, tmp_path, monkeypatch):
+    odd = odd_records()
+    contents = [odd[n : n + 1] for n in range(1200)] + [odd, [record()] * (SMALL_FILE_ROWS + 1)]
+    files = {land(f"{n}.parquet", *rows): rows for n, rows in enumerate(contents)}
+    *_, shared, large = files
+    narrow = write_file(tmp_path / "narrow.parquet", [record()], RECORD[:3])
+    files[narrow] = [record()]
+    listed = [{"file_path": path, "batch_id": "a"} for path in files]
+    listed += [{"file_path": path, "batch_id": "b"} for path in (shared, large)]
+    scanned = set()
+
+    def scanning(paths, *given):
+        scanned.update(file_paths(paths))
+        return read_files(paths, *given)
+
+    monkeypatch.setattr("tarnworks.sources.landing.read_files", scanning)
+    given = frame(spark, listed, struct(file_path=STRING, batch_id=STRING))
+    found = LandingFiles("parquet").read(given).select(*given.columns, *RECORD.names)
+    assert bag(found) == bag(entry | row for entry in listed for row in files[entry["file_path"]])
+    assert scanned == {f"file:{large}", f"file:{narrow}"}
+
+
 def test_one_failed_read_uncovers_all_deeply_damaged_files(loader_of, land, monkeypatch):
     paths = [land(f"{n}.parquet", record(id_1=str(n))) for n in range(6)]
     for path in map(Path, paths[1:]):
