@@ -3,6 +3,7 @@
 ``repartitionByRange`` would cut small partitions in two, keep all rows of a hot key in one task
 and balance rows instead of bytes. Here a partition that fits one file goes whole to a shared task,
 and a larger one gets a task per file, with cuts that give each file the same share of its bytes.
+A task sorts its rows uncompressed, so their size before compression decides how many may share it.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnworks.functions.numbers import total
+from tarnworks.functions.numbers import MIB, total
 from tarnworks.operators.cells import end_generated_code, with_cell
 from tarnworks.operators.joins import lookup, lookup_table
 from tarnworks.operators.quantiles import cell_bounds
@@ -26,6 +27,10 @@ from tarnworks.session import materialize_measured
 SAMPLED_KEYS_PER_FILE = 600
 # Small partitions reach their tasks by hash, so each task gets well under one file's worth.
 SHARED_TASKS_PER_FILE = 4
+# The bytes before compression that one task should sort, however large its files may be.
+TASK_BYTES = 128 * MIB
+# Stored rows aren't measured if they would fit one task even after compressing by this factor.
+HIGH_COMPRESSION = 32
 
 # An evenly spread number that tells even identical rows apart, so that a hot key can be cut. A
 # repeated task must give the same numbers, or a lost executor could send a row to two files.
@@ -34,7 +39,7 @@ ROW_ID = "_row_id"
 
 @dataclass(frozen=True)
 class FilePlan:
-    """The tasks of a write. ``large`` has the partitions of several files, with their cuts."""
+    """The tasks of a write. ``large`` has the partitions with a task per file, and their cuts."""
 
     shared_tasks: int
     large: DataFrame | None = None
@@ -63,25 +68,38 @@ class FilePlanner:
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         all_bytes = self._census[1] if stored_bytes is None else stored_bytes
-        if all_bytes <= self.file_bytes:
+        growth = 1 if stored_bytes is None else HIGH_COMPRESSION
+        if all_bytes <= self.file_bytes and all_bytes * growth <= TASK_BYTES:
             return FilePlan(cores)
-        if sizes is None:
-            measured, row_bytes = self._census
-            sizes = measured.groupBy(*self.key).agg(
-                F.sum("_rows").alias("_rows"),
-                (F.sum("_bytes") * (all_bytes / row_bytes)).alias("_bytes"),
-            )
-        planned, (large_files, most_files, small_partitions, small_bytes) = materialize_measured(
-            sizes.selectExpr("*", f"int(least(ceil(_bytes / {self.file_bytes}), _rows)) AS _files"),
-            total(F.expr("if(_files > 1, _files, 0)")),
+        files = f"ceil(_bytes / {self.file_bytes})"
+        # Shared tasks are planned half full, which leaves room for an uneven hash.
+        load = F.greatest(
+            F.col("_bytes") * SHARED_TASKS_PER_FILE / self.file_bytes,
+            F.col("_plain") * 2 / TASK_BYTES,
+        )
+        planned, (large_files, most_files, small_partitions, small_load) = materialize_measured(
+            self._with_plain_bytes(sizes, all_bytes)
+            .selectExpr("*", f"int(least({files}, _rows)) AS _files")
+            .selectExpr("*", f"_files > 1 OR _plain * 2 > {TASK_BYTES} AS _is_large"),
+            total(F.expr("if(_is_large, _files, 0)")),
             F.max("_files"),
-            F.expr("count_if(_files <= 1)"),
-            total(F.expr("if(_files <= 1, _bytes, 0)")),
+            F.expr("count_if(NOT _is_large)"),
+            F.sum(F.when(~F.col("_is_large"), load)),
         )
-        wanted = max(cores, math.ceil(SHARED_TASKS_PER_FILE * small_bytes / self.file_bytes))
-        large = self._with_tasks(planned.where("_files > 1")) if large_files else None
+        wanted = max(cores, math.ceil(small_load or 0))
+        large = self._with_tasks(planned.where("_is_large"), most_files) if large_files else None
         return FilePlan(max(min(small_partitions, wanted), 1), large, large_files, most_files)
 
+    def _with_plain_bytes(self, sizes: DataFrame | None, all_bytes: int) -> DataFrame:
+        """Each partition's ``_rows``, its ``_bytes`` in files, and its ``_plain`` bytes."""
+        measured, row_bytes = self._census
+        plain = measured.groupBy(*self.key).agg(
+            F.sum("_rows").alias("_rows"), F.sum("_bytes").alias("_plain")
+        )
+        if sizes is None:
+            return plain.withColumn("_bytes", F.col("_plain") * (all_bytes / max(row_bytes, 1)))
+        return lookup(sizes, plain.drop("_rows"), self.key).fillna(0, ["_plain"])
+
     @cached_property
     def _census(self) -> tuple[DataFrame, int]:
         """One pass that adds up each partition, and draws keys by the widths of their rows."""
@@ -101,11 +119,11 @@ class FilePlanner:
         )
         return measured, row_bytes
 
-    def _with_tasks(self, large: DataFrame) -> DataFrame:
+    def _with_tasks(self, large: DataFrame, most_files: int) -> DataFrame:
         """Add each large partition's ``_first_task``, and the ``bounds`` between its files."""
         tasks = running(large, [], self.key, _first_task=Over("before", "sum", "_files"))
         tasks = tasks.selectExpr(*self.key, "_files", "int(_first_task) AS _first_task")
-        if self.range_by:
+        if self.range_by and most_files > 1:
             measured, _ = self._census
             drawn = measured.where("_place IS NOT NULL").select(*self.key, "_place", "_weight")
             heaviest = drawn.groupBy(*self.key).agg(F.expr("max(_weight) / sum(_weight) AS _share"))

@@ -177,6 +177,22 @@ def test_rows_from_files_are_placed_without_a_sort(spark, stored, capsys):
     assert plan.large_files > 1 and "Sort" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("stored_bytes", [None, 5000])
+def test_tasks_stay_small_however_large_the_files_may_be(spark, monkeypatch, stored_bytes):
+    # Each row takes 16 bytes before compression, so 500 fill a task.
+    monkeypatch.setattr("tarnworks.tables.distribution.TASK_BYTES", 8000)
+    keys = [f"{n % 200:04d}" for n in range(4000)] + ["many"] * 600
+    rows = frame(spark, [{"key": key, "value": n} for n, key in enumerate(keys)], PAIR)
+    plan = FilePlanner(rows, PAIR, ["key"], ["value"], file_bytes=1 << 50).plan(stored_bytes)
+    placed = distribute(rows, ["key"], plan, ["value"]).withColumn("task", F.spark_partition_id())
+    tasks = [held for _, held in placed.groupBy("task").agg(F.collect_list("key")).collect()]
+
+    *shared, largest = sorted(tasks, key=len)
+    assert largest == ["many"] * 600 and len(shared[-1]) <= 500
+    assert sorted(key for held in tasks for key in held) == sorted(keys)
+    assert sum(len(set(held)) for held in tasks) == len(set(keys))
+
+
 def test_footers_give_the_bounds_of_the_rows(spark, tmp_path):
     rows = RECORDS + [record(par_a="x" * 5000, sort_a="y" * 5000), record(ts=datetime.max)]
     layout = replace(DAILY, default_metrics="full", row_group_bytes=1, page_bytes=64)
