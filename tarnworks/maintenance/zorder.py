@@ -69,11 +69,21 @@ def compact_in_z_order(
     end: datetime | None = None,
     target_bytes: int | None = None,
 ) -> Grid:
-    """Rewrite the partitions in the range by ascending z_value, in one commit; return the grid."""
+    """Rewrite the partitions in the range by ascending z_value, in one commit; return the grid.
+
+    Rows take many times their stored size while they are sorted. So unless ``target_bytes`` asks
+    for a size, a file ends before the table's target once it holds what a task can sort in memory.
+    """
     files = partitions_in_range(table.refresh(), start, end)
     grid = Grid.fit(table.read(files), table.partition_of_rows(), columns)
     layout = sized_layout(table, target_bytes, distribution="range", sort_by=("z_value",))
-    rewrite(table, files, layout, add_columns=lambda rows: end_generated_code(grid.locate(rows)))
+    rewrite(
+        table,
+        files,
+        layout,
+        add_columns=lambda rows: end_generated_code(grid.locate(rows)),
+        fit_tasks=target_bytes is None,
+    )
     return grid
 
 

@@ -18,11 +18,12 @@ def rewrite(
     layout: Layout | None = None,
     batch_id: str | None = None,
     add_columns: Callable[[DataFrame], DataFrame] | None = None,
+    fit_tasks: bool = False,
 ) -> None:
     """Replace some of the table's ``files`` by as many rows written anew, in one commit.
 
     ``add_columns`` may derive values to store or to sort by. The old files' sizes decide the
-    number of new ones. Without any files there is no commit.
+    number of new ones, with ``fit_tasks`` as in `write_files`. Without files there is no commit.
     """
     old = files.select("file_path", "file_size_in_bytes", table.is_partitioned_as_now()).toArrow()
     paths, sizes, in_place = old.to_pydict().values()
@@ -31,9 +32,8 @@ def rewrite(
     rows = with_source_row_ids(load(table.spark, sorted(paths), table.schema))
     if add_columns:
         rows = add_columns(rows)
-    written = table.stage(
-        rows, layout, stored_bytes=sum(sizes), like=files if all(in_place) else None
-    )
+    like = files if all(in_place) else None
+    written = table.stage(rows, layout, stored_bytes=sum(sizes), like=like, fit_tasks=fit_tasks)
     table.replace_files(files, written, batch_id)
 
 

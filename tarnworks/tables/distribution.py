@@ -52,6 +52,7 @@ class FilePlanner:
     """Plans how ``rows`` with the stored ``columns`` become files of ``file_bytes`` per ``key``.
 
     The files of a large partition hold consecutive ranges of ``range_by``, or any rows without it.
+    One task sorts a whole file, so with ``fit_tasks`` a file also holds only about `TASK_BYTES`.
     """
 
     rows: DataFrame
@@ -59,6 +60,7 @@ class FilePlanner:
     key: Sequence[str]
     range_by: Sequence[str]
     file_bytes: int
+    fit_tasks: bool = False
 
     def plan(self, stored_bytes: int | None = None, sizes: DataFrame | None = None) -> FilePlan:
         """Size the partitions by the bytes of all their rows before compression.
@@ -72,6 +74,8 @@ class FilePlanner:
         if all_bytes <= self.file_bytes and all_bytes * growth <= TASK_BYTES:
             return FilePlan(cores)
         files = f"ceil(_bytes / {self.file_bytes})"
+        if self.fit_tasks:
+            files = f"greatest({files}, ceil(_plain / {TASK_BYTES}))"
         # Shared tasks are planned half full, which leaves room for an uneven hash.
         load = F.greatest(
             F.col("_bytes") * SHARED_TASKS_PER_FILE / self.file_bytes,
@@ -103,7 +107,8 @@ class FilePlanner:
     @cached_property
     def _census(self) -> tuple[DataFrame, int]:
         """One pass that adds up each partition, and draws keys by the widths of their rows."""
-        step = math.ceil(self.file_bytes / SAMPLED_KEYS_PER_FILE)
+        file_bytes = min(self.file_bytes, TASK_BYTES) if self.fit_tasks else self.file_bytes
+        step = math.ceil(file_bytes / SAMPLED_KEYS_PER_FILE)
         row_id = ROW_ID if ROW_ID in self.rows.columns else F.xxhash64(F.rand(2)).alias(ROW_ID)
         is_drawn = F.expr(f"rand(1) * {step} < _width" if self.range_by else "false")
         width = " + ".join(

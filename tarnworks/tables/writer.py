@@ -28,6 +28,7 @@ def write_files(
     split_by: Sequence[str] = (),
     stored_bytes: int | None = None,
     like: DataFrame | None = None,
+    fit_tasks: bool = False,
 ) -> DataFrame:
     """Write ``rows`` to a new ``folder`` and return a row for each file.
 
@@ -36,7 +37,8 @@ def write_files(
     values never share a file.
 
     A rewrite gives the ``stored_bytes`` of its old files and, if they have the same partitioning,
-    lists them in ``like``. Their real sizes then decide the number of new files.
+    lists them in ``like``. Their real sizes then decide the number of new files, which
+    ``fit_tasks`` raises until a task can sort each in memory.
     """
     needed = {*split_by, *layout.sort_by, ROW_ID} - set(schema.names)
     helpers = [name for name in rows.columns if name in needed]
@@ -50,7 +52,8 @@ def write_files(
             range_by = layout.sort_by if layout.distribution == "range" else ()
             file_bytes = layout.file_bytes(is_load=stored_bytes is None)
             sizes = None if like is None else _partition_sizes(like, schema, layout)
-            plan = FilePlanner(rows, schema, key, range_by, file_bytes).plan(stored_bytes, sizes)
+            planner = FilePlanner(rows, schema, key, range_by, file_bytes, fit_tasks)
+            plan = planner.plan(stored_bytes, sizes)
             rows = distribute(rows, key, plan, range_by).sortWithinPartitions(*key, *layout.sort_by)
         writer = rows.drop(*set(helpers) - set(key)).write.partitionBy(*key)
         writer.options(**layout.parquet_options(), **NO_CHECKSUM_FILES).parquet(folder)

@@ -220,6 +220,24 @@ def test_z_order_lets_both_keys_skip_files(spark, tmp_path):
         assert 0 < opened <= 0.6 * len(files[NOON.date(), "NORD"])
 
 
+def test_z_order_cuts_a_partition_that_is_too_large_for_one_task(spark, tmp_path, monkeypatch):
+    # Each row takes 8 + 8 + 9 + 8 + 8 bytes before compression, so 1,000 fill a task.
+    rows = [record(sort_a=f"{n % 61:04d}", sort_c=f"{n % 67:04d}") for n in range(4000)]
+    table = store_records(frame(spark, rows), str(tmp_path), DAILY)
+    monkeypatch.setattr("tarnworks.tables.distribution.TASK_BYTES", 41_000)
+    grid = compact_in_z_order(table, ["sort_a", "sort_c"])
+
+    located = grid.locate(table.read().select("*", "_metadata.file_path"))
+    files = plain.grouped(dicts(located), lambda row: row["file_path"]).values()
+    in_files = sorted([row["z_value"] for row in file] for file in files)
+    values = [value for file in in_files for value in file]
+    assert len(in_files) == 4 and max(map(len, in_files)) < 1200 and values == sorted(values)
+    assert bag(table.read()) == bag(rows)
+
+    compact_in_z_order(table, ["sort_a", "sort_c"], target_bytes=GIB)
+    assert table.files().count() == 1
+
+
 def test_rewrites_generate_methods_that_the_jvm_compiles(lake, configure, monkeypatch, capsys):
     def explained(rows, key, plan, range_by):
         """Shows the code for a partition of 60,000 files, which takes the most steps to place."""
