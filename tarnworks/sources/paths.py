@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tarnworks.schemas import STRING, struct
 from tarnworks.sources.outputs import write_once
 
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 4
+
 
 def load(
     spark: SparkSession,
@@ -18,7 +21,14 @@ def load(
     file_format: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """Scan files or folders whose names are taken literally, not as patterns."""
+    """Scan files or folders whose names are taken literally, not as patterns.
+
+    Spark would list each file or subfolder in a task of its own, up to 10,000. Unless the session
+    has chosen a number, it is set to a few tasks per core.
+    """
+    if spark.conf.get(LISTING_SETTING, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(LISTING_SETTING, LISTING_TASKS_PER_CORE * cores)
     literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
     reader = spark.read.format(file_format).schema(schema)
     reader = reader.options(ignoreMissingFiles="false", ignoreCorruptFiles="false", **options)

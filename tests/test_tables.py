@@ -15,6 +15,7 @@ from tarnworks.plans.layout import DAILY, HOURLY, Layout, identity
 from tarnworks.schemas import LONG, RECORD, STRING, struct
 from tarnworks.session import materialize, scratch_scope, shared_folder
 from tarnworks.sources.folders import Folder
+from tarnworks.sources.paths import LISTING_SETTING, list_files
 from tarnworks.steps import side_by_side
 from tarnworks.tables import changes
 from tarnworks.tables import table as table_module
@@ -222,6 +223,26 @@ def test_a_repeated_task_sends_rows_to_the_same_files_in_any_order(spark):
     assert files_of(rows[::-1]) == in_order
 
 
+@pytest.mark.parametrize(("chosen", "tasks"), [(None, 16), ("7", 7)])
+def test_many_folders_are_listed_in_few_tasks(spark, configure, tmp_path, chosen, tasks):
+    for number in range(100):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "file").write_text("x")
+    configure({LISTING_SETTING: chosen or "1"})
+    if chosen is None:
+        spark.conf.unset(LISTING_SETTING)
+
+    def listing():
+        spark.sparkContext.setJobGroup(str(tmp_path), "listing")
+        return list_files(spark, [str(tmp_path)])
+
+    (files,), tracker = side_by_side(spark, [listing]), spark.sparkContext.statusTracker()
+    assert files.count() == 100
+    (job,) = tracker.getJobIdsForGroup(str(tmp_path))
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == tasks
+
+
 def test_a_batch_lands_once_and_staged_files_stay_hidden(pairs):
     open_table, rows = pairs
     open_table().stage(rows(lost=0))
